@@ -1,0 +1,52 @@
+"""Tree ensembles put together from trees that are already grown, and what their trees rely on."""
+
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.sql import DataFrame, SparkSession
+
+Ensemble = GBTClassificationModel | RandomForestClassificationModel
+TOP_FEATURES = 20
+
+
+def _configured_like(model: Ensemble, template: Ensemble, **changes: int) -> Ensemble:
+    settings = {param.name: value for param, value in template.extractParamMap().items() if template.isSet(param)}
+    for name, value in {**settings, **changes}.items():
+        model.set(model.getParam(name), value)
+    return model
+
+
+def first_boosting_steps(spark: SparkSession, model: GBTClassificationModel, trees: int) -> GBTClassificationModel:
+    """The model that boosting would have given had it stopped after ``trees`` trees."""
+    grown = model._java_obj
+    shortened = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        model.uid, grown.trees()[:trees], grown.treeWeights()[:trees], model.numFeatures, model.numClasses
+    )
+    return _configured_like(GBTClassificationModel(shortened), model, maxIter=trees)
+
+
+def pooled_forest(
+    spark: SparkSession, groves: Sequence[RandomForestClassificationModel], trees: int
+) -> RandomForestClassificationModel:
+    """One forest of the first ``trees`` trees of several smaller ones."""
+    classification, first = spark._jvm.org.apache.spark.ml.classification, groves[0]
+    pooled = spark.sparkContext._gateway.new_array(classification.DecisionTreeClassificationModel, trees)
+    for place, tree in zip(range(trees), (tree for grove in groves for tree in grove._java_obj.trees())):
+        pooled[place] = tree
+    forest = classification.RandomForestClassificationModel(first.uid, pooled, first.numFeatures, first.numClasses)
+    return _configured_like(RandomForestClassificationModel(forest), first, numTrees=trees)
+
+
+def most_important_features(
+    spark: SparkSession, model: PipelineModel, names: Sequence[str], count: int = TOP_FEATURES
+) -> DataFrame:
+    """The features with the largest shares of the impurity decrease, the later first on a tie. No trees, no rows."""
+    shares = [
+        (float(share), position)
+        for stage in model.stages
+        if isinstance(stage, Ensemble)
+        for position, share in enumerate(stage.featureImportances.toArray())
+    ]
+    ranked = [(rank, names[position], share) for rank, (share, position) in enumerate(sorted(shares, reverse=True), 1)]
+    return spark.createDataFrame(ranked[:count], "feature_rank int, feature string, importance double")

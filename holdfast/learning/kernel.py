@@ -1,0 +1,51 @@
+"""The radial kernel as explicit features (Williams and Seeger's Nystroem method, NIPS 2000).
+
+An exact kernel machine compares every row with every other. Describing each row by its similarity to a fixed number of
+landmark rows lets a linear classifier, which scales, learn nearly the same boundary.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.learning.examples import DRAW
+from holdfast.learning.stages import VECTOR, Stage, state
+
+LANDMARKS = 256
+_SMALLEST_EIGENVALUE = 1e-8
+
+
+def _similarity(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
+    squared = (points**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1) - 2 * points @ landmarks.T
+    return np.exp(-gamma * np.maximum(squared, 0))
+
+
+class KernelFeatures(Stage):
+    """Replaces the feature vector by one whose dot products approximate ``exp(-gamma * squared distance)``."""
+
+    gamma = state("gamma", "the kernel's inverse squared width")
+    landmarks = state("landmarks", "the training rows against which similarity is measured")
+
+    @classmethod
+    def fit(cls, examples: DataFrame, landmarks: int = LANDMARKS) -> "KernelFeatures":
+        """Draw landmarks from a training set's rows; gamma is 1 / (features * variance of all their entries)."""
+        points = examples.select(DRAW, vector_to_array(F.col(VECTOR)).alias("point"))
+        drawn = [row["point"] for row in points.orderBy(DRAW).limit(landmarks).collect()]
+        variance = points.select(F.explode("point").alias("entry")).agg(F.var_pop("entry")).first()[0]
+        return cls(gamma=1 / (len(drawn[0]) * variance) if variance else 1.0, landmarks=drawn)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        landmarks, gamma = np.array(self.getOrDefault(self.landmarks)), self.getOrDefault(self.gamma)
+        values, vectors = np.linalg.eigh(_similarity(landmarks, landmarks, gamma))
+        kept = values > _SMALLEST_EIGENVALUE
+        whitening = vectors[:, kept] / np.sqrt(values[kept]) @ vectors[:, kept].T
+
+        @F.arrow_udf("array<float>")
+        def embed(points: pa.Array) -> pa.Array:
+            matrix = points.flatten().to_numpy().reshape(len(points), landmarks.shape[1])
+            embedded = (_similarity(matrix, landmarks, gamma) @ whitening).astype(np.float32)
+            return pa.ListArray.from_arrays(np.arange(len(points) + 1) * len(landmarks), embedded.ravel())
+
+        return dataset.withColumn(VECTOR, array_to_vector(embed(vector_to_array(F.col(VECTOR)))))
