@@ -1 +1 @@
-"""Column expressions. All of them are Spark built-ins underneath and work with ANSI mode on or off."""
+"""Functions of single columns. The expressions are Spark built-ins underneath and work with ANSI mode on or off."""

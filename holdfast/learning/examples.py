@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.draws import DEFAULT_SEED
+from holdfast.functions.arrays import as_matrix
+from holdfast.functions.draws import DEFAULT_SEED, uniform
 from holdfast.learning.scaling import Standardizer
-from holdfast.learning.stages import VECTOR
+from holdfast.learning.stages import RAW, VECTOR
 from holdfast.operators.oversampling import synthetic_minority
 from holdfast.operators.sampling import (
     FOLDS,
@@ -24,10 +27,15 @@ from holdfast.operators.sampling import (
     with_stratified_folds,
     with_stratified_split,
 )
+from holdfast.runtime.concurrency import map_concurrently, run_concurrently
 from holdfast.runtime.scratch import checkpoint
 from holdfast.sources.tables import LABEL
 
 WEIGHT, DRAW = "_weight", "_draw"
+# How an MLlib classifier reads a training set. The predicted class is left to a model's last stage.
+EXAMPLE_COLUMNS = {
+    "featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT, "rawPredictionCol": RAW, "predictionCol": "",
+}
 
 # A fit makes hundreds of passes, so a task must be worth starting; and it must not outgrow an executor's memory.
 _MIN_ROWS_PER_TASK = 10_000
@@ -42,6 +50,11 @@ class Balance(StrEnum):
     SMOTE = "smote"
 
 
+def squared_penalty(c: float, rows: float) -> dict:
+    """MLlib's settings for minimizing half the sum of squared coefficients plus ``c`` times the loss summed over rows."""
+    return {"regParam": 1 / (c * rows), "standardization": False}
+
+
 def _partitions(spark: SparkSession, rows: int, width: int) -> int:
     to_keep_busy = min(math.ceil(rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     return max(1, to_keep_busy, math.ceil(rows * width / _MAX_VALUES_PER_TASK))
@@ -92,7 +105,7 @@ class TrainingSet:
 
     scaler: Standardizer
     rows: DataFrame
-    size: int
+    class_rows: dict[int, int]
     partitions: int
     seed: int
 
@@ -101,25 +114,39 @@ class TrainingSet:
         cls, labelled: DataFrame, features: Sequence[str], balance: Balance = Balance.SMOTE, seed: int = DEFAULT_SEED
     ) -> "TrainingSet":
         """Fit the scaling on ``labelled``, which must hold both classes, and balance it."""
-        counts = class_counts(labelled)
+        counts, scaler = run_concurrently(
+            labelled.sparkSession, lambda: class_counts(labelled), lambda: Standardizer.fit(labelled, features)
+        )
         if set(counts) != {0, 1}:
             raise ValueError(f"Training needs the classes 0 and 1, but {LABEL} holds {sorted(counts)}")
-        scaler = Standardizer.fit(labelled, features)
         real = labelled.select(ROW_KEY, LABEL, scaler.point().alias("point"))
 
         examples = real.select(F.xxhash64(F.lit(seed), ROW_KEY).alias(DRAW), LABEL, "point")
-        size = sum(counts.values())
         if balance == Balance.SMOTE:
             draw = F.xxhash64(F.lit(seed), F.lit("synthetic"), "draw_no").alias(DRAW)
             examples = examples.unionByName(synthetic_minority(real, counts, seed=seed).select(draw, LABEL, "point"))
-            size = 2 * max(counts.values())
+            counts = dict.fromkeys(counts, max(counts.values()))
         weight = per_class(balanced_weights(counts)) if balance == Balance.WEIGHTS else F.lit(1.0)
 
-        partitions = _partitions(labelled.sparkSession, size, len(features))
+        partitions = _partitions(labelled.sparkSession, sum(counts.values()), len(features))
         vectors = examples.select(DRAW, LABEL, weight.alias(WEIGHT), array_to_vector(F.col("point")).alias(VECTOR))
-        return cls(scaler, _in_fixed_order(vectors, DRAW, partitions), size, partitions, seed)
+        return cls(scaler, _in_fixed_order(vectors, DRAW, partitions), counts, partitions, seed)
+
+    @property
+    def size(self) -> int:
+        """The number of examples, which is also their total weight."""
+        return sum(self.class_rows.values())
 
     @property
     def fits_at_once(self) -> int:
         """How many fits on this set it takes to keep the cluster busy: one, unless the set is small."""
         return max(1, 2 * self.rows.sparkSession.sparkContext.defaultParallelism // self.partitions)
+
+    def fit_each(self, estimators: Sequence[Estimator]) -> list[Model]:
+        """Fit MLlib estimators on the examples, side by side as far as that helps."""
+        return map_concurrently(self.rows.sparkSession, lambda each: each.fit(self.rows), estimators, self.fits_at_once)
+
+    def sample(self, count: int) -> np.ndarray:
+        """The feature vectors of at most ``count`` examples, drawn at random."""
+        drawn = self.rows.where(uniform(self.seed, "sample", F.col(DRAW)) < 2 * count / self.size)
+        return as_matrix(drawn.orderBy(DRAW).limit(count).select(vector_to_array(F.col(VECTOR))).toArrow()[0])

@@ -1,43 +1,29 @@
-"""The four classifier families, all fitted by MLlib.
+"""The four classifier families behind one interface.
 
-A family fits all its candidates on a training set together, because they can share work: the ensemble of 100 trees is
-the start of the one of 200, and all penalties of the support-vector machine use the same kernel features.
+A family fits all its candidates on all folds together, because they can share work: the ensemble of 100 trees is the
+start of the one of 200, and all penalties of the support-vector machine use the same kernel features.
 """
 
-import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-
-from pyspark.ml import Estimator, Model, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from holdfast.learning.ensembles import first_boosting_steps, pooled_forest
-from holdfast.learning.examples import DRAW, WEIGHT, TrainingSet
-from holdfast.learning.kernel import KernelFeatures
-from holdfast.learning.stages import PROBABILITY, RAW, VECTOR, MarginVerdict, ProbabilityVerdict
-from holdfast.operators.calibration import fit_sigmoids
+
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.sql import DataFrame, SparkSession
+
+from holdfast.learning.boosting import BoostedTrees, boost
+from holdfast.learning.examples import EXAMPLE_COLUMNS, TrainingSet, squared_penalty
+from holdfast.learning.forest import grow_forests
+from holdfast.learning.kernel_svm import fit_kernel_svms
+from holdfast.learning.stages import PROBABILITY, ProbabilityVerdict
 from holdfast.runtime.concurrency import map_concurrently
-from holdfast.runtime.scratch import checkpoint
-from holdfast.sources.tables import LABEL
+from holdfast.runtime.limits import small_table
 
-LOGISTIC, FOREST, BOOSTING, SVM = "Logistic Regression", "Random Forest", "Gradient Boosting", "SVM"
+LOGISTIC, FOREST, BOOSTING, SVM = FAMILIES = ("Logistic Regression", "Random Forest", "Gradient Boosting", "SVM")
 
 LOGISTIC_ITERATIONS = 1000
 LOGISTIC_TOLERANCE = 1e-10
-BOOSTING_DEPTH = 3
-# MLlib's greatest depth.
-FOREST_DEPTH = 30
-# A forest travels with every task, so it must not grow with the data: a leaf holds at least this share of the rows.
-FOREST_LEAF_SHARE = 1 / 2048
-# MLlib ships all unfinished trees with every pass, so a forest grows faster as several small groves.
-GROVE_TREES = 25
-CALIBRATION_FOLDS = 5
-
-_COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT, "predictionCol": ""}
-_FLATTEST_SLOPE = 1e-6
+TOP_FEATURES = 20
 
 
 @dataclass(frozen=True)
@@ -49,108 +35,59 @@ class Candidate:
     trees: int | None = None
     learning_rate: float | None = None
 
+    def __post_init__(self) -> None:
+        if self.model not in FAMILIES:
+            raise ValueError(f"Unknown model family {self.model!r}; choose from {', '.join(FAMILIES)}")
 
-Stages = list[Transformer]
-
-
-def _fit_all(data: TrainingSet, estimators: Iterable[Estimator]) -> list[Model]:
-    return map_concurrently(data.rows.sparkSession, lambda each: each.fit(data.rows), estimators, data.fits_at_once)
-
-
-def _penalty(c: float, rows: float) -> dict:
-    """MLlib minimizes the mean loss and not the sum, and must not scale the features a second time."""
-    return {"regParam": 1 / (c * rows), "standardization": False}
-
-
-def _with_probability(model: Model) -> Stages:
-    return [model.setRawPredictionCol(RAW).setProbabilityCol(PROBABILITY), ProbabilityVerdict()]
-
-
-def _fit_logistic(data: TrainingSet, candidates: Sequence[Candidate]) -> list[Stages]:
-    settings = {"maxIter": LOGISTIC_ITERATIONS, "tol": LOGISTIC_TOLERANCE, **_COLUMNS}
-    estimators = [LogisticRegression(**settings, **_penalty(candidate.c, data.size)) for candidate in candidates]
-    return [_with_probability(model) for model in _fit_all(data, estimators)]
-
-
-def _fit_forest(data: TrainingSet, candidates: Sequence[Candidate]) -> list[Stages]:
-    def grove(no: int) -> Estimator:
-        # MLlib adds the partition number to the seed, so the groves' seeds lie that far apart.
-        return RandomForestClassifier(
-            numTrees=GROVE_TREES,
-            maxDepth=FOREST_DEPTH,
-            minWeightFractionPerNode=FOREST_LEAF_SHARE,
-            featureSubsetStrategy="sqrt",
-            impurity="gini",
-            seed=data.seed + no * data.partitions,
-            **_COLUMNS,
-        )
-
-    sizes = [candidate.trees for candidate in candidates]
-    groves = _fit_all(data, map(grove, range(math.ceil(max(sizes) / GROVE_TREES))))
-    return [_with_probability(pooled_forest(data.rows.sparkSession, groves, trees)) for trees in sizes]
 
+def _fit_logistic(data: TrainingSet, cs: Sequence[float]) -> list[LogisticRegressionModel]:
+    settings = {"maxIter": LOGISTIC_ITERATIONS, "tol": LOGISTIC_TOLERANCE, "probabilityCol": PROBABILITY}
+    return data.fit_each([LogisticRegression(**settings, **squared_penalty(c, data.size), **EXAMPLE_COLUMNS) for c in cs])
 
-def _fit_boosting(data: TrainingSet, candidates: Sequence[Candidate]) -> list[Stages]:
-    longest = {each.learning_rate: each.trees for each in sorted(candidates, key=lambda each: each.trees)}
-    estimators = [
-        GBTClassifier(maxIter=trees, stepSize=rate, maxDepth=BOOSTING_DEPTH, seed=data.seed, **_COLUMNS)
-        for rate, trees in longest.items()
-    ]
-    by_rate = dict(zip(longest, _fit_all(data, estimators)))
-    spark = data.rows.sparkSession
-    return [_with_probability(first_boosting_steps(spark, by_rate[each.learning_rate], each.trees)) for each in candidates]
 
+def fit_candidates(
+    sets: Sequence[TrainingSet], candidates: Sequence[Candidate], ranking_only: bool = False
+) -> list[list[PipelineModel]]:
+    """For each training set, a model, scaling included, for each of the candidates, which are of one family.
 
-def _calibrated(out_of_fold: DataFrame) -> MarginVerdict:
-    """The rising sigmoid that fits out-of-fold margins best. Margins that tell nothing get an all but flat one."""
-    margins = checkpoint(out_of_fold.select(F.lit(0).alias("all"), "margin", F.col(LABEL).alias("actual")))
-    fitted = fit_sigmoids(margins, ["all"]).first()
-    if fitted is None or fitted["slope"] < _FLATTEST_SLOPE:
-        share = margins.agg(F.avg("actual")).first()[0]
-        return MarginVerdict(slope=_FLATTEST_SLOPE, intercept=math.log(share / (1 - share)))
-    return MarginVerdict(slope=fitted["slope"], intercept=fitted["intercept"])
-
-
-def _fit_svm(data: TrainingSet, candidates: Sequence[Candidate], folds: int = CALIBRATION_FOLDS) -> list[Stages]:
-    spark = data.rows.sparkSession
-    kernel = KernelFeatures.fit(data.rows)
-    embedded = checkpoint(kernel.transform(data.rows))
-    fold = F.pmod(F.col(DRAW), F.lit(folds))
-    uncalibrated = MarginVerdict(slope=1.0, intercept=0.0)
-
-    def fit_without(c: float, held_out: int | None) -> Model:
-        rows = embedded if held_out is None else embedded.where(fold != held_out)
-        size = data.size if held_out is None else data.size * (1 - 1 / folds)
-        return LinearSVC(rawPredictionCol=RAW, **_penalty(c, size), **_COLUMNS).fit(rows)
-
-    def fit(candidate: Candidate) -> Stages:
-        held_out = [None, *range(folds)]
-        whole, *others = map_concurrently(spark, lambda no: fit_without(candidate.c, no), held_out, data.fits_at_once)
-        margins = [uncalibrated.transform(model.transform(embedded.where(fold == no))) for no, model in enumerate(others)]
-        return [kernel, whole, _calibrated(reduce(DataFrame.unionByName, margins)) if margins else uncalibrated]
+    ``ranking_only`` skips calibration, which costs five more fits and cannot change the order of the scores.
+    """
+    (family,) = {candidate.model for candidate in candidates}
+    cs, sizes = [candidate.c for candidate in candidates], [candidate.trees for candidate in candidates]
 
-    return map_concurrently(spark, fit, candidates, data.fits_at_once)
+    def with_verdicts(classifiers: Sequence[Transformer]) -> list[list[Transformer]]:
+        return [[classifier, ProbabilityVerdict()] for classifier in classifiers]
 
+    if family == BOOSTING:
+        fitted = map(with_verdicts, boost(sets, [(each.learning_rate, each.trees) for each in candidates]))
+    else:
+        fit = {
+            LOGISTIC: lambda data: with_verdicts(_fit_logistic(data, cs)),
+            FOREST: lambda data: with_verdicts(grow_forests(data, sizes)),
+            SVM: lambda data: fit_kernel_svms(data, cs, calibrate=not ranking_only),
+        }[family]
+        fitted = map_concurrently(sets[0].rows.sparkSession, fit, sets, sets[0].fits_at_once)
+    return [[PipelineModel([data.scaler, *stages]) for stages in models] for data, models in zip(sets, fitted)]
 
-_FAMILIES: dict[str, Callable[[TrainingSet, Sequence[Candidate]], list[Stages]]] = {
-    LOGISTIC: _fit_logistic,
-    FOREST: _fit_forest,
-    BOOSTING: _fit_boosting,
-    SVM: _fit_svm,
-}
 
+def fit_candidate(data: TrainingSet, candidate: Candidate) -> PipelineModel:
+    """The model for one candidate, scaling included."""
+    return fit_candidates([data], [candidate])[0][0]
 
-def fit_candidates(data: TrainingSet, candidates: Sequence[Candidate], ranking_only: bool = False) -> list[PipelineModel]:
-    """One model, scaling included, for each of the candidates, which are of one family.
 
-    ``ranking_only`` skips calibration, which costs five more fits and cannot change the order of the scores.
-    """
-    (family,) = {candidate.model for candidate in candidates}
-    skips_calibration = family == SVM and ranking_only
-    fitted = _fit_svm(data, candidates, folds=0) if skips_calibration else _FAMILIES[family](data, candidates)
-    return [PipelineModel([data.scaler, *stages]) for stages in fitted]
+def _importances(model: PipelineModel) -> list[float]:
+    for stage in model.stages:
+        if isinstance(stage, RandomForestClassificationModel):
+            return stage.featureImportances.toArray().tolist()
+        if isinstance(stage, BoostedTrees):
+            return stage.getOrDefault(stage.importances)
+    return []
 
 
-def fit_candidate(data: TrainingSet, candidate: Candidate) -> PipelineModel:
-    """The model for one candidate, scaling included."""
-    return fit_candidates(data, [candidate])[0]
+def most_important_features(
+    spark: SparkSession, model: PipelineModel, names: Sequence[str], count: int = TOP_FEATURES
+) -> DataFrame:
+    """The features with the largest shares of the impurity decrease, the later first on a tie. No trees, no rows."""
+    shares = sorted(((share, position) for position, share in enumerate(_importances(model))), reverse=True)
+    ranked = [(rank, names[position], share) for rank, (share, position) in enumerate(shares[:count], 1)]
+    return small_table(spark, ranked, "feature_rank int, feature string, importance double")

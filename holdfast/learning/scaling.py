@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.names import named
 from holdfast.learning.preparation import number_or_null
 from holdfast.learning.stages import VECTOR, Stage, state
 
@@ -20,9 +21,11 @@ class Standardizer(Stage):
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str]) -> "Standardizer":
         """Learn all statistics in one pass."""
-        values = [number_or_null(name) for name in features]
-        means, deviations = df.agg(F.array(*map(F.avg, values)), F.array(*map(F.stddev_pop, values))).first()
-        return cls(features=list(features), means=means, deviations=deviations)
+        entries = df.select(F.posexplode(F.array(*map(named, features))).alias("position", "entry"))
+        value = number_or_null("entry")
+        found = {row[0]: row[1:] for row in entries.groupBy("position").agg(F.avg(value), F.stddev_pop(value)).collect()}
+        means, deviations = zip(*(found.get(position, (None, None)) for position in range(len(features))))
+        return cls(features=list(features), means=list(means), deviations=list(deviations))
 
     def standardized(self) -> list[Column]:
         """The standardized features under their own names."""

@@ -8,14 +8,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.numbers import sigmoid
 from holdfast.operators.ranking import class_totals, with_outcome
-from holdfast.runtime.limits import MAX_SMALL_ROWS, collect_at_most
+from holdfast.runtime.limits import MAX_SMALL_ROWS, collect_at_most, small_table
 
 _MAX_PASSES = 100
 # Newton's method converges quadratically, so what is left after a step this small is far smaller still.
@@ -78,9 +77,7 @@ def fit_sigmoids(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     def per_group(values: dict[tuple, list], columns: str) -> DataFrame:
         schema = StructType([*margins.select(*groups).schema, *StructType.fromDDL(columns)])
-        records = [(*key, *value) for key, value in values.items()]
-        table = pa.table({name: [record[no] for record in records] for no, name in enumerate(schema.names)})
-        return rows.sparkSession.createDataFrame(table, schema)
+        return small_table(rows.sparkSession, [(*key, *value) for key, value in values.items()], schema)
 
     summaries = margins.groupBy(*groups).agg(
         *class_totals(), F.avg("margin").alias("centre"), F.stddev_pop("margin").alias("scale")

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.arrays import as_matrix
 from holdfast.functions.draws import DEFAULT_SEED, uniform
 from holdfast.operators.joins import look_up
 from holdfast.runtime.scratch import checkpoint
@@ -40,11 +41,6 @@ _TILE_PAIRS = 2**18
 _ROUNDING = 1e-12
 
 
-def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    points = points.combine_chunks() if isinstance(points, pa.ChunkedArray) else points
-    return points.flatten().to_numpy().reshape(len(points), -1)
-
-
 def _tiles(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Rows of ``queries`` with their squared distances to all ``points``, and a bound on the error in those."""
     origin = points.mean(axis=0)
@@ -137,7 +133,7 @@ def _draw_cells(points: DataFrame, rows: int, width: int, cell_rows: int) -> _Ce
         return _Cells(np.zeros((1, width)), np.array([math.ceil(max(rows, 1) / (4 * cell_rows))]))
     wanted = count * _SAMPLED_PER_CELL
     drawn = points.withColumn("draw", uniform(DEFAULT_SEED, "cells", F.col("id"))).where(F.col("draw") < wanted / rows)
-    sample = _matrix(drawn.limit(2 * wanted).toArrow().sort_by("draw")["point"])
+    sample = as_matrix(drawn.limit(2 * wanted).toArrow().sort_by("draw")["point"])
     return _Cells.from_sample(sample, count, rows / len(sample), cell_rows)
 
 
@@ -146,11 +142,11 @@ def _search_at_home(points: DataFrame, cells: _Cells, k: int, tasks: int) -> Dat
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            homes = cells.home(batch["spread"].to_numpy(), _matrix(batch["point"]))
+            homes = cells.home(batch["spread"].to_numpy(), as_matrix(batch["point"]))
             yield batch.drop_columns("spread").append_column("cell", pa.array(homes))
 
     def search(cell: pa.Table) -> pa.Table:
-        ids, coordinates = cell["id"].to_numpy(), _matrix(cell["point"])
+        ids, coordinates = cell["id"].to_numpy(), as_matrix(cell["point"])
         _, neighbour_ids, distances = _nearest(ids, coordinates, ids, coordinates, k, radii=None)
         each = min(k, len(ids) - 1)
         pairs = pa.StructArray.from_arrays([neighbour_ids, distances], ["neighbour_id", "distance"])
@@ -181,7 +177,7 @@ def _search_abroad(
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             homes, radii = batch["cell"].to_numpy(), batch["radius"].to_numpy()
-            for point, cell, border in cells.reached(homes, _matrix(batch["point"]), radii * reach):
+            for point, cell, border in cells.reached(homes, as_matrix(batch["point"]), radii * reach):
                 visits = batch.drop_columns("cell").take(point)
                 yield visits.append_column("cell", pa.array(cell)).append_column("border", pa.array(border))
 
@@ -195,8 +191,8 @@ def _search_abroad(
                 elif hosts:
                     cell = pa.concat_batches(hosts)
                     visitor, neighbour_ids, distances = _nearest(
-                        run["id"].to_numpy(), _matrix(run["point"]),
-                        cell["id"].to_numpy(), _matrix(cell["point"]),
+                        run["id"].to_numpy(), as_matrix(run["point"]),
+                        cell["id"].to_numpy(), as_matrix(cell["point"]),
                         k, run["radius"].to_numpy(),
                     )
                     found = run.select(["id", "radius", "border"]).take(visitor)

@@ -9,6 +9,7 @@ from holdfast.functions.draws import DEFAULT_SEED, uniform, uniform_below
 from holdfast.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from holdfast.operators.ordering import with_shuffled_rank
 from holdfast.operators.sampling import ROW_KEY
+from holdfast.runtime.scratch import checkpoint
 from holdfast.sources.tables import LABEL
 
 NEIGHBOUR_RECALL = 0.96
@@ -41,7 +42,8 @@ def synthetic_minority(
     available = counts.get(minority, 0)
     if available <= k:
         raise ValueError(f"Oversampling needs at least {k + 1} minority rows, but there are {available}")
-    points = minority_points(rows, counts)
+    numbered = checkpoint(with_shuffled_rank(minority_points(rows, counts), [], "id", "base_no", seed, "minority"))
+    points = numbered.select("id", "point")
 
     draws = rows.sparkSession.range(counts[1 - minority] - available).select(
         F.col("id").alias("draw_no"),
@@ -50,10 +52,9 @@ def synthetic_minority(
         uniform(seed, "gap", F.col("id")).alias("gap"),
     )
     pair = F.struct("neighbour_rank", "neighbour_id", "distance")
-    options = nearest_neighbours(points, k, recall).groupBy("id").agg(F.sort_array(F.collect_list(pair)).alias("options"))
-    numbers = with_shuffled_rank(points.select("id"), [], "id", "base_no", seed, "minority order")
-    bases = points.join(options, "id").join(numbers, "id")
-    chosen = draws.join(bases, "base_no").select(
+    pairs = nearest_neighbours(points, k, recall)
+    options = pairs.groupBy("id").agg(F.sort_array(F.collect_list(pair)).alias("options"))
+    chosen = draws.join(numbered.join(options, "id"), "base_no").select(
         "draw_no",
         "gap",
         F.col("id").alias("base_id"),

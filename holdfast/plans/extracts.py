@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.learning.preparation import Preparation
 from holdfast.plans.preparation import REPORTING_TIME, store_prepared
 from holdfast.runtime.concurrency import run_concurrently
+from holdfast.runtime.limits import small_table
 from holdfast.runtime.scratch import materialize, output_folder
 from holdfast.sources.csv_tables import read_csv, write_csv
 from holdfast.sources.extracts import CUSTOMER_EXTRACT, infer_extract_schemas, scan_extracts, unlabelled_files
@@ -51,7 +52,7 @@ def prepare_folder(spark: SparkSession, input_dir: str, output_dir: str, as_of:
     rows = records.count()
     shapes = [("before", rows, len(CUSTOMER_EXTRACT)), ("after", rows, len(preparation.feature_names()) + 1)]
     logger.info("Shapes of the extracts as (moment, rows, columns): %s", shapes)
-    write_csv(spark.createDataFrame(shapes, _SHAPE_SCHEMA), f"{output_dir}/shapes")
+    write_csv(small_table(spark, shapes, _SHAPE_SCHEMA), f"{output_dir}/shapes")
     return prepared.select(*_POSITION, *preparation.numeric_features(), "indicators", "feature_count", LABEL)
 
 

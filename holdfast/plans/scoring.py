@@ -57,6 +57,13 @@ def save_model(model: PipelineModel, output_dir: str) -> str:
     return path
 
 
+def score_table(table: DataFrame, model_path: str, output_dir: str) -> DataFrame:
+    """Score a table with a saved model, and store its keys, ``score`` and ``prediction`` in ``<output_dir>/scores``."""
+    keys = [name for name in (CUSTOMER_KEY, ROW_KEY, "request_id") if name in table.columns]
+    scored = PipelineModel.load(model_path).transform(table)
+    return write_table(scored.select(*keys, "score", "prediction") if keys else scored, f"{output_dir}/scores")
+
+
 def publish_request_model(cohort: DataFrame, output_dir: str) -> str:
     """Fit the class-weighted logistic model that answers scoring requests on the whole cohort, and save it."""
     data = TrainingSet.of(cohort, COHORT_FEATURES, Balance.WEIGHTS)

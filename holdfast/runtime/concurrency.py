@@ -13,21 +13,19 @@ Result = TypeVar("Result")
 DEFAULT_PARALLELISM = 10
 
 
-def inheriting(spark: SparkSession, action: Callable[..., Result]) -> Callable[..., Result]:
-    """Wrap ``action`` so that, in another thread, its jobs keep the caller's job group, pool and tags."""
-    return inheritable_thread_target(spark)(action)
-
-
 def map_concurrently(
     spark: SparkSession,
     action: Callable[[Item], Result],
     items: Iterable[Item],
     parallelism: int = DEFAULT_PARALLELISM,
 ) -> list[Result]:
-    """``[action(item) for item in items]``, with up to ``parallelism`` actions running at a time."""
+    """``[action(item) for item in items]``, with up to ``parallelism`` actions running at a time.
+
+    Their Spark jobs keep the caller's job group, scheduler pool and tags.
+    """
     pool = ThreadPoolExecutor(parallelism)
     try:
-        pending = [pool.submit(inheriting(spark, action), item) for item in items]
+        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -1,6 +1,7 @@
 """Small metadata files on whatever file system Spark itself reads and writes."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -76,7 +77,8 @@ class Journal:
         self._folder = folder
 
     def _last_number(self) -> int:
-        system, pattern = _locate(self._spark, f"{self._folder}/*.json")
+        literal_folder = re.sub(r"[][*?{}\\]", r"\\\g<0>", self._folder)
+        system, pattern = _locate(self._spark, f"{literal_folder}/*.json")
         entries = system.globStatus(pattern)
         return int(entries[len(entries) - 1].getPath().getName().removesuffix(".json")) if entries else 0
 

@@ -1,7 +1,12 @@
 """Size checks in front of everything that is collected or broadcast."""
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 MAX_SMALL_ROWS = 100_000
 MAX_SMALL_BYTES = 32 * 2**20
@@ -15,6 +20,13 @@ def collect_at_most(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows as a DataFrame of known size that, unlike one made from a list, starts no Python task when read."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame | None:
     """A computed, broadcast copy of ``df`` if it proves small in rows and in bytes, else ``None``."""
     table = df.limit(max_rows + 1).toArrow()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.runtime.filesystem import Journal, stored_bytes
+from holdfast.runtime.limits import small_table
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -70,7 +71,7 @@ class MergeTable:
 
     def _combined(self, parts: list[dict]) -> DataFrame:
         if not parts:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return small_table(self._spark, [], self._schema)
         rows = self._spark.read.schema(self._schema).parquet(*self._folders(parts))
         return self._merge(rows) if self._merge and len(parts) > 1 else rows
 

@@ -38,6 +38,14 @@ REQUIRED_COLUMNS = {
     "model_registry": ("model_id", "model_name"),
 }
 
+# The columns that the later stages treat specially, as spreadsheet exports head them.
+EXPORT_HEADERS = {
+    "CustomerID": CUSTOMER_KEY,
+    "LastLoginDate": "last_login_date",
+    "DaysSinceLastLogin": "days_since_last_login",
+    "Churn": LABEL,
+}
+
 
 def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> DataFrame:
     """``df`` itself, or an error that names the first of ``columns`` that it lacks. No data is read."""
