@@ -8,3 +8,8 @@ def as_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long arrays, one matrix row each."""
     points = points.combine_chunks() if isinstance(points, pa.ChunkedArray) else points
     return points.flatten().to_numpy().reshape(len(points), -1)
+
+
+def as_arrays(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

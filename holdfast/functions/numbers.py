@@ -1,9 +1,7 @@
 """Ratios, flags, bins and numeric constants."""
 
-import json
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,7 +47,6 @@ def sigmoid(value: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-value))
 
 
-def array_literal(values: Sequence | np.ndarray) -> Column:
-    """A nested array of doubles as one constant, however many elements it has."""
-    array = np.asarray(values, dtype=float)
-    return F.from_json(F.lit(json.dumps(array.tolist())), "array<" * array.ndim + "double" + ">" * array.ndim)
+def array_literal(values: Sequence[float]) -> Column:
+    """An array of doubles as one constant; ``lit`` would make a call to the JVM for every element."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")

@@ -9,7 +9,7 @@ of each: the upper splits of the next two trees are chosen along the way. So the
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ BINS = 64
 
 # Bin edges are placed on a sample; the trees are fitted on all rows.
 _EDGE_SAMPLE = 10_000
+_NO_LIMIT = np.finfo(float).max
 _MIN_CURVATURE = 1e-3
 _TREES_PER_CHECKPOINT = 40
 # No task, and no collect, adds up the sums of more tasks than this.
@@ -48,53 +49,106 @@ def _nodes(columns: np.ndarray, features: Sequence[int], cuts: Sequence[float])
     return node
 
 
+def _leaf_sum(columns: np.ndarray, trees: Sequence[Sequence]) -> np.ndarray:
+    """Each row's leaf values added up over trees given as (features, cuts, leaves)."""
+    return sum(np.take(leaves, _nodes(columns, features, cuts)) for features, cuts, leaves in trees)
+
+
+class BoostedTrees(Stage):
+    """A fitted ensemble. It adds the probabilities of the two classes, as MLlib's classifiers do."""
+
+    prior = state("prior", "the logit before any tree")
+    trees = state("trees", "each tree's split features, thresholds and leaf values")
+    importances = state("importances", "each feature's share of the loss reduction")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        prior, trees = self.getOrDefault(self.prior), self.getOrDefault(self.trees)
+
+        @F.arrow_udf("double")
+        def logit(points: pa.Array) -> pa.Array:
+            return pa.array(prior + _leaf_sum(np.ascontiguousarray(as_matrix(points).T), trees))
+
+        churn = F.col(PROBABILITY)
+        scored = dataset.withColumn(PROBABILITY, sigmoid(logit(vector_to_array(F.col(VECTOR)))))
+        return scored.withColumn(PROBABILITY, array_to_vector(F.array(1 - churn, churn)))
+
+
 @dataclass
 class _Tree:
     """A tree over binned features. A split at the last bin sends every row to the left."""
 
     features: list[int] = field(default_factory=list)
     cuts: list[int] = field(default_factory=list)
-    gains: list[float] = field(default_factory=list)
     leaves: list[float] = field(default_factory=list)
+    gains: list[float] = field(default_factory=list)
 
     def add_level(self, sums: np.ndarray, rate: float) -> None:
-        """Split every bottom node where it gains most. ``sums`` is by gradient or curvature, feature, node and bin."""
+        """Split every bottom node where it gains most. ``sums`` is by gradient or curvature, node, feature and bin."""
         left = sums.cumsum(axis=-1)
-        gradients, curvatures = np.stack([left, left[..., -1:] - left], axis=-1)
+        gradients, curvatures = np.stack([left, left[..., -1:] - left], axis=1)
         steps = gradients / np.maximum(curvatures, _MIN_CURVATURE)
-        scores = (gradients * steps).sum(axis=-1)
-        gains = np.where(curvatures.min(axis=-1) >= _MIN_CURVATURE, scores - scores[..., -1:], -1.0)
+        scores = (gradients * steps).sum(axis=0)
+        gains = np.where(curvatures.min(axis=0) >= _MIN_CURVATURE, scores - scores[..., -1:], -1.0)
         gains[..., -1] = 0.0
         self.leaves = []
-        for node in range(gains.shape[1]):
-            feature, cut = divmod(int(gains[:, node].argmax()), BINS)
+        for node, own_gains in enumerate(gains):
+            feature, cut = divmod(int(own_gains.argmax()), BINS)
             self.features.append(feature)
             self.cuts.append(cut)
-            self.gains.append(float(gains[feature, node, cut]))
-            self.leaves += (rate * steps[feature, node, cut]).tolist()
+            self.gains.append(float(own_gains[feature, cut]))
+            self.leaves += (rate * steps[:, node, feature, cut]).tolist()
 
 
-@dataclass
-class _Ensemble:
-    """One model in the making: its finished trees, and one growing tree at each depth, the deepest first."""
-
-    rate: float
-    finished: list[_Tree] = field(default_factory=list)
-    growing: list[_Tree] = field(default_factory=lambda: [_Tree()])
+class _Progress:
+    """The models of one training set: by learning rate, the finished trees and one growing tree at each depth."""
 
-    def advance(self, sums: np.ndarray) -> None:
-        """Grow each growing tree by a level, from sums over every combination of their bottom nodes."""
-        joint = sums.reshape(2, sums.shape[1], *(len(tree.features) + 1 for tree in self.growing), BINS)
-        node_axes = range(2, 2 + len(self.growing))
-        for own_axis, tree in zip(node_axes, self.growing):
-            tree.add_level(joint.sum(axis=tuple(axis for axis in node_axes if axis != own_axis)), self.rate)
-        if len(self.growing) == DEPTH:
-            self.finished.append(self.growing.pop(0))
-        self.growing.append(_Tree())
+    def __init__(self, data: TrainingSet, rates: Sequence[float]):
+        self.edges = np.array([_bin_edges(values) for values in data.sample(_EDGE_SAMPLE).T])
+        self.prior = math.log(data.class_rows[1] / data.class_rows[0])
+        self.finished = {rate: [] for rate in rates}
+        self._growing = {rate: [_Tree()] for rate in rates}
+        self._bin_counts = (self.edges < _NO_LIMIT).sum(axis=1) + 1
 
+    def briefing(self, stored_trees: int) -> dict:
+        """What a task needs. The stored logits hold the trees up to the last checkpoint, so only later ones travel."""
+        return {
+            "bin_counts": self._bin_counts,
+            "recent": [[(t.features, t.cuts, t.leaves) for t in own[stored_trees:]] for own in self.finished.values()],
+            "growing": [[(tree.features, tree.cuts) for tree in own] for own in self._growing.values()],
+        }
 
-def _blocks(data: TrainingSet, set_no: int, edges: np.ndarray, prior: float, models: int) -> DataFrame:
+    def advance(self, totals: np.ndarray) -> None:
+        """Grow each growing tree by a level, from sums over every combination of their bottom nodes."""
+        is_used = np.arange(BINS) < self._bin_counts[:, None]
+        for (rate, growing), own in zip(self._growing.items(), np.split(totals, len(self._growing))):
+            joint = own.reshape(2, *(len(tree.features) + 1 for tree in growing), -1)
+            for axis, tree in enumerate(growing, 1):
+                sums = np.zeros((2, joint.shape[axis], *is_used.shape))
+                sums[:, :, is_used] = joint.sum(axis=tuple(set(range(1, joint.ndim - 1)) - {axis}))
+                tree.add_level(sums, rate)
+            if len(growing) == DEPTH:
+                self.finished[rate].append(growing.pop(0))
+            growing.append(_Tree())
+
+    def model(self, rate: float, count: int) -> BoostedTrees:
+        """The first ``count`` trees at one learning rate."""
+        trees = self.finished[rate][:count]
+        gains = sum(np.bincount(tree.features, tree.gains, len(self.edges)) for tree in trees)
+        described = [[tree.features, self.edges[tree.features, tree.cuts].tolist(), tree.leaves] for tree in trees]
+        return BoostedTrees(prior=self.prior, trees=described, importances=(gains / (gains.sum() or 1)).tolist())
+
+
+def _bin_edges(values: np.ndarray) -> np.ndarray:
+    """A feature's upper bin edges: halfway from each of its quantiles to the next value, then no limit."""
+    distinct = np.unique(values)
+    marks = distinct if len(distinct) <= BINS else np.quantile(values, np.arange(1, BINS) / BINS, method="lower")
+    below = np.unique(np.searchsorted(distinct, marks[marks < distinct[-1]]))
+    return np.pad((distinct[below] + distinct[below + 1]) / 2, (0, BINS - len(below)), constant_values=_NO_LIMIT)
+
+
+def _blocks(data: TrainingSet, set_no: int, progress: _Progress) -> DataFrame:
     """The examples in blocks of one Arrow batch: a byte per feature value, the labels, and each model's logits."""
+    edges, prior, models = progress.edges, progress.prior, len(progress.finished)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,130 +163,78 @@ def _blocks(data: TrainingSet, set_no: int, edges: np.ndarray, prior: float, mod
     return data.rows.select(LABEL, vector_to_array(F.col(VECTOR)).alias("point")).mapInArrow(pack, _BLOCK_SCHEMA)
 
 
-def _unpack(block: dict, ensembles: Sequence[_Ensemble]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's bins and labels, and its logits with the ensembles' finished trees added."""
-    labels = np.frombuffer(block["labels"], np.uint8)
-    bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, len(labels))
-    logits = np.frombuffer(block["logits"]).reshape(-1, len(labels)).copy()
-    for own, ensemble in zip(logits, ensembles):
-        for tree in ensemble.finished:
-            own += np.take(tree.leaves, _nodes(bins, tree.features, tree.cuts))
-    return bins, labels, logits
-
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
 
-def _gradient_sums(bins: np.ndarray, labels: np.ndarray, logits: np.ndarray, growing: Sequence[_Tree]) -> np.ndarray:
-    probability = 0.5 + 0.5 * np.tanh(logits / 2)
-    cell, cells = np.zeros(len(labels), np.intp), 1
-    for tree in growing:
-        cell = cell * (len(tree.features) + 1) + _nodes(bins, tree.features, tree.cuts)
-        cells *= len(tree.features) + 1
-    slots = cell * BINS + bins
-    terms = (labels - probability, probability * (1 - probability))
-    return np.array([[np.bincount(own, term, cells * BINS) for own in slots] for term in terms])
 
+def _unpack(block: dict, briefings: Sequence[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's bins and labels, and each model's current logits."""
+    labels = np.frombuffer(block["labels"], np.uint8)
+    bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, len(labels))
+    stored, recent = np.frombuffer(block["logits"]).reshape(-1, len(labels)), briefings[block["set_no"]]["recent"]
+    return bins, labels, np.array([logits + _leaf_sum(bins, trees) for logits, trees in zip(stored, recent)])
 
-def _added_up(parts: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    totals = {}
-    for set_no, sums in parts:
-        totals[set_no] = totals.get(set_no, 0) + sums
-    for set_no, sums in totals.items():
-        yield pa.record_batch({"set_no": pa.array([set_no], pa.int32()), "sums": [sums.tobytes()]})
 
+def _gradient_sums(block: dict, briefings: Sequence[dict]) -> np.ndarray:
+    """A block's sums by model, gradient or curvature, combination of bottom nodes, and feature bin."""
+    briefing, (bins, labels, logits) = briefings[block["set_no"]], _unpack(block, briefings)
+    sums = []
+    for probability, growing in zip(0.5 + 0.5 * np.tanh(logits / 2), briefing["growing"]):
+        shape = [len(features) + 1 for features, _ in growing]
+        cell, cells = np.ravel_multi_index([_nodes(bins, *splits) for splits in growing], shape), math.prod(shape)
+        slots = [(cell * count + own, cells * count) for own, count in zip(bins, briefing["bin_counts"])]
+        for term in (labels - probability, probability * (1 - probability)):
+            sums.append(np.hstack([np.bincount(slot, term, size).reshape(cells, -1) for slot, size in slots]))
+    return np.ravel(sums)
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
 
+def _one_pass(blocks: DataFrame, tasks: int, briefings: Sequence[dict]) -> list[np.ndarray]:
+    """For each training set, the gradient sums over all its rows."""
 
-def _one_pass(blocks: DataFrame, tasks: int, models: Sequence[Sequence[_Ensemble]]) -> list[np.ndarray]:
-    """For each training set, the gradient sums of all its models over all its rows."""
+    def added_up(parts: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for set_no, sums in parts:
+            totals[set_no] = totals.get(set_no, 0) + sums
+        for set_no, sums in totals.items():
+            yield pa.record_batch({"set_no": pa.array([set_no], pa.int32()), "sums": [sums.tobytes()]})
 
-    def block_sums(block: dict) -> tuple[int, np.ndarray]:
-        ensembles = models[block["set_no"]]
-        bins, labels, logits = _unpack(block, ensembles)
-        sums = [_gradient_sums(bins, labels, own, ensemble.growing) for own, ensemble in zip(logits, ensembles)]
-        return block["set_no"], np.array(sums)
+    def from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return added_up((block["set_no"], _gradient_sums(block, briefings)) for block in _rows(batches))
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _added_up((row["set_no"], np.frombuffer(row["sums"])) for row in _rows(batches))
+    def from_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return added_up((row["set_no"], np.frombuffer(row["sums"])) for row in _rows(batches))
 
-    partial_sums = blocks.mapInArrow(lambda batches: _added_up(map(block_sums, _rows(batches))), _SUMS_SCHEMA)
+    partial_sums = blocks.mapInArrow(from_blocks, _SUMS_SCHEMA)
     while tasks > _FAN_IN:
         tasks = math.ceil(tasks / _FAN_IN)
-        partial_sums = partial_sums.repartition(tasks).mapInArrow(combine, _SUMS_SCHEMA)
+        partial_sums = partial_sums.repartition(tasks).mapInArrow(from_sums, _SUMS_SCHEMA)
     rows = partial_sums.collect()
-    return [sum(np.frombuffer(sums) for own, sums in rows if own == set_no) for set_no in range(len(models))]
+    return [sum(np.frombuffer(sums) for own, sums in rows if own == set_no) for set_no in range(len(briefings))]
 
 
-def _with_trees_added(blocks: DataFrame, models: Sequence[Sequence[_Ensemble]]) -> DataFrame:
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_current_logits(blocks: DataFrame, briefings: Sequence[dict]) -> DataFrame:
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            logits = [_unpack(block, models[block["set_no"]])[2].tobytes() for block in _rows([batch])]
+            logits = [_unpack(block, briefings)[2].tobytes() for block in _rows([batch])]
             yield batch.drop_columns("logits").append_column("logits", pa.array(logits))
 
-    return blocks.mapInArrow(add, _BLOCK_SCHEMA)
-
-
-def _bin_edges(sample: np.ndarray) -> np.ndarray:
-    """Each feature's upper bin edges: halfway from each of its quantiles to the next value, then no limit."""
-    edges = np.full((sample.shape[1], BINS), np.finfo(float).max)
-    for own, values in zip(edges, sample.T):
-        distinct = np.unique(values)
-        marks = distinct if len(distinct) <= BINS else np.quantile(values, np.arange(1, BINS) / BINS, method="lower")
-        below = np.unique(np.searchsorted(distinct, marks[marks < distinct[-1]]))
-        own[: len(below)] = (distinct[below] + distinct[below + 1]) / 2
-    return edges
-
-
-class BoostedTrees(Stage):
-    """A fitted ensemble. It adds the probabilities of the two classes, as MLlib's classifiers do."""
-
-    prior = state("prior", "the logit before any tree")
-    trees = state("trees", "each tree's split features, thresholds and leaf values")
-    importances = state("importances", "each feature's share of the loss reduction")
-
-    @classmethod
-    def _of(cls, trees: Sequence[_Tree], prior: float, edges: np.ndarray) -> "BoostedTrees":
-        gains = sum(np.bincount(tree.features, tree.gains, len(edges)) for tree in trees)
-        described = [[tree.features, edges[tree.features, tree.cuts].tolist(), tree.leaves] for tree in trees]
-        return cls(prior=prior, trees=described, importances=(gains / (gains.sum() or 1)).tolist())
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        prior, trees = self.getOrDefault(self.prior), self.getOrDefault(self.trees)
-
-        @F.arrow_udf("double")
-        def logit(points: pa.Array) -> pa.Array:
-            columns = np.ascontiguousarray(as_matrix(points).T)
-            return pa.array(prior + sum(np.take(leaves, _nodes(columns, *splits)) for *splits, leaves in trees))
-
-        churn = F.col(PROBABILITY)
-        scored = dataset.withColumn(PROBABILITY, sigmoid(logit(vector_to_array(F.col(VECTOR)))))
-        return scored.withColumn(PROBABILITY, array_to_vector(F.array(1 - churn, churn)))
+    return blocks.mapInArrow(update, _BLOCK_SCHEMA)
 
 
 def boost(sets: Sequence[TrainingSet], settings: Sequence[tuple[float, int]]) -> list[list[BoostedTrees]]:
     """For each training set, an unweighted model for each (learning rate, number of trees)."""
-    rates = sorted({rate for rate, _ in settings})
-    edges = map_concurrently(sets[0].rows.sparkSession, lambda data: _bin_edges(data.sample(_EDGE_SAMPLE)), sets)
-    priors = [math.log(data.class_rows[1] / data.class_rows[0]) for data in sets]
-    packed = (_blocks(data, no, edges[no], priors[no], len(rates)) for no, data in enumerate(sets))
-    blocks, stored_trees = checkpoint(reduce(DataFrame.unionByName, packed)).persist(), 0
-
-    models = [[_Ensemble(rate) for rate in rates] for _ in sets]
+    rates, most_trees = sorted({rate for rate, _ in settings}), max(trees for _, trees in settings)
+    progress = map_concurrently(sets[0].rows.sparkSession, partial(_Progress, rates=rates), sets)
+    blocks = checkpoint(reduce(DataFrame.unionByName, map(_blocks, sets, range(len(sets)), progress))).persist()
+    tasks, stored_trees = sum(data.partitions for data in sets), 0
     try:
-        while (grown := len(models[0][0].finished)) < max(trees for _, trees in settings):
-            # The stored logits hold the trees up to the last checkpoint; only the later ones travel with the tasks.
-            recent = [[_Ensemble(one.rate, one.finished[stored_trees:], one.growing) for one in own] for own in models]
+        while (grown := len(progress[0].finished[rates[0]])) < most_trees:
             if grown - stored_trees == _TREES_PER_CHECKPOINT:
-                updated = checkpoint(_with_trees_added(blocks, recent))
+                updated = checkpoint(_with_current_logits(blocks, [own.briefing(stored_trees) for own in progress]))
                 blocks.unpersist()
                 blocks, stored_trees = updated.persist(), grown
-                continue
-            for own, own_edges, totals in zip(models, edges, _one_pass(blocks, sum(s.partitions for s in sets), recent)):
-                for ensemble, sums in zip(own, totals.reshape(len(rates), 2, len(own_edges), -1)):
-                    ensemble.advance(sums)
+            for own, totals in zip(progress, _one_pass(blocks, tasks, [own.briefing(stored_trees) for own in progress])):
+                own.advance(totals)
     finally:
         blocks.unpersist()
-    return [
-        [BoostedTrees._of(own[rates.index(rate)].finished[:trees], prior, own_edges) for rate, trees in settings]
-        for own, prior, own_edges in zip(models, priors, edges)
-    ]
+    return [[own.model(rate, trees) for rate, trees in settings] for own in progress]

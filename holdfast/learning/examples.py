@@ -38,7 +38,7 @@ EXAMPLE_COLUMNS = {
 }
 
 # A fit makes hundreds of passes, so a task must be worth starting; and it must not outgrow an executor's memory.
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_TASK = 30_000
 _MAX_VALUES_PER_TASK = 8_000_000
 
 
@@ -140,7 +140,7 @@ class TrainingSet:
     @property
     def fits_at_once(self) -> int:
         """How many fits on this set it takes to keep the cluster busy: one, unless the set is small."""
-        return max(1, 2 * self.rows.sparkSession.sparkContext.defaultParallelism // self.partitions)
+        return math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / self.partitions)
 
     def fit_each(self, estimators: Sequence[Estimator]) -> list[Model]:
         """Fit MLlib estimators on the examples, side by side as far as that helps."""

@@ -4,6 +4,7 @@ A family fits all its candidates on all folds together, because they can share w
 start of the one of 200, and all penalties of the support-vector machine use the same kernel features.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,7 +23,8 @@ from holdfast.runtime.limits import small_table
 LOGISTIC, FOREST, BOOSTING, SVM = FAMILIES = ("Logistic Regression", "Random Forest", "Gradient Boosting", "SVM")
 
 LOGISTIC_ITERATIONS = 1000
-LOGISTIC_TOLERANCE = 1e-10
+# Coefficients that are reported or kept are fitted to convergence; ranking the candidates of a grid needs far less.
+LOGISTIC_TOLERANCE, RANKING_TOLERANCE = 1e-10, 1e-4
 TOP_FEATURES = 20
 
 
@@ -40,8 +42,8 @@ class Candidate:
             raise ValueError(f"Unknown model family {self.model!r}; choose from {', '.join(FAMILIES)}")
 
 
-def _fit_logistic(data: TrainingSet, cs: Sequence[float]) -> list[LogisticRegressionModel]:
-    settings = {"maxIter": LOGISTIC_ITERATIONS, "tol": LOGISTIC_TOLERANCE, "probabilityCol": PROBABILITY}
+def _fit_logistic(data: TrainingSet, cs: Sequence[float], tolerance: float) -> list[LogisticRegressionModel]:
+    settings = {"maxIter": LOGISTIC_ITERATIONS, "tol": tolerance, "probabilityCol": PROBABILITY}
     return data.fit_each([LogisticRegression(**settings, **squared_penalty(c, data.size), **EXAMPLE_COLUMNS) for c in cs])
 
 
@@ -50,7 +52,8 @@ def fit_candidates(
 ) -> list[list[PipelineModel]]:
     """For each training set, a model, scaling included, for each of the candidates, which are of one family.
 
-    ``ranking_only`` skips calibration, which costs five more fits and cannot change the order of the scores.
+    ``ranking_only`` is for models that are only there to be compared by AUC. It skips calibration, which costs five
+    more fits and cannot change the order of the scores, and the last digits of logistic coefficients.
     """
     (family,) = {candidate.model for candidate in candidates}
     cs, sizes = [candidate.c for candidate in candidates], [candidate.trees for candidate in candidates]
@@ -61,9 +64,10 @@ def fit_candidates(
     if family == BOOSTING:
         fitted = map(with_verdicts, boost(sets, [(each.learning_rate, each.trees) for each in candidates]))
     else:
+        tolerance = RANKING_TOLERANCE if ranking_only else LOGISTIC_TOLERANCE
         fit = {
-            LOGISTIC: lambda data: with_verdicts(_fit_logistic(data, cs)),
-            FOREST: lambda data: with_verdicts(grow_forests(data, sizes)),
+            LOGISTIC: lambda data: with_verdicts(_fit_logistic(data, cs, tolerance)),
+            FOREST: lambda data: with_verdicts(grow_forests(data, sizes, math.ceil(data.fits_at_once / len(sets)))),
             SVM: lambda data: fit_kernel_svms(data, cs, calibrate=not ranking_only),
         }[family]
         fitted = map_concurrently(sets[0].rows.sparkSession, fit, sets, sets[0].fits_at_once)

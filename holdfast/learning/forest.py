@@ -13,8 +13,7 @@ from holdfast.learning.stages import PROBABILITY
 MAX_DEPTH = 30
 # A forest travels with every task, so it must not grow with the data: a leaf holds at least this share of the rows.
 MIN_LEAF_SHARE = 1 / 2048
-# MLlib ships all unfinished trees with every pass, so a forest grows faster as several small groves.
-GROVE_TREES = 25
+_SMALLEST_GROVE = 10
 
 
 def _pooled(
@@ -34,21 +33,26 @@ def _pooled(
     return forest
 
 
-def grow_forests(data: TrainingSet, sizes: Sequence[int]) -> list[RandomForestClassificationModel]:
-    """A forest of each size. Trees are independent, so the smaller forests are parts of the largest."""
+def grow_forests(data: TrainingSet, sizes: Sequence[int], groves: int = 1) -> list[RandomForestClassificationModel]:
+    """A forest of each size. Trees are independent, so the smaller forests are parts of the largest.
+
+    For the same reason a set that is too small to occupy the cluster can be grown as several ``groves`` at once.
+    """
+    grove_trees = max(math.ceil(max(sizes) / groves), min(max(sizes), _SMALLEST_GROVE))
 
     def grove(no: int) -> RandomForestClassifier:
         # MLlib adds the partition number to the seed, so the groves' seeds lie that far apart.
         return RandomForestClassifier(
-            numTrees=GROVE_TREES,
+            numTrees=grove_trees,
             maxDepth=MAX_DEPTH,
             minWeightFractionPerNode=MIN_LEAF_SHARE,
             featureSubsetStrategy="sqrt",
             impurity="gini",
+            cacheNodeIds=True,
             seed=data.seed + no * data.partitions,
             probabilityCol=PROBABILITY,
             **EXAMPLE_COLUMNS,
         )
 
-    groves = data.fit_each([grove(no) for no in range(math.ceil(max(sizes) / GROVE_TREES))])
-    return [_pooled(data.rows.sparkSession, groves, trees) for trees in sizes]
+    grown = data.fit_each([grove(no) for no in range(math.ceil(max(sizes) / grove_trees))])
+    return [_pooled(data.rows.sparkSession, grown, trees) for trees in sizes]

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arrays import as_matrix
+from holdfast.functions.arrays import as_arrays, as_matrix
 from holdfast.learning.examples import DRAW, EXAMPLE_COLUMNS, TrainingSet, squared_penalty
 from holdfast.learning.stages import VECTOR, MarginVerdict, Stage, state
 from holdfast.operators.calibration import fit_sigmoids
@@ -59,8 +59,7 @@ class KernelFeatures(Stage):
 
         @F.arrow_udf("array<float>")
         def embed(points: pa.Array) -> pa.Array:
-            embedded = (_similarity(as_matrix(points), landmarks, gamma) @ whitening).astype(np.float32)
-            return pa.ListArray.from_arrays(np.arange(len(points) + 1) * len(landmarks), embedded.ravel())
+            return as_arrays((_similarity(as_matrix(points), landmarks, gamma) @ whitening).astype(np.float32))
 
         return dataset.withColumn(VECTOR, array_to_vector(embed(vector_to_array(F.col(VECTOR)))))
 

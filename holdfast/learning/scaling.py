@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.names import named
+from holdfast.functions.names import named, quoted
 from holdfast.learning.preparation import number_or_null
 from holdfast.learning.stages import VECTOR, Stage, state
 
@@ -27,18 +27,21 @@ class Standardizer(Stage):
         means, deviations = zip(*(found.get(position, (None, None)) for position in range(len(features))))
         return cls(features=list(features), means=list(means), deviations=list(deviations))
 
-    def standardized(self) -> list[Column]:
-        """The standardized features under their own names."""
+    def _formulas(self) -> dict[str, str]:
+        """As SQL text, which reaches the JVM in one call however many features there are."""
         statistics = (self.getOrDefault(param) for param in (self.features, self.means, self.deviations))
-        zero = F.lit(0.0)
-        return [
-            (F.coalesce((number_or_null(name) - mean) / deviation, zero) if deviation else zero).alias(name)
+        return {
+            name: f"coalesce(nanvl(({quoted(name)} - {mean!r}D) / {deviation!r}D, 0D), 0D)" if deviation else "0D"
             for name, mean, deviation in zip(*statistics)
-        ]
+        }
+
+    def standardized(self) -> list[Column]:
+        """The standardized features under their own names."""
+        return [F.expr(formula).alias(name) for name, formula in self._formulas().items()]
 
     def point(self) -> Column:
         """The standardized features as one array."""
-        return F.array(*self.standardized())
+        return F.expr(f"array({', '.join(self._formulas().values())})")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(VECTOR, array_to_vector(self.point()))

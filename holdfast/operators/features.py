@@ -75,7 +75,7 @@ def known_customer_spend(demographics: DataFrame, transactions: DataFrame) -> Da
 def flag_high_spenders(spend: DataFrame, quantile: float = DEFAULT_RULES.high_spender_quantile) -> DataFrame:
     """Add ``spend_cut``, the exact quantile of ``total_amount_spent``, and ``high_spender`` for totals above it."""
     totals = checkpoint(spend.withColumn("total_amount_spent", _comparable_spend()))
-    cut = F.lit(exact_quantile(totals, F.col("total_amount_spent"), quantile)).cast("double")
+    cut = F.lit(exact_quantile(totals, "total_amount_spent", quantile)).cast("double")
     return totals.withColumns({"spend_cut": cut, "high_spender": flag_above(F.col("total_amount_spent"), cut)})
 
 
@@ -110,12 +110,13 @@ def features_from_totals(
         [demographics, online, labels.withColumnRenamed("churn_status", LABEL)],
         kept=[{"age"}, {"last_login_date", "login_frequency"}, {LABEL}],
     )
+    totals = totals.withColumn("_spend", _comparable_spend())
     joined, snapshot = run_concurrently(
         totals.sparkSession,
         lambda: materialize(left_join_all(demographics, [CUSTOMER_KEY], unique=[totals], repeating=[online, labels])),
         lambda: time_literal(snapshot_times(totals, online, rules).first()["snapshot_time"]),
     )
-    spend_cut = exact_quantile(joined, _comparable_spend(), rules.high_spender_quantile)
+    spend_cut = exact_quantile(joined, "_spend", rules.high_spender_quantile)
 
     def per_month(count: str) -> Column:
         return monthly_rate(F.col(count), F.col("customer_tenure"), rules.days_per_month, rules.epsilon)
@@ -126,15 +127,16 @@ def features_from_totals(
         *activity.recency_features(snapshot),
         *activity.complaint_features(),
         *(named(name) for name in (*online.columns, *labels.columns) if name != CUSTOMER_KEY),
+        "_spend",
     ).withColumns({
         "days_since_last_login": elapsed_days(F.col("last_login_date"), snapshot),
         "transactions_per_month": per_month("total_transactions"),
         "logins_per_month": per_month("login_frequency"),
         "relative_volatility": relative_deviation(F.col("spending_volatility"), F.col("avg_transaction"), rules.epsilon),
         "has_complained": flag_above(F.col("complaints")),
-        "high_spender": flag_above(_comparable_spend(), spend_cut),
+        "high_spender": flag_above(F.col("_spend"), spend_cut),
         "age_group": rules.age_group(F.col("age")),
-    })
+    }).drop("_spend")
     return zero_fill(features, skip={CUSTOMER_KEY} if rules.fill_label else {CUSTOMER_KEY, LABEL})
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.missing import token_to_null
@@ -31,11 +31,6 @@ def churn_by_segment(features: DataFrame, dimensions: Sequence[str]) -> DataFram
     )
 
 
-def _correlation(left: Column, right: Column) -> Column:
-    """Aggregate: Pearson's correlation, null for a constant side, where ``corr`` would divide by zero."""
-    return F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
-
-
 def signal_per_feature(features: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each numeric feature on its own: its mean in either class, correlation with the label, and exact AUC."""
     rounded = features.select(
@@ -46,19 +41,27 @@ def signal_per_feature(features: DataFrame, names: Sequence[str]) -> DataFrame:
     moments = values.groupBy("feature").agg(
         F.avg(F.when(actual == 0, value)).alias("mean_stayed"),
         F.avg(F.when(actual == 1, value)).alias("mean_churned"),
-        _correlation(value, actual).alias("correlation"),
+        # For a constant feature ``corr`` would divide by zero.
+        F.try_divide(F.covar_pop(value, actual), F.stddev_pop(value) * F.stddev_pop(actual)).alias("correlation"),
     )
     return moments.join(roc_auc(values, ["feature"]).select("feature", "auc"), "feature", "left")
 
 
 def pairwise_correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The correlation of every pair of the named, complete columns, in one pass; null where one is constant."""
+    """The correlation of every pair of the named, complete columns; null where one is constant.
+
+    The columns are centred first. That leaves one plain sum per pair, where ``corr`` would keep six running values.
+    """
+    summary = df.agg(*(F.array(F.avg(column), F.min(column), F.max(column)) for column in map(named, names))).first()
+    centres = [least if least == greatest else mean for mean, least, greatest in summary]
+    centred = df.select(*((named(name) - F.lit(centre).cast("double")).alias(name) for name, centre in zip(names, centres)))
+    lengths = {name: F.sqrt(F.sum(named(name) * named(name))) for name in names}
     pairs = [
         F.struct(
             F.lit(left).alias("column_a"),
             F.lit(right).alias("column_b"),
-            _correlation(named(left), named(right)).alias("correlation"),
+            F.try_divide(F.sum(named(left) * named(right)), lengths[left] * lengths[right]).alias("correlation"),
         )
         for left, right in combinations(names, 2)
     ]
-    return df.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    return centred.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))

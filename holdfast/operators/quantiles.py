@@ -1,64 +1,71 @@
 """Exact quantiles without sorting the data or gathering its values in one task."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import look_up
-from holdfast.operators.ordering import RANGE, range_edges, ranges_by_value
+from holdfast.runtime.session import shuffle_partitions
 
+ACCURACY = 10_000
+# A bracket reaches this many times the sketch's greatest error to either side of the wanted rank.
+_MARGIN = 3
 
-def _holds(position: Column) -> Column:
-    return (F.col("before") <= position) & (position < F.col("before") + F.col("rows"))
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """The same rows in fewer, longer tasks, which bounds the number of sketches that a group has to merge."""
+    return df.coalesce(4 * shuffle_partitions(df.sparkSession))
 
 
 def exact_quantiles(df: DataFrame, column: str, levels: Mapping[str, float], groups: Sequence[str] = ()) -> DataFrame:
-    """One row per group with each named quantile of the non-null values, and their ``n``, ``least`` and ``greatest``.
+    """Per group: each named quantile of the non-null values, and their ``n``, ``least``, ``greatest`` and ``deviation``.
 
-    Quantile q is the value at position ``q * (n - 1)`` of the ascending order, interpolated linearly. The rows are
-    counted per value range; only the few ranges in which a wanted position falls are then shuffled and sorted.
+    Quantile q is the value at position ``q * (n - 1)`` of the ascending order, interpolated linearly. In a first pass a
+    sketch brackets each position. The second pass only counts the rows below a bracket, and sorts the distinct values
+    inside it: less than one shuffle partition's share of the rows.
     """
     values = df.select(*groups, F.col(column).cast("double").alias("value")).where(F.col("value").isNotNull())
-    ranged = ranges_by_value(values, "value", range_edges(values, "value"))
-    keys = [*groups, RANGE]
-    whole_group = Window.partitionBy(*groups)
-
-    sizes = ranged.groupBy(*keys).agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
-    ranges = sizes.withColumns({
-        "before": F.sum("rows").over(whole_group.orderBy(RANGE)) - F.col("rows"),
-        "n": F.sum("rows").over(whole_group),
-        "least": F.min("low").over(whole_group),
-        "greatest": F.max("high").over(whole_group),
-    })
-    positions = {name: (F.col("n") - 1) * level for name, level in levels.items()}
-    is_wanted = reduce(or_, (_holds(F.floor(at)) | _holds(F.ceil(at)) for at in positions.values()))
-    facts = ["n", "least", "greatest"]
-    wanted = ranges.where(is_wanted).select(*keys, "before", *facts)
-
-    inside = look_up(ranged, wanted, keys).where(F.col("n").isNotNull())
-    distinct = inside.groupBy(*keys, "before", *facts, "value").agg(F.count("*").alias("rows"))
-    earlier_in_range = F.sum("rows").over(Window.partitionBy(*keys).orderBy("value")) - F.col("rows")
-    placed = distinct.withColumn("before", F.col("before") + earlier_in_range)
-
-    def interpolated(at: Column) -> Column:
-        lower, upper = (F.max(F.when(_holds(position), F.col("value"))) for position in (F.floor(at), F.ceil(at)))
+    value, n, facts = F.col("value"), F.col("n"), ["n", "least", "greatest", "deviation"]
+    accuracy = max(ACCURACY, 4 * _MARGIN * shuffle_partitions(df.sparkSession))
+    around = [min(max(level + side * _MARGIN / accuracy, 0.0), 1.0) for level in levels.values() for side in (-1, 1)]
+    summary = for_sketching(values).groupBy(*groups).agg(
+        F.count("*").alias("n"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
+        F.stddev_samp(value).alias("deviation"),
+        # In a small group the margin would be less than a row; all its values are then inside.
+        F.when(F.count("*") > 2 * accuracy, F.percentile_approx(value, around, accuracy)).alias("brackets"),
+    )
+
+    level_no = F.col("level_no")
+    low = F.coalesce(F.col("brackets")[2 * level_no], "least")
+    high = F.coalesce(F.col("brackets")[2 * level_no + 1], "greatest")
+    per_level = look_up(values, summary, groups).withColumn("level_no", F.explode(F.lit(list(range(len(levels))))))
+    inside = per_level.where(value <= high).withColumn("value", F.when(value >= low, value))
+    counts = inside.groupBy(*groups, *facts, "level_no", "value").agg(F.count("*").alias("rows"))
+    placed = counts.withColumn("reached", F.sum("rows").over(Window.partitionBy(*groups, "level_no").orderBy("value")))
+
+    def quantile(no: int, level: float) -> Column:
+        at = (n - 1) * level
+        lower, upper = (
+            F.min(F.when((level_no == no) & (F.col("reached") > position), value)) for position in (F.floor(at), F.ceil(at))
+        )
         return lower + (at - F.floor(at)) * (upper - lower)
 
-    return placed.groupBy(*groups, *facts).agg(*(interpolated(at).alias(name) for name, at in positions.items()))
+    quantiles = (quantile(no, level).alias(name) for no, (name, level) in enumerate(levels.items()))
+    return placed.groupBy(*groups, *facts).agg(*quantiles)
 
 
-def exact_quantile(df: DataFrame, value: Column, level: float) -> float | None:
-    """One exact quantile of an expression over all rows; ``None`` if it has no non-null value."""
-    rows = exact_quantiles(df.select(value.alias("value")), "value", {"quantile": level}).collect()
+def exact_quantile(df: DataFrame, column: str, level: float) -> float | None:
+    """One exact quantile of a column over all rows; ``None`` if it has no non-null value."""
+    rows = exact_quantiles(df, column, {"quantile": level}).collect()
     return rows[0]["quantile"] if rows else None
 
 
-def approximate_percentiles(df: DataFrame, column: str, percents: Sequence[int], accuracy: int = 10_000) -> DataFrame:
-    """One row per ``percent_level`` with the exact ``count`` and an ``estimate`` whose rank is off by ``1 / accuracy`` at most."""
-    summary = df.agg(
+def approximate_percentiles(df: DataFrame, column: str, percents: Sequence[int], accuracy: int = ACCURACY) -> DataFrame:
+    """Per ``percent_level``: the exact ``count``, and an ``estimate`` whose rank is off by ``1 / accuracy`` at most."""
+    summary = for_sketching(df).agg(
         F.count(column).alias("count"),
         F.percentile_approx(column, [percent / 100 for percent in percents], accuracy).alias("estimates"),
     )

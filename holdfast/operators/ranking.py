@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import array_literal, floor_divide
 from holdfast.operators.classification import CELLS, class_measures
 from holdfast.operators.ordering import RANGE, range_edges, ranges_by_value, running_totals, with_adjacent
+from holdfast.operators.quantiles import for_sketching
 from holdfast.runtime.scratch import checkpoint
-from holdfast.runtime.session import shuffle_partitions
 
 
 def with_outcome(rows: DataFrame, value: str = "score") -> DataFrame:
@@ -61,9 +61,7 @@ def approximate_auc(scored: DataFrame, groups: Sequence[str], points: int = 1500
     Each class is stood in for by evenly spaced quantiles of its scores. These are real scores, so ties stay ties.
     """
     levels = array_literal([(step + 0.5) / points for step in range(points)])
-    # Fewer, longer tasks bound the number of sketches that a group has to merge.
-    rows = with_outcome(scored).coalesce(4 * shuffle_partitions(scored.sparkSession))
-    sketches = rows.groupBy(*groups, "actual").agg(
+    sketches = for_sketching(with_outcome(scored)).groupBy(*groups, "actual").agg(
         F.count("*").alias("rows"), F.percentile_approx("score", levels, 2 * points).alias("scores")
     )
     class_rows = [F.max(F.when(F.col("actual") == actual, F.col("rows")).otherwise(0)) for actual in (1, 0)]

@@ -119,12 +119,12 @@ def infer_extract_schemas(files: DataFrame) -> DataFrame:
     cells = _records(headed).where(~_is_overlong()).select("file_id", F.posexplode(padded).alias("position", "field"))
     values = cells.select("file_id", "position", token_to_null(_unquoted(F.col("field"))).alias("value"))
 
-    columns = names.unionByName(values, allowMissingColumns=True).groupBy("file_id", "position").agg(
-        F.max("column_name").alias("column_name"),
+    counted = values.groupBy("file_id", "position").agg(
         F.count("value").alias("present_count"),
-        (F.count("*") - F.count("column_name") - F.count("value")).alias("missing_count"),
+        F.count_if(F.col("value").isNull()).alias("missing_count"),
         inferred_type(F.col("value")).alias("inferred_type"),
     )
+    columns = names.join(counted, ["file_id", "position"], "left").fillna(0, ["present_count", "missing_count"])
     by_name = [F.when(F.col("column_name") == header, role) for header, role in FIXED_ROLES.items()]
     by_type = (
         F.when(F.col("inferred_type").isin("bigint", "double"), "numeric")

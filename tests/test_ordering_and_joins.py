@@ -28,12 +28,18 @@ def test_running_totals_equal_a_window_but_no_range_holds_much_of_a_group(spark)
 
 def test_exact_quantiles_equal_numpys(spark):
     random = np.random.default_rng(1)
-    groups = {"spread": random.normal(size=1001), "tied": np.r_[np.zeros(700), random.random(300)], "pair": [1, 9], "one": [4]}
+    groups = {
+        "large": random.normal(size=30_002),
+        "tied": np.r_[np.zeros(21_009), random.random(8991)],
+        "small": random.normal(size=1001),
+        "pair": [1, 9],
+        "one": [4],
+    }
     df = spark.createDataFrame([(name, float(x)) for name, values in groups.items() for x in values] + [("one", None)], "g string, x double")
     levels = {"lowest": 0.0, "median": 0.5, "odd": 0.7003, "highest": 1.0}
     expected = [(name, len(values), *map(float, np.quantile(values, list(levels.values())))) for name, values in groups.items()]
     assert_rows(exact_quantiles(df, "x", levels, ["g"]).select("g", "n", *levels), expected)
-    assert exact_quantile(df.where("x IS NULL"), F.col("x"), 0.5) is None
+    assert exact_quantile(df.where("x IS NULL"), "x", 0.5) is None
 
 
 def test_row_ids_are_unique_among_copies_and_independent_of_the_layout(spark):
