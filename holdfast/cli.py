@@ -53,13 +53,13 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     if options.watch:
         start_workbook_ingest(spark, options.workbooks, options.output, interval=options.watch).finish()
     else:
-        ingest_folder(spark, options.workbooks, options.output)
+        ingest_folder(spark, options.workbooks, options.output, not options.standard_columns)
 
 
 def _features(spark: SparkSession, options: Options) -> None:
     """Stage 1: build the customer feature table from workbooks or raw tables."""
     if options.workbooks:
-        features_from_folder(spark, options.workbooks, options.output)
+        features_from_folder(spark, options.workbooks, options.output, not options.standard_columns)
     else:
         customer_features(spark, options.tables, options.output)
 
@@ -110,6 +110,7 @@ _OPTIONS = {
     "--format": {"choices": ["csv", "parquet"], "default": "csv", "help": "the format of --input (default: csv)"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time to which login recency counts (default: today)"},
     "--watch": {"metavar": "INTERVAL", "help": "keep running, and look for new files every INTERVAL, such as '1 minute'"},
+    "--standard-columns": {"action": "store_true", "help": "save a pass by not looking for extra workbook columns"},
     "--model-dir": {"help": "where to save the best model (default: the output folder)"},
     "--preparation": {"help": "the saved preparation that made the input, to be saved with the model"},
     "--grid": {"type": _grid, "default": DEFAULT_GRID, "help": 'candidates as JSON, such as [{"model": "SVM", "c": 1}]'},
@@ -130,8 +131,8 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(name, required=name not in optional, **_OPTIONS[name])
         return own
 
-    command(_ingest, required=["--workbooks"], optional=["--watch"])
-    command(_features, one_of=["--workbooks", "--tables"])
+    command(_ingest, required=["--workbooks"], optional=["--standard-columns", "--watch"])
+    command(_features, one_of=["--workbooks", "--tables"], optional=["--standard-columns"])
     command(_prepare, one_of=["--input", "--extracts"], optional=["--as-of"])
     command(_train, required=["--input"], optional=["--format", "--model-dir", "--preparation", "--grid"])
     command(_run, required=["--tables"], optional=["--as-of", "--grid"])

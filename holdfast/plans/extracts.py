@@ -58,7 +58,7 @@ def prepare_folder(spark: SparkSession, input_dir: str, output_dir: str, as_of:
 
 def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The delivered extracts in a declared schema, with bad files and records set aside."""
-    folder, _ = restored_folder(spark, data_dir, "csv_extracts")
+    folder = restored_folder(spark, data_dir, "csv_extracts")
     return scan_folder(spark, folder, output_folder(spark, output_dir))
 
 
@@ -66,7 +66,7 @@ def csv_prepare_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
     """The delivered extracts as a model-ready table, also written as wide CSV."""
-    folder, _ = restored_folder(spark, data_dir, "csv_extracts")
+    folder = restored_folder(spark, data_dir, "csv_extracts")
     return prepare_folder(spark, folder, output_folder(spark, output_dir), as_of)
 
 

@@ -1,18 +1,29 @@
-"""Small metadata files on whatever file system Spark itself reads and writes."""
+"""Folders and small metadata files on whatever file system Spark itself reads and writes."""
 
 import json
+import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    system, location = _locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(f"{target} was written by another job")
+    if not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, so that it means the same on every machine."""
     system, location = _locate(spark, path)
@@ -37,11 +48,34 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder, unless it is there, and return its path."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return path
+
+
+@contextmanager
+def published_when_done(spark: SparkSession, output_dir: str) -> Iterator[str]:
+    """A hidden folder to write in, whose content moves into ``output_dir`` only if the block succeeds.
+
+    Entries of the same names that were there before are kept under ``<output_dir>/_superseded``.
+    """
+    attempt = uuid.uuid4().hex
+    draft = make_folder(spark, f"{output_dir}/_unfinished/{attempt}")
+    yield draft
+    system, location = _locate(spark, draft)
+    for entry in system.listStatus(location):
+        name = entry.getPath().getName()
+        if exists(spark, f"{output_dir}/{name}"):
+            _move(spark, f"{output_dir}/{name}", f"{make_folder(spark, f'{output_dir}/_superseded/{attempt}')}/{name}")
+        _move(spark, f"{draft}/{name}", f"{output_dir}/{name}")
+
+
 def new_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     """A fresh, uniquely named path under ``parent`` that goes away when the application ends."""
-    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    path = make_folder(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
     system, location = _locate(spark, path)
-    system.mkdirs(location)
     system.deleteOnExit(location)
     return path
 
@@ -58,15 +92,14 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file. Readers see all of it or nothing, and an existing file is never replaced."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another job")
+    _move(spark, draft, path)
 
 
 class Journal:

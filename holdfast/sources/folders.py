@@ -1,5 +1,6 @@
 """Folders of delivered files as tables of ``file_id``, ``file_name`` and ``file_content``."""
 
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -7,9 +8,11 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from holdfast.runtime.filesystem import qualified
 from holdfast.runtime.scratch import scratch_folder
+from holdfast.runtime.session import shuffle_partitions
 from holdfast.sources.tables import read_table
 
 # A file called "id-17__name" has the id 17. Any other file's id is a hash of its path.
@@ -29,20 +32,21 @@ def _describe(path: Column, content: Column) -> list[Column]:
     ]
 
 
-def _list_folders(folders: DataFrame, root: str, recursive: bool) -> DataFrame:
+def _sizeless_entries(folders: DataFrame, root: str, recursive: bool) -> DataFrame:
     """The visible subfolders and zero-byte files under each ``path`` of ``folders``, listed by tasks."""
 
+    def is_visible(relative_path: str) -> bool:
+        return not any(part.startswith(_HIDDEN) for part in relative_path.split("/"))
+
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, top = fs.FileSystem.from_uri(root)
         for batch in batches:
-            for path in batch["path"].to_pylist():
-                start = system.get_file_info(path or top)
-                listed = [start] if start.is_file else system.get_file_info(fs.FileSelector(start.path, True, recursive))
+            for start in system.get_file_info([path or top for path in batch["path"].to_pylist()]):
+                below = fs.FileSelector(start.path, allow_not_found=True, recursive=recursive)
                 found = [
                     {"path": entry.path, "is_file": entry.is_file}
-                    for entry in listed
-                    if not entry.size
-                    and not any(part.startswith(_HIDDEN) for part in entry.path[len(start.path):].split("/"))
+                    for entry in ([start] if start.is_file else system.get_file_info(below))
+                    if not entry.size and is_visible(entry.path.removeprefix(start.path))
                 ]
                 if found:
                     yield pa.RecordBatch.from_pylist(found)
@@ -54,7 +58,8 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The zero-byte files under a folder. Spark's file scans skip them, but a failed delivery must be reported."""
     root = qualified(spark, folder)
     start = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    below = _list_folders(_list_folders(start, root, recursive=False).repartition("path"), root, recursive=True)
+    first_level = _sizeless_entries(start, root, recursive=False)
+    below = _sizeless_entries(first_level.repartition("path"), root, recursive=True)
     return below.where("is_file").select(*_describe(F.col("path"), F.lit(b"")))
 
 
@@ -64,15 +69,19 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return scan.select(*_describe(F.col("path"), F.col("content"))).unionByName(empty_files(spark, folder))
 
 
+def stream_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would pass over one whose timestamp is more than a week behind."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A stream of the non-empty files that arrive under ``folder``."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
-    scan = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**options).load(folder)
-    return scan.select(*_describe(F.col("path"), F.col("content")))
+    reader = stream_reader(spark, _BINARY_FILE_SCHEMA, files_per_batch).option("recursiveFileLookup", True)
+    return reader.load(folder, format="binaryFile").select(*_describe(F.col("path"), F.col("content")))
 
 
-def unpack_files(archive: DataFrame, folder: str) -> int:
-    """Restore a table of archived deliveries to files in ``folder`` and return their number.
+def unpack_files(archive: DataFrame, folder: str) -> None:
+    """Restore a table of archived deliveries to files, spread over subfolders so that they can be listed in parallel.
 
     Tasks write the files. Each appears under its final name only when it is whole, so a retried task is harmless.
     """
@@ -80,20 +89,24 @@ def unpack_files(archive: DataFrame, folder: str) -> int:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, top = fs.FileSystem.from_uri(root)
-        system.create_dir(top)
         for batch in batches:
-            for file_id, file_name, content in zip(*batch.columns):
-                name = f"id-{file_id.as_py()}__{quote(file_name.as_py(), safe=' ')[-_MAX_NAME_LENGTH:]}"
-                with system.open_output_stream(f"{top}/.{name}", compression=None) as target:
+            for subfolder in batch["subfolder"].unique():
+                system.create_dir(f"{top}/{subfolder}")
+            for subfolder, file_id, file_name, content in zip(*batch.columns):
+                draft = f"{top}/{subfolder}/.draft-{uuid.uuid4().hex}"
+                with system.open_output_stream(draft) as target:
                     target.write(content.as_buffer())
-                system.move(f"{top}/.{name}", f"{top}/{name}")
-            yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
+                name = quote(file_name.as_py(), safe=" ")[-_MAX_NAME_LENGTH:]
+                system.move(draft, f"{top}/{subfolder}/id-{file_id}__{name}")
+            yield batch.select(["file_id"])
 
-    files = archive.select("file_id", "file_name", F.col("file_content").cast("binary"))
-    return files.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
+    subfolder = F.pmod(F.xxhash64("file_id"), F.lit(shuffle_partitions(archive.sparkSession))).alias("subfolder")
+    files = archive.select(subfolder, "file_id", "file_name", F.col("file_content").cast("binary"))
+    files.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
 
 
-def restored_folder(spark: SparkSession, data_dir: str, archive: str) -> tuple[str, int]:
-    """A scratch folder holding the files of a stored archive table, and their number."""
+def restored_folder(spark: SparkSession, data_dir: str, archive: str) -> str:
+    """A scratch folder holding the files of a stored archive table."""
     folder = scratch_folder(spark, archive)
-    return folder, unpack_files(read_table(spark, data_dir, archive), folder)
+    unpack_files(read_table(spark, data_dir, archive), folder)
+    return folder

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.runtime.filesystem import Journal
+from holdfast.sources.folders import stream_reader
 from holdfast.sources.tables import COHORT_FEATURES, read_table, table_path
 
 BATCHES = 3
@@ -28,7 +29,7 @@ FEED_SCHEMAS = {
 
 def watch_feed(spark: SparkSession, folder: str, feed: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the Parquet files of one feed that arrive in ``folder``."""
-    return spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return stream_reader(spark, FEED_SCHEMAS[feed], files_per_batch).parquet(folder)
 
 
 def replay_table(spark: SparkSession, data_dir: str, feed: str, output_dir: str, batches: int = BATCHES) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from holdfast.operators.deduplication import greatest_per_key
 from holdfast.operators.joins import look_up
 from holdfast.runtime.concurrency import run_concurrently
+from holdfast.runtime.filesystem import make_folder
 from holdfast.runtime.scratch import checkpoint, output_folder
-from holdfast.sources.folders import empty_files, restored_folder, watch_files
+from holdfast.sources.folders import empty_files, unpack_files, watch_files
 from holdfast.sources.merge_table import MergeTable
+from holdfast.sources.tables import read_table
 from holdfast.sources.workbooks import CUSTOMER_SHEETS, OK, load_workbooks, rejections
 from holdfast.streaming.jobs import StreamJob, writer
 from holdfast.streaming.replay import BATCHES
@@ -86,6 +88,7 @@ def start_workbook_ingest(
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What was loaded from each distinct workbook after the archived deliveries have streamed in."""
-    folder, files = restored_folder(spark, data_dir, "workbook_files")
-    files_per_batch = max(1, math.ceil(files / BATCHES))
-    return start_workbook_ingest(spark, folder, output_folder(spark, output_dir), files_per_batch).finish()
+    archive, output_dir = read_table(spark, data_dir, "workbook_files"), output_folder(spark, output_dir)
+    inbox = make_folder(spark, f"{output_dir}/replay/workbook_files")
+    unpack_files(archive, inbox)
+    return start_workbook_ingest(spark, inbox, output_dir, max(1, math.ceil(archive.count() / BATCHES))).finish()

@@ -67,10 +67,10 @@ def test_the_whole_job_continues_after_a_failure_and_its_model_scores_raw_featur
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(end_to_end, "run_training_stage", fail)
+        patch.setattr(training, "_write_diagnostics", fail)
         end_to_end.churn_end_to_end(spark, tiny_dir, out, grid=grid)
     assert [entry["stage"] for entry in end_to_end.finished_stages(spark, out)] == ["features", "preparation"]
-    assert not Path(out, "comparison").exists()
+    assert {path.name for path in Path(out).glob("[!_]*")} == {"features", "prepared", "preparation"}
 
     monkeypatch.setattr(end_to_end, "run_feature_stage", fail)
     monkeypatch.setattr(end_to_end, "run_preparation_stage", fail)
