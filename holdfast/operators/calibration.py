@@ -1,7 +1,7 @@
-"""Platt scaling: the sigmoid that turns a classifier's margins into probabilities.
+"""Turning a classifier's margins into probabilities (Platt scaling), and checking that scores are probabilities.
 
-It is fitted by Newton's method with step halving (Lin, Lin and Weng, 2007). Each step is one aggregate over the rows
-of all groups at once, from which six sums per group come back.
+The sigmoid is fitted by Newton's method with step halving (Lin, Lin and Weng, 2007). Each step is one aggregate over
+the rows of all groups at once, from which six sums per group come back.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,8 @@ from holdfast.functions.numbers import sigmoid
 from holdfast.operators.ranking import class_totals, with_outcome
 from holdfast.runtime.limits import MAX_SMALL_ROWS, collect_at_most, small_table
 
+RELIABILITY_BANDS = 10
+
 _MAX_PASSES = 100
 # Newton's method converges quadratically, so what is left after a step this small is far smaller still.
 _LAST_STEP = 1e-6
@@ -100,3 +102,15 @@ def fit_sigmoids(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
         for row in margins.join(F.broadcast(tried), list(groups)).withColumns(terms).groupBy(*groups).agg(*sums).collect():
             searches[row[: len(groups)]].advance(row)
     raise ArithmeticError(f"The sigmoid fit did not converge in {_MAX_PASSES} passes")
+
+
+def reliability(scored: DataFrame, groups: Sequence[str], bands: int = RELIABILITY_BANDS) -> DataFrame:
+    """Per group and non-empty ``band`` of the probability scale: the mean score against the share that really left."""
+    score, actual = F.col("score"), F.col("actual")
+    band = F.least(F.floor(score * bands), F.lit(bands - 1)).cast("int")
+    return with_outcome(scored).groupBy(*groups, band.alias("band")).agg(
+        F.count("*").alias("row_count"),
+        F.avg(score).alias("mean_score"),
+        F.avg(actual).alias("churn_rate"),
+        F.avg((score - actual) * (score - actual)).alias("brier_score"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import month_text
 from holdfast.functions.names import slug
 from holdfast.operators import distributions, ranking
-from holdfast.operators.calibration import fit_sigmoids
+from holdfast.operators.calibration import fit_sigmoids, reliability
 from holdfast.operators.classification import accuracy, class_report, confusion_cells, confusion_counts, decided_rows
 from holdfast.operators.joins import left_join_all
 from holdfast.operators.ordering import range_edges
@@ -115,3 +115,8 @@ def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def margin_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each model that logs raw margins, the sigmoid that turns them into churn probabilities."""
     return fit_sigmoids(_score_log(spark, data_dir), MODEL)
+
+
+def score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's scores can be read as probabilities, which those of a rebalanced model overstate."""
+    return reliability(_score_log(spark, data_dir), MODEL)

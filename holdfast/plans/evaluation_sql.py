@@ -129,3 +129,9 @@ SELECT model_id, CAST(tenth AS INTEGER) AS decile, count(*) AS row_count, count(
        avg(actual) AS churn_rate, avg(score) AS mean_score, avg(actual) / nullif(overall_rate, 0) AS lift,
        sum(sum(actual)) OVER (PARTITION BY model_id ORDER BY tenth) / nullif(all_churners, 0) AS captured_share
 FROM placed GROUP BY model_id, tenth, overall_rate, all_churners"""
+
+RELIABILITY_BANDS = f"""
+WITH {_SCORED}
+SELECT model_id, CAST(least(floor(score * 10), 9) AS INTEGER) AS band, count(*) AS row_count, avg(score) AS mean_score,
+       avg(actual) AS churn_rate, avg((score - actual) ** 2) AS brier_score
+FROM scored GROUP BY ALL"""
