@@ -33,8 +33,8 @@ def _hot_keys(tables: Sequence[DataFrame], keys: Sequence[str], rows_per_task: i
         F.least(F.ceil(load / rows_per_task), largest, F.lit(4 * shuffle_partitions(spark))).alias("_lanes"),
         (F.array_position("counts", largest) - 1).alias("_split_table"),
     )
-    rows = hot.collect()
-    return F.broadcast(spark.createDataFrame(rows, hot.schema)) if rows else None
+    found = hot.toArrow()
+    return F.broadcast(spark.createDataFrame(found, hot.schema)) if found.num_rows else None
 
 
 def _in_lanes(table: DataFrame, no: int, keys: Sequence[str], hot: DataFrame) -> DataFrame:

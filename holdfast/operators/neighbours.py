@@ -6,7 +6,8 @@
 3. A point visits another cell only if its radius reaches across the border between the two cells.
 
 The search is exact. The approximate form skips the cells that a radius only just reaches, and measures on a sample of
-points how many can be skipped for the recall that was asked for.
+points how many can be skipped for the recall that was asked for. With many points, both the number of cells and their
+size grow as the square root of the point count, and so does the work per point.
 """
 
 import math
@@ -28,10 +29,12 @@ from holdfast.runtime.session import shuffle_partitions
 NEIGHBOURS = 5
 CELL_ROWS = 2048
 
-# Cells are drawn from a sample of at most this many coordinates (64 MB), whatever the size of the data. That
-# bounds their centres, which go to every task, at 2 MB.
+# Cells are drawn from a sample of about this many coordinates at most (64 MB), whatever the size of the data. That
+# bounds their centres, which go to every task, at 4 MB.
 _MAX_SAMPLED_VALUES = 2**23
-_SAMPLED_PER_CELL = 32
+_SAMPLED_PER_CELL = 16
+# A task holds one cell in memory.
+_MAX_CELL_VALUES = 2**23
 _REFINEMENTS = 3
 # With this few cells, finding out what may be skipped costs more than visiting it.
 _FEW_CELLS = 16
@@ -49,7 +52,7 @@ def _tiles(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[slice, np.
     left = np.column_stack([queries, query_norms, np.ones(len(queries))])
     right = np.vstack([-2 * points.T, np.ones(len(points)), point_norms])
     error = _ROUNDING * (query_norms + point_norms.max())
-    height = max(1, _TILE_PAIRS // len(points))
+    height = max(16, _TILE_PAIRS // len(points))
     for start in range(0, len(queries), height):
         rows = slice(start, start + height)
         yield rows, left[rows] @ right, error[rows]
@@ -60,12 +63,14 @@ def _closest(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 
 def _nearest(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int, radii: np.ndarray | None
+    seekers: pa.Table | pa.RecordBatch, cell: pa.Table | pa.RecordBatch, k: int, radii: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query positions, ids and distances of each query's k nearest other points, within its radius if it has one.
+    """Each seeker's k nearest other points of a cell, within its radius if it has one, as (position, id, distance).
 
     The fast matrix product only shortlists. Distances and their order come from the coordinates' differences.
     """
+    query_ids, queries = seekers["id"].to_numpy(), as_matrix(seekers["point"])
+    ids, points = cell["id"].to_numpy(), as_matrix(cell["point"])
     found = []
     for rows, squared, error in _tiles(queries, points):
         if radii is None:
@@ -91,13 +96,14 @@ class _Cells:
     shares: np.ndarray
 
     @classmethod
-    def from_sample(cls, sample: np.ndarray, count: int, rows_per_sampled: float, cell_rows: int) -> "_Cells":
+    def from_sample(cls, sample: np.ndarray, count: int, rows: int) -> "_Cells":
         centres = sample[:count]
         for _ in range(_REFINEMENTS):
             _, members, sizes = np.unique(_closest(sample, centres), return_inverse=True, return_counts=True)
             centres = np.column_stack([np.bincount(members, values) for values in sample.T]) / sizes[:, None]
         sizes = np.bincount(_closest(sample, centres), minlength=len(centres))
-        shares = np.ceil(sizes * rows_per_sampled / (4 * cell_rows)).astype(np.int64)
+        fullest = min(4 * rows / count, _MAX_CELL_VALUES / sample.shape[1])
+        shares = np.ceil(sizes / len(sample) * rows / fullest).astype(np.int64)
         return cls(centres[shares > 0], shares[shares > 0])
 
     def __len__(self) -> int:
@@ -115,7 +121,7 @@ class _Cells:
         for rows, squared, error in _tiles(points, self.centres):
             own = own_centres[rows]
             distinct, which = np.unique(own, return_inverse=True)
-            apart = np.array([np.linalg.norm(self.centres - self.centres[centre], axis=1) for centre in distinct])[which]
+            apart = np.array([np.linalg.norm(self.centres - one, axis=1) for one in self.centres[distinct]])[which]
             # The distance to the plane halfway between two centres is excess / (2 * apart).
             excess = squared - (squared[np.arange(len(own)), own] + 4 * error)[:, None]
             border = np.divide(excess, 2 * apart, out=np.zeros_like(excess), where=apart > 0)
@@ -128,13 +134,13 @@ class _Cells:
 
 
 def _draw_cells(points: DataFrame, rows: int, width: int, cell_rows: int) -> _Cells:
-    count = min(rows // cell_rows, _MAX_SAMPLED_VALUES // (width * _SAMPLED_PER_CELL))
+    count = min(rows // cell_rows, 2 * math.isqrt(rows), _MAX_SAMPLED_VALUES // (width * _SAMPLED_PER_CELL))
     if count < 2:
-        return _Cells(np.zeros((1, width)), np.array([math.ceil(max(rows, 1) / (4 * cell_rows))]))
+        return _Cells(np.zeros((1, width)), np.array([1]))
     wanted = count * _SAMPLED_PER_CELL
     drawn = points.withColumn("draw", uniform(DEFAULT_SEED, "cells", F.col("id"))).where(F.col("draw") < wanted / rows)
     sample = as_matrix(drawn.limit(2 * wanted).toArrow().sort_by("draw")["point"])
-    return _Cells.from_sample(sample, count, rows / len(sample), cell_rows)
+    return _Cells.from_sample(sample, count, rows)
 
 
 def _search_at_home(points: DataFrame, cells: _Cells, k: int, tasks: int) -> DataFrame:
@@ -146,12 +152,11 @@ def _search_at_home(points: DataFrame, cells: _Cells, k: int, tasks: int) -> Dat
             yield batch.drop_columns("spread").append_column("cell", pa.array(homes))
 
     def search(cell: pa.Table) -> pa.Table:
-        ids, coordinates = cell["id"].to_numpy(), as_matrix(cell["point"])
-        _, neighbour_ids, distances = _nearest(ids, coordinates, ids, coordinates, k, radii=None)
-        each = min(k, len(ids) - 1)
+        _, neighbour_ids, distances = _nearest(cell, cell, k)
+        each = min(k, len(cell) - 1)
         pairs = pa.StructArray.from_arrays([neighbour_ids, distances], ["neighbour_id", "distance"])
-        nearest = pa.ListArray.from_arrays(np.arange(len(ids) + 1) * each, pairs)
-        radii = distances[k - 1 :: k] if each == k else np.full(len(ids), np.inf)
+        nearest = pa.ListArray.from_arrays(np.arange(len(cell) + 1) * each, pairs)
+        radii = distances[k - 1 :: k] if each == k else np.full(len(cell), np.inf)
         return cell.append_column("nearest", nearest).append_column("radius", pa.array(radii))
 
     located = "id bigint, point array<double>, cell bigint"
@@ -169,6 +174,12 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
 
 
+def _visit(visitors: pa.RecordBatch, cell: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    visitor, neighbour_ids, distances = _nearest(visitors, cell, k, visitors["radius"].to_numpy())
+    found = visitors.select(["id", "radius", "border"]).take(visitor)
+    return found.append_column("neighbour_id", pa.array(neighbour_ids)).append_column("distance", pa.array(distances))
+
+
 def _search_abroad(
     travellers: DataFrame, residents: DataFrame, cells: _Cells, k: int, reach: float, tasks: int
 ) -> DataFrame:
@@ -184,20 +195,12 @@ def _search_abroad(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A cell's residents come first and are held in memory. Its visitors, however many, stream past them.
         for _, runs in groupby(_runs(batches), key=lambda run: run["cell"][0].as_py()):
-            hosts = []
-            for run in runs:
-                if not run["is_visitor"][0].as_py():
-                    hosts.append(run)
-                elif hosts:
-                    cell = pa.concat_batches(hosts)
-                    visitor, neighbour_ids, distances = _nearest(
-                        run["id"].to_numpy(), as_matrix(run["point"]),
-                        cell["id"].to_numpy(), as_matrix(cell["point"]),
-                        k, run["radius"].to_numpy(),
-                    )
-                    found = run.select(["id", "radius", "border"]).take(visitor)
-                    found = found.append_column("neighbour_id", pa.array(neighbour_ids))
-                    yield found.append_column("distance", pa.array(distances))
+            cell = None
+            for are_visitors, parts in groupby(runs, key=lambda run: run["is_visitor"][0].as_py()):
+                if not are_visitors:
+                    cell = pa.concat_batches(list(parts))
+                elif cell is not None:
+                    yield from (_visit(visitors, cell, k) for visitors in parts)
 
     visitors = travellers.select("id", "point", "radius", "cell").mapInArrow(
         route, "id bigint, point array<double>, radius double, cell bigint, border double"
@@ -263,4 +266,5 @@ def _pairs_of_further_copies(points: DataFrame, searched: DataFrame, k: int, wid
     ranked = further.where(F.col("id") > F.col("first_ids")[k]).select(
         "id", F.posexplode(F.slice("first_ids", 1, k)).alias("place", "neighbour_id")
     )
-    return ranked.select("id", (F.col("place") + 1).alias("neighbour_rank"), "neighbour_id", F.lit(0.0).alias("distance"))
+    rank = (F.col("place") + 1).alias("neighbour_rank")
+    return ranked.select("id", rank, "neighbour_id", F.lit(0.0).alias("distance"))

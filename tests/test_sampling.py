@@ -73,8 +73,9 @@ def awkward_points() -> np.ndarray:
     ])
 
 
-@pytest.mark.parametrize("cell_rows", [3, 60, 5000])
-def test_neighbours_are_exact_with_ties_copies_tight_clusters_and_outliers(spark, cell_rows):
+@pytest.mark.parametrize(("cell_rows", "cell_values"), [(3, 10**6), (300, 200), (5000, 10**6)])
+def test_neighbours_are_exact_with_ties_copies_tight_clusters_and_outliers(spark, monkeypatch, cell_rows, cell_values):
+    monkeypatch.setattr("holdfast.operators.neighbours._MAX_CELL_VALUES", cell_values)
     points = awkward_points()
     ids, table = points_table(spark, points)
     assert sorted(nearest_neighbours(table, cell_rows=cell_rows).collect()) == sorted(all_pairs_neighbours(ids, points))
