@@ -31,20 +31,25 @@ from holdfast.streaming.workbooks import start_workbook_ingest
 Options = argparse.Namespace
 
 
+def _is_report(function: object) -> bool:
+    if not inspect.isfunction(function) or function.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(function).parameters.values()
+    return [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]
+
+
 def reports() -> dict[str, Callable[..., DataFrame]]:
     """By name, every public function of the job modules that needs nothing but ``(spark, data_dir)``."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                needed = [each.name for each in inspect.signature(function).parameters.values() if each.default is each.empty]
-                if needed == ["spark", "data_dir"] and not name.startswith("_"):
-                    found[name] = function
+            found.update(inspect.getmembers(importlib.import_module(entry.name), _is_report))
     return dict(sorted(found.items()))
 
 
 def _read(spark: SparkSession, options: Options) -> DataFrame:
-    table = spark.read.parquet(options.input) if options.format == "parquet" else materialize(read_csv(spark, options.input))
+    is_csv = options.format == "csv"
+    table = materialize(read_csv(spark, options.input)) if is_csv else spark.read.parquet(options.input)
     return table.withColumnsRenamed(EXPORT_HEADERS)
 
 
@@ -109,11 +114,11 @@ _OPTIONS = {
     "--output": {"help": "the folder in which the command replaces its own subfolders"},
     "--format": {"choices": ["csv", "parquet"], "default": "csv", "help": "the format of --input (default: csv)"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time to which login recency counts (default: today)"},
-    "--watch": {"metavar": "INTERVAL", "help": "keep running, and look for new files every INTERVAL, such as '1 minute'"},
+    "--watch": {"metavar": "INTERVAL", "help": "keep looking for new files every INTERVAL, such as '1 minute'"},
     "--standard-columns": {"action": "store_true", "help": "save a pass by not looking for extra workbook columns"},
     "--model-dir": {"help": "where to save the best model (default: the output folder)"},
     "--preparation": {"help": "the saved preparation that made the input, to be saved with the model"},
-    "--grid": {"type": _grid, "default": DEFAULT_GRID, "help": 'candidates as JSON, such as [{"model": "SVM", "c": 1}]'},
+    "--grid": {"type": _grid, "default": DEFAULT_GRID, "help": 'candidates as JSON: [{"model": "SVM", "c": 1}]'},
 }
 
 
@@ -121,7 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdfast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(action: Callable, required: Sequence[str] = (), one_of: Sequence[str] = (), optional: Sequence[str] = ()):
+    def command(
+        action: Callable, required: Sequence[str] = (), one_of: Sequence[str] = (), optional: Sequence[str] = ()
+    ) -> argparse.ArgumentParser:
         own = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
         own.set_defaults(action=action)
         choice = own.add_mutually_exclusive_group(required=True) if one_of else None

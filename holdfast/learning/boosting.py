@@ -33,7 +33,7 @@ _EDGE_SAMPLE = 10_000
 _NO_LIMIT = np.finfo(float).max
 _MIN_CURVATURE = 1e-3
 _TREES_PER_CHECKPOINT = 40
-# No task, and no collect, adds up the sums of more tasks than this.
+# Sums are added up level by level, about this many at a time, until no more than this many are left to collect.
 _FAN_IN = 64
 _BLOCK_SCHEMA = "set_no int, bins binary, labels binary, logits binary"
 _SUMS_SCHEMA = "set_no int, sums binary"
@@ -233,8 +233,9 @@ def boost(sets: Sequence[TrainingSet], settings: Sequence[tuple[float, int]]) ->
                 updated = checkpoint(_with_current_logits(blocks, [own.briefing(stored_trees) for own in progress]))
                 blocks.unpersist()
                 blocks, stored_trees = updated.persist(), grown
-            for own, totals in zip(progress, _one_pass(blocks, tasks, [own.briefing(stored_trees) for own in progress])):
-                own.advance(totals)
+            totals = _one_pass(blocks, tasks, [own.briefing(stored_trees) for own in progress])
+            for own, sums in zip(progress, totals):
+                own.advance(sums)
     finally:
         blocks.unpersist()
     return [[own.model(rate, trees) for rate, trees in settings] for own in progress]

@@ -51,7 +51,7 @@ class Balance(StrEnum):
 
 
 def squared_penalty(c: float, rows: float) -> dict:
-    """MLlib's settings for minimizing half the sum of squared coefficients plus ``c`` times the loss summed over rows."""
+    """MLlib's settings for minimizing half the sum of squared coefficients plus ``c`` times the summed loss."""
     return {"regParam": 1 / (c * rows), "standardization": False}
 
 

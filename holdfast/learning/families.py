@@ -44,7 +44,8 @@ class Candidate:
 
 def _fit_logistic(data: TrainingSet, cs: Sequence[float], tolerance: float) -> list[LogisticRegressionModel]:
     settings = {"maxIter": LOGISTIC_ITERATIONS, "tol": tolerance, "probabilityCol": PROBABILITY}
-    return data.fit_each([LogisticRegression(**settings, **squared_penalty(c, data.size), **EXAMPLE_COLUMNS) for c in cs])
+    penalties = [squared_penalty(c, data.size) for c in cs]
+    return data.fit_each([LogisticRegression(**settings, **penalty, **EXAMPLE_COLUMNS) for penalty in penalties])
 
 
 def fit_candidates(

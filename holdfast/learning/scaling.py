@@ -23,7 +23,8 @@ class Standardizer(Stage):
         """Learn all statistics in one pass."""
         entries = df.select(F.posexplode(F.array(*map(named, features))).alias("position", "entry"))
         value = number_or_null("entry")
-        found = {row[0]: row[1:] for row in entries.groupBy("position").agg(F.avg(value), F.stddev_pop(value)).collect()}
+        per_feature = entries.groupBy("position").agg(F.avg(value), F.stddev_pop(value)).collect()
+        found = {position: statistics for position, *statistics in per_feature}
         means, deviations = zip(*(found.get(position, (None, None)) for position in range(len(features))))
         return cls(features=list(features), means=list(means), deviations=list(deviations))
 

@@ -42,7 +42,9 @@ def service_events(service: DataFrame, *carried: str, complaint: str = COMPLAINT
     )
 
 
-def activity_events(transactions: DataFrame, service: DataFrame, *carried: str, complaint: str = COMPLAINT) -> DataFrame:
+def activity_events(
+    transactions: DataFrame, service: DataFrame, *carried: str, complaint: str = COMPLAINT
+) -> DataFrame:
     """Both kinds of event in one table, so that one shuffle totals both and no join is needed between them."""
     contacts = service_events(service, *carried, complaint=complaint)
     return transaction_events(transactions, *carried).unionByName(contacts, allowMissingColumns=True)
@@ -82,12 +84,12 @@ def activity_totals(transactions: DataFrame, service: DataFrame, complaint: str
 
 def spend_per_customer(transactions: DataFrame) -> DataFrame:
     """The spend totals of every non-null customer id, from a table or a stream."""
-    return transaction_events(transactions).where(F.col(CUSTOMER_KEY).isNotNull()).groupBy(CUSTOMER_KEY).agg(*spend_totals())
+    return transaction_events(transactions).dropna(subset=CUSTOMER_KEY).groupBy(CUSTOMER_KEY).agg(*spend_totals())
 
 
 def contacts_per_customer(service: DataFrame) -> DataFrame:
     """The contact totals of every non-null customer id."""
-    return service_events(service).where(F.col(CUSTOMER_KEY).isNotNull()).groupBy(CUSTOMER_KEY).agg(*contact_totals())
+    return service_events(service).dropna(subset=CUSTOMER_KEY).groupBy(CUSTOMER_KEY).agg(*contact_totals())
 
 
 def _mean_amount() -> Column:

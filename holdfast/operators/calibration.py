@@ -22,6 +22,8 @@ _MAX_PASSES = 100
 # Newton's method converges quadratically, so what is left after a step this small is far smaller still.
 _LAST_STEP = 1e-6
 _LOSS_NOISE = 1e-12
+_TRIAL_COLUMNS = "centre double, scale double, high double, low double, slope double, intercept double"
+_RESULT_COLUMNS = "positives bigint, negatives bigint, slope double, intercept double, log_loss double"
 
 
 @dataclass
@@ -96,10 +98,9 @@ def fit_sigmoids(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     for _ in range(_MAX_PASSES):
         trials = {key: search.trial() for key, search in searches.items() if not search.is_done}
         if not trials:
-            results = {key: search.result() for key, search in searches.items()}
-            return per_group(results, "positives bigint, negatives bigint, slope double, intercept double, log_loss double")
-        tried = per_group(trials, "centre double, scale double, high double, low double, slope double, intercept double")
-        for row in margins.join(F.broadcast(tried), list(groups)).withColumns(terms).groupBy(*groups).agg(*sums).collect():
+            return per_group({key: search.result() for key, search in searches.items()}, _RESULT_COLUMNS)
+        tried = margins.join(F.broadcast(per_group(trials, _TRIAL_COLUMNS)), list(groups))
+        for row in tried.withColumns(terms).groupBy(*groups).agg(*sums).collect():
             searches[row[: len(groups)]].advance(row)
     raise ArithmeticError(f"The sigmoid fit did not converge in {_MAX_PASSES} passes")
 

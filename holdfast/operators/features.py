@@ -93,11 +93,16 @@ def _without_clashes(tables: list[DataFrame], kept: list[set[str]]) -> list[Data
 def zero_fill(df: DataFrame, skip: set[str]) -> DataFrame:
     """Replace null and NaN by 0 in every numeric column but those in ``skip``, keeping the types."""
     numeric = [field for field in df.schema if isinstance(field.dataType, NumericType) and field.name not in skip]
-    return df.withColumns({field.name: F.coalesce(present_value(field), F.lit(0).cast(field.dataType)) for field in numeric})
+    filled = {field.name: F.coalesce(present_value(field), F.lit(0).cast(field.dataType)) for field in numeric}
+    return df.withColumns(filled)
 
 
 def features_from_totals(
-    totals: DataFrame, demographics: DataFrame, online: DataFrame, labels: DataFrame, rules: FeatureRules = DEFAULT_RULES
+    totals: DataFrame,
+    demographics: DataFrame,
+    online: DataFrame,
+    labels: DataFrame,
+    rules: FeatureRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The feature table, given stored ``activity_totals`` in place of the two raw event tables.
 
@@ -132,7 +137,9 @@ def features_from_totals(
         "days_since_last_login": elapsed_days(F.col("last_login_date"), snapshot),
         "transactions_per_month": per_month("total_transactions"),
         "logins_per_month": per_month("login_frequency"),
-        "relative_volatility": relative_deviation(F.col("spending_volatility"), F.col("avg_transaction"), rules.epsilon),
+        "relative_volatility": relative_deviation(
+            F.col("spending_volatility"), F.col("avg_transaction"), rules.epsilon
+        ),
         "has_complained": flag_above(F.col("complaints")),
         "high_spender": flag_above(F.col("_spend"), spend_cut),
         "age_group": rules.age_group(F.col("age")),

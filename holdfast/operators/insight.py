@@ -18,7 +18,8 @@ _SIGNAL_DECIMALS = 6
 
 def churn_by_segment(features: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Rows, churners, churn rate and mean spend for every value of each of ``dimensions``, in one pass."""
-    as_text = {name: F.coalesce(token_to_null(named(name).cast("string")), F.lit(MISSING_SEGMENT)) for name in dimensions}
+    missing = F.lit(MISSING_SEGMENT)
+    as_text = {name: F.coalesce(token_to_null(named(name).cast("string")), missing) for name in dimensions}
     segments = features.withColumns(as_text).unpivot(
         [LABEL, "total_amount_spent"], list(map(named, dimensions)), "dimension", "segment"
     )
@@ -34,7 +35,8 @@ def churn_by_segment(features: DataFrame, dimensions: Sequence[str]) -> DataFram
 def signal_per_feature(features: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each numeric feature on its own: its mean in either class, correlation with the label, and exact AUC."""
     rounded = features.select(
-        F.col(LABEL).alias("actual"), *(F.round(named(name), _SIGNAL_DECIMALS).cast("double").alias(name) for name in names)
+        F.col(LABEL).alias("actual"),
+        *(F.round(named(name), _SIGNAL_DECIMALS).cast("double").alias(name) for name in names)
     )
     values = rounded.unpivot("actual", list(map(named, names)), "feature", "score")
     value, actual = F.col("score"), F.col("actual")
@@ -53,8 +55,8 @@ def pairwise_correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     The columns are centred first. That leaves one plain sum per pair, where ``corr`` would keep six running values.
     """
     summary = df.agg(*(F.array(F.avg(column), F.min(column), F.max(column)) for column in map(named, names))).first()
-    centres = [least if least == greatest else mean for mean, least, greatest in summary]
-    centred = df.select(*((named(name) - F.lit(centre).cast("double")).alias(name) for name, centre in zip(names, centres)))
+    centres = [F.lit(least if least == greatest else mean).cast("double") for mean, least, greatest in summary]
+    centred = df.select(*((named(name) - centre).alias(name) for name, centre in zip(names, centres)))
     lengths = {name: F.sqrt(F.sum(named(name) * named(name))) for name in names}
     pairs = [
         F.struct(

@@ -56,7 +56,7 @@ def left_join_all(
     repeating: Sequence[DataFrame] = (),
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Left-join ``base`` to tables with one row per key (``unique``) and then to tables with any number (``repeating``).
+    """Left-join ``base`` to ``unique`` tables, with one row per key, and to ``repeating`` ones, with any number.
 
     The result is that of plain left joins: repeated keys multiply rows and null keys match nothing. Adaptive
     execution cannot split a hot key on the right of a left join, nor inside a chain of joins that share one shuffle.

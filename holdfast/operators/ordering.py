@@ -36,9 +36,9 @@ def ranges_by_value(df: DataFrame, column: str, edges: Sequence[float], descendi
     splits = sorted({float("-inf"), 0.0, *edges, float("inf")})
     # Adding 0.0 turns -0.0 into 0.0; the two are equal in SQL but not to a binary search.
     numbers = df.withColumn("_number", F.col(column).cast("double") + 0.0)
-    bucketed = Bucketizer(splits=splits, inputCol="_number", outputCol="_bucket", handleInvalid="keep").transform(numbers)
+    bucketizer = Bucketizer(splits=splits, inputCol="_number", outputCol="_bucket", handleInvalid="keep")
     bucket = F.col("_bucket").cast("int")
-    return bucketed.withColumn(RANGE, -bucket if descending else bucket).drop("_number", "_bucket")
+    return bucketizer.transform(numbers).withColumn(RANGE, -bucket if descending else bucket).drop("_number", "_bucket")
 
 
 def ranges_by_sort(df: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -49,7 +49,7 @@ def ranges_by_sort(df: DataFrame, order: Sequence[Column]) -> DataFrame:
 def running_totals(
     ranged: DataFrame, groups: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """For each named amount, add its running total up to and including the row, and ``<name>_overall``, its group total.
+    """For each named amount, add its running total, the row included, and ``<name>_overall``, its group total.
 
     ``ranged`` is read twice and must give the same rows both times. Group columns must not be null.
     """
@@ -78,7 +78,8 @@ def with_adjacent(ranged: DataFrame, groups: Sequence[str], position: Column, va
     across = Window.partitionBy(*groups).orderBy(RANGE)
     within = Window.partitionBy(*keys).orderBy(position)
     ends = ranged.groupBy(*keys).agg(F.min_by(value, position).alias("first"), F.max_by(value, position).alias("last"))
-    borders = ends.select(*keys, F.lag("last").over(across).alias("_left"), F.lead("first").over(across).alias("_right"))
+    left, right = F.lag("last").over(across), F.lead("first").over(across)
+    borders = ends.select(*keys, left.alias("_left"), right.alias("_right"))
     inner = ranged.withColumns({"previous": F.lag(value).over(within), "next": F.lead(value).over(within)})
     adjacent = {"previous": F.coalesce("previous", "_left"), "next": F.coalesce("next", "_right")}
     return inner.join(borders, keys).withColumns(adjacent).drop("_left", "_right")

@@ -32,7 +32,7 @@ def synthetic_minority(
     seed: int = DEFAULT_SEED,
     recall: float | None = NEIGHBOUR_RECALL,
 ) -> DataFrame:
-    """The rows that make both classes equally large: ``draw_no``, label, ``base_id``, ``neighbour_id``, ``gap``, ``point``.
+    """The rows that even out the classes: ``draw_no``, label, ``base_id``, ``neighbour_id``, ``gap``, ``point``.
 
     ``rows`` has a key, a label and a ``point`` array, and ``counts`` are its class counts. Each new point lies at a
     uniform ``gap`` on the line from a uniformly drawn minority row to one of that row's k nearest minority rows.

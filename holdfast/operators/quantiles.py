@@ -19,7 +19,7 @@ def for_sketching(df: DataFrame) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, column: str, levels: Mapping[str, float], groups: Sequence[str] = ()) -> DataFrame:
-    """Per group: each named quantile of the non-null values, and their ``n``, ``least``, ``greatest`` and ``deviation``.
+    """Per group: the non-null values' named quantiles, ``n``, ``least``, ``greatest`` and ``deviation``.
 
     Quantile q is the value at position ``q * (n - 1)`` of the ascending order, interpolated linearly. In a first pass a
     sketch brackets each position. The second pass only counts the rows below a bracket, and sorts the distinct values
@@ -42,15 +42,17 @@ def exact_quantiles(df: DataFrame, column: str, levels: Mapping[str, float], gro
     low = F.coalesce(F.col("brackets")[2 * level_no], "least")
     high = F.coalesce(F.col("brackets")[2 * level_no + 1], "greatest")
     per_level = look_up(values, summary, groups).withColumn("level_no", F.explode(F.lit(list(range(len(levels))))))
+    # The values below a bracket become null, and so one group that sorts first.
     inside = per_level.where(value <= high).withColumn("value", F.when(value >= low, value))
     counts = inside.groupBy(*groups, *facts, "level_no", "value").agg(F.count("*").alias("rows"))
     placed = counts.withColumn("reached", F.sum("rows").over(Window.partitionBy(*groups, "level_no").orderBy("value")))
 
+    def value_at(no: int, position: Column) -> Column:
+        return F.min(F.when((level_no == no) & (F.col("reached") > position), value))
+
     def quantile(no: int, level: float) -> Column:
         at = (n - 1) * level
-        lower, upper = (
-            F.min(F.when((level_no == no) & (F.col("reached") > position), value)) for position in (F.floor(at), F.ceil(at))
-        )
+        lower, upper = value_at(no, F.floor(at)), value_at(no, F.ceil(at))
         return lower + (at - F.floor(at)) * (upper - lower)
 
     quantiles = (quantile(no, level).alias(name) for no, (name, level) in enumerate(levels.items()))

@@ -35,7 +35,7 @@ def _score_counts(
 
 
 def _merge_wins(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Merge ordered parts per key. Besides its own ``wins``, a part's positives beat the negatives of all lower parts."""
+    """Merge ordered parts per key. Besides its own ``wins``, a part's positives beat all lower parts' negatives."""
     lower = F.sum("negatives").over(Window.partitionBy(*keys).orderBy(order)) - F.col("negatives")
     credited = parts.withColumn("wins", F.col("wins") + F.col("positives").cast("double") * lower)
     return credited.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "wins")))
@@ -79,7 +79,7 @@ def approximate_auc(scored: DataFrame, groups: Sequence[str], points: int = 1500
 
 
 def roc_points(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Each group's ROC curve from the origin, one point per distinct score, without points in the middle of a straight step."""
+    """Each group's ROC curve: the origin, then a point per distinct score unless it lies between two equal steps."""
     counts = checkpoint(_score_counts(scored, groups, descending=True))
     position, step = -F.col("score"), F.struct("positives", "negatives")
     marked = with_adjacent(counts, groups, position, step).withColumn(

@@ -36,7 +36,7 @@ def _with_spend(customers: DataFrame, transactions: DataFrame) -> DataFrame:
 def riskiest_customers(
     scores: DataFrame, customers: DataFrame, transactions: DataFrame, service: DataFrame, percent: int = 10
 ) -> DataFrame:
-    """The ``percent`` of the scored ``customers`` (rounded up) that a model ranks highest, with spend and complaints."""
+    """The ``percent`` (rounded up) of scored ``customers`` that a model ranks highest, with spend and complaints."""
     candidates = scores.join(customers, CUSTOMER_KEY, "left_semi")
     ranked = with_rank(candidates, [F.col("score").desc(), F.col(CUSTOMER_KEY)], "risk_rank")
     targets = ranked.where((F.col("risk_rank") - 1) * 100 < F.col("risk_rank_overall") * percent)

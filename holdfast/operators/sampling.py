@@ -94,7 +94,7 @@ def fold_sizes(counts: Mapping[int, int], folds: int) -> dict[int, list[int]]:
 
 
 def with_stratified_folds(df: DataFrame, label: str = LABEL, key: str = ROW_KEY, folds: int = FOLDS) -> DataFrame:
-    """Add ``fold``. Each class fills the folds one after the other in the order of its numeric key; nothing is shuffled.
+    """Add ``fold``. Each class fills the folds one after the other, by its numeric key; nothing is shuffled.
 
     Folds differ by one row at most, overall and within each class.
     """

@@ -38,6 +38,7 @@ FROM (SELECT feature, avg(score) FILTER (actual = 0) AS mean_stayed, avg(score)
 JOIN ({auc_by("feature_values", "feature")}) USING (feature)"""
 
 COLUMN_CORRELATIONS = union_all([
-    f"SELECT '{left}' AS column_a, '{right}' AS column_b, {_correlation(left, right)} AS correlation FROM labelled_cohort"
+    f"""SELECT '{left}' AS column_a, '{right}' AS column_b, {_correlation(left, right)} AS correlation
+        FROM labelled_cohort"""
     for left, right in combinations((*COHORT_FEATURES, "churn"), 2)
 ])

@@ -44,7 +44,7 @@ def scan_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
 
 
 def prepare_folder(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """The second stage over a folder of extracts. The table's shape before and after goes to ``<output_dir>/shapes``."""
+    """The second stage over a folder of extracts. The shapes before and after go to ``<output_dir>/shapes``."""
     records = scan_folder(spark, input_dir, output_dir)
     preparation = Preparation.fit(records, carried=(*_POSITION, CUSTOMER_KEY, LABEL), as_of=as_of)
     prepared = store_prepared(records, preparation, output_dir)

@@ -32,7 +32,8 @@ SELECT customer_id, {_or_modes(_DEMOGRAPHIC_TEXT, "customer_demographics")},
 FROM customer_demographics AS raw"""
 
 _CATEGORY_COUNTS = union_all([
-    f"SELECT {no} AS column_no, '{name}' AS column_name, {name} AS category, count(*) AS row_count FROM filled GROUP BY ALL"
+    f"""SELECT {no} AS column_no, '{name}' AS column_name, {name} AS category, count(*) AS row_count
+        FROM filled GROUP BY ALL"""
     for no, name in enumerate(_DEMOGRAPHIC_TEXT)
 ])
 

@@ -26,7 +26,7 @@ def category_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_transactions(transactions: DataFrame) -> DataFrame:
-    """Every row with its date parsed and its ``period``: the month, ``missing``, or ``unreadable`` with the text kept."""
+    """Every row with its parsed date and ``period``: the month, ``missing``, or ``unreadable`` with the text kept."""
     time, raw = F.col("transaction_date"), F.col("raw_date")
     parsed = without_nan(transactions).withColumn("raw_date", time.cast("string"))
     return parsed.withColumn("transaction_date", time_column(transactions, "transaction_date")).withColumns({

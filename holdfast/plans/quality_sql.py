@@ -32,8 +32,8 @@ def _key_audit(table: str) -> str:
            (SELECT coalesce(max(copies), 0) FROM ids) AS max_rows_per_key,
            (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT {whole_row} FROM {table}))
                AS repeated_rows,
-           (SELECT CAST(coalesce(sum(copies), 0) AS BIGINT) FROM ids ANTI JOIN customer_demographics USING (customer_id))
-               AS orphan_rows,
+           (SELECT CAST(coalesce(sum(copies), 0) AS BIGINT)
+            FROM ids ANTI JOIN customer_demographics USING (customer_id)) AS orphan_rows,
            (SELECT count(DISTINCT customer_id) FROM customer_demographics ANTI JOIN ids USING (customer_id))
                AS customers_without_rows"""
 

@@ -26,6 +26,7 @@ pairs AS (
     SELECT own.row_id, other.row_id AS neighbour_id,
            sqrt({" + ".join(f"(own.{name} - other.{name}) ** 2" for name in COHORT_FEATURES)}) AS distance
     FROM minority AS own JOIN minority AS other ON own.row_id <> other.row_id)
-SELECT row_id, CAST(row_number() OVER (PARTITION BY row_id ORDER BY distance, neighbour_id) AS INTEGER) AS neighbour_rank,
+SELECT row_id,
+       CAST(row_number() OVER (PARTITION BY row_id ORDER BY distance, neighbour_id) AS INTEGER) AS neighbour_rank,
        neighbour_id, distance
 FROM pairs QUALIFY neighbour_rank <= 5"""

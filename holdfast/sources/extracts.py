@@ -1,7 +1,8 @@
 """CSV extracts in which every file has a header of its own.
 
 Spark's CSV source applies one header to a whole folder and keeps no record numbers. Here each file is instead split
-into records and fields by two regular expressions, inside the JVM and without a shuffle.
+into records and fields by two regular expressions, inside the JVM. Between the two the records are spread over
+the cluster, so that most of the work on one very large file is not left to one task.
 """
 
 from collections.abc import Sequence
@@ -39,6 +40,7 @@ LABEL_HEADER = "Churn"
 # Columns whose part in modelling follows from their name and not from their type.
 FIXED_ROLES = {"CustomerID": "key", LABEL_HEADER: "label", "LastLoginDate": "date"}
 
+_RECORDS_PER_CHUNK = 10_000
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A field is an optional quoted part, then anything up to a comma, LF or CRLF. No quantifier backtracks.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+")?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
@@ -68,11 +70,10 @@ def _records(headed: DataFrame, *per_file: Column | str) -> DataFrame:
     lines = F.array_remove(F.regexp_extract_all("text", F.lit(_RECORD)), "")
     per_file_columns = headed.select("file_id", F.size("header").alias("width"), "text", *per_file)
     records = per_file_columns.select("*", F.posexplode(lines).alias("record_no", "record")).drop("text")
+    record_no = F.col("record_no").cast("bigint")
+    spread = records.where(record_no > 0).repartition("file_id", F.floor(record_no / _RECORDS_PER_CHUNK))
     # Going through a generator keeps later filters from being pushed below the split, which would repeat it.
-    split = F.explode(F.array(_fields(F.col("record"))))
-    return records.where("record_no > 0").withColumn("record_no", F.col("record_no").cast("bigint")).withColumn(
-        "fields", split
-    )
+    return spread.withColumn("record_no", record_no).withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
 
 
 def _is_overlong() -> Column:

@@ -81,7 +81,7 @@ class MergeTable:
         return {"folder": folder, "bytes": stored_bytes(self._spark, f"{self._path}/{folder}")}
 
     def _fold_newest(self, parts: list[dict]) -> list[dict]:
-        """Fold the newest parts into one. An older part is rewritten only once the newer ones have caught up with it."""
+        """Fold the newest parts into one. An older part is rewritten only once the newer ones match its size."""
         start = len(parts) - 2
         while start > 0 and parts[start - 1]["bytes"] <= sum(part["bytes"] for part in parts[start:]):
             start -= 1

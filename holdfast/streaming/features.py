@@ -72,7 +72,8 @@ def start_monthly_activity(
     """Keep each customer's activity per month current. A late row is booked to the month of its own date."""
     keys = [CUSTOMER_KEY, "month_start"]
     events = activity.activity_events(transactions, service, "received_at")
-    months = events.withColumn("month_start", month_start(activity.event_time())).dropna(subset=keys).groupBy(*keys).agg(
+    dated = events.withColumn("month_start", month_start(activity.event_time())).dropna(subset=keys)
+    months = dated.groupBy(*keys).agg(
         F.count("transaction_id").alias("total_transactions"),
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount_spent"),
         F.count("interaction_id").alias("total_interactions"),

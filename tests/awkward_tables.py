@@ -20,8 +20,9 @@ DATE_TEXTS = [
     "2024-01-05 24:00:00", "2024-01-05 10:00:60", "2024-01-05 10:00:00.5", "0000-01-01", "05/01/2024", "today",
 ]
 NOTES = [
-    'a "quoted", listed word', "back\\slash\\", '\\"', "line\nfeed", "carriage\rreturn", "both\r\nkinds\r\n", "\r", "\n",
-    "\ttabbed ", " NA", "NA", "", "#not a comment", '"', "\N{BYTE ORDER MARK}marked", "nul\x00byte", "long " * 20_000,
+    'a "quoted", listed word', "back\\slash\\", '\\"', "line\nfeed", "carriage\rreturn", "both\r\nkinds\r\n",
+    "\r", "\n", "\ttabbed ", " NA", "NA", "", "#not a comment", '"', "\N{BYTE ORDER MARK}marked", "nul\x00byte",
+    "long " * 20_000,
 ]
 
 ADDED_ROWS = {

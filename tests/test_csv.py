@@ -4,7 +4,6 @@ import re
 from datetime import datetime
 
 import pandas as pd
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -17,7 +16,11 @@ from tests.helpers import assert_rows, csv_rows, stored
 
 
 def files_of(spark, *contents):
-    return small_table(spark, [(no, "name", text) for no, text in enumerate(contents)], "file_id bigint, file_name string, file_content string")
+    return small_table(
+        spark,
+        [(no, "name", text) for no, text in enumerate(contents)],
+        "file_id bigint, file_name string, file_content string",
+    )
 
 
 def plain_value(text: str | None, data_type: str):
@@ -43,7 +46,9 @@ def plain_files(data_dir: str):
     for file in stored(data_dir, "csv_extracts").itertuples():
         lines = csv.reader(io.StringIO(file.file_content.removeprefix("\N{BYTE ORDER MARK}"), newline=""))
         header, *records = [line for line in lines if line] or [[]]
-        yield file.file_id, header, {no: dict(zip(header, line)) for no, line in enumerate(records, 1) if len(line) <= len(header)}
+        yield file.file_id, header, {
+            no: dict(zip(header, line)) for no, line in enumerate(records, 1) if len(line) <= len(header)
+        }
 
 
 def plain_scan(data_dir: str) -> list[tuple]:
@@ -63,14 +68,24 @@ def test_archived_extracts_get_the_narrowest_fitting_types(spark, small_dir):
     expected = []
     for file_id, header, records in plain_files(small_dir):
         for no, name in enumerate(header, 1):
-            present = [record[name] for record in records.values() if plain_value(record.get(name), "string") is not None]
-            types = (kind for kind in ("bigint", "double", "boolean", "string") if all(plain_value(text, kind) is not None for text in present))
-            expected.append((file_id, no, name, len(present), len(records) - len(present), next(types) if present else None))
+            present = [
+                record[name] for record in records.values() if plain_value(record.get(name), "string") is not None
+            ]
+            types = (
+                kind
+                for kind in ("bigint", "double", "boolean", "string")
+                if all(plain_value(text, kind) is not None for text in present)
+            )
+            expected.append(
+                (file_id, no, name, len(present), len(records) - len(present), next(types) if present else None)
+            )
     assert_rows(extracts.csv_schema_inference(spark, small_dir).drop("column_role"), expected)
 
 
 def test_archived_extracts_are_prepared_as_pandas_would(spark, small_dir, out):
-    table = pd.DataFrame(plain_scan(small_dir), columns=["file_id", "record_no", *(column.name for column in CUSTOMER_EXTRACT)])
+    table = pd.DataFrame(
+        plain_scan(small_dir), columns=["file_id", "record_no", *(column.name for column in CUSTOMER_EXTRACT)]
+    )
     table["days_since_last_login"] = (datetime(2025, 1, 15) - table["last_login_date"]).dt.days
     numbers = table[["age", "account_balance", "login_frequency", "days_since_last_login"]]
     words = table[["gender", "income_level", "occupation"]]
@@ -83,14 +98,19 @@ def test_archived_extracts_are_prepared_as_pandas_would(spark, small_dir, out):
     assert_rows(extracts.csv_prepare_job(spark, small_dir, out).drop("churn"), expected)
     header, *records = csv_rows(f"{out}/prepared")
     assert header == [*numbers.columns, *indicators.columns, "churn"]
-    assert [sum(float(record[no]) for record in records) for no in range(4, len(header) - 1)] == indicators.sum().tolist()
-    assert csv_rows(f"{out}/shapes")[1:] == [["before", str(len(table)), "10"], ["after", str(len(table)), str(len(header))]]
+    assert pd.DataFrame(records).iloc[:, 4:-1].astype(float).sum().tolist() == indicators.sum().tolist()
+    assert csv_rows(f"{out}/shapes")[1:] == [
+        ["before", str(len(table)), "10"], ["after", str(len(table)), str(len(header))]
+    ]
 
 
 def test_bad_files_and_records_are_set_aside(spark, tmp_path, out):
     # Damaged on purpose for this test.
     contents = {
-        "id-1__mixed.csv": '\N{BYTE ORDER MARK}"Churn",Other,Occupation\r\n1,x,"a,\r\n\r\n""b""\\"\n\r\n0,,a,\n"NA"\n \n1.0,,5" nail\rs',
+        "id-1__mixed.csv": (
+            '\N{BYTE ORDER MARK}"Churn",Other,Occupation\r\n'
+            '1,x,"a,\r\n\r\n""b""\\"\n\r\n0,,a,\n"NA"\n \n1.0,,5" nail\rs'
+        ),
         "id-2__unlabelled.csv": "Age,churn\n1,1\n",
         "id-3__empty.csv": "",
         "id-4__header.csv": "Churn",
@@ -99,15 +119,23 @@ def test_bad_files_and_records_are_set_aside(spark, tmp_path, out):
     for name, text in contents.items():
         (tmp_path / "in" / name).write_bytes(text.encode())
     records = extracts.scan_folder(spark, str(tmp_path / "in"), out).select("record_no", "churn", "occupation", "age")
-    assert_rows(records, [(1, 1, 'a,\r\n\r\n"b"\\', None), (3, None, None, None), (4, None, None, None), (5, None, '5" nail\rs', None)])
+    assert_rows(
+        records,
+        [(1, 1, 'a,\r\n\r\n"b"\\', None), (3, None, None, None), (4, None, None, None), (5, None, '5" nail\rs', None)],
+    )
     assert csv_rows(f"{out}/quarantine")[1:] == [["1", "2", "0,,a,"]]
-    assert sorted(csv_rows(f"{out}/rejected_files")[1:]) == [["2", "unlabelled.csv", "no Churn column"], ["3", "empty.csv", "empty file"]]
+    assert sorted(csv_rows(f"{out}/rejected_files")[1:]) == [
+        ["2", "unlabelled.csv", "no Churn column"], ["3", "empty.csv", "empty file"]
+    ]
 
 
 def test_roles_follow_names_and_then_types(spark):
-    files = files_of(spark, "CustomerID,Churn,LastLoginDate,A,B,C,D,E\nx,1,,1,1,true,,1\n2,0,,2.5,two,FALSE,NA\n1,,,,,,,,9", "", "A")
-    assert_rows(infer_extract_schemas(files).select("file_id", "column_name", "missing_count", "inferred_type", "column_role"), [
-        (0, "CustomerID", 0, "string", "key"), (0, "Churn", 0, "bigint", "label"), (0, "LastLoginDate", 2, None, "date"),
+    files = files_of(
+        spark, "CustomerID,Churn,LastLoginDate,A,B,C,D,E\nx,1,,1,1,true,,1\n2,0,,2.5,two,FALSE,NA\n1,,,,,,,,9", "", "A"
+    )
+    assert_rows(infer_extract_schemas(files).drop("column_no", "present_count"), [
+        (0, "CustomerID", 0, "string", "key"), (0, "Churn", 0, "bigint", "label"),
+        (0, "LastLoginDate", 2, None, "date"),
         (0, "A", 0, "double", "numeric"), (0, "B", 0, "string", "categorical"), (0, "C", 0, "boolean", "dropped"),
         (0, "D", 2, None, "dropped"), (0, "E", 1, "bigint", "numeric"), (2, "A", 0, None, "dropped"),
     ])

@@ -13,7 +13,9 @@ from tests.helpers import assert_rows, csv_rows, run_sql, stored
 
 def test_worked_example(spark):
     outcomes = [(1, 0.9), (0, 0.8), (1, 0.8), (0, 0.6), (1, 0.5), (0, 0.3), (0, 0.2), (0, 0.1)]
-    scored = small_table(spark, [(*row, int(row[1] > 0.5)) for row in outcomes], "actual int, score double, predicted int")
+    scored = small_table(
+        spark, [(*row, int(row[1] > 0.5)) for row in outcomes], "actual int, score double, predicted int"
+    )
     assert_rows(roc_auc(scored, []), [(3, 5, 12.5 / 15)])
     assert_rows(roc_points(scored, []).drop("fpr", "tpr"), [
         (0, None, 0, 0), (1, 0.9, 0, 1), (2, 0.8, 1, 2), (3, 0.6, 2, 2), (4, 0.5, 2, 3), (5, 0.1, 5, 3),
@@ -63,7 +65,8 @@ def assert_is_the_minimum(fit, rows: pd.DataFrame) -> None:
     logits = fit["slope"] * margins + fit["intercept"]
     errors = 0.5 + np.tanh(logits / 2) / 2 - targets
     assert (fit["positives"], fit["negatives"]) == (positives, negatives)
-    assert [errors.mean(), (errors * (margins - margins.mean())).mean() / margins.std()] == pytest.approx([0, 0], abs=1e-9)
+    gradient = [errors.mean(), (errors * (margins - margins.mean())).mean() / margins.std()]
+    assert gradient == pytest.approx([0, 0], abs=1e-9)
     assert fit["log_loss"] == pytest.approx((np.logaddexp(0, logits) - targets * logits).mean(), abs=1e-9)
 
 
@@ -78,7 +81,10 @@ def test_calibration_of_the_log_minimizes_the_loss(spark, awkward_dir):
 def test_calibration_converges_for_separable_shifted_and_outlying_margins(spark):
     line = np.linspace(-1, 1, 400)
     margins = {"separable": line, "shifted": 1e4 - 1e-1 * line, "outlier": np.r_[line[:-1], 1e4], "constant": 0 * line}
-    rows = pd.concat(pd.DataFrame({"g": name, "margin": values, "actual": (line > 0.9).astype(int)}) for name, values in margins.items())
+    rows = pd.concat(
+        pd.DataFrame({"g": name, "margin": values, "actual": (line > 0.9).astype(int)})
+        for name, values in margins.items()
+    )
     fits = fit_sigmoids(spark.createDataFrame(rows).coalesce(1), ["g"]).collect()
     assert sorted(fit["g"] for fit in fits) == ["outlier", "separable", "shifted"]
     for fit in fits:

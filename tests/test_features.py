@@ -28,7 +28,9 @@ def test_rules_can_change_and_extra_columns_pass_through(spark):
         online=tables.online.withColumns({"gender": F.lit("online"), "age": F.lit(1)}),
         labels=tables.labels.withColumn("offers.sent", F.lit(2)),
     )
-    rules = FeatureRules(complaint="complaint", high_spender_quantile=0.25, missing_age_label="Missing", fill_label=False)
+    rules = FeatureRules(
+        complaint="complaint", high_spender_quantile=0.25, missing_age_label="Missing", fill_label=False
+    )
     computed = by_customer(feature_table(tables, rules))
     assert computed["gender_x"][0] == "a" and computed["gender_y"][0] == "online"
     assert computed["age"] == FEATURES["age"] and computed["age_y"] == [1, 1, 1, 0, 1, 0]
@@ -50,7 +52,9 @@ def test_the_first_missing_table_or_column_is_named(spark, tmp_path):
     with pytest.raises(ValueError, match="customer_demographics"):
         features.customer_features(spark, str(tmp_path))
     with pytest.raises(ValueError, match="transaction_date is missing from transaction_history"):
-        CustomerTables.of({**tables, "transaction_history": tables["transaction_history"].select("customer_id", "transaction_id")})
+        CustomerTables.of(
+            {**tables, "transaction_history": tables["transaction_history"].select("customer_id", "transaction_id")}
+        )
     with pytest.raises(ValueError, match="customer_service"):
         CustomerTables.of(dict(list(tables.items())[:2]))
 

@@ -30,7 +30,13 @@ def test_other_date_forms_need_a_pattern(spark):
 
 
 def test_elapsed_days_are_whole_periods_rounded_down_whatever_the_clocks_do(spark):
-    starts = ["2024-03-09 12:00:00", "2024-03-09 12:00:01", "2024-03-10 12:00:00", "2024-03-10 12:00:01", "2024-03-11 12:00:00"]
+    starts = [
+        "2024-03-09 12:00:00",
+        "2024-03-09 12:00:01",
+        "2024-03-10 12:00:00",
+        "2024-03-10 12:00:01",
+        "2024-03-11 12:00:00",
+    ]
     noon = time_literal(datetime(2024, 3, 10, 12))
     assert each(spark, starts, lambda start: elapsed_days(start, noon), "timestamp_ntz") == [1, 0, 0, -1, -1]
 
@@ -44,7 +50,11 @@ def test_bins_hold_their_upper_edge(spark):
 @pytest.mark.parametrize(
     ("data_type", "readable", "unreadable"),
     [
-        ("bigint", {"+7": 7, "-007": -7, "9223372036854775807": 2**63 - 1}, ["9223372036854775808", "1.0", " 1", "1\n"]),
+        (
+            "bigint",
+            {"+7": 7, "-007": -7, "9223372036854775807": 2**63 - 1},
+            ["9223372036854775808", "1.0", " 1", "1\n"],
+        ),
         ("double", {"1.": 1.0, "-.5": -0.5, "1.25e3": 1250.0}, ["Infinity", "1d", "0x1p3", "1e", ".", "1,5"]),
         ("boolean", {"TRUE": True, "fAlse": False}, ["yes", "1", "t", "true "]),
     ],
@@ -56,7 +66,9 @@ def test_text_must_fit_its_type_exactly(spark, data_type, readable, unreadable):
 
 def test_draws_have_their_distributions_and_are_independent(spark):
     key = F.col("id")
-    drawn = np.array(spark.range(20_000).select(uniform(1, "a", key), uniform(1, "b", key), standard_normal(1, "a", key)).collect())
+    drawn = np.array(
+        spark.range(20_000).select(uniform(1, "a", key), uniform(1, "b", key), standard_normal(1, "a", key)).collect()
+    )
     assert drawn.mean(axis=0) == pytest.approx([0.5, 0.5, 0], abs=0.03)
     assert drawn.var(axis=0) == pytest.approx([1 / 12, 1 / 12, 1], rel=0.05)
     assert np.corrcoef(drawn.T) == pytest.approx(np.eye(3), abs=0.03)

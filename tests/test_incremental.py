@@ -15,7 +15,9 @@ ONLINE = "customer_id bigint, last_login_date string, login_frequency bigint, se
 
 
 def counters(spark, path, **options):
-    return MergeTable(spark, path, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), **options)
+    return MergeTable(
+        spark, path, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), **options
+    )
 
 
 def ones(spark, keys):
@@ -28,7 +30,10 @@ def test_a_batch_counts_once_and_a_failed_one_not_at_all(spark, out):
     assert table.apply("first", ones(spark, 2))
     assert not counters(spark, out).apply("first", ones(spark, 2))
     with pytest.raises(Exception, match="stopped"):
-        table.apply("second", ones(spark, 3).withColumn("n", F.when(F.col("id") < 2, F.col("n")).otherwise(F.raise_error("stopped"))))
+        table.apply(
+            "second",
+            ones(spark, 3).withColumn("n", F.when(F.col("id") < 2, F.col("n")).otherwise(F.raise_error("stopped"))),
+        )
     assert_rows(table.read(), [(0, 1), (1, 1)])
     assert table.apply("second", ones(spark, 3))
     assert_rows(table.read(), [(0, 2), (1, 2), (2, 1)])
@@ -58,7 +63,9 @@ def test_a_stale_row_never_wins_and_rows_without_an_id_are_kept_aside(spark, out
 
 def test_a_refresh_that_stopped_half_way_neither_loses_nor_doubles_its_delivery(spark, out, monkeypatch):
     tables = customer_tables(spark)
-    first = tables._replace(transactions=tables.transactions.where("transaction_id = 102"), service=tables.service.limit(0))
+    first = tables._replace(
+        transactions=tables.transactions.where("transaction_id = 102"), service=tables.service.limit(0)
+    )
     second = tables._replace(transactions=tables.transactions.where("transaction_id <> 102"))
     assert by_customer(incremental.refresh_features(out, "first", first))["total_transactions"] == [1, 0, 0, 0, 0, 0]
 

@@ -5,7 +5,16 @@ from pyspark.ml import PipelineModel
 
 from holdfast.learning import boosting
 from holdfast.learning.examples import Balance, TrainingSet
-from holdfast.learning.families import BOOSTING, FOREST, LOGISTIC, SVM, Candidate, fit_candidate, fit_candidates, most_important_features
+from holdfast.learning.families import (
+    BOOSTING,
+    FOREST,
+    LOGISTIC,
+    SVM,
+    Candidate,
+    fit_candidate,
+    fit_candidates,
+    most_important_features,
+)
 from holdfast.plans import experiments, scoring
 from holdfast.sources.tables import COHORT_FEATURES
 from holdfast.streaming.scoring import stream_scoring
@@ -20,7 +29,9 @@ def rings(spark, seed: int):
     random = np.random.default_rng(seed)
     churn, angle = (np.arange(400) % 5 == 0).astype(int), random.uniform(0, 2 * np.pi, 400)
     radius = 1 + 2 * churn + 0.2 * random.normal(size=400)
-    columns = {"x": radius * np.cos(angle), "y": radius * np.sin(angle), "noise": random.normal(size=400), "constant": 1.0}
+    columns = {
+        "x": radius * np.cos(angle), "y": radius * np.sin(angle), "noise": random.normal(size=400), "constant": 1.0
+    }
     return spark.createDataFrame(pd.DataFrame({"row_id": range(400), **columns, "churn": churn})).coalesce(1).cache()
 
 
@@ -31,7 +42,12 @@ def ring_set(spark):
 
 @pytest.mark.parametrize(
     "candidate",
-    [Candidate(LOGISTIC, c=1.0), Candidate(FOREST, trees=30), Candidate(BOOSTING, trees=20, learning_rate=0.1), Candidate(SVM, c=1.0)],
+    [
+        Candidate(LOGISTIC, c=1.0),
+        Candidate(FOREST, trees=30),
+        Candidate(BOOSTING, trees=20, learning_rate=0.1),
+        Candidate(SVM, c=1.0),
+    ],
     ids=lambda candidate: candidate.model,
 )
 def test_non_linear_families_separate_rings_and_all_score_the_same_when_reloaded(spark, ring_set, candidate, out):
@@ -43,7 +59,8 @@ def test_non_linear_families_separate_rings_and_all_score_the_same_when_reloaded
 
     shares = {name: share for _, name, share in most_important_features(spark, model, RING_FEATURES).collect()}
     if candidate.trees:
-        assert set(list(shares)[:2]) == {"x", "y"} and shares["constant"] == 0 and sum(shares.values()) == pytest.approx(1)
+        assert set(list(shares)[:2]) == {"x", "y"} and shares["constant"] == 0
+        assert sum(shares.values()) == pytest.approx(1)
     else:
         assert not shares
 
@@ -59,11 +76,15 @@ def test_the_first_boosted_tree_is_the_greedy_one_with_newton_leaves(spark):
         sides = [members & (column <= value) for column in points.T for value in np.unique(column[members])[:-1]]
         if depth == 0:
             return members * labels[members].mean()
-        left = max(sides, key=lambda side: sum(labels[part].sum() ** 2 / part.sum() for part in (side, members & ~side)))
+        left = max(
+            sides, key=lambda side: sum(labels[part].sum() ** 2 / part.sum() for part in (side, members & ~side))
+        )
         return leaf_means(left, depth - 1) + leaf_means(members & ~left, depth - 1)
 
     logits = np.log(prior / (1 - prior)) + 0.3 * (leaf_means(np.ones(500, bool), 3) - prior) / (prior * (1 - prior))
-    model = fit_candidate(TrainingSet.of(rows, list("abc"), Balance.NONE), Candidate(BOOSTING, trees=1, learning_rate=0.3))
+    model = fit_candidate(
+        TrainingSet.of(rows, list("abc"), Balance.NONE), Candidate(BOOSTING, trees=1, learning_rate=0.3)
+    )
     assert model.transform(rows).toPandas()["score"].to_numpy() == pytest.approx(1 / (1 + np.exp(-logits)))
 
 
@@ -109,13 +130,17 @@ def test_odds_ratios_are_those_of_the_exact_optimum(spark, awkward_dir):
     expected = [
         (c, term, float(ratio))
         for c in (0.1, 1.0, 10.0)
-        for term, ratio in zip([*FEATURES, "intercept"], np.exp(balanced_logistic(points, cohort["churn"].to_numpy(), c)))
+        for term, ratio in zip(
+            [*FEATURES, "intercept"], np.exp(balanced_logistic(points, cohort["churn"].to_numpy(), c))
+        )
     ]
     assert_rows(experiments.logistic_odds_ratios(spark, awkward_dir), expected, tolerance=1e-6)
 
 
 def test_out_of_fold_scores_come_from_the_other_folds(spark, awkward_dir):
-    scored = experiments.logistic_out_of_fold(spark, awkward_dir).toPandas().merge(stored(awkward_dir, "labelled_cohort"))
+    scored = experiments.logistic_out_of_fold(spark, awkward_dir).toPandas().merge(
+        stored(awkward_dir, "labelled_cohort")
+    )
     assert len(scored) == 300
     for fold, own in scored.groupby("fold"):
         others = scored[scored["fold"] != fold]
@@ -124,10 +149,15 @@ def test_out_of_fold_scores_come_from_the_other_folds(spark, awkward_dir):
 
 
 def test_requests_get_one_exact_score_in_batch_and_as_a_stream(spark, awkward_dir):
-    cohort, requests = stored(awkward_dir, "labelled_cohort"), stored(awkward_dir, "scoring_requests").drop_duplicates("request_id")
-    scores = logistic_scores(requests[FEATURES].to_numpy(), cohort[FEATURES].to_numpy(), cohort["churn"].to_numpy()).tolist()
+    cohort = stored(awkward_dir, "labelled_cohort")
+    requests = stored(awkward_dir, "scoring_requests").drop_duplicates("request_id")
+    scores = logistic_scores(
+        requests[FEATURES].to_numpy(), cohort[FEATURES].to_numpy(), cohort["churn"].to_numpy()
+    ).tolist()
     gaps, times = requests[FEATURES].isna().sum(axis=1), [time.to_pydatetime() for time in requests["received_at"]]
-    assert_rows(scoring.saved_model_scoring(spark, awkward_dir), zip(requests["request_id"], gaps, scores), tolerance=1e-6)
+    assert_rows(
+        scoring.saved_model_scoring(spark, awkward_dir), zip(requests["request_id"], gaps, scores), tolerance=1e-6
+    )
     assert_rows(stream_scoring(spark, awkward_dir), zip(requests["request_id"], times, scores), tolerance=1e-6)
 
 
@@ -154,7 +184,9 @@ def test_enrichment_improves_the_forest(spark, small_dir):
 def test_every_customer_is_scored(spark, small_dir):
     scored = scoring.score_all_customers(spark, small_dir).toPandas()
     test = scored[scored["subset"] == "test"]
-    assert sorted(scored["customer_id"]) == sorted(stored(small_dir, "customer_demographics")["customer_id"].dropna().unique())
+    assert sorted(scored["customer_id"]) == sorted(
+        stored(small_dir, "customer_demographics")["customer_id"].dropna().unique()
+    )
     assert (scored["churn"].isna() == (scored["subset"] == "unlabelled")).all() and scored["score"].between(0, 1).all()
     assert 0.65 <= auc(test["churn"], test["score"]) <= 0.92
 

@@ -11,12 +11,20 @@ from holdfast.operators.quantiles import exact_quantile, exact_quantiles
 from holdfast.runtime.session import session_settings
 from tests.helpers import assert_rows
 
-FIXED_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+FIXED_SHUFFLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"
+}
 
 
 def test_running_totals_equal_a_window_but_no_range_holds_much_of_a_group(spark):
     random = np.random.default_rng(0)
-    rows = pd.DataFrame({"g": random.random(3000) < 0.9, "x": 0.5 + 1e-12 * random.permutation(3000), "amount": random.integers(9, size=3000)})
+    rows = pd.DataFrame(
+        {
+            "g": random.random(3000) < 0.9,
+            "x": 0.5 + 1e-12 * random.permutation(3000),
+            "amount": random.integers(9, size=3000),
+        }
+    )
     df = spark.createDataFrame(rows)
     ranged = ranges_by_value(df, "x", range_edges(df, "x"), descending=True)
     totals = running_totals(ranged, ["g"], [F.col("x").desc()], {"total": F.col("amount")}).toPandas()
@@ -35,9 +43,13 @@ def test_exact_quantiles_equal_numpys(spark):
         "pair": [1, 9],
         "one": [4],
     }
-    df = spark.createDataFrame([(name, float(x)) for name, values in groups.items() for x in values] + [("one", None)], "g string, x double")
+    df = spark.createDataFrame(
+        [(name, float(x)) for name, values in groups.items() for x in values] + [("one", None)], "g string, x double"
+    )
     levels = {"lowest": 0.0, "median": 0.5, "odd": 0.7003, "highest": 1.0}
-    expected = [(name, len(values), *map(float, np.quantile(values, list(levels.values())))) for name, values in groups.items()]
+    expected = [
+        (name, len(values), *map(float, np.quantile(values, list(levels.values())))) for name, values in groups.items()
+    ]
     assert_rows(exact_quantiles(df, "x", levels, ["g"]).select("g", "n", *levels), expected)
     assert exact_quantile(df.where("x IS NULL"), "x", 0.5) is None
 
@@ -69,7 +81,9 @@ def test_salted_joins_equal_plain_ones_whichever_side_is_hot(spark):
 def test_a_key_with_most_of_the_rows_is_spread_over_tasks(spark, hot_key):
     base = spark.range(9000).select(F.when(F.col("id") < 1000, F.col("id")).otherwise(hot_key).alias("key"), "id")
     with session_settings(spark, FIXED_SHUFFLES):
-        joined = left_join_all(base, ["key"], unique=[spark.range(1000).selectExpr("id AS key", "id AS b")], rows_per_task=100)
+        joined = left_join_all(
+            base, ["key"], unique=[spark.range(1000).selectExpr("id AS key", "id AS b")], rows_per_task=100
+        )
         per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("b")).collect()
     assert max(rows for _, rows, _ in per_task) < 3000
 
@@ -77,4 +91,6 @@ def test_a_key_with_most_of_the_rows_is_spread_over_tasks(spark, hot_key):
 @pytest.mark.parametrize("max_rows", [1, 100])
 def test_a_look_up_gives_the_same_rows_with_and_without_broadcast(spark, max_rows):
     rows, table = keyed(spark, "a", {1: 3, 2: 1, None: 1}), keyed(spark, "b", {1: 1, 3: 1})
-    assert Counter(look_up(rows, table, ["key"], max_rows).collect()) == Counter(rows.join(table, "key", "left").collect())
+    assert Counter(
+        look_up(rows, table, ["key"], max_rows).collect()
+    ) == Counter(rows.join(table, "key", "left").collect())

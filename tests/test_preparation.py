@@ -36,8 +36,12 @@ def test_a_spreadsheet_export_is_prepared_and_one_without_a_label_is_refused(spa
 
 def test_an_unseen_category_sets_no_indicator_and_case_matters(spark):
     schema = "customer_id int, `a.b` string, x int, flag boolean"
-    preparation = Preparation.fit(small_table(spark, [(1, "f", 1, True), (2, "F", 2, None), (3, "N/A", None, None)], schema))
-    encoded = preparation.transform(small_table(spark, [(7, "new", None, True), (8, None, 5, None), (9, "f", 0, None)], schema))
+    preparation = Preparation.fit(
+        small_table(spark, [(1, "f", 1, True), (2, "F", 2, None), (3, "N/A", None, None)], schema)
+    )
+    encoded = preparation.transform(
+        small_table(spark, [(7, "new", None, True), (8, None, 5, None), (9, "f", 0, None)], schema)
+    )
     assert encoded.columns == ["customer_id", "x", "a.b_F", "a.b_f~2"]
     assert_rows(encoded, [(7, 1.5, 0.0, 0.0), (8, 5.0, 1.0, 0.0), (9, 0.0, 0.0, 1.0)])
 
@@ -45,7 +49,10 @@ def test_an_unseen_category_sets_no_indicator_and_case_matters(spark):
 def test_a_table_without_text_is_accepted(spark):
     table = spark.range(3)
     preparation = Preparation.fit(table)
-    assert_rows(preparation.transform(table).withColumn("set", preparation.active_indicators()), [(float(no), []) for no in range(3)])
+    assert_rows(
+        preparation.transform(table).withColumn("set", preparation.active_indicators()),
+        [(float(no), []) for no in range(3)],
+    )
 
 
 def test_a_column_without_any_value_is_named(spark):
@@ -64,4 +71,6 @@ def test_too_many_categories_are_an_error_and_not_a_shortened_encoding(spark):
 def test_standardizing_uses_the_population_deviation_and_ignores_constants(spark):
     table = small_table(spark, [(1e9 + 1, 0.1), (1e9 + 3, 0.1), (None, 0.1)], "x double, same double").repartition(3)
     scaler = Standardizer.fit(table, ["x", "same"])
-    assert_rows(table.withColumn("same", F.lit(7.0)).select(*scaler.standardized()), [(-1.0, 0.0), (1.0, 0.0), (0.0, 0.0)])
+    assert_rows(
+        table.withColumn("same", F.lit(7.0)).select(*scaler.standardized()), [(-1.0, 0.0), (1.0, 0.0), (0.0, 0.0)]
+    )

@@ -50,7 +50,10 @@ def test_the_split_is_exact_unbiased_and_independent_of_the_layout(spark, small_
 
 
 def test_degenerate_classes(spark):
-    assert_rows(with_class_weights(spark.range(2).selectExpr("id AS row_id", "1 AS churn")), [(no, 1, 2, 1.0, 1.0) for no in (0, 1)])
+    assert_rows(
+        with_class_weights(spark.range(2).selectExpr("id AS row_id", "1 AS churn")),
+        [(no, 1, 2, 1.0, 1.0) for no in (0, 1)],
+    )
     with pytest.raises(ValueError, match="one row"):
         with_stratified_split(spark.range(9).selectExpr("id AS row_id", "int(id = 0) AS churn"))
     with pytest.raises(ValueError, match="missing values"):
@@ -99,7 +102,9 @@ def test_approximate_neighbours_reach_the_recall_asked_for(spark, width):
 
 
 def test_a_small_class_gets_exact_neighbours_even_when_approximate_ones_would_do(spark, awkward_dir):
-    assert_matches_sql(sampling.minority_neighbours_approx(spark, awkward_dir), sampling_sql.NEAREST_MINORITY_NEIGHBOURS, awkward_dir)
+    assert_matches_sql(
+        sampling.minority_neighbours_approx(spark, awkward_dir), sampling_sql.NEAREST_MINORITY_NEIGHBOURS, awkward_dir
+    )
 
 
 def test_oversampling_balances_the_classes_between_true_neighbours(spark, small_dir):
@@ -110,7 +115,8 @@ def test_oversampling_balances_the_classes_between_true_neighbours(spark, small_
 
     base, neighbour = (real.loc[added[name], features].to_numpy() for name in ("base_id", "neighbour_id"))
     assert added[features].to_numpy() == pytest.approx(base + added[["gap"]].to_numpy() * (neighbour - base))
-    pairs = run_sql(sampling_sql.NEAREST_MINORITY_NEIGHBOURS, small_dir).to_pandas().rename(columns={"row_id": "base_id"})
+    true_pairs = run_sql(sampling_sql.NEAREST_MINORITY_NEIGHBOURS, small_dir)
+    pairs = true_pairs.to_pandas().rename(columns={"row_id": "base_id"})
     ranks = added.merge(pairs, on=["base_id", "neighbour_id"])["neighbour_rank"].value_counts()
     assert ranks.sum() == len(added) and ranks.to_numpy() / len(added) == pytest.approx([0.2] * 5, abs=0.05)
     assert added["gap"].quantile([0, 0.5, 1]).tolist() == pytest.approx([0, 0.5, 1], abs=0.05)
@@ -119,10 +125,13 @@ def test_oversampling_balances_the_classes_between_true_neighbours(spark, small_
 
 def test_oversampling_is_repeatable_and_needs_six_minority_rows(spark):
     def rows(minority):
-        return spark.range(26).selectExpr("id AS row_id", f"int(id >= {minority}) AS churn", "array(double(id), 2d * id) AS point")
+        return spark.range(26).selectExpr(
+            "id AS row_id", f"int(id >= {minority}) AS churn", "array(double(id), 2d * id) AS point"
+        )
 
     added = synthetic_minority(rows(6), {0: 6, 1: 20}).collect()
-    assert len(added) == 14 and all(row["churn"] == 0 and 0 <= 2 * row["point"][0] == row["point"][1] <= 10 for row in added)
+    assert len(added) == 14
+    assert all(row["churn"] == 0 and 0 <= 2 * row["point"][0] == row["point"][1] <= 10 for row in added)
     assert_rows(synthetic_minority(rows(6).repartition(3), {0: 6, 1: 20}), added)
     assert synthetic_minority(rows(13), {0: 13, 1: 13}).count() == 0
     with pytest.raises(ValueError, match="at least 6"):
@@ -138,7 +147,8 @@ def test_synthetic_clusters_sit_on_their_own_corners(spark):
 
     corners = clusters.mean().round()
     noise = [name for name in features if (corners[name] == 0).all()]
-    assert len(noise) == 4 and (corners.drop(columns=noise).abs() == 1).all(axis=None) and not corners.duplicated().any()
+    assert len(noise) == 4 and (corners.drop(columns=noise).abs() == 1).all(axis=None)
+    assert not corners.duplicated().any()
     assert clusters.mean().to_numpy() == pytest.approx(corners.to_numpy(), abs=0.12)
     assert rows[noise].cov().to_numpy() == pytest.approx(np.eye(4), abs=0.03)
     assert not np.allclose(clusters.cov().loc[0], clusters.cov().loc[2], atol=0.3)

@@ -18,7 +18,8 @@ def test_the_default_grid():
     assert [(each.model, each.c, each.learning_rate, each.trees) for each in DEFAULT_GRID] == [
         (LOGISTIC, 0.1, None, None), (LOGISTIC, 1, None, None), (LOGISTIC, 10, None, None),
         (FOREST, None, None, 100), (FOREST, None, None, 200),
-        (BOOSTING, None, 0.05, 100), (BOOSTING, None, 0.05, 200), (BOOSTING, None, 0.1, 100), (BOOSTING, None, 0.1, 200),
+        (BOOSTING, None, 0.05, 100), (BOOSTING, None, 0.05, 200),
+        (BOOSTING, None, 0.1, 100), (BOOSTING, None, 0.1, 200),
         (SVM, 1, None, None), (SVM, 10, None, None),
     ]
 
@@ -44,13 +45,17 @@ def test_unusable_tables_are_refused(spark, out):
 def test_the_winner_is_saved_with_its_diagnostics(spark, tiny_dir, out):
     grid = [Candidate(FOREST, trees=10), Candidate(BOOSTING, trees=10, learning_rate=0.1)]
     best, other = training.train_compare_select(spark, tiny_dir, out, grid).orderBy("model_rank").collect()
-    assert best[1:4] == (160, 40, 12) and best["is_best"] and not other["is_best"] and best["test_auc"] >= other["test_auc"]
+    assert best[1:4] == (160, 40, 12) and best["is_best"] and not other["is_best"]
+    assert best["test_auc"] >= other["test_auc"]
     assert 0 <= best["synthetic_auc"] <= 1
     assert [record[0] for record in csv_rows(f"{out}/comparison")] == ["model", best["model"], other["model"]]
-    assert {path.name for path in Path(out).glob("reports/model*")} == {"model_slug=Random_Forest", "model_slug=Gradient_Boosting"}
+    assert {path.name for path in Path(out).glob("reports/model*")} == {
+        "model_slug=Random_Forest", "model_slug=Gradient_Boosting"
+    }
 
     tables = {path.name: csv_rows(str(path))[1:] for path in Path(out).glob("diagnostics/*")}
-    assert [sum(int(record[-1]) for record in tables[name]) for name in ("confusion_matrix", "score_histogram")] == [40, 40]
+    for name in ("confusion_matrix", "score_histogram"):
+        assert sum(int(record[-1]) for record in tables[name]) == 40
     assert len(tables["score_density"]) == 400 and len(tables["top_features"]) == 12
     assert ["1.0", "1.0"] in [record[-2:] for record in tables["roc_curve"]]
 
