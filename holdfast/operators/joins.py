@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.names import named
-from holdfast.runtime.limits import MAX_SMALL_ROWS, broadcast_if_small, collect_at_most
+from holdfast.runtime.limits import MAX_SMALL_ROWS, collect_at_most, copy_if_small
 from holdfast.runtime.session import shuffle_partitions
 
 ROWS_PER_TASK = 500_000
@@ -85,5 +85,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], max_rows: in
     if not keys:
         (only,) = collect_at_most(table, 1, "rows in a table without a key")
         return rows.withColumns({field.name: F.lit(only[field.name]).cast(field.dataType) for field in table.schema})
-    small = broadcast_if_small(table, max_rows)
-    return left_join_all(rows, keys, unique=[table]) if small is None else rows.join(small, list(keys), "left")
+    small = copy_if_small(table, max_rows)
+    if small is None:
+        return left_join_all(rows, keys, unique=[table])
+    return rows.join(F.broadcast(small), list(keys), "left")

@@ -11,7 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.draws import uniform
+from holdfast.functions.draws import DEFAULT_SEED, uniform
 from holdfast.functions.names import named
 from holdfast.runtime.scratch import checkpoint
 from holdfast.runtime.session import shuffle_partitions
@@ -19,6 +19,7 @@ from holdfast.runtime.session import shuffle_partitions
 RANGE = "_range"
 # Several ranges per task even out the chance collisions of hash partitioning.
 _RANGES_PER_TASK = 4
+_SAMPLED_PER_RANGE = 30
 
 
 def _range_count(df: DataFrame) -> int:
@@ -26,9 +27,13 @@ def _range_count(df: DataFrame) -> int:
 
 
 def range_edges(df: DataFrame, column: str) -> list[float]:
-    """Values that cut a numeric column into ranges of about equal row counts. They affect balance, never results."""
-    count = _range_count(df)
-    return df.approxQuantile(column, [step / count for step in range(1, count)], 1 / (4 * count))
+    """Values that cut a column of non-null numbers into ranges of about equal row counts.
+
+    They come from a sample whose size follows the number of ranges, not of rows. They affect balance, never results.
+    """
+    wanted = _SAMPLED_PER_RANGE * _range_count(df)
+    sample = df.select(F.col(column).cast("double")).sample(wanted / max(df.count(), wanted), seed=DEFAULT_SEED)
+    return sample.limit(2 * wanted).toArrow()[0].sort().to_pylist()[::_SAMPLED_PER_RANGE]
 
 
 def ranges_by_value(df: DataFrame, column: str, edges: Sequence[float], descending: bool = False) -> DataFrame:

@@ -5,12 +5,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import look_up
+from holdfast.operators.joins import ROWS_PER_TASK, look_up
+from holdfast.operators.ordering import ranges_by_sort, running_totals
+from holdfast.runtime.limits import copy_if_small
+from holdfast.runtime.scratch import checkpoint
 from holdfast.runtime.session import shuffle_partitions
 
-ACCURACY = 10_000
-# A bracket reaches this many times the sketch's greatest error to either side of the wanted rank.
-_MARGIN = 3
+# A sketch's answer is off by one rank in this many at most.
+ACCURACY = 4000
+# A bracket reaches three times that error to either side of the wanted rank.
+_MARGIN = 3 / ACCURACY
+_FACTS = ("n", "least", "greatest", "deviation")
 
 
 def for_sketching(df: DataFrame) -> DataFrame:
@@ -18,34 +23,44 @@ def for_sketching(df: DataFrame) -> DataFrame:
     return df.coalesce(4 * shuffle_partitions(df.sparkSession))
 
 
+def _summary(values: DataFrame, levels: Sequence[float], groups: Sequence[str]) -> DataFrame:
+    """Per group, computed once: the facts, and ``brackets``, a value below and a value above each level's quantile."""
+    around = [min(max(level + side * _MARGIN, 0.0), 1.0) for level in levels for side in (-1, 1)]
+    summary = for_sketching(values).groupBy(*groups).agg(
+        F.count("*").alias("n"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+        F.stddev_samp("value").alias("deviation"),
+        # In a small group the margin would be only a row or two; it gets no brackets, and all its values are sorted.
+        F.when(F.count("*") > 2 * ACCURACY, F.percentile_approx("value", around, ACCURACY)).alias("brackets"),
+    )
+    small = copy_if_small(summary)
+    return checkpoint(summary) if small is None else small
+
+
 def exact_quantiles(df: DataFrame, column: str, levels: Mapping[str, float], groups: Sequence[str] = ()) -> DataFrame:
     """Per group: the non-null values' named quantiles, ``n``, ``least``, ``greatest`` and ``deviation``.
 
     Quantile q is the value at position ``q * (n - 1)`` of the ascending order, interpolated linearly. In a first pass a
     sketch brackets each position. The second pass only counts the rows below a bracket, and sorts the distinct values
-    inside it: less than one shuffle partition's share of the rows.
+    inside it: in one task if they are sure to be few, otherwise range by range.
     """
-    values = df.select(*groups, F.col(column).cast("double").alias("value")).where(F.col("value").isNotNull())
-    value, n, facts = F.col("value"), F.col("n"), ["n", "least", "greatest", "deviation"]
-    accuracy = max(ACCURACY, 4 * _MARGIN * shuffle_partitions(df.sparkSession))
-    around = [min(max(level + side * _MARGIN / accuracy, 0.0), 1.0) for level in levels.values() for side in (-1, 1)]
-    summary = for_sketching(values).groupBy(*groups).agg(
-        F.count("*").alias("n"),
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
-        F.stddev_samp(value).alias("deviation"),
-        # In a small group the margin would be less than a row; all its values are then inside.
-        F.when(F.count("*") > 2 * accuracy, F.percentile_approx(value, around, accuracy)).alias("brackets"),
-    )
+    value, n, level_no = F.col("value"), F.col("n"), F.col("level_no")
+    values = df.select(*groups, F.col(column).cast("double").alias("value")).where(value.isNotNull())
+    summary = _summary(values, list(levels.values()), groups)
 
-    level_no = F.col("level_no")
     low = F.coalesce(F.col("brackets")[2 * level_no], "least")
     high = F.coalesce(F.col("brackets")[2 * level_no + 1], "greatest")
     per_level = look_up(values, summary, groups).withColumn("level_no", F.explode(F.lit(list(range(len(levels))))))
-    # The values below a bracket become null, and so one group that sorts first.
+    # The values below a bracket become null, and so one row that sorts first.
     inside = per_level.where(value <= high).withColumn("value", F.when(value >= low, value))
-    counts = inside.groupBy(*groups, *facts, "level_no", "value").agg(F.count("*").alias("rows"))
-    placed = counts.withColumn("reached", F.sum("rows").over(Window.partitionBy(*groups, "level_no").orderBy("value")))
+    bracket = [*groups, "level_no"]
+    counts = inside.groupBy(*bracket, *_FACTS, "value").agg(F.count("*").alias("rows"))
+    if summary.where(n * 3 * _MARGIN > ROWS_PER_TASK).isEmpty():
+        placed = counts.withColumn("reached", F.sum("rows").over(Window.partitionBy(*bracket).orderBy(value)))
+    else:
+        ranged = ranges_by_sort(counts, [*map(F.col, bracket), value])
+        placed = running_totals(ranged, bracket, [value], {"reached": F.col("rows")})
 
     def value_at(no: int, position: Column) -> Column:
         return F.min(F.when((level_no == no) & (F.col("reached") > position), value))
@@ -56,7 +71,7 @@ def exact_quantiles(df: DataFrame, column: str, levels: Mapping[str, float], gro
         return lower + (at - F.floor(at)) * (upper - lower)
 
     quantiles = (quantile(no, level).alias(name) for no, (name, level) in enumerate(levels.items()))
-    return placed.groupBy(*groups, *facts).agg(*quantiles)
+    return placed.groupBy(*groups, *_FACTS).agg(*quantiles)
 
 
 def exact_quantile(df: DataFrame, column: str, level: float) -> float | None:

@@ -145,6 +145,9 @@ def sweep_thresholds(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def rank_models(models: DataFrame, auc: str, order: str) -> DataFrame:
-    """Add ``model_rank`` by descending ``auc`` (nulls last, ties by ``order``) and ``is_best``, to a row per model."""
+    """Add ``model_rank`` by descending ``auc`` (nulls last, ties by ``order``) and ``is_best``.
+
+    ``models`` is a list of models, one row each, and so is ranked in a single task.
+    """
     ranked = models.withColumn("model_rank", F.row_number().over(Window.orderBy(F.col(auc).desc_nulls_last(), order)))
     return ranked.withColumn("is_best", (F.col("model_rank") == 1) & F.col(auc).isNotNull())

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,9 +26,9 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     return spark.createDataFrame(table, schema)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame | None:
-    """A computed, broadcast copy of ``df`` if it proves small in rows and in bytes, else ``None``."""
+def copy_if_small(df: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame | None:
+    """A computed copy of ``df``, safe to broadcast, if it proves small in rows and in bytes, else ``None``."""
     table = df.limit(max_rows + 1).toArrow()
     if table.num_rows > max_rows or table.nbytes > MAX_SMALL_BYTES:
         return None
-    return F.broadcast(df.sparkSession.createDataFrame(table, df.schema))
+    return df.sparkSession.createDataFrame(table, df.schema)

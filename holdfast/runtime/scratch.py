@@ -11,7 +11,7 @@ from holdfast.runtime.filesystem import new_temporary_folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 # Scans are divided among tasks by bytes. Without this, a mass of repeated rows would compress into one task's share.
-_ROWS_PER_FILE = 500_000
+ROWS_PER_FILE = 500_000
 _choosing_folder = threading.Lock()
 
 
@@ -49,5 +49,5 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table. Suits wide results of which later steps read parts."""
     path = f"{scratch_folder(df.sparkSession, 'table')}/rows"
-    df.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(path, partitionBy=partition_by)
+    df.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.runtime.filesystem import Journal
+from holdfast.runtime.scratch import ROWS_PER_FILE
 from holdfast.sources.folders import stream_reader
 from holdfast.sources.tables import COHORT_FEATURES, read_table, table_path
 
@@ -42,7 +43,7 @@ def replay_table(spark: SparkSession, data_dir: str, feed: str, output_dir: str,
     if files < batches:
         folder, journal = f"{output_dir}/replay/{feed}", Journal(spark, f"{output_dir}/replay/_journal/{feed}")
         if journal.latest() is None:
-            rows_per_file = math.ceil(table.count() / batches)
+            rows_per_file = min(math.ceil(table.count() / batches), ROWS_PER_FILE)
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
             journal.append({"files": len(spark.read.schema(table.schema).parquet(folder).inputFiles())})
         files = journal.latest()["files"]

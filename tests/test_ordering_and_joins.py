@@ -34,7 +34,9 @@ def test_running_totals_equal_a_window_but_no_range_holds_much_of_a_group(spark)
     assert totals[RANGE].value_counts().max() < len(rows) / 10
 
 
-def test_exact_quantiles_equal_numpys(spark):
+@pytest.mark.parametrize("rows_per_task", [10, 10**6])
+def test_exact_quantiles_equal_numpys(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr("holdfast.operators.quantiles.ROWS_PER_TASK", rows_per_task)
     random = np.random.default_rng(1)
     groups = {
         "large": random.normal(size=30_002),

@@ -4,7 +4,7 @@ import pytest
 
 from holdfast.runtime.concurrency import map_concurrently
 from holdfast.runtime.filesystem import Journal, create_json
-from holdfast.runtime.limits import broadcast_if_small, collect_at_most
+from holdfast.runtime.limits import collect_at_most, copy_if_small
 from holdfast.runtime.scratch import checkpoint_root, scratch_folder
 from holdfast.runtime.session import session_settings
 
@@ -31,8 +31,8 @@ def test_nothing_over_its_bound_is_collected_or_broadcast(spark):
     assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 2 rows"):
         collect_at_most(spark.range(3), 2, "rows")
-    assert broadcast_if_small(spark.range(3), max_rows=3).count() == 3
-    assert broadcast_if_small(spark.range(3), max_rows=2) is None
+    assert copy_if_small(spark.range(3), max_rows=3).count() == 3
+    assert copy_if_small(spark.range(3), max_rows=2) is None
 
 
 def test_the_last_journal_entry_counts_and_entries_are_never_replaced(spark, out):
