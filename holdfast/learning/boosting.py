@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arrays import as_matrix
 from holdfast.functions.numbers import sigmoid
-from holdfast.learning.examples import TrainingSet
+from holdfast.learning.examples import TrainingSet, partitions_for
 from holdfast.learning.stages import PROBABILITY, VECTOR, Stage, state
 from holdfast.runtime.concurrency import map_concurrently
 from holdfast.runtime.scratch import checkpoint
@@ -224,9 +224,11 @@ def _with_current_logits(blocks: DataFrame, briefings: Sequence[dict]) -> DataFr
 def boost(sets: Sequence[TrainingSet], settings: Sequence[tuple[float, int]]) -> list[list[BoostedTrees]]:
     """For each training set, an unweighted model for each (learning rate, number of trees)."""
     rates, most_trees = sorted({rate for rate, _ in settings}), max(trees for _, trees in settings)
-    progress = map_concurrently(sets[0].rows.sparkSession, partial(_Progress, rates=rates), sets)
-    blocks = checkpoint(reduce(DataFrame.unionByName, map(_blocks, sets, range(len(sets)), progress))).persist()
-    tasks, stored_trees = sum(data.partitions for data in sets), 0
+    spark = sets[0].rows.sparkSession
+    progress = map_concurrently(spark, partial(_Progress, rates=rates), sets)
+    tasks = partitions_for(spark, len(rates) * sum(data.size for data in sets), len(progress[0].edges))
+    packed = reduce(DataFrame.unionByName, map(_blocks, sets, range(len(sets)), progress))
+    blocks, stored_trees = checkpoint(packed.coalesce(tasks)).persist(), 0
     try:
         while (grown := len(progress[0].finished[rates[0]])) < most_trees:
             if grown - stored_trees == _TREES_PER_CHECKPOINT:

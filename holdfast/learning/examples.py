@@ -55,7 +55,8 @@ def squared_penalty(c: float, rows: float) -> dict:
     return {"regParam": 1 / (c * rows), "standardization": False}
 
 
-def _partitions(spark: SparkSession, rows: int, width: int) -> int:
+def partitions_for(spark: SparkSession, rows: int, width: int) -> int:
+    """Over how many tasks to spread examples of ``width`` features."""
     to_keep_busy = min(math.ceil(rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     return max(1, to_keep_busy, math.ceil(rows * width / _MAX_VALUES_PER_TASK))
 
@@ -74,7 +75,7 @@ class Split:
     @classmethod
     def of(cls, labelled: DataFrame, seed: int = DEFAULT_SEED) -> "Split":
         """Hold out a stratified fifth of rows that have a unique ``row_id``."""
-        partitions = _partitions(labelled.sparkSession, labelled.count(), len(labelled.columns))
+        partitions = partitions_for(labelled.sparkSession, labelled.count(), len(labelled.columns))
         marked = with_stratified_split(labelled, seed=seed).drop("class_rows", "class_test_rows")
         return cls(_in_fixed_order(marked, ROW_KEY, partitions))
 
@@ -91,7 +92,7 @@ class Split:
 
 def in_folds(labelled: DataFrame, folds: int = FOLDS) -> DataFrame:
     """The rows with their stratified ``fold``, stored for the many fits to come."""
-    partitions = _partitions(labelled.sparkSession, labelled.count(), len(labelled.columns))
+    partitions = partitions_for(labelled.sparkSession, labelled.count(), len(labelled.columns))
     return _in_fixed_order(with_stratified_folds(labelled, folds=folds), ROW_KEY, partitions)
 
 
@@ -128,7 +129,7 @@ class TrainingSet:
             counts = dict.fromkeys(counts, max(counts.values()))
         weight = per_class(balanced_weights(counts)) if balance == Balance.WEIGHTS else F.lit(1.0)
 
-        partitions = _partitions(labelled.sparkSession, sum(counts.values()), len(features))
+        partitions = partitions_for(labelled.sparkSession, sum(counts.values()), len(features))
         vectors = examples.select(DRAW, LABEL, weight.alias(WEIGHT), array_to_vector(F.col("point")).alias(VECTOR))
         return cls(scaler, _in_fixed_order(vectors, DRAW, partitions), counts, partitions, seed)
 

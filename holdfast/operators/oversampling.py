@@ -21,8 +21,8 @@ def minority_class(counts: Mapping[int, int]) -> int:
 
 
 def minority_points(rows: DataFrame, counts: Mapping[int, int]) -> DataFrame:
-    """The ``id`` and ``point`` of the minority class's rows."""
-    return rows.where(F.col(LABEL) == minority_class(counts)).select(F.col(ROW_KEY).alias("id"), "point")
+    """The ``id``, label and ``point`` of the minority class's rows."""
+    return rows.where(F.col(LABEL) == minority_class(counts)).select(F.col(ROW_KEY).alias("id"), LABEL, "point")
 
 
 def synthetic_minority(
@@ -42,7 +42,7 @@ def synthetic_minority(
     available = counts.get(minority, 0)
     if available <= k:
         raise ValueError(f"Oversampling needs at least {k + 1} minority rows, but there are {available}")
-    numbered = checkpoint(with_shuffled_rank(minority_points(rows, counts), [], "id", "base_no", seed, "minority"))
+    numbered = checkpoint(with_shuffled_rank(minority_points(rows, counts), [LABEL], "id", "base_no", seed, "minority"))
     points = numbered.select("id", "point")
 
     draws = rows.sparkSession.range(counts[1 - minority] - available).select(

@@ -91,6 +91,7 @@ def test_the_first_boosted_tree_is_the_greedy_one_with_newton_leaves(spark):
 def test_boosting_gives_the_same_model_however_its_passes_are_shared_and_summed(spark, ring_set, monkeypatch):
     short, long = Candidate(BOOSTING, trees=5, learning_rate=0.1), Candidate(BOOSTING, trees=7, learning_rate=0.5)
     alone = fit_candidate(ring_set, short)
+    monkeypatch.setattr(boosting, "partitions_for", lambda *_: 4)
     monkeypatch.setattr(boosting, "_FAN_IN", 2)
     monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
     spread = TrainingSet(ring_set.scaler, ring_set.rows.repartition(3), ring_set.class_rows, 3, ring_set.seed)
