@@ -17,6 +17,7 @@ def parse_time(text: Column, pattern: str | None = None) -> Column:
     guessed, so a day-first date is never taken for a month-first one.
     """
     if pattern:
+        # The one lenient, zone-free parser: try_to_timestamp would move a time that the session's clocks skip.
         return F.from_json(
             F.to_json(F.struct(text.alias("time"))), "time timestamp_ntz", {"timestampNTZFormat": pattern}
         )["time"]

@@ -20,6 +20,11 @@ from holdfast.sources.tables import CUSTOMER_KEY, LABEL, CustomerTables
 
 # The last digits of a floating-point sum depend on the order of its terms; they must not decide who is a high spender.
 SPEND_DECIMALS = 6
+_COMPUTED_FEATURES = (
+    "avg_transaction", "spending_volatility", "days_since_last_transaction", "customer_tenure", "complaint_ratio",
+    "days_since_last_login", "transactions_per_month", "logins_per_month", "relative_volatility",
+    "has_complained", "high_spender", "age_group",
+)
 
 
 @dataclass(frozen=True)
@@ -79,9 +84,9 @@ def flag_high_spenders(spend: DataFrame, quantile: float = DEFAULT_RULES.high_sp
     return totals.withColumns({"spend_cut": cut, "high_spender": flag_above(F.col("total_amount_spent"), cut)})
 
 
-def _without_clashes(tables: list[DataFrame], kept: list[set[str]]) -> list[DataFrame]:
-    """Suffix a name that several tables use with ``_x``, ``_y`` or ``_z``, except where a table must keep it."""
-    uses = Counter(name for table in tables for name in table.columns)
+def _without_clashes(tables: list[DataFrame], kept: list[set[str]], reserved: list[str]) -> list[DataFrame]:
+    """Suffix a reserved name, or one that several tables use, with ``_x``, ``_y`` or ``_z``, unless it is ``kept``."""
+    uses = Counter(reserved) + Counter(name for table in tables for name in table.columns)
     suffixes = {name: iter(("_x", "_y", "_z")) for name, count in uses.items() if count > 1 and name != CUSTOMER_KEY}
     renamed = []
     for table, own in zip(tables, kept):
@@ -114,6 +119,7 @@ def features_from_totals(
     demographics, online, labels = _without_clashes(
         [demographics, online, labels.withColumnRenamed("churn_status", LABEL)],
         kept=[{"age"}, {"last_login_date", "login_frequency"}, {LABEL}],
+        reserved=[*totals.columns, *_COMPUTED_FEATURES],
     )
     totals = totals.withColumn("_spend", _comparable_spend())
     joined, snapshot = run_concurrently(

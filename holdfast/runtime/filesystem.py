@@ -73,13 +73,24 @@ def published_when_done(spark: SparkSession, output_dir: str) -> Iterator[str]:
 
 
 def new_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
-    """A fresh, uniquely named path under ``parent`` that goes away when the application ends."""
+    """A fresh, uniquely named folder under ``parent`` that goes away when the application ends."""
     path = make_folder(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
     system, location = _locate(spark, path)
     system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """A fresh, uniquely named folder under ``parent`` that goes away when the block ends."""
+    path = make_folder(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     system, location = _locate(spark, path)
@@ -108,13 +119,20 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._seen = self._last_listed()
 
-    def _last_number(self) -> int:
+    def _last_listed(self) -> int:
         literal_folder = re.sub(r"[][*?{}\\]", r"\\\g<0>", self._folder)
         system, pattern = _locate(self._spark, f"{literal_folder}/*.json")
         entries = system.globStatus(pattern)
         return int(entries[len(entries) - 1].getPath().getName().removesuffix(".json")) if entries else 0
 
+    def _last_number(self) -> int:
+        """Found by looking just past the last entry seen, so that a long journal is listed only once."""
+        while exists(self._spark, self._entry(self._seen + 1)):
+            self._seen += 1
+        return self._seen
+
     def _entry(self, number: int) -> str:
         return f"{self._folder}/{number:012d}.json"
 

@@ -3,10 +3,12 @@
 import re
 import tempfile
 import threading
+import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.runtime.filesystem import new_temporary_folder
+from holdfast.runtime.filesystem import folder_for_block, new_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
@@ -35,6 +37,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return new_temporary_folder(spark, checkpoint_root(spark), purpose)
 
 
+def short_lived_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new shared folder for the length of a ``with`` block, for jobs that never end."""
+    return folder_for_block(spark, checkpoint_root(spark), purpose)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or a scratch folder if only the returned rows are wanted."""
     return str(output_dir) if output_dir else scratch_folder(spark, "output")
@@ -46,8 +53,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute ``df`` once into a scratch Parquet table. Suits wide results of which later steps read parts."""
-    path = f"{scratch_folder(df.sparkSession, 'table')}/rows"
+def materialize(df: DataFrame, partition_by: str | None = None, folder: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a scratch Parquet table. Suits wide results of which later steps read parts.
+
+    The table lasts as long as the application, or as long as the given scratch ``folder``.
+    """
+    path = f"{folder or scratch_folder(df.sparkSession, 'table')}/{uuid.uuid4().hex}"
     df.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,8 @@ from holdfast.runtime.filesystem import Journal, stored_bytes
 from holdfast.runtime.limits import small_table
 
 Merge = Callable[[DataFrame], DataFrame]
+# Named batches may come in any order. Numbered ones, as from a stream, must rise, and only the last is remembered.
+Batch = str | int
 
 
 class MergeTable:
@@ -35,14 +37,15 @@ class MergeTable:
         self._journal = Journal(spark, f"{path}/_journal")
 
     def _state(self) -> dict:
-        return self._journal.latest() or {"batches": [], "parts": []}
+        return self._journal.latest() or {"names": [], "last_number": -1, "parts": []}
 
     def _folders(self, parts: list[dict]) -> list[str]:
         return [f"{self._path}/{part['folder']}" for part in parts]
 
-    def applied_batches(self) -> list[str]:
-        """The names of the batches that the table holds, in the order in which they came."""
-        return self._state()["batches"]
+    def holds(self, batch: Batch) -> bool:
+        """Whether a batch has been applied."""
+        state = self._state()
+        return batch <= state["last_number"] if isinstance(batch, int) else batch in state["names"]
 
     def live_folders(self) -> list[str]:
         """The Parquet folders that make up the current content."""
@@ -52,15 +55,16 @@ class MergeTable:
         """The current content. Later batches do not change the returned DataFrame."""
         return self._combined(self._state()["parts"])
 
-    def apply(self, batch: str, rows: DataFrame) -> bool:
+    def apply(self, batch: Batch, rows: DataFrame) -> bool:
         """Upsert ``rows``, which hold at most one row per key. A batch that was applied before returns ``False``."""
-        state = self._state()
-        if batch in state["batches"]:
+        if self.holds(batch):
             return False
+        state = self._state()
         parts = [*state["parts"], self._write(rows)]
         if len(parts) > self._max_parts:
             parts = self._fold_newest(parts)
-        self._journal.append({"batches": [*state["batches"], batch], "parts": parts})
+        applied = {"last_number": batch} if isinstance(batch, int) else {"names": [*state["names"], batch]}
+        self._journal.append({**state, **applied, "parts": parts})
         return True
 
     def compact(self) -> None:

@@ -58,7 +58,7 @@ def start_merging(
     """Apply ``to_rows(batch, batch_no)`` of every batch of a stateful stream's changes to ``table``, exactly once."""
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        if not table.apply(str(batch_no), to_rows(batch, batch_no)):
+        if not table.apply(batch_no, to_rows(batch, batch_no)):
             # The table took this batch before a stop. It must still run, for the stream's state to catch up.
             batch.write.format("noop").mode("append").save()
 

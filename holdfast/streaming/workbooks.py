@@ -10,9 +10,9 @@ from holdfast.operators.deduplication import greatest_per_key
 from holdfast.operators.joins import look_up
 from holdfast.runtime.concurrency import run_concurrently
 from holdfast.runtime.filesystem import make_folder
-from holdfast.runtime.scratch import checkpoint, output_folder
+from holdfast.runtime.scratch import materialize, output_folder, short_lived_folder
 from holdfast.sources.folders import empty_files, unpack_files, watch_files
-from holdfast.sources.merge_table import MergeTable
+from holdfast.sources.merge_table import Batch, MergeTable
 from holdfast.sources.tables import read_table
 from holdfast.sources.workbooks import CUSTOMER_SHEETS, OK, load_workbooks, rejections
 from holdfast.streaming.jobs import StreamJob, writer
@@ -39,19 +39,23 @@ class WorkbookStore:
         self.rejected = table("rejected_files", f"{_FILE}, status string, problem string", key="file_id")
         self.contents = table("contents", f"{DIGEST} string, status string, problem string, sheet_rows array<bigint>")
 
-    def load(self, batch: str, files: DataFrame) -> None:
+    def load(self, batch: Batch, files: DataFrame) -> None:
         """Take in one batch of files. Only digests are shuffled, and only one copy of each new content is decoded.
 
         ``contents`` is written last. Until then a replay finds the same contents new, and tables that already hold
         the batch pass it over.
         """
-        if batch in self.contents.applied_batches():
-            return
-        arrivals = checkpoint(files.select("file_id", "file_name", F.sha2("file_content", 256).alias(DIGEST)))
+        if not self.contents.holds(batch):
+            with short_lived_folder(files.sparkSession, "workbooks") as scratch:
+                self._load(batch, files, scratch)
+
+    def _load(self, batch: Batch, files: DataFrame, scratch: str) -> None:
+        digest = F.sha2("file_content", 256).alias(DIGEST)
+        arrivals = materialize(files.select("file_id", "file_name", digest).hint("rebalance"), folder=scratch)
         known = self.contents.read()
         first_copies = arrivals.groupBy(DIGEST).agg(F.min("file_id").alias("file_id"))
-        new = checkpoint(first_copies.join(known, DIGEST, "left_anti"))
-        loaded = load_workbooks(look_up(files, new, ["file_id"]).where(F.col(DIGEST).isNotNull()))
+        new = materialize(first_copies.join(known, DIGEST, "left_anti"), folder=scratch)
+        loaded = load_workbooks(look_up(files, new, ["file_id"]).where(F.col(DIGEST).isNotNull()), scratch=scratch)
 
         verdicts = loaded.verdicts.join(new, "file_id").select(*known.columns)
         faults = known.unionByName(verdicts).where(F.col("status") != OK).drop("sheet_rows")
@@ -80,7 +84,7 @@ def start_workbook_ingest(
 
     def load(files: DataFrame, batch_no: int) -> None:
         # A zero-byte file starts a batch but has no row in it, so these are looked up in the folder.
-        store.load(str(batch_no), empty_files(spark, input_dir).unionByName(files))
+        store.load(batch_no, empty_files(spark, input_dir).unionByName(files))
 
     arriving = writer(watch_files(spark, input_dir, files_per_batch), f"{output_dir}/_checkpoint", interval)
     return StreamJob([arriving.foreachBatch(load).start()], store.summary)

@@ -26,7 +26,7 @@ def test_rules_can_change_and_extra_columns_pass_through(spark):
     tables = customer_tables(spark)
     tables = tables._replace(
         online=tables.online.withColumns({"gender": F.lit("online"), "age": F.lit(1)}),
-        labels=tables.labels.withColumn("offers.sent", F.lit(2)),
+        labels=tables.labels.withColumns({"offers.sent": F.lit(2), "complaints": F.lit(9), "age_group": F.lit("own")}),
     )
     rules = FeatureRules(
         complaint="complaint", high_spender_quantile=0.25, missing_age_label="Missing", fill_label=False
@@ -35,6 +35,7 @@ def test_rules_can_change_and_extra_columns_pass_through(spark):
     assert computed["gender_x"][0] == "a" and computed["gender_y"][0] == "online"
     assert computed["age"] == FEATURES["age"] and computed["age_y"] == [1, 1, 1, 0, 1, 0]
     assert computed["offers.sent"] == [2, 2, 2, 2, 2, 0]
+    assert computed["complaints_x"][0] == 9 and computed["age_group_x"][0] == "own"
     assert computed["complaints"] == [0, 1, 0, 0, 0, 0]
     assert computed["high_spender"] == [1, 1, 1, 0, 0, 0]
     assert computed["age_group"][2] == "Missing" and computed["churn"][5] is None

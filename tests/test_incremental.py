@@ -37,15 +37,14 @@ def test_a_batch_counts_once_and_a_failed_one_not_at_all(spark, out):
     assert_rows(table.read(), [(0, 1), (1, 1)])
     assert table.apply("second", ones(spark, 3))
     assert_rows(table.read(), [(0, 2), (1, 2), (2, 1)])
-    assert table.applied_batches() == ["first", "second"]
+    assert [table.holds(batch) for batch in ("first", "second", "third", 0)] == [True, True, False, False]
 
 
 def test_small_batches_are_folded_without_rewriting_the_large_history(spark, out):
     table = counters(spark, out, max_parts=2)
     table.apply("history", ones(spark, 50_000))
     (history,) = table.live_folders()
-    for number in range(3):
-        table.apply(f"day {number}", ones(spark, 1))
+    assert [table.apply(number, ones(spark, 1)) for number in (0, 1, 1, 0, 2)] == [True, True, False, False, True]
     assert len(table.live_folders()) == 2 and table.live_folders()[0] == history
     table.compact()
     (folder,) = table.live_folders()
