@@ -19,16 +19,25 @@ from holdfast.plans.end_to_end import churn_end_to_end
 from holdfast.plans.extracts import prepare_folder
 from holdfast.plans.features import customer_features
 from holdfast.plans.preparation import run_preparation_stage
-from holdfast.plans.scoring import score_table
+from holdfast.plans.scoring import MODEL_FOLDER, score_table
 from holdfast.plans.training import run_training_stage
 from holdfast.plans.workbooks import features_from_folder, ingest_folder
 from holdfast.runtime.scratch import materialize
 from holdfast.runtime.session import build_session
 from holdfast.sources.csv_tables import read_csv
 from holdfast.sources.tables import EXPORT_HEADERS, write_table
+from holdfast.streaming.features import (
+    start_model_accuracy,
+    start_monthly_activity,
+    start_service_features,
+    start_transaction_features,
+)
+from holdfast.streaming.replay import watch_feed
+from holdfast.streaming.scoring import start_scoring
 from holdfast.streaming.workbooks import start_workbook_ingest
 
 Options = argparse.Namespace
+_STREAM_JOBS = ("spend", "complaints", "activity", "accuracy", "scoring", "workbooks")
 
 
 def _is_report(function: object) -> bool:
@@ -55,10 +64,7 @@ def _read(spark: SparkSession, options: Options) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Decode workbooks into five typed Parquet tables."""
-    if options.watch:
-        start_workbook_ingest(spark, options.workbooks, options.output, interval=options.watch).finish()
-    else:
-        ingest_folder(spark, options.workbooks, options.output, not options.standard_columns)
+    ingest_folder(spark, options.workbooks, options.output, not options.standard_columns)
 
 
 def _features(spark: SparkSession, options: Options) -> None:
@@ -94,6 +100,25 @@ def _score(spark: SparkSession, options: Options) -> None:
     score_table(_read(spark, options), options.model, options.output)
 
 
+def _stream(spark: SparkSession, options: Options) -> None:
+    """Bring a streaming job's tables up to date with the files that have arrived since it last ran."""
+
+    def feed(name: str) -> DataFrame:
+        return watch_feed(spark, f"{options.inbox}/{name}", name)
+
+    job = {"output_dir": options.output, "interval": options.every}
+    model = options.model or f"{options.output}/{MODEL_FOLDER}"
+    starts = {
+        "spend": lambda: start_transaction_features(feed("transaction_history"), **job),
+        "complaints": lambda: start_service_features(feed("customer_service"), **job),
+        "activity": lambda: start_monthly_activity(feed("transaction_history"), feed("customer_service"), **job),
+        "accuracy": lambda: start_model_accuracy(feed("score_log"), **job),
+        "scoring": lambda: start_scoring(feed("scoring_requests"), model, **job),
+        "workbooks": lambda: start_workbook_ingest(spark, options.inbox, **job),
+    }
+    starts[options.job]().finish().show()
+
+
 def _report(spark: SparkSession, options: Options) -> None:
     """Run one report, store its rows as Parquet and show the first of them."""
     report = reports()[options.name]
@@ -114,7 +139,8 @@ _OPTIONS = {
     "--output": {"help": "the folder in which the command replaces its own subfolders"},
     "--format": {"choices": ["csv", "parquet"], "default": "csv", "help": "the format of --input (default: csv)"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time to which login recency counts (default: today)"},
-    "--watch": {"metavar": "INTERVAL", "help": "keep looking for new files every INTERVAL, such as '1 minute'"},
+    "--inbox": {"help": "where workbooks arrive, or where Parquet files arrive in a subfolder named after their table"},
+    "--every": {"metavar": "INTERVAL", "help": "keep looking for new files every INTERVAL, such as '1 minute'"},
     "--standard-columns": {"action": "store_true", "help": "save a pass by not looking for extra workbook columns"},
     "--model-dir": {"help": "where to save the best model (default: the output folder)"},
     "--preparation": {"help": "the saved preparation that made the input, to be saved with the model"},
@@ -138,12 +164,13 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(name, required=name not in optional, **_OPTIONS[name])
         return own
 
-    command(_ingest, required=["--workbooks"], optional=["--standard-columns", "--watch"])
+    command(_ingest, required=["--workbooks"], optional=["--standard-columns"])
     command(_features, one_of=["--workbooks", "--tables"], optional=["--standard-columns"])
     command(_prepare, one_of=["--input", "--extracts"], optional=["--as-of"])
     command(_train, required=["--input"], optional=["--format", "--model-dir", "--preparation", "--grid"])
     command(_run, required=["--tables"], optional=["--as-of", "--grid"])
     command(_score, required=["--model", "--input"], optional=["--format"])
+    command(_stream, required=["--inbox"], optional=["--every", "--model"]).add_argument("job", choices=_STREAM_JOBS)
     names = list(reports())
     command(_report, required=["--tables"]).add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
     return parser
