@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.missing import token_to_null
 from holdfast.functions.names import named
 from holdfast.operators.ranking import roc_auc
+from holdfast.runtime.scratch import checkpoint
 from holdfast.sources.tables import LABEL
 
 MISSING_SEGMENT = "Missing"
@@ -38,7 +39,7 @@ def signal_per_feature(features: DataFrame, names: Sequence[str]) -> DataFrame:
         F.col(LABEL).alias("actual"),
         *(F.round(named(name), _SIGNAL_DECIMALS).cast("double").alias(name) for name in names)
     )
-    values = rounded.unpivot("actual", list(map(named, names)), "feature", "score")
+    values = checkpoint(rounded).unpivot("actual", list(map(named, names)), "feature", "score")
     value, actual = F.col("score"), F.col("actual")
     moments = values.groupBy("feature").agg(
         F.avg(F.when(actual == 0, value)).alias("mean_stayed"),

@@ -39,7 +39,7 @@ def merge_delivery(
     Rows without the key go to ``<output_dir>/quarantine``. Returns the table's content after the delivery.
     """
     spark, winners = rows.sparkSession, latest(rows)
-    current = MergeTable(spark, f"{output_dir}/current", winners.schema, latest)
+    current = MergeTable(spark, f"{output_dir}/current", winners.schema, [key], latest)
     quarantine = MergeTable(spark, f"{output_dir}/quarantine", rows.schema)
     keyless = rows.where(F.col(key).isNull())
     run_concurrently(spark, partial(current.apply, name, winners), partial(quarantine.apply, name, keyless))
@@ -61,7 +61,8 @@ def refresh_features(output_dir: str, name: str, tables: CustomerTables) -> Data
         return spark.read.parquet(f"{output_dir}/features/version-{len(applied)}")
 
     delivered = activity_totals(tables.transactions, tables.service)
-    totals = MergeTable(spark, f"{output_dir}/activity_totals", delivered.schema, merge_activity_totals, max_parts=1)
+    path = f"{output_dir}/activity_totals"
+    totals = MergeTable(spark, path, delivered.schema, [CUSTOMER_KEY], merge_activity_totals, max_parts=1)
     totals.apply(name, delivered)
     features = features_from_totals(totals.read(), tables.demographics, tables.online, tables.labels)
     stored = write_table(features, f"{output_dir}/features/version-{len(applied) + 1}")

@@ -1,9 +1,10 @@
 """A stored Parquet table that takes batches of upserts."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.runtime.filesystem import Journal, stored_bytes
@@ -13,6 +14,10 @@ Merge = Callable[[DataFrame], DataFrame]
 # Named batches may come in any order. Numbered ones, as from a stream, must rise, and only the last is remembered.
 Batch = str | int
 
+_LARGE_HISTORY_BYTES = 32 * 2**20
+# Keys are broadcast as hashes of 8 bytes.
+_MAX_BROADCAST_KEYS = 2_000_000
+
 
 class MergeTable:
     """Parquet folders plus a journal that names the live folders and the applied batches.
@@ -20,18 +25,25 @@ class MergeTable:
     A batch is written to a folder of its own and counts once the journal names it. So a batch costs its own size and
     not the table's, a stop half-way leaves the earlier content readable, and a batch sent again is recognised.
 
-    ``merge`` reduces rows to one per key, and must give the same result however the rows were merged beforehand.
+    ``merge`` reduces rows to one per value of ``keys``, and must give the same result however they were merged before.
     Reading applies it across the live folders; beyond ``max_parts`` folders the newer ones are folded into one.
     Without ``merge`` the table only appends. There must be one writer at a time. Nothing is ever deleted, so running
     readers are safe; folders that ``live_folders`` no longer lists can go when those readers are done.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge | None = None, max_parts: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        merge: Merge | None = None,
+        max_parts: int = 8,
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._keys = keys
         self._merge = merge
         self._max_parts = max_parts
         self._journal = Journal(spark, f"{path}/_journal")
@@ -73,11 +85,22 @@ class MergeTable:
         if len(state["parts"]) > 1:
             self._journal.append({**state, "parts": [self._write(self._combined(state["parts"]))]})
 
+    def _scan(self, parts: list[dict]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*self._folders(parts))
+
     def _combined(self, parts: list[dict]) -> DataFrame:
+        """The merged rows. If few rows follow a large first part, only the keys that they change are shuffled."""
         if not parts:
             return small_table(self._spark, [], self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(*self._folders(parts))
-        return self._merge(rows) if self._merge and len(parts) > 1 else rows
+        if self._merge is None or len(parts) == 1:
+            return self._scan(parts)
+        if parts[0]["bytes"] < _LARGE_HISTORY_BYTES or self._scan(parts[1:]).count() > _MAX_BROADCAST_KEYS:
+            return self._merge(self._scan(parts))
+
+        history, recent, key = self._scan(parts[:1]), self._scan(parts[1:]), F.xxhash64(*self._keys)
+        changed = F.broadcast(recent.select(key.alias("_changed")))
+        untouched, touched = (history.join(changed, key == F.col("_changed"), how) for how in ("anti", "semi"))
+        return untouched.unionByName(self._merge(touched.unionByName(recent)))
 
     def _write(self, rows: DataFrame) -> dict:
         folder = f"part-{uuid.uuid4().hex}"

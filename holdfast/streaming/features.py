@@ -49,7 +49,8 @@ def start_service_features(service: DataFrame, output_dir: str, interval: str |
         CUSTOMER_KEY, "interaction_id", F.explode(stated).alias("complaints")
     )
     increments = first_arrivals(facts, facts.columns).withColumn("total_interactions", 1 - F.col("complaints"))
-    table = MergeTable(service.sparkSession, f"{output_dir}/current", _sum_contacts(increments).schema, _sum_contacts)
+    schema = _sum_contacts(increments).schema
+    table = MergeTable(service.sparkSession, f"{output_dir}/current", schema, [CUSTOMER_KEY], _sum_contacts)
 
     def read() -> DataFrame:
         has_complained = flag_above(F.col("complaints")).alias("has_complained")

@@ -33,10 +33,10 @@ class StreamJob:
             query.stop()
 
     def finish(self) -> DataFrame:
-        """Wait until the job has ended, and return its stored result."""
+        """Wait until the job has ended, and return its stored result. If one query fails, all stop."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(timeout=1) for query in self.queries]):
+                pass
         finally:
             self.stop()
         return self.read()
@@ -77,7 +77,7 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], output_dir: str, int
     def newest(rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, keys, first=["batch_no"])
 
-    table = MergeTable(aggregate.sparkSession, f"{output_dir}/current", stamped(aggregate, 0).schema, newest)
+    table = MergeTable(aggregate.sparkSession, f"{output_dir}/current", stamped(aggregate, 0).schema, keys, newest)
     query = start_merging(aggregate, table, stamped, output_dir, interval)
     return StreamJob([query], lambda: table.read().drop("batch_no"))
 

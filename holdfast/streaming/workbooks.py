@@ -27,16 +27,16 @@ class WorkbookStore:
     """The stored tables: one per sheet, all delivered files, the rejected ones, and a verdict per distinct content."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        def table(name: str, schema: str, key: str | None = None) -> MergeTable:
-            merge = partial(greatest_per_key, keys=[key]) if key else None
-            return MergeTable(spark, f"{output_dir}/{name}", schema, merge)
+        def table(name: str, schema: str, *keys: str) -> MergeTable:
+            merge = partial(greatest_per_key, keys=keys) if keys else None
+            return MergeTable(spark, f"{output_dir}/{name}", schema, keys, merge)
 
         self.sheets = {}
         for sheet in CUSTOMER_SHEETS:
             columns = ", ".join(f"{column.name} {column.data_type}" for column in sheet.columns)
             self.sheets[sheet.table] = table(sheet.table, f"file_id bigint, row_no bigint, {columns}")
-        self.deliveries = table("deliveries", f"{_FILE}, {DIGEST} string", key="file_id")
-        self.rejected = table("rejected_files", f"{_FILE}, status string, problem string", key="file_id")
+        self.deliveries = table("deliveries", f"{_FILE}, {DIGEST} string", "file_id")
+        self.rejected = table("rejected_files", f"{_FILE}, status string, problem string", "file_id")
         self.contents = table("contents", f"{DIGEST} string, status string, problem string, sheet_rows array<bigint>")
 
     def load(self, batch: Batch, files: DataFrame) -> None:

@@ -15,9 +15,10 @@ ONLINE = "customer_id bigint, last_login_date string, login_frequency bigint, se
 
 
 def counters(spark, path, **options):
-    return MergeTable(
-        spark, path, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), **options
-    )
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    return MergeTable(spark, path, "id bigint, n bigint", ["id"], add_up, **options)
 
 
 def ones(spark, keys):
@@ -51,6 +52,16 @@ def test_small_batches_are_folded_without_rewriting_the_large_history(spark, out
     assert_rows(spark.read.parquet(folder).agg(F.count("*"), F.max("n")), [(50_000, 4)])
 
 
+@pytest.mark.parametrize("max_keys", [1, 100])
+def test_a_large_history_reads_the_same_whether_or_not_the_changed_keys_are_few(spark, out, monkeypatch, max_keys):
+    monkeypatch.setattr("holdfast.sources.merge_table._LARGE_HISTORY_BYTES", 0)
+    monkeypatch.setattr("holdfast.sources.merge_table._MAX_BROADCAST_KEYS", max_keys)
+    table = counters(spark, out)
+    for number, keys in enumerate([(1, 2, None), (2, 3, None)]):
+        table.apply(number, small_table(spark, [(key, 1) for key in keys], "id bigint, n bigint"))
+    assert_rows(table.read(), [(1, 1), (2, 2), (3, 1), (None, 2)])
+
+
 def test_a_stale_row_never_wins_and_rows_without_an_id_are_kept_aside(spark, out):
     fresh = small_table(spark, [(1, "2024-05-02", None, None), (2, "bad", 1, "a"), (None, None, 5, None)], ONLINE)
     stale = small_table(spark, [(1, "2024-05-01 23:59:59", 9, "z"), (2, None, 1, "b"), (3, None, None, None)], ONLINE)
