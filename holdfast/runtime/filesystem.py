@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +31,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path that a task uses for a URI. What Hadoop calls ``s3a``, Arrow calls ``s3``."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)

@@ -1,6 +1,5 @@
 """Folders of delivered files as tables of ``file_id``, ``file_name`` and ``file_content``."""
 
-import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from holdfast.runtime.filesystem import qualified
+from holdfast.runtime.filesystem import open_in_task, qualified
 from holdfast.runtime.scratch import scratch_folder
 from holdfast.runtime.session import shuffle_partitions
 from holdfast.sources.tables import read_table
@@ -23,11 +22,6 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _HIDDEN = ("_", ".")
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path that a task uses for a URI. What Hadoop calls ``s3a``, Arrow calls ``s3``."""
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _describe(path: Column, content: Column) -> list[Column]:
     base_name = F.substring_index(path, "/", -1)
     stated_id = F.nullif(F.regexp_extract(base_name, _ID_PREFIX, 1), F.lit("")).try_cast("bigint")
@@ -45,7 +39,7 @@ def _sizeless_entries(folders: DataFrame, root: str, recursive: bool) -> DataFra
         return not any(part.startswith(_HIDDEN) for part in relative_path.split("/"))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, top = _open(root)
+        system, top = open_in_task(root)
         for batch in batches:
             for start in system.get_file_info([path or top for path in batch["path"].to_pylist()]):
                 below = fs.FileSelector(start.path, allow_not_found=True, recursive=recursive)
@@ -94,7 +88,7 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
     root = qualified(archive.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, top = _open(root)
+        system, top = open_in_task(root)
         for batch in batches:
             for subfolder in batch["subfolder"].unique():
                 system.create_dir(f"{top}/{subfolder}")
