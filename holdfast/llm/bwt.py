@@ -15,12 +15,13 @@ from holdfast.runtime.filesystem import open_in_task
 
 def _common_prefixes(bwt: np.ndarray, lcp: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """How long a prefix two rows have in common once each is extended by the symbol before it."""
-    lengths = np.zeros(len(upper), lcp.dtype)
+    is_alike = bwt.take(upper) == bwt.take(lower)
+    lengths = lcp.take(lower)
     # In descending order, the stretches between the ranges that ``reduceat`` also visits are empty.
-    alike = np.flatnonzero(bwt[upper] == bwt[lower])[::-1]
-    bounds = np.column_stack([upper[alike], lower[alike]]).ravel() + 1
-    lengths[alike] = np.minimum.reduceat(np.append(lcp, lcp[:1]), bounds)[::2] + 1
-    return lengths
+    apart = np.flatnonzero(is_alike & (lower - upper > 1))[::-1]
+    bounds = np.column_stack([upper[apart], lower[apart]]).ravel() + 1
+    lengths[apart] = np.minimum.reduceat(np.append(lcp, lcp[:1]), bounds)[::2]
+    return (lengths + 1) * is_alike
 
 
 class Collection:
@@ -54,7 +55,7 @@ class Collection:
         # Sorting the rows by their preceding symbol lists them in the order of their extensions. The empty suffixes,
         # one per string, come before all of those.
         order = np.argsort(bwt, kind="stable")
-        ranks = np.flatnonzero(is_newest.take(order))
+        ranks = np.flatnonzero(is_newest.take(order, mode="wrap"))
         rows = np.arange(active)
         rows[string_at[order[ranks]]] = active + ranks
 

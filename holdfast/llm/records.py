@@ -51,7 +51,7 @@ def _to_blocks(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(buckets, kind="stable")
     starts = np.flatnonzero(begins_run(buckets[order]))
     blocks = [
-        codec.compress(b"".join(block[name].tobytes() for name in block.dtype.names), asbytes=True)
+        codec.compress(b"".join(np.ascontiguousarray(block[name]) for name in block.dtype.names), asbytes=True)
         for block in map(records.take, np.split(order, starts[1:]))
     ]
     counts = np.diff(starts, append=len(order))

@@ -2,8 +2,8 @@
 
 One suffix array of a whole corpus would have to be built in one place. So each window of ``min_bytes`` bytes chooses an
 *anchor*, a part of itself, by its content alone, and neighbouring windows with the same anchor form a short *segment*.
-Equal windows have equal anchors, hence the segments can be dealt out by anchor without losing a match. Each task then
-sorts the suffixes of its segments column by column and reads the matches off the common-prefix lengths.
+Equal windows have equal anchors, hence the segments can be dealt out by anchor without losing a match. A task merges equal
+segments, sorts the suffixes of the others column by column, and reads the matches off the common-prefix lengths.
 """
 
 from collections.abc import Iterator
@@ -33,9 +33,9 @@ HOT_SEGMENTS = 10_000
 _MAX_HOT_ANCHORS = 1_000_000
 _SAMPLED_PER_HOT_ANCHOR = 16
 _MAX_REMEMBERED = 200_000
-_WINDOWS_AT_ONCE = 2**16
+_WINDOWS_AT_ONCE = 2**17
 # The transform of so many segments stays in a core's cache while a column is inserted.
-_COLLECTION_SIZE = 2048
+_COLLECTION_SIZE = 1024
 _BY_ANCHOR, _BY_WINDOW, _KNOWN_REPEAT = range(3)
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -168,31 +168,34 @@ def _route(shape: _Shape, records: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _may_match(shape: _Shape, records: np.ndarray) -> np.ndarray:
-    """A window covers its anchor and half the reach on one side of it, so a match needs that much in two documents."""
-    possible, doc_ids = np.zeros(len(records), bool), records["doc_id"].copy()
-    half = (shape.reach + 1) // 2
+def _may_match(shape: _Shape, rows: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """A window covers its anchor and half the reach on one side of it, so a match needs that much under two owners."""
+    possible, half = np.zeros(len(rows), bool), (shape.reach + 1) // 2
     for start, end in ((shape.reach - half, shape.window), (shape.reach, shape.window + half)):
-        flanks = records["symbols"][:, start:end]
+        flanks = rows[:, start:end]
         whole = np.flatnonzero((flanks[:, 0] > 0) & (flanks[:, -1] > 0))
-        which, distinct = pd.factorize(row_hashes(flanks[whole]))
-        some_doc, is_shared = np.empty(len(distinct), np.int64), np.zeros(len(distinct), bool)
-        some_doc[which] = doc_ids[whole]
-        is_shared[which[some_doc[which] != doc_ids[whole]]] = True
+        (which, distinct), own = pd.factorize(row_hashes(flanks[whole])), owners[whole]
+        some_owner, is_shared = np.empty(len(distinct), np.int64), np.zeros(len(distinct), bool)
+        some_owner[which] = own
+        is_shared[which[some_owner[which] != own]] = True
         possible[whole[is_shared[which]]] = True
     return possible
 
 
 def _first_holders(shape: _Shape, rows: np.ndarray, first_docs: np.ndarray, folder: str) -> np.ndarray:
-    """For each window of each row, the first document with a suffix that begins with that window."""
+    """For each window of each distinct row, the first document with a suffix that begins with that window."""
+    holders = np.where(shape.has_window(rows), first_docs[:, None], _LAST_ID)
+    # The suffixes of a row that can match no other would each be alone in their interval.
+    rivals = np.flatnonzero(_may_match(shape, rows, np.arange(len(rows))))
+    if not len(rivals):
+        return holders
     lengths, indents = np.count_nonzero(rows, axis=1), (rows > 0).argmax(axis=1)
     shifted = sliding_window_view(np.pad(rows, ((0, 0), (0, shape.reach))), shape.width, axis=1)
-    collection_no = mix(shape.anchor_hashes(rows)) % (len(rows) // _COLLECTION_SIZE + 1)
-    order = np.lexsort((-lengths, collection_no))
+    collection_no = mix(shape.anchor_hashes(rows)) % (len(rivals) // _COLLECTION_SIZE + 1)
+    order = rivals[np.lexsort((-lengths[rivals], collection_no[rivals]))]
     memberships = np.split(order, np.flatnonzero(begins_run(collection_no[order]))[1:])
     collections = [Collection(shifted[members, indents[members]]) for members in memberships]
 
-    holders = np.full((len(rows), shape.reach + 1), _LAST_ID)
     for (bwt, lcp), collection, members in zip(transform(collections, folder), collections, memberships):
         suffix_rows = collection.suffix_rows(bwt)[shape.window :]
         surplus, string = np.nonzero(suffix_rows)
@@ -206,7 +209,8 @@ def _first_holders(shape: _Shape, rows: np.ndarray, first_docs: np.ndarray, fold
 
 
 def _repeats_in_bucket(shape: _Shape, folder: str, records: np.ndarray) -> pa.Table:
-    records = records.compress((records["route"] == _KNOWN_REPEAT) | _may_match(shape, records))
+    may_match = _may_match(shape, records["symbols"], records["doc_id"])
+    records = records.compress((records["route"] == _KNOWN_REPEAT) | may_match)
     is_repeat = shape.has_window(records["symbols"])
     undecided = np.flatnonzero(records["route"] != _KNOWN_REPEAT)
     if len(undecided):
