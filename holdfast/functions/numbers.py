@@ -1,6 +1,6 @@
 """Ratios, flags, bins and numeric constants."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def relative_deviation(deviation: Column, mean: Column, epsilon: float) -> Colum
     return F.try_divide(deviation, mean + epsilon)
 
 
+def deviation_or_zero(value: Column) -> Column:
+    """Aggregate: the population deviation. It is exactly 0 for equal values, where merging partial sums leaves noise."""
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
+
+
 def flag_above(value: Column, threshold: Column | float | None = 0) -> Column:
     """1 where the value is strictly above the threshold; 0 otherwise, also where either is missing."""
     return F.when(value > threshold, 1).otherwise(0)
@@ -47,6 +52,6 @@ def sigmoid(value: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-value))
 
 
-def array_literal(values: Sequence[float]) -> Column:
+def array_literal(values: Iterable[float]) -> Column:
     """An array of doubles as one constant; ``lit`` would make a call to the JVM for every element."""
     return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")

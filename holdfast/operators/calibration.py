@@ -1,20 +1,19 @@
 """Turning a classifier's margins into probabilities (Platt scaling), and checking that scores are probabilities.
 
 The sigmoid is fitted by Newton's method with step halving (Lin, Lin and Weng, 2007). Each step is one aggregate over
-the rows of all groups at once, from which six sums per group come back.
+the rows of all groups at once, and the groups' progress is itself a table.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from functools import reduce
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from holdfast.functions.numbers import sigmoid
+from holdfast.functions.numbers import deviation_or_zero, sigmoid
+from holdfast.operators.joins import look_up
 from holdfast.operators.ranking import class_totals, with_outcome
-from holdfast.runtime.limits import MAX_SMALL_ROWS, collect_at_most, small_table
+from holdfast.runtime.scratch import checkpoint
 
 RELIABILITY_BANDS = 10
 
@@ -22,86 +21,75 @@ _MAX_PASSES = 100
 # Newton's method converges quadratically, so what is left after a step this small is far smaller still.
 _LAST_STEP = 1e-6
 _LOSS_NOISE = 1e-12
-_TRIAL_COLUMNS = "centre double, scale double, high double, low double, slope double, intercept double"
-_RESULT_COLUMNS = "positives bigint, negatives bigint, slope double, intercept double, log_loss double"
-
-
-@dataclass
-class _Search:
-    """One group's best (slope, intercept) so far, on standardized margins, and the step to try next."""
-
-    summary: Row
-    best: np.ndarray
-    step: np.ndarray = field(default_factory=lambda: np.zeros(2))
-    loss: float = np.inf
-    is_done: bool = False
-
-    def trial(self) -> list[float]:
-        """What a pass needs to know: how to standardize, the two smoothed targets, and the sigmoid to try."""
-        positives, negatives = self.summary["positives"], self.summary["negatives"]
-        targets = [(positives + 1) / (positives + 2), 1 / (negatives + 2)]
-        return [self.summary["centre"], self.summary["scale"], *targets, *(self.best + self.step).tolist()]
-
-    def advance(self, sums: Row) -> None:
-        """Take the tried step if it lowered the loss and work out the next one; otherwise halve it."""
-        if sums["loss"] > self.loss + _LOSS_NOISE:
-            self.step = self.step / 2
-            return
-        self.best, self.loss = self.best + self.step, sums["loss"]
-        square, mixed, constant = sums["curvature"]
-        self.step = -np.linalg.lstsq(np.array([[square, mixed], [mixed, constant]]), sums["gradient"])[0]
-        if np.abs(self.step).max() < _LAST_STEP * max(1.0, np.abs(self.best).max()):
-            self.best, self.is_done = self.best + self.step, True
-
-    def result(self) -> list:
-        """The class counts, the sigmoid in terms of raw margins, and its mean loss."""
-        slope = float(self.best[0]) / self.summary["scale"]
-        intercept = float(self.best[1]) - slope * self.summary["centre"]
-        return [self.summary["positives"], self.summary["negatives"], slope, intercept, self.loss]
+_RIDGE = 1e-15
+
+
+def _starting_points(margins: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group: how to standardize its margins, its best sigmoid so far with its ``loss``, and the step to try."""
+    summaries = margins.groupBy(*groups).agg(
+        *class_totals(), F.avg("margin").alias("centre"), deviation_or_zero(F.col("margin")).alias("scale")
+    )
+    return summaries.where("positives > 0 AND negatives > 0 AND scale > 0").withColumns({
+        "slope": F.lit(0.0),
+        "intercept": F.log((F.col("positives") + 1) / (F.col("negatives") + 1)),
+        "loss": F.lit(float("inf")),
+        "slope_step": F.lit(0.0),
+        "intercept_step": F.lit(0.0),
+    })
 
 
 def _newton_sums() -> list[Column]:
-    x, target, logit, probability = (F.col(name) for name in ("x", "target", "logit", "probability"))
+    """Aggregates at the tried sigmoid: the loss, its gradient and its curvature."""
+    x = (F.col("margin") - F.col("centre")) / F.col("scale")
+    logit = (F.col("slope") + F.col("slope_step")) * x + F.col("intercept") + F.col("intercept_step")
+    target = F.expr("if(actual = 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))")
     loss = F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit))) - target * logit
-    error, weight = probability - target, probability * (1 - probability)
+    error, weight = sigmoid(logit) - target, sigmoid(logit) * (1 - sigmoid(logit))
     return [
-        F.avg(loss).alias("loss"),
-        F.array(F.avg(error * x), F.avg(error)).alias("gradient"),
-        F.array(F.avg(weight * x * x), F.avg(weight * x), F.avg(weight)).alias("curvature"),
+        F.avg(loss).alias("tried_loss"),
+        F.avg(error * x).alias("by_slope"),
+        F.avg(error).alias("by_intercept"),
+        (F.avg(weight * x * x) + _RIDGE).alias("square"),
+        F.avg(weight * x).alias("mixed"),
+        (F.avg(weight) + _RIDGE).alias("constant"),
     ]
 
 
+def _advanced() -> dict[str, Column]:
+    """Take the tried step if it lowered the loss and work out the next one; otherwise halve it."""
+    determinant = "(square * constant - mixed * mixed)"
+    outcomes = {
+        "slope": ("slope + slope_step", "slope"),
+        "intercept": ("intercept + intercept_step", "intercept"),
+        "loss": ("tried_loss", "loss"),
+        "slope_step": (f"(mixed * by_intercept - constant * by_slope) / {determinant}", "slope_step / 2"),
+        "intercept_step": (f"(mixed * by_slope - square * by_intercept) / {determinant}", "intercept_step / 2"),
+    }
+    is_lower = f"tried_loss <= loss + {_LOSS_NOISE}"
+    return {name: F.expr(f"if({is_lower}, {taken}, {refused})") for name, (taken, refused) in outcomes.items()}
+
+
 def fit_sigmoids(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group with both classes and differing margins: the class counts, ``slope``, ``intercept`` and ``log_loss``.
 
     ``rows`` has ``margin`` and ``actual``; the probability is ``1 / (1 + exp(-(slope * margin + intercept)))``. There
-    may be up to 100,000 groups, of any size.
+    may be any number of groups, of any size.
     """
     margins = with_outcome(rows, "margin").select(*groups, "margin", "actual")
-
-    def per_group(values: dict[tuple, list], columns: str) -> DataFrame:
-        schema = StructType([*margins.select(*groups).schema, *StructType.fromDDL(columns)])
-        return small_table(rows.sparkSession, [(*key, *value) for key, value in values.items()], schema)
-
-    summaries = margins.groupBy(*groups).agg(
-        *class_totals(), F.avg("margin").alias("centre"), F.stddev_pop("margin").alias("scale")
-    ).where("positives > 0 AND negatives > 0 AND scale > 0")
-    searches = {
-        row[: len(groups)]: _Search(row, np.array([0.0, np.log((row["positives"] + 1) / (row["negatives"] + 1))]))
-        for row in collect_at_most(summaries, MAX_SMALL_ROWS, "groups to calibrate")
-    }
-
-    x = (F.col("margin") - F.col("centre")) / F.col("scale")
-    logit = F.col("slope") * x + F.col("intercept")
-    target = F.when(F.col("actual") == 1, F.col("high")).otherwise(F.col("low"))
-    terms, sums = {"x": x, "logit": logit, "target": target, "probability": sigmoid(logit)}, _newton_sums()
+    searches, finished, sums, advanced = _starting_points(margins, groups), [], _newton_sums(), _advanced()
+    size = F.greatest(F.abs("slope"), F.abs("intercept"), F.lit(1.0))
+    is_done = F.greatest(F.abs("slope_step"), F.abs("intercept_step")) < _LAST_STEP * size
     for _ in range(_MAX_PASSES):
-        trials = {key: search.trial() for key, search in searches.items() if not search.is_done}
-        if not trials:
-            return per_group({key: search.result() for key, search in searches.items()}, _RESULT_COLUMNS)
-        tried = margins.join(F.broadcast(per_group(trials, _TRIAL_COLUMNS)), list(groups))
-        for row in tried.withColumns(terms).groupBy(*groups).agg(*sums).collect():
-            searches[row[: len(groups)]].advance(row)
+        tried = look_up(margins, searches, groups).where(F.col("scale").isNotNull())
+        known = [F.first(name).alias(name) for name in searches.columns if name not in groups]
+        progress = checkpoint(tried.groupBy(*groups).agg(*known, *sums).withColumns(advanced).select(searches.columns))
+        finished.append(progress.where(is_done))
+        searches = progress.where(~is_done)
+        if searches.isEmpty():
+            slope = (F.col("slope") + F.col("slope_step")) / F.col("scale")
+            intercept = F.col("intercept") + F.col("intercept_step") - slope * F.col("centre")
+            fits = [slope.alias("slope"), intercept.alias("intercept"), F.col("loss").alias("log_loss")]
+            return reduce(DataFrame.union, finished).select(*groups, "positives", "negatives", *fits)
     raise ArithmeticError(f"The sigmoid fit did not converge in {_MAX_PASSES} passes")
 
 

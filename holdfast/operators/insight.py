@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.missing import token_to_null
 from holdfast.functions.names import named
+from holdfast.functions.numbers import deviation_or_zero
 from holdfast.operators.ranking import roc_auc
 from holdfast.runtime.scratch import checkpoint
 from holdfast.sources.tables import LABEL
@@ -41,11 +42,12 @@ def signal_per_feature(features: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     values = checkpoint(rounded).unpivot("actual", list(map(named, names)), "feature", "score")
     value, actual = F.col("score"), F.col("actual")
+    spread = deviation_or_zero(value) * deviation_or_zero(actual)
     moments = values.groupBy("feature").agg(
         F.avg(F.when(actual == 0, value)).alias("mean_stayed"),
         F.avg(F.when(actual == 1, value)).alias("mean_churned"),
         # For a constant feature ``corr`` would divide by zero.
-        F.try_divide(F.covar_pop(value, actual), F.stddev_pop(value) * F.stddev_pop(actual)).alias("correlation"),
+        F.try_divide(F.covar_pop(value, actual), spread).alias("correlation"),
     )
     return moments.join(roc_auc(values, ["feature"]).select("feature", "auc"), "feature", "left")
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.operators.calibration import fit_sigmoids
 from holdfast.operators.classification import class_report
@@ -98,3 +99,8 @@ def test_the_comparison_is_written_best_first_and_reports_by_slug(spark, tiny_di
     evaluation.classification_report(spark, tiny_dir, str(tmp_path))
     slugs = {path.name.removeprefix("model_slug=") for path in tmp_path.glob("reports/model_slug=*")}
     assert "Random_Forest" in slugs and "Withdrawn" not in slugs
+
+
+def test_any_number_of_models_can_be_calibrated(spark):
+    rows = spark.range(2 * 100_500).selectExpr("id div 2 AS g", "double(id) AS margin", "int(id % 2) AS actual")
+    assert_rows(fit_sigmoids(rows, ["g"]).groupBy(F.round("slope", 6)).count(), [(1.386294, 100_500)])
