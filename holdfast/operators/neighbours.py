@@ -1,13 +1,13 @@
-"""Every point's k nearest neighbours, as a partitioned self-join (after Lu et al., VLDB 2012).
+"""Every point's k nearest neighbours, exactly or to a given recall.
 
-1. Copies of a point beyond the first k + 1 are set aside: their neighbours are known without a search.
-2. The other points are divided into Voronoi cells of bounded size and searched within their own cell. That gives each
-   point a radius within which all its true neighbours lie.
-3. A point visits another cell only if its radius reaches across the border between the two cells.
+Copies of a point beyond the first k + 1 are set aside, since their neighbours are known without a search. The exact
+search is a partitioned self-join (after Lu et al., VLDB 2012):
 
-The search is exact. The approximate form skips the cells that a radius only just reaches, and measures on a sample of
-points how many can be skipped for the recall that was asked for. With many points, both the number of cells and their
-size grow as the square root of the point count, and so does the work per point.
+1. The points are divided into Voronoi cells of bounded size and searched within their own cell. That gives each point a
+   radius within which all its true neighbours lie.
+2. A point visits another cell only if its radius reaches across the border between the two cells.
+
+Its work per point grows with the data. That of the approximate search, in ``projection_forest``, is bounded.
 """
 
 import math
@@ -22,70 +22,27 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arrays import as_matrix
 from holdfast.functions.draws import DEFAULT_SEED, uniform
+from holdfast.operators.distances import MAX_SAMPLED_VALUES, NEAREST_TYPE, ROUNDING, nearest, tiles
 from holdfast.operators.joins import look_up
+from holdfast.operators.projection_forest import search_forest
 from holdfast.runtime.scratch import checkpoint
 from holdfast.runtime.session import shuffle_partitions
 
 NEIGHBOURS = 5
-CELL_ROWS = 2048
+CELL_ROWS = 1024
 
-# Cells are drawn from a sample of about this many coordinates at most (64 MB), whatever the size of the data. That
-# bounds their centres, which go to every task, at 4 MB.
-_MAX_SAMPLED_VALUES = 2**23
 _SAMPLED_PER_CELL = 16
 # A task holds one cell in memory.
 _MAX_CELL_VALUES = 2**23
 _REFINEMENTS = 3
-# With this few cells, finding out what may be skipped costs more than visiting it.
-_FEW_CELLS = 16
-_PROBES = 2000
-# Distances are computed in tiles of this many pairs, which stay in the processor's cache.
-_TILE_PAIRS = 2**18
-_ROUNDING = 1e-12
-
-
-def _tiles(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Rows of ``queries`` with their squared distances to all ``points``, and a bound on the error in those."""
-    origin = points.mean(axis=0)
-    queries, points = queries - origin, points - origin
-    query_norms, point_norms = (queries**2).sum(axis=1), (points**2).sum(axis=1)
-    left = np.column_stack([queries, query_norms, np.ones(len(queries))])
-    right = np.vstack([-2 * points.T, np.ones(len(points)), point_norms])
-    error = _ROUNDING * (query_norms + point_norms.max())
-    height = max(16, _TILE_PAIRS // len(points))
-    for start in range(0, len(queries), height):
-        rows = slice(start, start + height)
-        yield rows, left[rows] @ right, error[rows]
 
 
 def _closest(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return np.concatenate([squared.argmin(axis=1) for _, squared, _ in _tiles(queries, points)])
-
+    return np.concatenate([squared.argmin(axis=1) for _, squared, _ in tiles(queries, points)])
 
-def _nearest(
-    seekers: pa.Table | pa.RecordBatch, cell: pa.Table | pa.RecordBatch, k: int, radii: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each seeker's k nearest other points of a cell, within its radius if it has one, as (position, id, distance).
 
-    The fast matrix product only shortlists. Distances and their order come from the coordinates' differences.
-    """
-    query_ids, queries = seekers["id"].to_numpy(), as_matrix(seekers["point"])
-    ids, points = cell["id"].to_numpy(), as_matrix(cell["point"])
-    found = []
-    for rows, squared, error in _tiles(queries, points):
-        if radii is None:
-            place = min(k, len(points) - 1)
-            limit = np.partition(squared, place, axis=1)[:, place]
-        else:
-            limit = radii[rows] ** 2
-        query, point = np.divmod(np.flatnonzero(squared <= (limit + 2 * error)[:, None]), len(points))
-        is_other = query_ids[rows][query] != ids[point]
-        query, point = query[is_other] + rows.start, point[is_other]
-        distance = np.sqrt(((queries[query] - points[point]) ** 2).sum(axis=1))
-        order = np.lexsort((ids[point], distance, query))
-        best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-        found.append((query[best], ids[point[best]], distance[best]))
-    return tuple(np.concatenate(column) for column in zip(*found))
+def _columns(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return rows["id"].to_numpy(), as_matrix(rows["point"])
 
 
 @dataclass(frozen=True)
@@ -115,26 +72,26 @@ class _Cells:
         return np.cumsum(self.shares)[centre] - 1 - ids % self.shares[centre]
 
     def reached(self, homes: np.ndarray, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Point positions, other cells that come within the point's radius, and a lower bound on how near they come."""
+        """Point positions, and the other cells that come within the point's radius."""
         ends = np.cumsum(self.shares)
         own_centres = np.searchsorted(ends, homes, side="right")
-        for rows, squared, error in _tiles(points, self.centres):
+        for rows, squared, error in tiles(points, self.centres):
             own = own_centres[rows]
             distinct, which = np.unique(own, return_inverse=True)
             apart = np.array([np.linalg.norm(self.centres - one, axis=1) for one in self.centres[distinct]])[which]
             # The distance to the plane halfway between two centres is excess / (2 * apart).
             excess = squared - (squared[np.arange(len(own)), own] + 4 * error)[:, None]
             border = np.divide(excess, 2 * apart, out=np.zeros_like(excess), where=apart > 0)
-            point, centre = np.nonzero(border <= radii[rows, None] * (1 + _ROUNDING))
+            point, centre = np.nonzero(border <= radii[rows, None] * (1 + ROUNDING))
             shares = self.shares[centre]
             point, centre = np.repeat(point, shares), np.repeat(centre, shares)
             cell = ends[centre] - (np.repeat(np.cumsum(shares), shares) - np.arange(len(point)))
             away = cell != homes[rows][point]
-            yield point[away] + rows.start, cell[away], border[point, centre][away]
+            yield point[away] + rows.start, cell[away]
 
 
 def _draw_cells(points: DataFrame, rows: int, width: int, cell_rows: int) -> _Cells:
-    count = min(rows // cell_rows, 2 * math.isqrt(rows), _MAX_SAMPLED_VALUES // (width * _SAMPLED_PER_CELL))
+    count = min(rows // cell_rows, 2 * math.isqrt(rows), MAX_SAMPLED_VALUES // (width * _SAMPLED_PER_CELL))
     if count < 2:
         return _Cells(np.zeros((1, width)), np.array([1]))
     wanted = count * _SAMPLED_PER_CELL
@@ -152,17 +109,17 @@ def _search_at_home(points: DataFrame, cells: _Cells, k: int, tasks: int) -> Dat
             yield batch.drop_columns("spread").append_column("cell", pa.array(homes))
 
     def search(cell: pa.Table) -> pa.Table:
-        _, neighbour_ids, distances = _nearest(cell, cell, k)
+        _, neighbour_ids, distances = nearest(*_columns(cell), *_columns(cell), k)
         each = min(k, len(cell) - 1)
-        pairs = pa.StructArray.from_arrays([neighbour_ids, distances], ["neighbour_id", "distance"])
-        nearest = pa.ListArray.from_arrays(np.arange(len(cell) + 1) * each, pairs)
+        pairs = pa.StructArray.from_arrays([distances, neighbour_ids], ["distance", "neighbour_id"])
+        lists = pa.ListArray.from_arrays(np.arange(len(cell) + 1) * each, pairs)
         radii = distances[k - 1 :: k] if each == k else np.full(len(cell), np.inf)
-        return cell.append_column("nearest", nearest).append_column("radius", pa.array(radii))
+        return cell.append_column("nearest", lists).append_column("radius", pa.array(radii))
 
     located = "id bigint, point array<double>, cell bigint"
     assigned = points.withColumn("spread", F.xxhash64("id")).mapInArrow(assign, located)
     return assigned.repartition(tasks, "cell").groupBy("cell").applyInArrow(
-        search, f"{located}, nearest array<struct<neighbour_id: bigint, distance: double>>, radius double"
+        search, f"{located}, nearest {NEAREST_TYPE}, radius double"
     )
 
 
@@ -175,22 +132,19 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _visit(visitors: pa.RecordBatch, cell: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    visitor, neighbour_ids, distances = _nearest(visitors, cell, k, visitors["radius"].to_numpy())
-    found = visitors.select(["id", "radius", "border"]).take(visitor)
+    visitor, neighbour_ids, distances = nearest(*_columns(visitors), *_columns(cell), k, visitors["radius"].to_numpy())
+    found = visitors.select(["id"]).take(visitor)
     return found.append_column("neighbour_id", pa.array(neighbour_ids)).append_column("distance", pa.array(distances))
 
 
-def _search_abroad(
-    travellers: DataFrame, residents: DataFrame, cells: _Cells, k: int, reach: float, tasks: int
-) -> DataFrame:
-    """What travellers find in the cells within ``reach`` times their radius; ``needed_reach`` is what it took."""
+def _search_abroad(home: DataFrame, cells: _Cells, k: int, tasks: int) -> DataFrame:
+    """What the points find in the other cells within their radius."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             homes, radii = batch["cell"].to_numpy(), batch["radius"].to_numpy()
-            for point, cell, border in cells.reached(homes, as_matrix(batch["point"]), radii * reach):
-                visits = batch.drop_columns("cell").take(point)
-                yield visits.append_column("cell", pa.array(cell)).append_column("border", pa.array(border))
+            for point, cell in cells.reached(homes, as_matrix(batch["point"]), radii):
+                yield batch.drop_columns("cell").take(point).append_column("cell", pa.array(cell))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A cell's residents come first and are held in memory. Its visitors, however many, stream past them.
@@ -202,29 +156,31 @@ def _search_abroad(
                 elif cell is not None:
                     yield from (_visit(visitors, cell, k) for visitors in parts)
 
-    visitors = travellers.select("id", "point", "radius", "cell").mapInArrow(
-        route, "id bigint, point array<double>, radius double, cell bigint, border double"
+    visitors = home.select("id", "point", "radius", "cell").mapInArrow(
+        route, "id bigint, point array<double>, radius double, cell bigint"
     )
-    hosts = residents.select("id", "point", "cell", F.lit(False).alias("is_visitor"))
+    hosts = home.select("id", "point", "cell", F.lit(False).alias("is_visitor"))
     everyone = hosts.unionByName(visitors.withColumn("is_visitor", F.lit(True)), allowMissingColumns=True)
-    found = everyone.repartition(tasks, "cell").sortWithinPartitions("cell", "is_visitor").mapInArrow(
-        search, "id bigint, radius double, border double, neighbour_id bigint, distance double"
+    return everyone.repartition(tasks, "cell").sortWithinPartitions("cell", "is_visitor").mapInArrow(
+        search, "id bigint, neighbour_id bigint, distance double"
     )
-    return found.select("id", "neighbour_id", "distance", F.try_divide("border", "radius").alias("needed_reach"))
 
 
-def _best_pairs(home: DataFrame, abroad: DataFrame, k: int) -> DataFrame:
-    candidates = home.select("id", F.inline("nearest")).unionByName(abroad, allowMissingColumns=True)
-    place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-    return candidates.withColumn("neighbour_rank", place).where(F.col("neighbour_rank") <= k)
+def _ranked(lists: DataFrame) -> DataFrame:
+    pairs = lists.select("id", F.posexplode("nearest").alias("place", "pair"))
+    return pairs.select("id", (F.col("place") + 1).alias("neighbour_rank"), "pair.*")
 
 
-def _reach_for_recall(home: DataFrame, rows: int, cells: _Cells, k: int, recall: float, tasks: int) -> float:
-    """Search exactly for a sample of points, and return the least reach that finds ``recall`` of their neighbours."""
-    probes = home.where(uniform(DEFAULT_SEED, "probes", F.col("id")) < _PROBES / rows)
-    truth = _best_pairs(probes, _search_abroad(probes, home, cells, k, 1.0, tasks), k)
-    reach = truth.agg(F.percentile(F.coalesce("needed_reach", F.lit(0.0)), recall)).first()[0]
-    return max(reach, _ROUNDING)
+def _search_cells(points: DataFrame, rows: int, width: int, k: int, cell_rows: int) -> DataFrame:
+    cells = _draw_cells(points, rows, width, cell_rows)
+    tasks = min(len(cells), 4 * shuffle_partitions(points.sparkSession))
+    home = _search_at_home(points, cells, k, tasks)
+    if len(cells) == 1:
+        return _ranked(home)
+    home = checkpoint(home)
+    candidates = home.select("id", F.inline("nearest")).unionByName(_search_abroad(home, cells, k, tasks))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
+    return candidates.withColumn("neighbour_rank", place).where(F.col("neighbour_rank") <= k)
 
 
 def nearest_neighbours(
@@ -233,9 +189,8 @@ def nearest_neighbours(
     """``id``, ``neighbour_rank``, ``neighbour_id`` and Euclidean ``distance`` for each point's k nearest other points.
 
     ``points`` has a unique bigint ``id`` and a ``point`` array of finite doubles. Ties go to the smaller id. With a
-    ``recall``, about that share of the pairs are true nearest neighbours; every point still gets its k pairs.
+    ``recall``, at least about that share of the pairs are true nearest neighbours; every point still gets its k pairs.
     """
-    spark = points.sparkSession
     points = points.select("id", "point")
     # Spark applies this rank limit before the shuffle as well, so a mass of copies never meets in one task.
     copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("point"), "point").orderBy("id"))
@@ -243,17 +198,11 @@ def nearest_neighbours(
     is_last_copy = F.col("copy_no") == k + 1
     rows, width, crowded = searched.agg(F.count("*"), F.max(F.size("point")), F.count_if(is_last_copy)).first()
 
-    cells = _draw_cells(searched, rows, width or 1, cell_rows)
-    tasks = min(len(cells), 4 * shuffle_partitions(spark))
-    home = _search_at_home(searched.drop("copy_no"), cells, k, tasks)
-    if len(cells) == 1:
-        ranked = home.select("id", F.posexplode("nearest").alias("place", "pair"))
-        pairs = ranked.select("id", (F.col("place") + 1).alias("neighbour_rank"), "pair.*")
-    else:
-        home = checkpoint(home)
-        is_exact = recall is None or len(cells) <= _FEW_CELLS
-        reach = 1.0 if is_exact else _reach_for_recall(home, rows, cells, k, recall, tasks)
-        pairs = _best_pairs(home, _search_abroad(home, home, cells, k, reach, tasks), k)
+    distinct = searched.drop("copy_no")
+    # Points that fit in one cell are one leaf of every tree, so both searches would compare the very same pairs.
+    needs_trees = recall is not None and recall < 1 and rows > cell_rows
+    lists = search_forest(distinct, rows, width, k, recall, cell_rows) if needs_trees else None
+    pairs = _search_cells(distinct, rows, width or 1, k, cell_rows) if lists is None else _ranked(lists)
     pairs = pairs.select("id", "neighbour_rank", "neighbour_id", "distance")
     return pairs.unionByName(_pairs_of_further_copies(points, searched, k, width)) if crowded else pairs
 
@@ -262,7 +211,7 @@ def _pairs_of_further_copies(points: DataFrame, searched: DataFrame, k: int, wid
     """The neighbours of a copy that was set aside are the k copies with the smallest ids."""
     copies = searched.groupBy("point").agg(F.sort_array(F.collect_list("id")).alias("first_ids"))
     crowded = copies.where(F.size("first_ids") == k + 1)
-    further = look_up(points, crowded, ["point"], max_rows=_MAX_SAMPLED_VALUES // (4 * (width + k)))
+    further = look_up(points, crowded, ["point"], max_rows=MAX_SAMPLED_VALUES // (4 * (width + k)))
     ranked = further.where(F.col("id") > F.col("first_ids")[k]).select(
         "id", F.posexplode(F.slice("first_ids", 1, k)).alias("place", "neighbour_id")
     )

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from holdfast.operators.synthetic import synthetic_table
 from holdfast.plans import sampling, sampling_sql
 from holdfast.runtime.limits import small_table
 from holdfast.sources.tables import COHORT_FEATURES
-from tests.helpers import all_pairs_neighbours, assert_matches_sql, assert_rows, run_sql, stored
+from tests.helpers import all_pairs_neighbours, assert_matches_sql, assert_rows, run_sql, standardized, stored
 
 CLASS_SIZES = st.integers(2, 10**13)
 
@@ -101,12 +102,34 @@ def test_approximate_neighbours_reach_the_recall_asked_for(spark, width):
     assert 0.94 < np.mean([(row["id"], row["neighbour_id"]) in true for row in found]) < 0.99
 
 
-def test_a_small_class_gets_exact_neighbours_even_when_approximate_ones_would_do(spark, awkward_dir):
+def test_a_class_that_fits_in_one_leaf_loses_no_neighbour(spark, awkward_dir):
     assert_matches_sql(
         sampling.minority_neighbours_approx(spark, awkward_dir), sampling_sql.NEAREST_MINORITY_NEIGHBOURS, awkward_dir
     )
 
 
+def test_approximate_neighbours_cope_with_awkward_points_in_any_layout(spark, monkeypatch):
+    monkeypatch.setattr("holdfast.operators.projection_forest._BRANCH_VALUES", 1000)
+    points = awkward_points()
+    ids, table = points_table(spark, points)
+    found = sorted(nearest_neighbours(table, recall=0.96, cell_rows=60).collect())
+    assert found == sorted(nearest_neighbours(table.repartition(5), recall=0.96, cell_rows=60).collect())
+    radii = {own: distance for own, rank, _, distance in all_pairs_neighbours(ids, points) if rank == 5}
+    assert Counter(row["id"] for row in found) == dict.fromkeys(ids, 5)
+    assert np.mean([row["distance"] <= radii[row["id"]] for row in found]) > 0.94
+
+
+def test_the_report_reaches_its_recall_on_a_class_that_spans_many_leaves(spark, tmp_path):
+    points = np.random.default_rng(5).normal(size=(40_000, len(COHORT_FEATURES)))
+    cohort = pd.DataFrame(points, columns=COHORT_FEATURES).assign(row_id=range(40_000), churn=[1] * 16_000 + [0] * 24_000)
+    cohort.to_parquet(tmp_path / "labelled_cohort.parquet")
+    found = sampling.minority_neighbours_approx(spark, str(tmp_path)).toPandas()
+    minority = standardized(points, points)[:16_000]
+    radii = {own: np.sort(np.linalg.norm(minority - minority[own], axis=1))[5] for own in range(0, 16_000, 20)}
+    checked = found[found["row_id"].isin(radii)]
+    assert len(found) == 5 * 16_000 and 0.93 < (checked["distance"] <= checked["row_id"].map(radii) + 1e-9).mean() < 1
+
+
 def test_oversampling_balances_the_classes_between_true_neighbours(spark, small_dir):
     rows, features = sampling.smote_oversample(spark, small_dir).toPandas(), list(COHORT_FEATURES)
     real, added = rows[~rows["is_synthetic"]].set_index("row_id"), rows[rows["is_synthetic"]]
