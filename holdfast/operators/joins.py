@@ -39,9 +39,13 @@ def _hot_keys(tables: Sequence[DataFrame], keys: Sequence[str], rows_per_task: i
 
 def _in_lanes(table: DataFrame, no: int, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Deal a hot key's rows out over its lanes if this table is the split one, else copy them to every lane."""
-    marked = table.withColumns({"_key": F.struct(*keys), "_origin": F.spark_partition_id()}).join(hot, "_key", "left")
-    # The lane follows from the row and the partition it comes from, so a retried task deals the same way.
-    dealt = F.pmod(F.xxhash64("*"), F.col("_lanes"))
+    # Rows are numbered in the order of their content. So even identical ones part ways, and a retried task, whose rows
+    # may come in another order, deals them out as before.
+    numbered = table.sortWithinPartitions(F.xxhash64(*map(named, table.columns))).withColumn(
+        "_origin", F.monotonically_increasing_id()
+    )
+    marked = numbered.withColumn("_key", F.struct(*keys)).join(hot, "_key", "left")
+    dealt = F.pmod(F.xxhash64("_origin"), F.col("_lanes"))
     lanes = F.when(F.col("_split_table") == no, F.array(dealt)).otherwise(
         F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
     )

@@ -96,3 +96,11 @@ def test_a_look_up_gives_the_same_rows_with_and_without_broadcast(spark, max_row
     assert Counter(
         look_up(rows, table, ["key"], max_rows).collect()
     ) == Counter(rows.join(table, "key", "left").collect())
+
+
+def test_identical_copies_from_one_partition_are_spread_over_tasks(spark):
+    base = spark.range(8000, numPartitions=1).selectExpr("least(id, 0) AS key")
+    with session_settings(spark, FIXED_SHUFFLES):
+        joined = left_join_all(base, ["key"], repeating=[keyed(spark, "b", {0: 2})], rows_per_task=100)
+        per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 16_000 and max(per_task) < 6000
