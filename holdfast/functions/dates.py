@@ -1,5 +1,6 @@
 """Zone-free dates and times. No result depends on the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql.types import StringType
 
 # yyyy-MM-dd, optionally followed by HH:mm:ss. The calendar has no year 0.
 ISO_DATE_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_NO_CALENDAR_YEAR = r"\A0000-|/0000\b|(\A|/)[+-]"
 
 
 def parse_time(text: Column, pattern: str | None = None) -> Column:
@@ -24,10 +26,19 @@ def parse_time(text: Column, pattern: str | None = None) -> Column:
     return F.when(text.rlike(ISO_DATE_TEXT), text.try_cast("timestamp_ntz"))
 
 
-def time_column(df: DataFrame, name: str) -> Column:
+def parse_any_time(text: Column, formats: Sequence[str] = ()) -> Column:
+    """Text as a timestamp by the ISO forms or else by the first of the further Spark date patterns that fits."""
+    if not formats:
+        return parse_time(text)
+    by_pattern = F.coalesce(*(parse_time(text, pattern) for pattern in formats))
+    # The patterns would also let in the year 0, and signed years.
+    return F.coalesce(parse_time(text), F.when(~text.rlike(_NO_CALENDAR_YEAR), by_pattern))
+
+
+def time_column(df: DataFrame, name: str, formats: Sequence[str] = ()) -> Column:
     """A column of ``df`` as a timestamp, whether it is stored as one or as date text."""
     if isinstance(df.schema[name].dataType, StringType):
-        return parse_time(F.col(name))
+        return parse_any_time(F.col(name), formats)
     return F.col(name).cast("timestamp_ntz")
 
 

@@ -1,6 +1,5 @@
 """Column and model names."""
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -31,12 +30,6 @@ def case_distinct(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     return result
 
 
-def snake_case(header: str) -> str:
-    """A spreadsheet header as a column name: ``NPSScore`` and ``NPS score`` both give ``nps_score``."""
-    words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", " ", header)
-    return "_".join(re.findall(r"\w+", words)).lower() or "unnamed"
-
-
 def slug(name: Column) -> Column:
     """A model's name as it is used for folders: underscores for spaces, nothing else changed."""
     return F.translate(name, " ", "_")

@@ -22,7 +22,7 @@ def relative_deviation(deviation: Column, mean: Column, epsilon: float) -> Colum
 
 
 def deviation_or_zero(value: Column) -> Column:
-    """Aggregate: the population deviation. It is exactly 0 for equal values, where merging partial sums leaves noise."""
+    """Aggregate: the population deviation; exactly 0 for equal values, where merging partial sums leaves noise."""
     return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
 
 

@@ -1,243 +1,67 @@
-"""Gradient-boosted trees on log loss, starting from the class prior and with a Newton step in every leaf.
+"""MLlib's gradient-boosted trees on log loss."""
 
-MLlib's ``GBTClassifier`` does neither, and takes three passes over the data per tree and model: some 7,000 for one
-cross-validated grid. Here a pass is one aggregation. Tasks sum gradients by feature bin over their own rows, Spark adds
-the sums up, and the splits are read off the totals. One pass serves all folds and learning rates, and finishes one tree
-of each: the upper splits of the next two trees are chosen along the way. So the grid takes about 200 passes.
-"""
+import re
+from collections.abc import Sequence
+from itertools import accumulate, chain
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import partial, reduce
-
-import numpy as np
-import pyarrow as pa
+from pyspark.ml import Transformer
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arrays import as_matrix
-from holdfast.functions.numbers import sigmoid
-from holdfast.learning.examples import TrainingSet, partitions_for
-from holdfast.learning.stages import PROBABILITY, VECTOR, Stage, state
-from holdfast.runtime.concurrency import map_concurrently
-from holdfast.runtime.scratch import checkpoint
-from holdfast.sources.tables import LABEL
+from holdfast.functions.numbers import array_literal, sigmoid
+from holdfast.learning.examples import EXAMPLE_COLUMNS, TrainingSet
+from holdfast.learning.stages import PROBABILITY, Stage, state
 
 DEPTH = 3
-BINS = 64
-
-# Bin edges are placed on a sample; the trees are fitted on all rows.
-_EDGE_SAMPLE = 10_000
-_NO_LIMIT = np.finfo(float).max
-_MIN_CURVATURE = 1e-3
-_TREES_PER_CHECKPOINT = 40
-# Sums are added up level by level, about this many at a time, until no more than this many are left to collect.
-_FAN_IN = 64
-_BLOCK_SCHEMA = "set_no int, bins binary, labels binary, logits binary"
-_SUMS_SCHEMA = "set_no int, sums binary"
-
-
-def _nodes(columns: np.ndarray, features: Sequence[int], cuts: Sequence[float]) -> np.ndarray:
-    """Which node below the given splits each row falls in. Splits are listed level by level, from left to right."""
-    node = np.zeros(columns.shape[1], np.uint8)
-    goes_right = columns[features] > np.array(cuts, columns.dtype)[:, None]
-    for level in range(len(features).bit_length()):
-        is_in = node == np.arange(2**level, dtype=np.uint8)[:, None]
-        node = 2 * node + (goes_right[2**level - 1 : 2 ** (level + 1) - 1] & is_in).any(axis=0)
-    return node
-
+_LEAVES = "_leaves"
 
-def _leaf_sum(columns: np.ndarray, trees: Sequence[Sequence]) -> np.ndarray:
-    """Each row's leaf values added up over trees given as (features, cuts, leaves)."""
-    return sum(np.take(leaves, _nodes(columns, features, cuts)) for features, cuts, leaves in trees)
 
+class FirstTrees(Stage):
+    """Follows a boosted model, and gives the probabilities that it had after fewer trees, from the leaves reached."""
 
-class BoostedTrees(Stage):
-    """A fitted ensemble. It adds the probabilities of the two classes, as MLlib's classifiers do."""
+    leaf_values = state("leaf_values", "for each of the first trees, its weighted leaf values from left to right")
 
-    prior = state("prior", "the logit before any tree")
-    trees = state("trees", "each tree's split features, thresholds and leaf values")
-    importances = state("importances", "each feature's share of the loss reduction")
+    @classmethod
+    def of(cls, model: GBTClassificationModel, count: int) -> "FirstTrees":
+        """MLlib shows leaf values only in a model's description, where they stand in the order of their numbers."""
+        described = re.split(r"\n  Tree \d+ ", model.toDebugString)[1 : count + 1]
+        trees = zip((re.findall(r"Predict: (\S+)", tree) for tree in described), model.treeWeights)
+        return cls(leaf_values=[[weight * float(leaf) for leaf in leaves] for leaves, weight in trees])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        prior, trees = self.getOrDefault(self.prior), self.getOrDefault(self.trees)
-
-        @F.arrow_udf("double")
-        def logit(points: pa.Array) -> pa.Array:
-            return pa.array(prior + _leaf_sum(np.ascontiguousarray(as_matrix(points).T), trees))
-
+        trees = self.getOrDefault(self.leaf_values)
+        values, starts = array_literal(chain(*trees)), array_literal(accumulate(map(len, trees[:-1]), initial=0))
+        reached = F.slice(vector_to_array(F.col(_LEAVES)), 1, len(trees))
+        terms = F.zip_with(starts, reached, lambda start, leaf: values[(start + leaf).cast("int")])
         churn = F.col(PROBABILITY)
-        scored = dataset.withColumn(PROBABILITY, sigmoid(logit(vector_to_array(F.col(VECTOR)))))
-        return scored.withColumn(PROBABILITY, array_to_vector(F.array(1 - churn, churn)))
-
-
-@dataclass
-class _Tree:
-    """A tree over binned features. A split at the last bin sends every row to the left."""
-
-    features: list[int] = field(default_factory=list)
-    cuts: list[int] = field(default_factory=list)
-    leaves: list[float] = field(default_factory=list)
-    gains: list[float] = field(default_factory=list)
-
-    def add_level(self, sums: np.ndarray, rate: float) -> None:
-        """Split every bottom node where it gains most. ``sums`` is by gradient or curvature, node, feature and bin."""
-        left = sums.cumsum(axis=-1)
-        gradients, curvatures = np.stack([left, left[..., -1:] - left], axis=1)
-        steps = gradients / np.maximum(curvatures, _MIN_CURVATURE)
-        scores = (gradients * steps).sum(axis=0)
-        gains = np.where(curvatures.min(axis=0) >= _MIN_CURVATURE, scores - scores[..., -1:], -1.0)
-        gains[..., -1] = 0.0
-        self.leaves = []
-        for node, own_gains in enumerate(gains):
-            feature, cut = divmod(int(own_gains.argmax()), BINS)
-            self.features.append(feature)
-            self.cuts.append(cut)
-            self.gains.append(float(own_gains[feature, cut]))
-            self.leaves += (rate * steps[:, node, feature, cut]).tolist()
-
-
-class _Progress:
-    """The models of one training set: by learning rate, the finished trees and one growing tree at each depth."""
-
-    def __init__(self, data: TrainingSet, rates: Sequence[float]):
-        self.edges = np.array([_bin_edges(values) for values in data.sample(_EDGE_SAMPLE).T])
-        self.prior = math.log(data.class_rows[1] / data.class_rows[0])
-        self.finished = {rate: [] for rate in rates}
-        self._growing = {rate: [_Tree()] for rate in rates}
-        self._bin_counts = (self.edges < _NO_LIMIT).sum(axis=1) + 1
-
-    def briefing(self, stored_trees: int) -> dict:
-        """What a task needs. The stored logits hold the trees up to the last checkpoint, so only later ones travel."""
-        return {
-            "bin_counts": self._bin_counts,
-            "recent": [[(t.features, t.cuts, t.leaves) for t in own[stored_trees:]] for own in self.finished.values()],
-            "growing": [[(tree.features, tree.cuts) for tree in own] for own in self._growing.values()],
-        }
-
-    def advance(self, totals: np.ndarray) -> None:
-        """Grow each growing tree by a level, from sums over every combination of their bottom nodes."""
-        is_used = np.arange(BINS) < self._bin_counts[:, None]
-        for (rate, growing), own in zip(self._growing.items(), np.split(totals, len(self._growing))):
-            joint = own.reshape(2, *(len(tree.features) + 1 for tree in growing), -1)
-            for axis, tree in enumerate(growing, 1):
-                sums = np.zeros((2, joint.shape[axis], *is_used.shape))
-                sums[:, :, is_used] = joint.sum(axis=tuple(set(range(1, joint.ndim - 1)) - {axis}))
-                tree.add_level(sums, rate)
-            if len(growing) == DEPTH:
-                self.finished[rate].append(growing.pop(0))
-            growing.append(_Tree())
-
-    def model(self, rate: float, count: int) -> BoostedTrees:
-        """The first ``count`` trees at one learning rate."""
-        trees = self.finished[rate][:count]
-        gains = sum(np.bincount(tree.features, tree.gains, len(self.edges)) for tree in trees)
-        described = [[tree.features, self.edges[tree.features, tree.cuts].tolist(), tree.leaves] for tree in trees]
-        return BoostedTrees(prior=self.prior, trees=described, importances=(gains / (gains.sum() or 1)).tolist())
-
-
-def _bin_edges(values: np.ndarray) -> np.ndarray:
-    """A feature's upper bin edges: halfway from each of its quantiles to the next value, then no limit."""
-    distinct = np.unique(values)
-    marks = distinct if len(distinct) <= BINS else np.quantile(values, np.arange(1, BINS) / BINS, method="lower")
-    below = np.unique(np.searchsorted(distinct, marks[marks < distinct[-1]]))
-    return np.pad((distinct[below] + distinct[below + 1]) / 2, (0, BINS - len(below)), constant_values=_NO_LIMIT)
-
-
-def _blocks(data: TrainingSet, set_no: int, progress: _Progress) -> DataFrame:
-    """The examples in blocks of one Arrow batch: a byte per feature value, the labels, and each model's logits."""
-    edges, prior, models = progress.edges, progress.prior, len(progress.finished)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bins = np.array([np.searchsorted(own, values) for own, values in zip(edges, as_matrix(batch["point"]).T)])
-            yield pa.record_batch({
-                "set_no": pa.array([set_no], pa.int32()),
-                "bins": [bins.astype(np.uint8).tobytes()],
-                "labels": [batch[LABEL].to_numpy().astype(np.uint8).tobytes()],
-                "logits": [np.full(models * len(batch), prior).tobytes()],
-            })
-
-    return data.rows.select(LABEL, vector_to_array(F.col(VECTOR)).alias("point")).mapInArrow(pack, _BLOCK_SCHEMA)
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-
-
-def _unpack(block: dict, briefings: Sequence[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's bins and labels, and each model's current logits."""
-    labels = np.frombuffer(block["labels"], np.uint8)
-    bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, len(labels))
-    stored, recent = np.frombuffer(block["logits"]).reshape(-1, len(labels)), briefings[block["set_no"]]["recent"]
-    return bins, labels, np.array([logits + _leaf_sum(bins, trees) for logits, trees in zip(stored, recent)])
-
-
-def _gradient_sums(block: dict, briefings: Sequence[dict]) -> np.ndarray:
-    """A block's sums by model, gradient or curvature, combination of bottom nodes, and feature bin."""
-    briefing, (bins, labels, logits) = briefings[block["set_no"]], _unpack(block, briefings)
-    sums = []
-    for probability, growing in zip(0.5 + 0.5 * np.tanh(logits / 2), briefing["growing"]):
-        shape = [len(features) + 1 for features, _ in growing]
-        cell, cells = np.ravel_multi_index([_nodes(bins, *splits) for splits in growing], shape), math.prod(shape)
-        slots = [(cell * count + own, cells * count) for own, count in zip(bins, briefing["bin_counts"])]
-        for term in (labels - probability, probability * (1 - probability)):
-            sums.append(np.hstack([np.bincount(slot, term, size).reshape(cells, -1) for slot, size in slots]))
-    return np.ravel(sums)
-
-
-def _one_pass(blocks: DataFrame, tasks: int, briefings: Sequence[dict]) -> list[np.ndarray]:
-    """For each training set, the gradient sums over all its rows."""
-
-    def added_up(parts: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for set_no, sums in parts:
-            totals[set_no] = totals.get(set_no, 0) + sums
-        for set_no, sums in totals.items():
-            yield pa.record_batch({"set_no": pa.array([set_no], pa.int32()), "sums": [sums.tobytes()]})
-
-    def from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return added_up((block["set_no"], _gradient_sums(block, briefings)) for block in _rows(batches))
-
-    def from_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return added_up((row["set_no"], np.frombuffer(row["sums"])) for row in _rows(batches))
-
-    partial_sums = blocks.mapInArrow(from_blocks, _SUMS_SCHEMA)
-    while tasks > _FAN_IN:
-        tasks = math.ceil(tasks / _FAN_IN)
-        partial_sums = partial_sums.repartition(tasks).mapInArrow(from_sums, _SUMS_SCHEMA)
-    rows = partial_sums.collect()
-    return [sum(np.frombuffer(sums) for own, sums in rows if own == set_no) for set_no in range(len(briefings))]
-
-
-def _with_current_logits(blocks: DataFrame, briefings: Sequence[dict]) -> DataFrame:
-    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            logits = [_unpack(block, briefings)[2].tobytes() for block in _rows([batch])]
-            yield batch.drop_columns("logits").append_column("logits", pa.array(logits))
-
-    return blocks.mapInArrow(update, _BLOCK_SCHEMA)
-
-
-def boost(sets: Sequence[TrainingSet], settings: Sequence[tuple[float, int]]) -> list[list[BoostedTrees]]:
-    """For each training set, an unweighted model for each (learning rate, number of trees)."""
-    rates, most_trees = sorted({rate for rate, _ in settings}), max(trees for _, trees in settings)
-    spark = sets[0].rows.sparkSession
-    progress = map_concurrently(spark, partial(_Progress, rates=rates), sets)
-    tasks = partitions_for(spark, len(rates) * sum(data.size for data in sets), len(progress[0].edges))
-    packed = reduce(DataFrame.unionByName, map(_blocks, sets, range(len(sets)), progress))
-    blocks, stored_trees = checkpoint(packed.coalesce(tasks)).persist(), 0
-    try:
-        while (grown := len(progress[0].finished[rates[0]])) < most_trees:
-            if grown - stored_trees == _TREES_PER_CHECKPOINT:
-                updated = checkpoint(_with_current_logits(blocks, [own.briefing(stored_trees) for own in progress]))
-                blocks.unpersist()
-                blocks, stored_trees = updated.persist(), grown
-            totals = _one_pass(blocks, tasks, [own.briefing(stored_trees) for own in progress])
-            for own, sums in zip(progress, totals):
-                own.advance(sums)
-    finally:
-        blocks.unpersist()
-    return [[own.model(rate, trees) for rate, trees in settings] for own in progress]
+        scored = dataset.withColumn(PROBABILITY, sigmoid(2 * F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)))
+        return scored.withColumn(PROBABILITY, array_to_vector(F.array(1 - churn, churn))).drop(_LEAVES)
+
+
+def boost(data: TrainingSet, settings: Sequence[tuple[float, int]]) -> list[list[Transformer]]:
+    """For each (learning rate, number of trees), the stages that give class probabilities.
+
+    Each rate is fitted once, since a shorter ensemble is exactly the start of a longer one.
+    """
+    most_trees = dict(sorted(settings))
+    estimators = [
+        GBTClassifier(
+            maxIter=trees,
+            stepSize=rate,
+            maxDepth=DEPTH,
+            seed=data.seed,
+            **{name: column for name, column in EXAMPLE_COLUMNS.items() if name != "rawPredictionCol"},
+        )
+        for rate, trees in most_trees.items()
+    ]
+    fitted = dict(zip(most_trees, (model.setRawPredictionCol("") for model in data.fit_each(estimators))))
+
+    def stages(rate: float, trees: int) -> list[Transformer]:
+        model = fitted[rate]
+        if trees == most_trees[rate]:
+            return [model.copy({model.probabilityCol: PROBABILITY})]
+        return [model.copy({model.probabilityCol: PROBABILITY, model.leafCol: _LEAVES}), FirstTrees.of(model, trees)]
+
+    return [stages(rate, trees) for rate, trees in settings]

@@ -1,19 +1,20 @@
 """From labelled rows to what a classifier is fitted on: split, scaled, balanced and laid out for many passes."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.arrays import as_matrix
 from holdfast.functions.draws import DEFAULT_SEED, uniform
-from holdfast.learning.scaling import Standardizer
+from holdfast.learning.scaling import Features, Standardizer
 from holdfast.learning.stages import RAW, VECTOR
 from holdfast.operators.oversampling import synthetic_minority
 from holdfast.operators.sampling import (
@@ -40,6 +41,10 @@ EXAMPLE_COLUMNS = {
 # A fit makes hundreds of passes, so a task must be worth starting; and it must not outgrow an executor's memory.
 _MIN_ROWS_PER_TASK = 30_000
 _MAX_VALUES_PER_TASK = 8_000_000
+_USUAL_TASKS = 64
+
+# A fully grown forest has nodes in proportion to its rows, and must fit in every task that scores with it.
+MAX_FIT_ROWS = 20_000
 
 
 class Balance(StrEnum):
@@ -55,10 +60,29 @@ def squared_penalty(c: float, rows: float) -> dict:
     return {"regParam": 1 / (c * rows), "standardization": False}
 
 
-def partitions_for(spark: SparkSession, rows: int, width: int) -> int:
-    """Over how many tasks to spread examples of ``width`` features."""
-    to_keep_busy = min(math.ceil(rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(1, to_keep_busy, math.ceil(rows * width / _MAX_VALUES_PER_TASK))
+def partitions_for(rows: int, width: int) -> int:
+    """Over how many tasks to spread examples. Seeded fits depend on it, so it follows the data and not the cluster."""
+    worth_starting = min(math.ceil(rows / _MIN_ROWS_PER_TASK), _USUAL_TASKS)
+    return max(1, worth_starting, math.ceil(rows * width / _MAX_VALUES_PER_TASK))
+
+
+def fit_quotas(counts: Mapping[int, int], max_rows: int | None) -> dict[int, int]:
+    """How many rows each of two classes gives to a fit: its share, but a tenth of the rows if it is rarer than that."""
+    rare, common = sorted(counts, key=lambda name: (counts[name], name))
+    total = counts[rare] + counts[common]
+    if max_rows is None or total <= max_rows:
+        return dict(counts)
+    of_rare = min(counts[rare], max(max_rows * counts[rare] // total, max_rows // 10, 1))
+    return {rare: of_rare, common: max_rows - of_rare}
+
+
+def _drawn(labelled: DataFrame, counts: Mapping[int, int], quotas: Mapping[int, int], seed: int) -> DataFrame:
+    """Exactly the quota of each class: the rows whose keys have the least seeded hashes."""
+    draw, parts = uniform(seed, "fit", F.col(ROW_KEY)), []
+    for name, quota in quotas.items():
+        shortlist = labelled.where((F.col(LABEL) == name) & (draw < (2 * quota + 100) / counts[name]))
+        parts.append(shortlist.orderBy(draw, ROW_KEY).limit(quota))
+    return checkpoint(reduce(DataFrame.union, parts))
 
 
 def _in_fixed_order(df: DataFrame, key: str, partitions: int) -> DataFrame:
@@ -75,7 +99,7 @@ class Split:
     @classmethod
     def of(cls, labelled: DataFrame, seed: int = DEFAULT_SEED) -> "Split":
         """Hold out a stratified fifth of rows that have a unique ``row_id``."""
-        partitions = partitions_for(labelled.sparkSession, labelled.count(), len(labelled.columns))
+        partitions = partitions_for(labelled.count(), len(labelled.columns))
         marked = with_stratified_split(labelled, seed=seed).drop("class_rows", "class_test_rows")
         return cls(_in_fixed_order(marked, ROW_KEY, partitions))
 
@@ -92,7 +116,7 @@ class Split:
 
 def in_folds(labelled: DataFrame, folds: int = FOLDS) -> DataFrame:
     """The rows with their stratified ``fold``, stored for the many fits to come."""
-    partitions = partitions_for(labelled.sparkSession, labelled.count(), len(labelled.columns))
+    partitions = partitions_for(labelled.count(), len(labelled.columns))
     return _in_fixed_order(with_stratified_folds(labelled, folds=folds), ROW_KEY, partitions)
 
 
@@ -112,15 +136,25 @@ class TrainingSet:
 
     @classmethod
     def of(
-        cls, labelled: DataFrame, features: Sequence[str], balance: Balance = Balance.SMOTE, seed: int = DEFAULT_SEED
+        cls,
+        labelled: DataFrame,
+        features: Features,
+        balance: Balance = Balance.SMOTE,
+        seed: int = DEFAULT_SEED,
+        max_fit_rows: int | None = None,
     ) -> "TrainingSet":
-        """Fit the scaling on ``labelled``, which must hold both classes, and balance it."""
+        """Fit the scaling on all of ``labelled``, which must hold both classes, and balance its rows.
+
+        With ``max_fit_rows``, at most so many rows, drawn by key within each class, go on to be balanced.
+        """
         counts, scaler = run_concurrently(
             labelled.sparkSession, lambda: class_counts(labelled), lambda: Standardizer.fit(labelled, features)
         )
         if set(counts) != {0, 1}:
             raise ValueError(f"Training needs the classes 0 and 1, but {LABEL} holds {sorted(counts)}")
         real = labelled.select(ROW_KEY, LABEL, scaler.point().alias("point"))
+        if (quotas := fit_quotas(counts, max_fit_rows)) != counts:
+            real, counts = _drawn(real, counts, quotas, seed), quotas
 
         examples = real.select(F.xxhash64(F.lit(seed), ROW_KEY).alias(DRAW), LABEL, "point")
         if balance == Balance.SMOTE:
@@ -129,7 +163,7 @@ class TrainingSet:
             counts = dict.fromkeys(counts, max(counts.values()))
         weight = per_class(balanced_weights(counts)) if balance == Balance.WEIGHTS else F.lit(1.0)
 
-        partitions = partitions_for(labelled.sparkSession, sum(counts.values()), len(features))
+        partitions = partitions_for(sum(counts.values()), scaler.width)
         vectors = examples.select(DRAW, LABEL, weight.alias(WEIGHT), array_to_vector(F.col("point")).alias(VECTOR))
         return cls(scaler, _in_fixed_order(vectors, DRAW, partitions), counts, partitions, seed)
 

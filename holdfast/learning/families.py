@@ -1,30 +1,27 @@
 """The four classifier families behind one interface.
 
-A family fits all its candidates on all folds together, because they can share work: the ensemble of 100 trees is the
-start of the one of 200, and all penalties of the support-vector machine use the same kernel features.
+A family fits all its candidates together, because they can share work: the boosted ensemble of 100 trees is the start
+of the one of 200, and all penalties of the support-vector machine use the same kernel features.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegression, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.learning.boosting import BoostedTrees, boost
+from holdfast.learning.boosting import boost
 from holdfast.learning.examples import EXAMPLE_COLUMNS, TrainingSet, squared_penalty
 from holdfast.learning.forest import grow_forests
-from holdfast.learning.kernel_svm import fit_kernel_svms
+from holdfast.learning.kernel_svm import LANDMARKS, fit_kernel_svms
 from holdfast.learning.stages import PROBABILITY, ProbabilityVerdict
-from holdfast.runtime.concurrency import map_concurrently
 from holdfast.runtime.limits import small_table
 
 LOGISTIC, FOREST, BOOSTING, SVM = FAMILIES = ("Logistic Regression", "Random Forest", "Gradient Boosting", "SVM")
 
 LOGISTIC_ITERATIONS = 1000
-# Coefficients that are reported or kept are fitted to convergence; ranking the candidates of a grid needs far less.
-LOGISTIC_TOLERANCE, RANKING_TOLERANCE = 1e-10, 1e-4
+LOGISTIC_TOLERANCE = 1e-10
 TOP_FEATURES = 20
 
 
@@ -36,56 +33,49 @@ class Candidate:
     c: float | None = None
     trees: int | None = None
     learning_rate: float | None = None
+    landmarks: int = LANDMARKS
 
     def __post_init__(self) -> None:
         if self.model not in FAMILIES:
             raise ValueError(f"Unknown model family {self.model!r}; choose from {', '.join(FAMILIES)}")
 
 
-def _fit_logistic(data: TrainingSet, cs: Sequence[float], tolerance: float) -> list[LogisticRegressionModel]:
-    settings = {"maxIter": LOGISTIC_ITERATIONS, "tol": tolerance, "probabilityCol": PROBABILITY}
-    penalties = [squared_penalty(c, data.size) for c in cs]
-    return data.fit_each([LogisticRegression(**settings, **penalty, **EXAMPLE_COLUMNS) for penalty in penalties])
+def _fit_logistic(data: TrainingSet, candidates: Sequence[Candidate]) -> list[list[Transformer]]:
+    settings = {"maxIter": LOGISTIC_ITERATIONS, "tol": LOGISTIC_TOLERANCE, "probabilityCol": PROBABILITY}
+    penalties = [squared_penalty(candidate.c, data.size) for candidate in candidates]
+    fitted = data.fit_each([LogisticRegression(**settings, **penalty, **EXAMPLE_COLUMNS) for penalty in penalties])
+    return [[regression, ProbabilityVerdict()] for regression in fitted]
 
 
-def fit_candidates(
-    sets: Sequence[TrainingSet], candidates: Sequence[Candidate], ranking_only: bool = False
-) -> list[list[PipelineModel]]:
-    """For each training set, a model, scaling included, for each of the candidates, which are of one family.
+def _fit_forests(data: TrainingSet, candidates: Sequence[Candidate]) -> list[list[Transformer]]:
+    return [[forest, ProbabilityVerdict()] for forest in grow_forests(data, [each.trees for each in candidates])]
+
+
+def _fit_boosting(data: TrainingSet, candidates: Sequence[Candidate]) -> list[list[Transformer]]:
+    settings = [(candidate.learning_rate, candidate.trees) for candidate in candidates]
+    return [[*stages, ProbabilityVerdict()] for stages in boost(data, settings)]
 
-    ``ranking_only`` is for models that are only there to be compared by AUC. It skips calibration, which costs five
-    more fits and cannot change the order of the scores, and the last digits of logistic coefficients.
-    """
-    (family,) = {candidate.model for candidate in candidates}
-    cs, sizes = [candidate.c for candidate in candidates], [candidate.trees for candidate in candidates]
 
-    def with_verdicts(classifiers: Sequence[Transformer]) -> list[list[Transformer]]:
-        return [[classifier, ProbabilityVerdict()] for classifier in classifiers]
+def _fit_svms(data: TrainingSet, candidates: Sequence[Candidate]) -> list[list[Transformer]]:
+    return fit_kernel_svms(data, [(candidate.c, candidate.landmarks) for candidate in candidates])
 
-    if family == BOOSTING:
-        fitted = map(with_verdicts, boost(sets, [(each.learning_rate, each.trees) for each in candidates]))
-    else:
-        tolerance = RANKING_TOLERANCE if ranking_only else LOGISTIC_TOLERANCE
-        fit = {
-            LOGISTIC: lambda data: with_verdicts(_fit_logistic(data, cs, tolerance)),
-            FOREST: lambda data: with_verdicts(grow_forests(data, sizes, math.ceil(data.fits_at_once / len(sets)))),
-            SVM: lambda data: fit_kernel_svms(data, cs, calibrate=not ranking_only),
-        }[family]
-        fitted = map_concurrently(sets[0].rows.sparkSession, fit, sets, sets[0].fits_at_once)
-    return [[PipelineModel([data.scaler, *stages]) for stages in models] for data, models in zip(sets, fitted)]
+
+def fit_candidates(data: TrainingSet, candidates: Sequence[Candidate]) -> list[PipelineModel]:
+    """A model, scaling included, for each of the candidates, which are of one family."""
+    (family,) = {candidate.model for candidate in candidates}
+    fit = {LOGISTIC: _fit_logistic, FOREST: _fit_forests, BOOSTING: _fit_boosting, SVM: _fit_svms}[family]
+    return [PipelineModel([data.scaler, *stages]) for stages in fit(data, candidates)]
 
 
 def fit_candidate(data: TrainingSet, candidate: Candidate) -> PipelineModel:
     """The model for one candidate, scaling included."""
-    return fit_candidates([data], [candidate])[0][0]
+    return fit_candidates(data, [candidate])[0]
 
 
 def _importances(model: PipelineModel) -> list[float]:
     for stage in model.stages:
-        if isinstance(stage, RandomForestClassificationModel):
+        if isinstance(stage, (RandomForestClassificationModel, GBTClassificationModel)):
             return stage.featureImportances.toArray().tolist()
-        if isinstance(stage, BoostedTrees):
-            return stage.getOrDefault(stage.importances)
     return []
 
 

@@ -1,58 +1,25 @@
 """MLlib random forests: bootstrap samples, Gini impurity, and the square root of the feature count tried per split."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import SparkSession
 
 from holdfast.learning.examples import EXAMPLE_COLUMNS, TrainingSet
 from holdfast.learning.stages import PROBABILITY
 
 # MLlib's greatest depth.
 MAX_DEPTH = 30
-# A forest travels with every task, so it must not grow with the data: a leaf holds at least this share of the rows.
-MIN_LEAF_SHARE = 1 / 2048
-_SMALLEST_GROVE = 10
 
 
-def _pooled(
-    spark: SparkSession, groves: Sequence[RandomForestClassificationModel], trees: int
-) -> RandomForestClassificationModel:
-    """One forest of the first ``trees`` trees of several smaller ones. The Python API has no constructor for it."""
-    classification, first = spark._jvm.org.apache.spark.ml.classification, groves[0]
-    members = spark.sparkContext._gateway.new_array(classification.DecisionTreeClassificationModel, trees)
-    for place, tree in zip(range(trees), (tree for grove in groves for tree in grove._java_obj.trees())):
-        members[place] = tree
-    forest = RandomForestClassificationModel(
-        classification.RandomForestClassificationModel(first.uid, members, first.numFeatures, first.numClasses)
+def grow_forests(data: TrainingSet, sizes: Sequence[int]) -> list[RandomForestClassificationModel]:
+    """A seeded forest of each size, its trees grown until their leaves are pure."""
+    forest = RandomForestClassifier(
+        maxDepth=MAX_DEPTH,
+        featureSubsetStrategy="sqrt",
+        impurity="gini",
+        cacheNodeIds=True,
+        seed=data.seed,
+        probabilityCol=PROBABILITY,
+        **EXAMPLE_COLUMNS,
     )
-    settings = {param.name: value for param, value in first.extractParamMap().items() if first.isSet(param)}
-    for name, value in {**settings, "numTrees": trees}.items():
-        forest.set(forest.getParam(name), value)
-    return forest
-
-
-def grow_forests(data: TrainingSet, sizes: Sequence[int], groves: int = 1) -> list[RandomForestClassificationModel]:
-    """A forest of each size. Trees are independent, so the smaller forests are parts of the largest.
-
-    For the same reason a set that is too small to occupy the cluster can be grown as several ``groves`` at once.
-    """
-    grove_trees = max(math.ceil(max(sizes) / groves), min(max(sizes), _SMALLEST_GROVE))
-
-    def grove(no: int) -> RandomForestClassifier:
-        # MLlib adds the partition number to the seed, so the groves' seeds lie that far apart.
-        return RandomForestClassifier(
-            numTrees=grove_trees,
-            maxDepth=MAX_DEPTH,
-            minWeightFractionPerNode=MIN_LEAF_SHARE,
-            featureSubsetStrategy="sqrt",
-            impurity="gini",
-            cacheNodeIds=True,
-            seed=data.seed + no * data.partitions,
-            probabilityCol=PROBABILITY,
-            **EXAMPLE_COLUMNS,
-        )
-
-    grown = data.fit_each([grove(no) for no in range(math.ceil(max(sizes) / grove_trees))])
-    return [_pooled(data.rows.sparkSession, grown, trees) for trees in sizes]
+    return data.fit_each([forest.copy({forest.numTrees: trees}) for trees in sizes])

@@ -4,6 +4,7 @@ An exact kernel machine compares every row with every other. Describing each row
 landmark rows (Williams and Seeger's Nystroem method, NIPS 2000) lets MLlib's linear one learn nearly the same boundary.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -24,9 +25,12 @@ from holdfast.runtime.concurrency import map_concurrently
 from holdfast.runtime.scratch import checkpoint
 from holdfast.sources.tables import LABEL
 
+logger = logging.getLogger(__name__)
+
 LANDMARKS = 256
 CALIBRATION_FOLDS = 5
 TOLERANCE = 1e-3
+MAX_ITERATIONS = 1000
 
 _SMALLEST_EIGENVALUE = 1e-8
 _FLATTEST_SLOPE = 1e-6
@@ -74,22 +78,29 @@ def _calibrated(out_of_fold: DataFrame) -> MarginVerdict:
     return MarginVerdict(slope=fitted["slope"], intercept=fitted["intercept"])
 
 
-def fit_kernel_svms(data: TrainingSet, cs: Sequence[float], calibrate: bool = True) -> list[list[Transformer]]:
-    """For each penalty ``c``, the stages from a feature vector to ``margin``, ``score`` and ``prediction``."""
-    spark, kernel = data.rows.sparkSession, KernelFeatures.fit(data)
-    embedded = checkpoint(kernel.transform(data.rows))
-    fold = F.pmod(F.col(DRAW), F.lit(CALIBRATION_FOLDS))
-    folds = range(CALIBRATION_FOLDS) if calibrate else ()
+def _fit_linear(rows: DataFrame, size: int, c: float) -> LinearSVCModel:
+    model = LinearSVC(tol=TOLERANCE, maxIter=MAX_ITERATIONS, **squared_penalty(c, size), **EXAMPLE_COLUMNS).fit(rows)
+    if model.summary().totalIterations >= MAX_ITERATIONS:
+        logger.warning("The support-vector fit with C = %s did not converge in %d iterations", c, MAX_ITERATIONS)
+    return model
+
+
+def fit_kernel_svms(data: TrainingSet, settings: Sequence[tuple[float, int]]) -> list[list[Transformer]]:
+    """For each (penalty, landmark count), the stages from a vector to ``margin``, ``score`` and ``prediction``."""
+    spark, fold = data.rows.sparkSession, F.pmod(F.col(DRAW), F.lit(CALIBRATION_FOLDS))
+    kernels = {landmarks: KernelFeatures.fit(data, landmarks) for landmarks in {landmarks for _, landmarks in settings}}
+    embedded = {landmarks: checkpoint(kernel.transform(data.rows)) for landmarks, kernel in kernels.items()}
+    fold_rows = dict(sorted(data.rows.groupBy(fold).count().collect()))
     uncalibrated = MarginVerdict(slope=1.0, intercept=0.0)
 
-    def fit_without(c: float, held_out: int | None) -> LinearSVCModel:
-        rows = embedded if held_out is None else embedded.where(fold != held_out)
-        size = data.size if held_out is None else data.size * (1 - 1 / CALIBRATION_FOLDS)
-        return LinearSVC(tol=TOLERANCE, **squared_penalty(c, size), **EXAMPLE_COLUMNS).fit(rows)
+    def fit_without(rows: DataFrame, c: float, held_out: int | None) -> LinearSVCModel:
+        return _fit_linear(rows.where(~fold.eqNullSafe(held_out)), data.size - fold_rows.get(held_out, 0), c)
 
-    def fit(c: float) -> list[Transformer]:
-        whole, *others = map_concurrently(spark, partial(fit_without, c), [None, *folds], data.fits_at_once)
-        margins = [uncalibrated.transform(others[no].transform(embedded.where(fold == no))) for no in folds]
-        return [kernel, whole, _calibrated(reduce(DataFrame.unionByName, margins)) if calibrate else uncalibrated]
+    def fit(setting: tuple[float, int]) -> list[Transformer]:
+        c, landmarks = setting
+        rows = embedded[landmarks]
+        whole, *others = map_concurrently(spark, partial(fit_without, rows, c), [None, *fold_rows], data.fits_at_once)
+        unseen = [model.transform(rows.where(fold == no)) for no, model in zip(fold_rows, others)]
+        return [kernels[landmarks], whole, _calibrated(uncalibrated.transform(reduce(DataFrame.union, unseen)))]
 
-    return map_concurrently(spark, fit, cs, data.fits_at_once)
+    return map_concurrently(spark, fit, settings, data.fits_at_once)

@@ -6,27 +6,37 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.missing import nan_to_null
 from holdfast.functions.names import named, quoted
-from holdfast.learning.preparation import number_or_null
+from holdfast.functions.numbers import array_literal, deviation_or_zero
 from holdfast.learning.stages import VECTOR, Stage, state
 
+# The names of numeric columns, or the name of one column that holds all features as an array.
+Features = Sequence[str] | str
+
 
 class Standardizer(Stage):
     """Fitted means and deviations. A missing value counts as the mean, and a feature that was constant is always 0."""
 
-    features = state("features", "the names of the features, in order")
+    features = state("features", "the names of the features in order, or the name of an array of them")
     means = state("means", "each feature's mean")
     deviations = state("deviations", "each feature's population standard deviation")
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str]) -> "Standardizer":
+    def fit(cls, df: DataFrame, features: Features) -> "Standardizer":
         """Learn all statistics in one pass."""
-        entries = df.select(F.posexplode(F.array(*map(named, features))).alias("position", "entry"))
-        value = number_or_null("entry")
-        per_feature = entries.groupBy("position").agg(F.avg(value), F.stddev_pop(value)).collect()
-        found = {position: statistics for position, *statistics in per_feature}
-        means, deviations = zip(*(found.get(position, (None, None)) for position in range(len(features))))
-        return cls(features=list(features), means=list(means), deviations=list(deviations))
+        is_array = isinstance(features, str)
+        values = named(features) if is_array else F.array(*map(named, features))
+        entries = df.select(F.posexplode(values).alias("position", "entry"))
+        value = nan_to_null(F.col("entry").cast("double"))
+        found = sorted(entries.groupBy("position").agg(F.avg(value), deviation_or_zero(value)).fillna(0.0).collect())
+        _, means, deviations = zip(*found or [(position, 0.0, 0.0) for position in range(len(features))])
+        return cls(features=features if is_array else list(features), means=list(means), deviations=list(deviations))
+
+    @property
+    def width(self) -> int:
+        """The number of features."""
+        return len(self.getOrDefault(self.means))
 
     def _formulas(self) -> dict[str, str]:
         """As SQL text, which reaches the JVM in one call however many features there are."""
@@ -37,12 +47,20 @@ class Standardizer(Stage):
         }
 
     def standardized(self) -> list[Column]:
-        """The standardized features under their own names."""
+        """The standardized features, which must be columns of their own, under their own names."""
         return [F.expr(formula).alias(name) for name, formula in self._formulas().items()]
 
     def point(self) -> Column:
         """The standardized features as one array."""
-        return F.expr(f"array({', '.join(self._formulas().values())})")
+        features = self.getOrDefault(self.features)
+        if not isinstance(features, str):
+            return F.expr(f"array({', '.join(self._formulas().values())})")
+        means, deviations = (array_literal(self.getOrDefault(param)) for param in (self.means, self.deviations))
+
+        def scaled(value: Column, position: Column) -> Column:
+            return F.coalesce(nan_to_null(F.try_divide(value - means[position], deviations[position])), F.lit(0.0))
+
+        return F.transform(named(features), scaled)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(VECTOR, array_to_vector(self.point()))

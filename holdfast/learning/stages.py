@@ -1,5 +1,6 @@
 """The base of this library's pipeline stages, and the stages that end a model."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Transformer
@@ -50,3 +51,13 @@ class MarginVerdict(Stage):
         score = sigmoid(self.getOrDefault(self.slope) * margin + self.getOrDefault(self.intercept))
         decided = dataset.withColumn("margin", vector_to_array(F.col(RAW))[1])
         return decided.withColumns({"score": score, "prediction": flag_above(margin)}).drop(*_WORKING_COLUMNS)
+
+
+def score_with_each(models: Sequence[Transformer], rows: DataFrame) -> DataFrame:
+    """Every row once per model, with ``model_no``, ``score`` and ``prediction``. The rows are read only once."""
+    verdicts = [f"_verdict_{no}" for no in range(len(models))]
+    for model, verdict in zip(models, verdicts):
+        rows = model.transform(rows).withColumn(verdict, F.struct("score", "prediction"))
+    each = F.posexplode(F.array(*verdicts)).alias("model_no", "_own")
+    stacked = rows.drop("score", "prediction", "margin").select("*", each)
+    return stacked.select("*", "_own.*").drop("_own", *verdicts)

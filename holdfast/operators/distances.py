@@ -27,7 +27,12 @@ def tiles(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[slice, np.n
 
 
 def nearest(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int, radii: np.ndarray | None = None
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    points: np.ndarray,
+    k: int,
+    radii: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's k nearest other points, within its radius if it has one, as (query position, id, distance).
 

@@ -1,10 +1,12 @@
 """Exact quantiles without sorting the data or gathering its values in one task."""
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.numbers import floor_divide
 from holdfast.operators.joins import ROWS_PER_TASK, look_up
 from holdfast.operators.ordering import ranges_by_sort, running_totals
 from holdfast.runtime.limits import copy_if_small
@@ -38,16 +40,24 @@ def _summary(values: DataFrame, levels: Sequence[float], groups: Sequence[str])
     return checkpoint(summary) if small is None else small
 
 
-def exact_quantiles(df: DataFrame, column: str, levels: Mapping[str, float], groups: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame,
+    column: str,
+    levels: Mapping[str, float | Fraction],
+    groups: Sequence[str] = (),
+    interpolate: bool = True,
+) -> DataFrame:
     """Per group: the non-null values' named quantiles, ``n``, ``least``, ``greatest`` and ``deviation``.
 
     Quantile q is the value at position ``q * (n - 1)`` of the ascending order, interpolated linearly. In a first pass a
     sketch brackets each position. The second pass only counts the rows below a bracket, and sorts the distinct values
     inside it: in one task if they are sure to be few, otherwise range by range.
+
+    Without ``interpolate``, the levels are fractions and quantile q is the ``q * n``-th value, rounded up.
     """
     value, n, level_no = F.col("value"), F.col("n"), F.col("level_no")
     values = df.select(*groups, F.col(column).cast("double").alias("value")).where(value.isNotNull())
-    summary = _summary(values, list(levels.values()), groups)
+    summary = _summary(values, list(map(float, levels.values())), groups)
 
     low = F.coalesce(F.col("brackets")[2 * level_no], "least")
     high = F.coalesce(F.col("brackets")[2 * level_no + 1], "greatest")
@@ -65,8 +75,10 @@ def exact_quantiles(df: DataFrame, column: str, levels: Mapping[str, float], gro
     def value_at(no: int, position: Column) -> Column:
         return F.min(F.when((level_no == no) & (F.col("reached") > position), value))
 
-    def quantile(no: int, level: float) -> Column:
-        at = (n - 1) * level
+    def quantile(no: int, level: float | Fraction) -> Column:
+        if not interpolate:
+            return value_at(no, floor_divide(n * level.numerator - 1, F.lit(level.denominator)))
+        at = (n - 1) * float(level)
         lower, upper = value_at(no, F.floor(at)), value_at(no, F.ceil(at))
         return lower + (at - F.floor(at)) * (upper - lower)
 

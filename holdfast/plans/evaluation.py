@@ -1,19 +1,22 @@
-"""Evaluating models from the score log. Every logged row counts each time it occurs."""
+"""Evaluating and monitoring models. Every row of the score log counts each time it occurs, unless a report says not."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import month_text
+from holdfast.functions.dates import month_start, month_text
 from holdfast.functions.names import slug
 from holdfast.operators import distributions, ranking
 from holdfast.operators.calibration import fit_sigmoids, reliability
 from holdfast.operators.classification import accuracy, class_report, confusion_cells, confusion_counts, decided_rows
+from holdfast.operators.deduplication import greatest_per_key
+from holdfast.operators.drift import drift_by_period
 from holdfast.operators.joins import left_join_all
 from holdfast.operators.ordering import range_edges
+from holdfast.operators.paired_auc import compare_model_pairs
 from holdfast.operators.retention import SEGMENT_RULES
 from holdfast.runtime.scratch import checkpoint, output_folder
 from holdfast.sources.csv_tables import write_csv
-from holdfast.sources.tables import CUSTOMER_KEY, read_table, read_tables, write_table
+from holdfast.sources.tables import COHORT_FEATURES, CUSTOMER_KEY, read_table, read_tables, write_table
 
 MODEL = ["model_id"]
 MODEL_AND_CLASS = ["model_id", "actual"]
@@ -120,3 +123,18 @@ def margin_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model's scores can be read as probabilities, which those of a rebalanced model overstate."""
     return reliability(_score_log(spark, data_dir), MODEL)
+
+
+def model_pair_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model's AUC lead over another is more than chance, on each shared customer's latest scores."""
+    scored = ranking.with_outcome(_score_log(spark, data_dir))
+    usable = scored.select(*MODEL, CUSTOMER_KEY, "scored_at", "score", "actual")
+    return compare_model_pairs(checkpoint(greatest_per_key(usable, [*MODEL, CUSTOMER_KEY]).drop("scored_at")))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature and month, how far the distinct scoring requests have moved from the cohort: when to retrain."""
+    cohort, requests = read_tables(spark, data_dir, "labelled_cohort", "scoring_requests")
+    monthly = requests.select("request_id", month_start(F.col("received_at")).alias("month_start"), *COHORT_FEATURES)
+    drift = drift_by_period(cohort, monthly.distinct(), COHORT_FEATURES, "month_start")
+    return drift.withColumnRenamed("row_count", "request_count")

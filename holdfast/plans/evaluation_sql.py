@@ -1,6 +1,7 @@
 """The evaluation of the score log in DuckDB SQL."""
 
 from holdfast.plans.common_sql import age_group, auc_by
+from holdfast.sources.tables import COHORT_FEATURES
 
 _SCORED = "scored AS (SELECT * FROM score_log WHERE actual IS NOT NULL AND NOT isnan(score))"
 _DECIDED = "decided AS (SELECT * FROM score_log WHERE actual IS NOT NULL AND predicted IS NOT NULL)"
@@ -135,3 +136,56 @@ WITH {_SCORED}
 SELECT model_id, CAST(least(floor(score * 10), 9) AS INTEGER) AS band, count(*) AS row_count, avg(score) AS mean_score,
        avg(actual) AS churn_rate, avg((score - actual) ** 2) AS brier_score
 FROM scored GROUP BY ALL"""
+
+PAIRED_AUC_TESTS = f"""
+WITH {_SCORED},
+latest AS (
+    SELECT * FROM scored WHERE customer_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY model_id, customer_id ORDER BY scored_at DESC, score DESC, actual DESC) = 1),
+shared AS (
+    SELECT a.model_id AS model_a, b.model_id AS model_b, customer_id, actual, a.score AS score_a, b.score AS score_b
+    FROM latest a JOIN latest b USING (customer_id, actual) WHERE a.model_id < b.model_id),
+placed AS (
+    SELECT model_a, model_b, own.customer_id, own.actual,
+           avg(0.5 + (own.actual - 0.5) * sign(own.score_a - other.score_a)) AS a,
+           avg(0.5 + (own.actual - 0.5) * sign(own.score_b - other.score_b)) AS b
+    FROM shared own JOIN shared other USING (model_a, model_b) WHERE own.actual <> other.actual GROUP BY ALL)
+SELECT model_a, model_b, count(*) FILTER (actual = 1) AS positives, count(*) FILTER (actual = 0) AS negatives,
+       avg(a) FILTER (actual = 1) AS auc_a, avg(b) FILTER (actual = 1) AS auc_b,
+       sqrt(var_samp(a - b) FILTER (actual = 1) / positives + var_samp(a - b) FILTER (actual = 0) / negatives)
+           AS std_error,
+       abs(auc_a - auc_b) > 1.96 * std_error AS is_different
+FROM placed GROUP BY model_a, model_b HAVING positives > 1 AND negatives > 1"""
+
+_BY_FEATURE = f"UNPIVOT INCLUDE NULLS (stored FOR feature IN ({', '.join(COHORT_FEATURES)}))"
+
+MONTHLY_DRIFT = f"""
+WITH known AS (SELECT feature, stored AS x FROM labelled_cohort {_BY_FEATURE}),
+asked AS (
+    SELECT feature, CAST(date_trunc('month', received_at) AS DATE) AS month_start, if(isnan(stored), NULL, stored) AS x
+    FROM (SELECT DISTINCT ON (request_id) * FROM scoring_requests) {_BY_FEATURE}),
+ranges AS (SELECT feature, list(x ORDER BY x) AS xs, min(x) AS low, max(x) AS high FROM known GROUP BY ALL),
+cuts AS (
+    SELECT feature, xs[(k * len(xs) + 9) // 10] AS top FROM ranges, range(1, 10) AS tenths(k)
+    UNION SELECT feature, CAST('infinity' AS DOUBLE) FROM ranges),
+bins AS (
+    SELECT *, lag(top, 1, '-infinity') OVER (PARTITION BY feature ORDER BY top) AS bottom,
+           count(*) OVER (PARTITION BY feature) AS b
+    FROM cuts),
+expected AS (
+    SELECT feature, top, (count(*) FILTER (x > bottom AND x <= top) + 0.5) / (count(x) + 0.5 * any_value(b)) AS p
+    FROM known JOIN bins USING (feature) GROUP BY feature, top),
+observed AS (
+    SELECT feature, month_start, top,
+           (count(*) FILTER (x > bottom AND x <= top) + 0.5) / (count(x) + 0.5 * any_value(b)) AS q
+    FROM asked JOIN bins USING (feature) GROUP BY feature, month_start, top HAVING count(x) > 0),
+indexes AS (
+    SELECT feature, month_start, sum((q - p) * ln(q / p)) AS stability_index
+    FROM observed JOIN expected USING (feature, top) GROUP BY ALL)
+SELECT feature, month_start, count(*) AS request_count, count(*) - count(x) AS missing_count,
+       count(*) FILTER (x < low OR x > high) AS out_of_range_count, any_value(stability_index) AS stability_index
+FROM asked
+JOIN (SELECT feature, low, high FROM ranges) USING (feature)
+LEFT JOIN indexes USING (feature, month_start)
+GROUP BY feature, month_start"""

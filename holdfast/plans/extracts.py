@@ -4,6 +4,7 @@ The reports run the same jobs over the deliveries archived in the ``csv_extracts
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -17,7 +18,7 @@ from holdfast.runtime.limits import small_table
 from holdfast.runtime.scratch import materialize, output_folder
 from holdfast.sources.csv_tables import read_csv, write_csv
 from holdfast.sources.extracts import CUSTOMER_EXTRACT, infer_extract_schemas, scan_extracts, unlabelled_files
-from holdfast.sources.folders import read_files, restored_folder
+from holdfast.sources.folders import read_files, report_rejections, restored_folder
 from holdfast.sources.tables import CUSTOMER_KEY, LABEL, read_table
 
 logger = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ _POSITION = ("file_id", "record_no")
 _SHAPE_SCHEMA = "moment string, row_count bigint, column_count int"
 
 
-def scan_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def scan_folder(spark: SparkSession, input_dir: str, output_dir: str, date_formats: Sequence[str] = ()) -> DataFrame:
     """The typed records of all extracts in a folder, each parsed once.
 
     Files without the label column are listed in ``<output_dir>/rejected_files``, and records with too many fields are
@@ -35,22 +36,28 @@ def scan_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
     files = read_files(spark, input_dir)
     records, _ = run_concurrently(
         spark,
-        partial(materialize, scan_extracts(files)),
-        partial(write_csv, unlabelled_files(files).hint("rebalance"), f"{output_dir}/rejected_files"),
+        partial(materialize, scan_extracts(files, date_formats=date_formats)),
+        partial(report_rejections, unlabelled_files(files), input_dir, output_dir),
     )
     is_overlong = F.col("overlong_record").isNotNull()
     write_csv(records.where(is_overlong).select(*_POSITION, "overlong_record"), f"{output_dir}/quarantine")
     return records.where(~is_overlong).drop("overlong_record")
 
 
-def prepare_folder(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime | None = None) -> DataFrame:
+def prepare_folder(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    as_of: datetime | None = None,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
     """The second stage over a folder of extracts. The shapes before and after go to ``<output_dir>/shapes``."""
-    records = scan_folder(spark, input_dir, output_dir)
+    records = scan_folder(spark, input_dir, output_dir, date_formats)
     preparation = Preparation.fit(records, carried=(*_POSITION, CUSTOMER_KEY, LABEL), as_of=as_of)
     prepared = store_prepared(records, preparation, output_dir)
 
     rows = records.count()
-    shapes = [("before", rows, len(CUSTOMER_EXTRACT)), ("after", rows, len(preparation.feature_names()) + 1)]
+    shapes = [("before", rows, len(CUSTOMER_EXTRACT)), ("after", rows, preparation.feature_count() + 1)]
     logger.info("Shapes of the extracts as (moment, rows, columns): %s", shapes)
     write_csv(small_table(spark, shapes, _SHAPE_SCHEMA), f"{output_dir}/shapes")
     return prepared.select(*_POSITION, *preparation.numeric_features(), "indicators", "feature_count", LABEL)

@@ -1,14 +1,20 @@
-"""Training one model and scoring with it."""
+"""Training one model and scoring with it.
 
+``max_fit_rows`` bounds the training rows, before oversampling, that a classifier is fitted on; ``None`` lifts it.
+Scaling and preparation are learnt from all training rows, and every row is scored.
+"""
+
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.learning.examples import Balance, Split, TrainingSet
+from holdfast.learning.examples import MAX_FIT_ROWS, Balance, Split, TrainingSet
 from holdfast.learning.families import BOOSTING, FOREST, LOGISTIC, SVM, Candidate, fit_candidate
-from holdfast.learning.preparation import Preparation, number_or_null
+from holdfast.learning.kernel_svm import LANDMARKS
+from holdfast.learning.preparation import FEATURES, Preparation, number_or_null
 from holdfast.operators.sampling import ROW_KEY
 from holdfast.plans.features import customer_features_deduplicated
 from holdfast.plans.preparation import REPORTING_TIME
@@ -24,30 +30,32 @@ STANDARD_BOOSTING = Candidate(BOOSTING, trees=100, learning_rate=0.1)
 STANDARD_SVM = Candidate(SVM, c=1.0)
 
 
-def _score_cohort(spark: SparkSession, data_dir: str, candidate: Candidate) -> DataFrame:
+def _score_cohort(spark: SparkSession, data_dir: str, candidate: Candidate, max_fit_rows: int | None) -> DataFrame:
     split = Split.of(read_table(spark, data_dir, "labelled_cohort").select(ROW_KEY, LABEL, *COHORT_FEATURES))
-    model = fit_candidate(TrainingSet.of(split.train, COHORT_FEATURES), candidate)
+    model = fit_candidate(TrainingSet.of(split.train, COHORT_FEATURES, max_fit_rows=max_fit_rows), candidate)
     return model.transform(split.rows).drop(*COHORT_FEATURES)
 
 
-def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_logistic(spark: SparkSession, data_dir: str, max_fit_rows: int | None = MAX_FIT_ROWS) -> DataFrame:
     """Every cohort row scored by a logistic regression fitted on the scaled, oversampled training rows."""
-    return _score_cohort(spark, data_dir, STANDARD_LOGISTIC)
+    return _score_cohort(spark, data_dir, STANDARD_LOGISTIC, max_fit_rows)
 
 
-def score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_forest(spark: SparkSession, data_dir: str, max_fit_rows: int | None = MAX_FIT_ROWS) -> DataFrame:
     """Every cohort row scored by a random forest fitted on the scaled, oversampled training rows."""
-    return _score_cohort(spark, data_dir, STANDARD_FOREST)
+    return _score_cohort(spark, data_dir, STANDARD_FOREST, max_fit_rows)
 
 
-def score_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_boosted(spark: SparkSession, data_dir: str, max_fit_rows: int | None = MAX_FIT_ROWS) -> DataFrame:
     """Every cohort row scored by gradient-boosted trees fitted on the scaled, oversampled training rows."""
-    return _score_cohort(spark, data_dir, STANDARD_BOOSTING)
+    return _score_cohort(spark, data_dir, STANDARD_BOOSTING, max_fit_rows)
 
 
-def score_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_kernel_svm(
+    spark: SparkSession, data_dir: str, max_fit_rows: int | None = MAX_FIT_ROWS, landmarks: int = LANDMARKS
+) -> DataFrame:
     """Every cohort row's margin and calibrated score from a radial-kernel support-vector classifier."""
-    return _score_cohort(spark, data_dir, STANDARD_SVM)
+    return _score_cohort(spark, data_dir, replace(STANDARD_SVM, landmarks=landmarks), max_fit_rows)
 
 
 def save_model(model: PipelineModel, output_dir: str) -> str:
@@ -82,7 +90,11 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def score_all_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = REPORTING_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = REPORTING_TIME,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
     """A stored churn probability and class for every customer, new ones included.
 
@@ -93,7 +105,7 @@ def score_all_customers(
     customers = customer_features_deduplicated(spark, data_dir).withColumn(ROW_KEY, F.col(CUSTOMER_KEY))
     split = Split.of(customers.where(F.col(LABEL).isNotNull()))
     preparation = Preparation.fit(split.train, carried=(CUSTOMER_KEY, ROW_KEY, LABEL, "subset"), as_of=as_of)
-    data = TrainingSet.of(preparation.transform(split.train), preparation.feature_columns())
+    data = TrainingSet.of(preparation.transform(split.train), FEATURES, max_fit_rows=max_fit_rows)
     fitted = PipelineModel([preparation, *fit_candidate(data, STANDARD_FOREST).stages])
     model = PipelineModel.load(save_model(fitted, output_dir))
 

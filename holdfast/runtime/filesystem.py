@@ -78,6 +78,14 @@ def published_when_done(spark: SparkSession, output_dir: str) -> Iterator[str]:
         _move(spark, f"{draft}/{name}", f"{output_dir}/{name}")
 
 
+def change_endings(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a job has just written to ``folder`` another ending."""
+    system, location = _locate(spark, folder)
+    for name in [entry.getPath().getName() for entry in system.listStatus(location)]:
+        if name.endswith(old):
+            _move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")
+
+
 def new_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     """A fresh, uniquely named folder under ``parent`` that goes away when the application ends."""
     path = make_folder(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
@@ -97,16 +105,21 @@ def folder_for_block(spark: SparkSession, parent: str, purpose: str) -> Iterator
         system.delete(location, True)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a small JSON file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file."""
+    return json.loads(read_text(spark, path))
+
+
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file. Readers see all of it or nothing, and an existing file is never replaced."""
     draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"

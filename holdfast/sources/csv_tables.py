@@ -1,14 +1,17 @@
 """Tables as CSV with one header for all files: the hand-over format between the three stages."""
 
+import csv
+import io
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from holdfast.functions.missing import token_to_null
 from holdfast.functions.names import case_distinct, named
 from holdfast.functions.parsing import inferred_type
-from holdfast.runtime.filesystem import create_json, exists, read_json
+from holdfast.runtime.filesystem import change_endings, create_json, exists, read_json
 from holdfast.runtime.session import session_settings
 
 SCHEMA_FILE = "_schema.json"
@@ -35,23 +38,50 @@ def write_csv(df: DataFrame, path: str, header: Sequence[str] | None = None) ->
     create_json(spark, f"{path}/{SCHEMA_FILE}", schema.jsonValue())
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def csv_field(value: Column) -> Column:
+    """A value as a field of a record, quoted if it has to be."""
+    text = value.cast("string")
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]'), in_quotes).otherwise(text)
+
+
+def write_csv_records(records: DataFrame, path: str, schema: StructType) -> None:
+    """Like ``write_csv``, for a table too wide for a column per field: ``records`` has each record as one text."""
+    header = io.StringIO()
+    csv.writer(header).writerow(schema.names)
+    is_first_of_task = F.monotonically_increasing_id() % 2**33 == 0
+    opening = F.when(is_first_of_task, header.getvalue().removesuffix("\r\n"))
+    lines = records.toDF("record").select(F.concat_ws(_LINE_END, opening, "record"))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=_LINE_END)
+    change_endings(records.sparkSession, path, ".txt", ".csv")
+    create_json(records.sparkSession, f"{path}/{SCHEMA_FILE}", schema.jsonValue())
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True) -> DataFrame:
     """Scan a CSV file or folder. Missing tokens, and values that do not fit their type, are null.
 
     Types come from ``schema``, else from the file that ``write_csv`` left, else from one pass over all values.
-    Names that differ only in case are told apart by a suffix.
+    Names that differ only in case are told apart by a suffix. A file whose header differs from that of the others, if
+    only in order, fails the scan. Say that no field holds ``line_breaks``, and several tasks can share a large file.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True)
-    if exists(spark, f"{path}/{SCHEMA_FILE}"):
+    options = {**_DIALECT, "multiLine": line_breaks}
+    is_own = exists(spark, f"{path}/{SCHEMA_FILE}")
+    if is_own:
         schema = schema or StructType.fromJson(read_json(spark, f"{path}/{SCHEMA_FILE}"))
-        reader = reader.option("lineSep", _LINE_END)
-    if schema is None:
-        with session_settings(spark, _EXACT_NAMES):
-            names = case_distinct(reader.csv(path).columns)
-    else:
-        names = case_distinct(schema.names)
+        options |= {"lineSep": _LINE_END, "maxColumns": len(schema) + 1}
+
+    def scan(names: Sequence[str], **more: bool) -> DataFrame:
+        as_text = StructType([StructField(name, StringType()) for name in names])
+        return spark.read.options(**options, **more).csv(path, as_text)
 
-    raw = reader.csv(path, schema=StructType([StructField(name, StringType()) for name in names]))
+    with session_settings(spark, {} if is_own else _EXACT_NAMES):
+        header = schema.names if schema else spark.read.options(**options).csv(path).columns
+        names = case_distinct(header)
+        may_differ = not is_own and len(scan(names).inputFiles()) > 1
+        if may_differ and names != header:
+            # Such names can be compared only while case counts, and so in a pass of their own.
+            scan(header, enforceSchema=False).write.format("noop").mode("append").save()
+    raw = scan(names, enforceSchema=not may_differ or names != header)
     text = raw.select(*(token_to_null(named(name)).alias(name) for name in names))
     if schema is None:
         types = [found or "double" for found in text.agg(*(inferred_type(named(name)) for name in names)).first()]

@@ -81,7 +81,10 @@ def _is_overlong() -> Column:
 
 
 def scan_extracts(
-    files: DataFrame, layout: Sequence[ExtractColumn] = CUSTOMER_EXTRACT, label_header: str = LABEL_HEADER
+    files: DataFrame,
+    layout: Sequence[ExtractColumn] = CUSTOMER_EXTRACT,
+    label_header: str = LABEL_HEADER,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """The records of all files that have the label column, typed by ``layout``.
 
@@ -101,7 +104,7 @@ def scan_extracts(
         F.when(_is_overlong(), F.col("record")).alias("overlong_record"),
     )
     return texts.withColumns(
-        {column.name: parse_as(token_to_null(F.col(column.name)), column.data_type) for column in layout}
+        {column.name: parse_as(token_to_null(F.col(column.name)), column.data_type, date_formats) for column in layout}
     )
 
 

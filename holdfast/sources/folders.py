@@ -1,8 +1,8 @@
 """Folders of delivered files as tables of ``file_id``, ``file_name`` and ``file_content``."""
 
+import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from holdfast.runtime.filesystem import open_in_task, qualified
+from holdfast.runtime.filesystem import exists, open_in_task, qualified, read_text
+from holdfast.runtime.limits import MAX_SMALL_ROWS, collect_at_most
 from holdfast.runtime.scratch import scratch_folder
 from holdfast.runtime.session import shuffle_partitions
+from holdfast.sources.csv_tables import write_csv
 from holdfast.sources.tables import read_table
 
 # A file called "id-17__name" has the id 17. Any other file's id is a hash of its path.
 _ID_PREFIX = r"^id-(-?[0-9]+)__"
-_MAX_NAME_LENGTH = 200
+# The table, hidden in a restored folder, of the names that its files were delivered under.
+_NAMES = "_names"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _HIDDEN = ("_", ".")
 
@@ -75,15 +78,53 @@ def stream_reader(spark: SparkSession, schema: str, files_per_batch: int) -> Dat
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the non-empty files that arrive under ``folder``."""
+    """A stream of the non-empty files that arrive under ``folder``, each with its ``path``."""
     reader = stream_reader(spark, _BINARY_FILE_SCHEMA, files_per_batch).option("recursiveFileLookup", True)
-    return reader.load(folder, format="binaryFile").select(*_describe(F.col("path"), F.col("content")))
+    return reader.load(folder, format="binaryFile").select(*_describe(F.col("path"), F.col("content")), "path")
+
+
+def empty_arrivals(read: DataFrame, checkpoint: str, batch_no: int) -> DataFrame:
+    """The zero-byte files of a stream's batch: those that its checkpoint lists, but whose ``path`` was not ``read``."""
+    spark = read.sparkSession
+    (entry_no,) = re.findall(r'"logOffset":([0-9]+)', read_text(spark, f"{checkpoint}/offsets/{batch_no}"))
+    entry = f"{checkpoint}/sources/0/{entry_no}"
+    listed = spark.read.json(entry if exists(spark, entry) else f"{entry}.compact", "path string, batchId bigint")
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    # A checkpoint writes "file:///a", and a scan "file:/a".
+    paths = listed.where(f"batchId = {entry_no}").select(F.replace(path, F.lit(":///"), F.lit(":/")).alias("path"))
+    unread = paths.join(read, "path", "left_anti")
+    return unread.select(*_describe(F.col("path"), F.lit(b"")), F.lit(None).cast("string").alias("path"))
+
+
+def reread_files(files: DataFrame) -> DataFrame:
+    """The content of a batch's files by their ``path``. A file without one is empty."""
+    stored = collect_at_most(files.select("path").dropna(), MAX_SMALL_ROWS, "files in one batch")
+    empty = files.where("path IS NULL").select("file_id", "file_name", F.lit(b"").alias("file_content"))
+    if not stored:
+        return empty
+    scan = files.sparkSession.read.load([re.sub(r"[][*?{}\\]", r"\\\g<0>", path) for path, in stored], "binaryFile")
+    return scan.select(*_describe(F.col("path"), F.col("content"))).union(empty)
+
+
+def named_as_delivered(files: DataFrame, folder: str) -> DataFrame:
+    """Rows about a folder's files, with the original ``file_name`` if the folder was restored from an archive."""
+    if not exists(files.sparkSession, f"{folder}/{_NAMES}"):
+        return files
+    originals = files.sparkSession.read.schema("file_id bigint, original string").parquet(f"{folder}/{_NAMES}/table")
+    renamed = files.join(originals, "file_id", "left").withColumn("file_name", F.coalesce("original", "file_name"))
+    return renamed.select(files.columns)
+
+
+def report_rejections(rejected: DataFrame, folder: str, output_dir: str) -> None:
+    """List the files of ``folder`` that were set aside in ``<output_dir>/rejected_files``, under their own names."""
+    write_csv(named_as_delivered(rejected, folder).hint("rebalance"), f"{output_dir}/rejected_files")
 
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
     """Restore a table of archived deliveries to files, spread over subfolders so that they can be listed in parallel.
 
-    Tasks write the files. Each appears under its final name only when it is whole, so a retried task is harmless.
+    Tasks write the files. Each appears under its final name only when it is whole, so a retried task is harmless. That
+    name holds only the id: delivered names may be of any length and alphabet, and are kept in a table beside the files.
     """
     root = qualified(archive.sparkSession, folder)
 
@@ -92,17 +133,18 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
         for batch in batches:
             for subfolder in batch["subfolder"].unique():
                 system.create_dir(f"{top}/{subfolder}")
-            for subfolder, file_id, file_name, content in zip(*batch.columns):
+            for subfolder, file_id, content in zip(*batch.columns):
                 draft = f"{top}/{subfolder}/.draft-{uuid.uuid4().hex}"
                 with system.open_output_stream(draft) as target:
                     target.write(content.as_buffer())
-                name = quote(file_name.as_py(), safe=" ")[-_MAX_NAME_LENGTH:]
-                system.move(draft, f"{top}/{subfolder}/id-{file_id}__{name}")
+                system.move(draft, f"{top}/{subfolder}/id-{file_id}__restored")
             yield batch.select(["file_id"])
 
     subfolder = F.pmod(F.xxhash64("file_id"), F.lit(shuffle_partitions(archive.sparkSession))).alias("subfolder")
-    files = archive.select(subfolder, "file_id", "file_name", F.col("file_content").cast("binary"))
+    files = archive.select(subfolder, "file_id", F.col("file_content").cast("binary"))
     files.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+    names = archive.select(F.col("file_id").cast("bigint"), F.col("file_name").alias("original"))
+    names.write.parquet(f"{folder}/{_NAMES}/table", mode="overwrite")
 
 
 def restored_folder(spark: SparkSession, data_dir: str, archive: str) -> str:

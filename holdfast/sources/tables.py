@@ -1,10 +1,11 @@
 """The input tables, stored as ``<data_dir>/<name>.parquet``, and the Parquet sink."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.dates import time_column
 from holdfast.functions.names import named
 from holdfast.runtime.concurrency import map_concurrently
 from holdfast.runtime.filesystem import exists
@@ -23,6 +24,8 @@ CUSTOMER_TABLE_NAMES = (
     "customer_demographics", "transaction_history", "customer_service", "online_activity", "churn_status",
 )
 
+DATE_COLUMNS = ("transaction_date", "interaction_date", "last_login_date")
+
 # What a table must have. Further columns are welcome.
 REQUIRED_COLUMNS = {
     "customer_demographics": (CUSTOMER_KEY, "age"),
@@ -31,6 +34,7 @@ REQUIRED_COLUMNS = {
     "online_activity": (CUSTOMER_KEY, "last_login_date", "login_frequency"),
     "churn_status": (CUSTOMER_KEY, "churn_status"),
     "workbook_files": ("file_id", "file_name", "file_content"),
+    "partner_workbooks": ("file_id", "file_name", "file_content"),
     "csv_extracts": ("file_id", "file_name", "file_content"),
     "labelled_cohort": ("row_id", *COHORT_FEATURES, LABEL),
     "scoring_requests": ("request_id", "received_at", *COHORT_FEATURES),
@@ -56,6 +60,12 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> DataFr
     return df
 
 
+def with_dates_parsed(df: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """A raw table or stream whose date text may also follow the given patterns, with timestamps in its place."""
+    names = [name for name in DATE_COLUMNS if name in df.columns and date_formats]
+    return df.withColumns({name: time_column(df, name, date_formats) for name in names})
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a table lies, or an error that names it."""
     path = f"{data_dir}/{name}.parquet"
@@ -98,9 +108,10 @@ class CustomerTables(NamedTuple):
     labels: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "CustomerTables":
+    def read(cls, spark: SparkSession, data_dir: str, date_formats: Sequence[str] = ()) -> "CustomerTables":
         """Checked scans of the five stored tables."""
-        return cls(*read_tables(spark, data_dir, *CUSTOMER_TABLE_NAMES))
+        tables = read_tables(spark, data_dir, *CUSTOMER_TABLE_NAMES)
+        return cls(*(with_dates_parsed(table, date_formats) for table in tables))
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> "CustomerTables":

@@ -48,6 +48,16 @@ def writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStre
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
+def start_stateful(
+    changes: DataFrame, apply: Callable[[DataFrame, int], None], output_dir: str, interval: str | None
+) -> StreamingQuery:
+    """Hand every batch of a stateful stream's changes to ``apply``, which must compute all of it."""
+    spark = changes.sparkSession
+    unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    with session_settings(spark, unset):
+        return writer(changes, f"{output_dir}/_checkpoint", interval).outputMode("update").foreachBatch(apply).start()
+
+
 def start_merging(
     changes: DataFrame,
     table: MergeTable,
@@ -62,10 +72,7 @@ def start_merging(
             # The table took this batch before a stop. It must still run, for the stream's state to catch up.
             batch.write.format("noop").mode("append").save()
 
-    spark = changes.sparkSession
-    unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    with session_settings(spark, unset):
-        return writer(changes, f"{output_dir}/_checkpoint", interval).outputMode("update").foreachBatch(apply).start()
+    return start_stateful(changes, apply, output_dir, interval)
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], output_dir: str, interval: str | None) -> StreamJob:

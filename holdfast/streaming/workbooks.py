@@ -1,71 +1,87 @@
 """Loading workbooks as they arrive in a folder, each content once however often it is sent."""
 
 import math
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.names import named
 from holdfast.operators.deduplication import greatest_per_key
 from holdfast.operators.joins import look_up
 from holdfast.runtime.concurrency import run_concurrently
 from holdfast.runtime.filesystem import make_folder
 from holdfast.runtime.scratch import materialize, output_folder, short_lived_folder
-from holdfast.sources.folders import empty_files, unpack_files, watch_files
+from holdfast.sources.folders import empty_arrivals, named_as_delivered, reread_files, unpack_files, watch_files
 from holdfast.sources.merge_table import Batch, MergeTable
-from holdfast.sources.tables import read_table
-from holdfast.sources.workbooks import CUSTOMER_SHEETS, OK, load_workbooks, rejections
-from holdfast.streaming.jobs import StreamJob, writer
+from holdfast.sources.open_layout import (
+    CELL_COUNTS,
+    COLUMN_KEY,
+    add_up_counts,
+    column_kinds,
+    count_cells,
+    open_layout,
+    required_columns,
+)
+from holdfast.sources.tables import CUSTOMER_KEY, read_table
+from holdfast.sources.workbook_cells import stored_flag, typed_cell
+from holdfast.sources.workbooks import (
+    CUSTOMER_SHEETS,
+    PARTNER_DATE_FORMATS,
+    DecodedWorkbooks,
+    Sheet,
+    SheetColumn,
+    decode_workbooks,
+    rejections,
+)
+from holdfast.streaming.jobs import StreamJob, first_arrivals, start_stateful
 from holdfast.streaming.replay import BATCHES
 
 DIGEST = "content_digest"
-_FILE = "file_id bigint, file_name string"
 _ROW_COUNTS = ("customer_rows", "transaction_rows", "service_rows", "online_rows", "label_rows")
+# The readings of a cell that are stored side by side, by the type of column that each one serves.
+_READINGS = {"double": "number_value", "string": "text_value", "boolean": "flag_value"}
+_READING_FIELDS = ", ".join(f"{name}: {data_type}" for data_type, name in _READINGS.items())
 
 
 class WorkbookStore:
-    """The stored tables: one per sheet, all delivered files, the rejected ones, and a verdict per distinct content."""
-
-    def __init__(self, spark: SparkSession, output_dir: str):
-        def table(name: str, schema: str, *keys: str) -> MergeTable:
-            merge = partial(greatest_per_key, keys=keys) if keys else None
-            return MergeTable(spark, f"{output_dir}/{name}", schema, keys, merge)
-
-        self.sheets = {}
-        for sheet in CUSTOMER_SHEETS:
-            columns = ", ".join(f"{column.name} {column.data_type}" for column in sheet.columns)
-            self.sheets[sheet.table] = table(sheet.table, f"file_id bigint, row_no bigint, {columns}")
-        self.deliveries = table("deliveries", f"{_FILE}, {DIGEST} string", "file_id")
-        self.rejected = table("rejected_files", f"{_FILE}, status string, problem string", "file_id")
-        self.contents = table("contents", f"{DIGEST} string, status string, problem string, sheet_rows array<bigint>")
-
-    def load(self, batch: Batch, files: DataFrame) -> None:
-        """Take in one batch of files. Only digests are shuffled, and only one copy of each new content is decoded.
-
-        ``contents`` is written last. Until then a replay finds the same contents new, and tables that already hold
-        the batch pass it over.
+    """The stored tables: one per sheet with its standard columns, all delivered files, and a verdict per content."""
+
+    def __init__(self, spark: SparkSession, output_dir: str, date_formats: Sequence[str] = ()):
+        def keyed(name: str, schema: str, key: str) -> MergeTable:
+            return MergeTable(spark, f"{output_dir}/{name}", schema, [key], partial(greatest_per_key, keys=[key]))
+
+        self.date_formats = date_formats
+        self.sheets = {
+            sheet.table: MergeTable(spark, f"{output_dir}/{sheet.table}", self._schema(sheet))
+            for sheet in CUSTOMER_SHEETS
+        }
+        self.deliveries = keyed("deliveries", f"file_id bigint, file_name string, {DIGEST} string", "file_id")
+        verdict = "status string, problem string, sheet_rows array<bigint>"
+        self.contents = keyed("contents", f"{DIGEST} string, {verdict}", DIGEST)
+
+    def _schema(self, sheet: Sheet) -> str:
+        columns = ", ".join(f"{column.name} {column.data_type}" for column in sheet.columns)
+        return f"file_id bigint, row_no bigint, {columns}"
+
+    def _changes(self, decoded: DecodedWorkbooks) -> list[tuple[MergeTable, DataFrame]]:
+        return [(self.sheets[name], rows) for name, rows in decoded.tables(CUSTOMER_SHEETS, self.date_formats).items()]
+
+    def load(self, batch: Batch, deliveries: DataFrame, first_copies: DataFrame, scratch: str) -> None:
+        """Take in a batch's ``deliveries``, and decode the ``first_copies`` of the contents that are new in it.
+
+        ``contents`` is written last. Until then a replay comes here again, and tables that hold the batch pass it over.
         """
-        if not self.contents.holds(batch):
-            with short_lived_folder(files.sparkSession, "workbooks") as scratch:
-                self._load(batch, files, scratch)
-
-    def _load(self, batch: Batch, files: DataFrame, scratch: str) -> None:
-        digest = F.sha2("file_content", 256).alias(DIGEST)
-        arrivals = materialize(files.select("file_id", "file_name", digest).hint("rebalance"), folder=scratch)
-        known = self.contents.read()
-        first_copies = arrivals.groupBy(DIGEST).agg(F.min("file_id").alias("file_id"))
-        new = materialize(first_copies.join(known, DIGEST, "left_anti"), folder=scratch)
-        loaded = load_workbooks(look_up(files, new, ["file_id"]).where(F.col(DIGEST).isNotNull()), scratch=scratch)
-
-        verdicts = loaded.verdicts.join(new, "file_id").select(*known.columns)
-        faults = known.unionByName(verdicts).where(F.col("status") != OK).drop("sheet_rows")
-        run_concurrently(
-            files.sparkSession,
-            *(partial(self.sheets[name].apply, batch, rows) for name, rows in loaded.tables.items()),
-            partial(self.deliveries.apply, batch, arrivals),
-            lambda: self.rejected.apply(batch, rejections(look_up(arrivals, faults, [DIGEST]))),
-        )
-        self.contents.apply(batch, verdicts)
+        decoded = decode_workbooks(reread_files(first_copies), scratch)
+        changes = [*self._changes(decoded), (self.deliveries, deliveries.select("file_id", "file_name", DIGEST))]
+        run_concurrently(deliveries.sparkSession, *(partial(table.apply, batch, rows) for table, rows in changes))
+        verdicts = decoded.verdicts.join(first_copies.select("file_id", DIGEST), "file_id")
+        self.contents.apply(batch, verdicts.select(DIGEST, "status", "problem", "sheet_rows").distinct())
+
+    def rejected(self) -> DataFrame:
+        """Every delivered file that was not accepted, with its reason."""
+        return rejections(look_up(self.deliveries.read(), self.contents.read(), [DIGEST]))
 
     def summary(self) -> DataFrame:
         """Per distinct content: its first file, how often it came, its status, and the rows loaded from each sheet."""
@@ -76,23 +92,118 @@ class WorkbookStore:
         return copies.join(self.contents.read(), DIGEST).select(DIGEST, "first_file_id", "deliveries", "status", *rows)
 
 
-def start_workbook_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = 10_000, interval: str | None = None
-) -> StreamJob:
-    """Watch ``input_dir``, into which whole files must be moved, and load them into a ``WorkbookStore``."""
-    store = WorkbookStore(spark, output_dir)
+class GrowingWorkbookStore(WorkbookStore):
+    """A store whose tables gain columns, and widen their types, as arriving files demand.
+
+    Each value outside the required columns is stored in every reading that its column may come to need, and ``columns``
+    counts the kinds of cell seen so far. So one late word turns a column into text without a row being rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, date_formats: Sequence[str] = ()):
+        super().__init__(spark, output_dir, date_formats)
+        schema = ", ".join(["part int", "header string", *(f"{name} bigint" for name in CELL_COUNTS)])
+        self.columns = MergeTable(spark, f"{output_dir}/columns", schema, COLUMN_KEY, add_up_counts)
+
+    def _schema(self, sheet: Sheet) -> str:
+        required = super()._schema(sheet._replace(columns=required_columns(sheet)))
+        return f"{required}, others map<string, struct<{_READING_FIELDS}>>"
+
+    def _changes(self, decoded: DecodedWorkbooks) -> list[tuple[MergeTable, DataFrame]]:
+        def readings(_: Column, cell: Column) -> Column:
+            values = typed_cell(cell, "double"), typed_cell(cell, "string"), stored_flag(cell)
+            return F.struct(*(value.alias(name) for value, name in zip(values, _READINGS.values())))
+
+        def rows(part: int, sheet: Sheet) -> DataFrame:
+            required = required_columns(sheet)
+            others = F.map_filter("cells", lambda header, _: ~header.isin([column.header for column in required]))
+            stored = F.transform_values(others, readings).alias("others")
+            return decoded.table(part, required, self.date_formats, stored)
+
+        appended = [(self.sheets[sheet.table], rows(part, sheet)) for part, sheet in enumerate(CUSTOMER_SHEETS)]
+        return [*appended, (self.columns, count_cells(decoded, self.date_formats))]
+
+    def layout(self) -> list[Sheet]:
+        """The columns and types that the files loaded so far demand."""
+        return open_layout(column_kinds(self.columns.read()))
 
-    def load(files: DataFrame, batch_no: int) -> None:
-        # A zero-byte file starts a batch but has no row in it, so these are looked up in the folder.
-        store.load(batch_no, empty_files(spark, input_dir).unionByName(files))
+    def table(self, sheet: Sheet) -> DataFrame:
+        """All stored rows of a sheet of the ``layout``, with each of its columns as a typed column."""
 
-    arriving = writer(watch_files(spark, input_dir, files_per_batch), f"{output_dir}/_checkpoint", interval)
-    return StreamJob([arriving.foreachBatch(load).start()], store.summary)
+        def value(column: SheetColumn) -> Column:
+            if column.required:
+                return F.col(column.name)
+            return F.col("others")[column.header][_READINGS[column.data_type]].alias(column.name)
+
+        return self.sheets[sheet.table].read().select("file_id", "row_no", *map(value, sheet.columns))
+
+    def other_values(self) -> DataFrame:
+        """One row per value of the tables outside their required columns, in the field for its column's type."""
+
+        def entry(column: SheetColumn) -> Column:
+            fields = [named(column.name) if own == column.data_type else F.lit(None).cast(own) for own in _READINGS]
+            return F.struct(F.lit(column.header), *fields).cast(f"struct<column_name: string, {_READING_FIELDS}>")
+
+        def listing(sheet: Sheet) -> DataFrame:
+            entries = F.array(*(entry(column) for column in sheet.columns if not column.required))
+            listed = F.inline(entries.cast(f"array<struct<column_name: string, {_READING_FIELDS}>>"))
+            return self.table(sheet).select("file_id", F.lit(sheet.name).alias("sheet"), "row_no", CUSTOMER_KEY, listed)
+
+        values = reduce(DataFrame.union, map(listing, self.layout())).dropna(how="all", subset=list(_READINGS.values()))
+        return values.join(self.deliveries.read(), "file_id").select(
+            DIGEST, "sheet", "row_no", "column_name", CUSTOMER_KEY, *_READINGS.values()
+        )
+
+
+def _sightings(files: DataFrame) -> DataFrame:
+    """Two rows per file, without its bytes: one as a ``delivery`` of its own, and one, with none, for its content."""
+    return files.select(
+        F.sha2("file_content", 256).alias(DIGEST), F.struct("file_id", "file_name", "path").alias("file")
+    ).withColumn("delivery", F.explode(F.array("file.file_id", F.lit(None))))
+
+
+def start_workbook_ingest(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    files_per_batch: int = 10_000,
+    interval: str | None = None,
+    store: WorkbookStore | None = None,
+) -> StreamJob:
+    """Watch ``input_dir``, into which whole files must be moved, and load them into a store under ``output_dir``.
+
+    The stream's state knows which contents have come before, so a batch costs its own files and reads no history.
+    """
+    store = store or WorkbookStore(spark, output_dir)
+
+    def load(news: DataFrame, batch_no: int) -> None:
+        with short_lived_folder(spark, "workbooks") as scratch:
+            # This must run even for a batch that the store already holds, for the stream's state to catch up.
+            news = materialize(news.hint("rebalance"), folder=scratch)
+            if not store.contents.holds(batch_no):
+                unread = empty_arrivals(news.select("file.path"), f"{output_dir}/_checkpoint", batch_no)
+                files = news.unionByName(_sightings(unread)).select(DIGEST, "delivery", "file.*")
+                deliveries = named_as_delivered(files.where("delivery IS NOT NULL"), input_dir)
+                store.load(batch_no, deliveries, files.where("delivery IS NULL"), scratch)
+
+    news = first_arrivals(_sightings(watch_files(spark, input_dir, files_per_batch)), [DIGEST, "delivery"])
+    return StreamJob([start_stateful(news, load, output_dir, interval)], store.summary)
+
+
+def _replay(archive: DataFrame, output_dir: str | None, make_store: Callable[..., WorkbookStore]) -> WorkbookStore:
+    spark = archive.sparkSession
+    output_dir = output_folder(spark, output_dir)
+    inbox, store = make_folder(spark, f"{output_dir}/replay/workbooks"), make_store(spark, output_dir)
+    unpack_files(archive, inbox)
+    start_workbook_ingest(spark, inbox, output_dir, max(1, math.ceil(archive.count() / BATCHES)), store=store).finish()
+    return store
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What was loaded from each distinct workbook after the archived deliveries have streamed in."""
-    archive, output_dir = read_table(spark, data_dir, "workbook_files"), output_folder(spark, output_dir)
-    inbox = make_folder(spark, f"{output_dir}/replay/workbook_files")
-    unpack_files(archive, inbox)
-    return start_workbook_ingest(spark, inbox, output_dir, max(1, math.ceil(archive.count() / BATCHES))).finish()
+    return _replay(read_table(spark, data_dir, "workbook_files"), output_dir, WorkbookStore).summary()
+
+
+def stream_workbook_schema_growth(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every value of the partners' own columns, as the stored tables hold it after their workbooks have streamed in."""
+    make_store = partial(GrowingWorkbookStore, date_formats=PARTNER_DATE_FORMATS)
+    return _replay(read_table(spark, data_dir, "partner_workbooks"), output_dir, make_store).other_values()

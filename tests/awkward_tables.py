@@ -1,6 +1,7 @@
-"""A copy of the smallest tables with awkward rows added. Every added row is made up for the tests."""
+"""A copy of the smallest tables with awkward rows added, in files of uneven size. The added rows are made up."""
 
 from datetime import datetime
+from itertools import pairwise
 from math import nan
 from pathlib import Path
 
@@ -82,5 +83,7 @@ def write_awkward_tables(source_dir: str, folder: Path) -> str:
         table = pq.read_table(f"{source_dir}/{name}.parquet")
         added = [dict(zip(table.column_names, row, strict=True)) for row in ADDED_ROWS.get(name, [])]
         whole = pa.concat_tables([table, pa.Table.from_pylist(added, table.schema)])
-        pq.write_table(whole, folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for no, (start, end) in enumerate(pairwise(round(share * len(whole)) for share in (0, 0.55, 0.63, 1))):
+            pq.write_table(whole[start:end], folder / f"{name}.parquet" / f"part-{no}.parquet")
     return str(folder)

@@ -4,12 +4,14 @@ import re
 from datetime import datetime
 
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdfast.functions.missing import MISSING_TOKENS
 from holdfast.plans import extracts
 from holdfast.runtime.limits import small_table
+from holdfast.runtime.session import session_settings
 from holdfast.sources.csv_tables import read_csv, write_csv
 from holdfast.sources.extracts import CUSTOMER_EXTRACT, infer_extract_schemas, scan_extracts
 from tests.helpers import assert_rows, csv_rows, stored
@@ -165,3 +167,28 @@ def test_types_of_a_foreign_file_are_inferred_past_missing_tokens(spark, tmp_pat
     table = read_csv(spark, str(tmp_path / "table.csv"))
     assert [data_type for _, data_type in table.dtypes] == ["bigint", "double", "boolean", "string", "double"]
     assert_rows(table, [(1, None, True, "a", None), (None, 2.5, None, "3", None)])
+
+
+def test_files_whose_headers_differ_in_order_fail_the_scan(spark, tmp_path):
+    for name, text in {"a.csv": "Age,Churn,x,X\n55,0,1,2\n", "b.csv": "Age,Churn,x,X\r\n31,1,3,4\r\n"}.items():
+        (tmp_path / name).write_bytes(text.encode())
+    assert_rows(read_csv(spark, str(tmp_path)).select("X~2", "Age"), [(2, 55), (4, 31)])
+    (tmp_path / "c.csv").write_text("Churn,Age,x,X\n0,55,5,6\n")
+    with pytest.raises(Exception, match="c.csv"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
+def test_a_file_without_line_breaks_in_fields_is_shared_by_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("n,word\n" + "".join(f'{no},"a,b"\n' for no in range(5000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        table = read_csv(spark, str(tmp_path), line_breaks=False)
+        assert table.selectExpr("spark_partition_id()").distinct().count() > 4
+        assert_rows(table, [(no, "a,b") for no in range(5000)])
+
+
+def test_a_rejected_file_is_reported_under_its_delivered_name(spark, tmp_path, out):
+    name = "Zürich (north)/100% " + "größer" * 100 + ".csv"
+    archive = files_of(spark, "Age\n1\n", "Churn\n1\n").replace("name", name)
+    archive.write.parquet(str(tmp_path / "csv_extracts.parquet"))
+    assert extracts.csv_scan(spark, str(tmp_path), out).count() == 1
+    assert csv_rows(f"{out}/rejected_files")[1:] == [["0", name, "no Churn column"]]

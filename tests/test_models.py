@@ -1,9 +1,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 
-from holdfast.learning import boosting
+from holdfast.learning import examples, kernel_svm
 from holdfast.learning.examples import Balance, TrainingSet
 from holdfast.learning.families import (
     BOOSTING,
@@ -15,10 +16,12 @@ from holdfast.learning.families import (
     fit_candidates,
     most_important_features,
 )
+from holdfast.learning.importance import shuffled_variants
+from holdfast.learning.stages import VECTOR
 from holdfast.plans import experiments, scoring
 from holdfast.sources.tables import COHORT_FEATURES
 from holdfast.streaming.scoring import stream_scoring
-from tests.helpers import assert_rows, auc, balanced_logistic, logistic_scores, standardized, stored
+from tests.helpers import assert_rows, auc, balanced_logistic, csv_rows, logistic_scores, standardized, stored
 
 FEATURES = list(COHORT_FEATURES)
 RING_FEATURES = ["x", "y", "noise", "constant"]
@@ -65,39 +68,81 @@ def test_non_linear_families_separate_rings_and_all_score_the_same_when_reloaded
         assert not shares
 
 
-def test_the_first_boosted_tree_is_the_greedy_one_with_newton_leaves(spark):
+def test_every_boosted_tree_is_the_greedy_one_for_the_current_residuals(spark):
     random = np.random.default_rng(4)
     points = random.integers(9, size=(500, 3)).astype(float)
     labels = (points[:, 0] * points[:, 1] + 15 * random.normal(size=500) > 25).astype(int)
     rows = spark.createDataFrame(pd.DataFrame(points, columns=list("abc")).assign(row_id=range(500), churn=labels))
-    prior = labels.mean()
 
-    def leaf_means(members: np.ndarray, depth: int) -> np.ndarray:
+    def tree(targets: np.ndarray, members: np.ndarray = np.ones(500, bool), depth: int = 3) -> np.ndarray:
         sides = [members & (column <= value) for column in points.T for value in np.unique(column[members])[:-1]]
-        if depth == 0:
-            return members * labels[members].mean()
+        if depth == 0 or not sides:
+            return members * targets[members].mean()
         left = max(
-            sides, key=lambda side: sum(labels[part].sum() ** 2 / part.sum() for part in (side, members & ~side))
+            sides, key=lambda side: sum(targets[part].sum() ** 2 / part.sum() for part in (side, members & ~side))
         )
-        return leaf_means(left, depth - 1) + leaf_means(members & ~left, depth - 1)
+        return tree(targets, left, depth - 1) + tree(targets, members & ~left, depth - 1)
 
-    logits = np.log(prior / (1 - prior)) + 0.3 * (leaf_means(np.ones(500, bool), 3) - prior) / (prior * (1 - prior))
+    signs = 2.0 * labels - 1
+    margins = tree(signs)
+    for _ in range(4):
+        margins += 0.3 * tree(4 * signs / (1 + np.exp(2 * signs * margins)))
     model = fit_candidate(
-        TrainingSet.of(rows, list("abc"), Balance.NONE), Candidate(BOOSTING, trees=1, learning_rate=0.3)
+        TrainingSet.of(rows, list("abc"), Balance.NONE), Candidate(BOOSTING, trees=5, learning_rate=0.3)
     )
-    assert model.transform(rows).toPandas()["score"].to_numpy() == pytest.approx(1 / (1 + np.exp(-logits)))
+    assert model.transform(rows).toPandas()["score"].to_numpy() == pytest.approx(1 / (1 + np.exp(-2 * margins)))
 
 
-def test_boosting_gives_the_same_model_however_its_passes_are_shared_and_summed(spark, ring_set, monkeypatch):
-    short, long = Candidate(BOOSTING, trees=5, learning_rate=0.1), Candidate(BOOSTING, trees=7, learning_rate=0.5)
-    alone = fit_candidate(ring_set, short)
-    monkeypatch.setattr(boosting, "partitions_for", lambda *_: 4)
-    monkeypatch.setattr(boosting, "_FAN_IN", 2)
-    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
-    spread = TrainingSet(ring_set.scaler, ring_set.rows.repartition(3), ring_set.class_rows, 3, ring_set.seed)
-    other = TrainingSet.of(rings(spark, 2), ["x"], Balance.NONE)
-    shared = fit_candidates([other, spread], [long, short])[1][1]
-    assert_rows(shared.transform(rings(spark, 0)), alone.transform(rings(spark, 0)).collect())
+def test_a_short_ensemble_read_off_a_long_one_equals_its_own_fit(spark, ring_set):
+    short, long = (Candidate(BOOSTING, trees=trees, learning_rate=0.1) for trees in (4, 7))
+    shared = fit_candidates(ring_set, [long, Candidate(BOOSTING, trees=2, learning_rate=0.5), short])[2]
+    assert_rows(shared.transform(rings(spark, 1)), fit_candidate(ring_set, short).transform(rings(spark, 1)).collect())
+
+
+def test_a_forest_does_not_depend_on_the_cores_or_the_layout(spark, monkeypatch):
+    def scores(cores: int) -> list:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        data = TrainingSet.of(rings(spark, 0).repartition(cores), RING_FEATURES, max_fit_rows=300)
+        return fit_candidate(data, Candidate(FOREST, trees=20)).transform(rings(spark, 1)).collect()
+
+    monkeypatch.setattr(examples, "_MIN_ROWS_PER_TASK", 100)
+    assert scores(2) == scores(8)
+
+
+def test_a_bounded_fit_keeps_class_shares_and_still_scores_every_row(spark, small_dir):
+    assert examples.fit_quotas({0: 8000, 1: 2000}, 500) == {0: 400, 1: 100}
+    assert examples.fit_quotas({0: 30, 1: 10**9}, 500) == {0: 30, 1: 470}
+    data = TrainingSet.of(rings(spark, 0), RING_FEATURES, Balance.NONE, max_fit_rows=100)
+    assert dict(data.rows.groupBy("churn").count().collect()) == data.class_rows == {0: 80, 1: 20}
+    assert scoring.score_forest(spark, small_dir, max_fit_rows=100).where("score BETWEEN 0 AND 1").count() == 2000
+
+
+def test_the_kernel_width_and_the_sigmoid_of_out_of_fold_margins(ring_set, monkeypatch, caplog):
+    fits, fit_linear = [], kernel_svm._fit_linear
+
+    def recorded(rows, size, c):
+        model = fit_linear(rows, size, c)
+        fits.append((rows.select(examples.DRAW).toPandas()[examples.DRAW], size, model))
+        return model
+
+    monkeypatch.setattr(kernel_svm, "_fit_linear", recorded)
+    monkeypatch.setattr(kernel_svm, "MAX_ITERATIONS", 3)
+    _, kernel, _, verdict = fit_candidate(ring_set, Candidate(SVM, c=1.0, landmarks=16)).stages
+    assert "did not converge in 3 iterations" in caplog.text
+    entries = np.array([row[VECTOR] for row in ring_set.rows.collect()])
+    assert kernel.getOrDefault("gamma") == pytest.approx(1 / (4 * entries.var()))
+    assert len(kernel.getOrDefault("landmarks")) == 16
+
+    rows = kernel.transform(ring_set.rows).toPandas().rename(columns={"churn": "actual"})
+    for seen, size, model in fits:
+        unseen = ~rows[examples.DRAW].isin(seen)
+        rows.loc[unseen, "margin"] = [model.coefficients.dot(own) + model.intercept for own in rows[VECTOR][unseen]]
+        assert size == len(seen)
+    assert len(fits) == 6 and rows["margin"].notna().all()
+    count = ring_set.class_rows[1]
+    chances = 1 / (1 + np.exp(-verdict.getOrDefault("slope") * rows["margin"] - verdict.getOrDefault("intercept")))
+    errors = chances - (rows["actual"] * count + 1) / (count + 2)
+    assert [errors.mean(), (errors * rows["margin"]).mean()] == pytest.approx([0, 0], abs=1e-7)
 
 
 @pytest.mark.parametrize(
@@ -196,3 +241,30 @@ def test_login_behaviour_is_among_the_top_features(spark, small_dir):
     ranks, names, shares = zip(*sorted(experiments.top_features(spark, small_dir).collect()))
     assert ranks == tuple(range(1, 21)) and list(shares) == sorted(shares, reverse=True) and sum(shares) <= 1
     assert {"login_frequency", "days_since_last_login"} <= set(names[:10])
+
+
+def test_a_shuffle_permutes_one_feature_and_leaves_the_rest(spark):
+    rows = spark.range(200).selectExpr("id AS row_id", "int(id % 2) AS churn", "double(id) AS a", "-1d * id AS b")
+    variants = shuffled_variants(rows, ["a", "b"], 3, seed=1).toPandas()
+    assert_rows(shuffled_variants(rows.repartition(3), ["a", "b"], 3, seed=1), variants.itertuples(index=False))
+    assert len(variants.drop_duplicates(["a", "b"])) > 0.95 * 6 * 200
+    for (_, changed), own in variants.groupby(["shuffle", "feature_no"]):
+        assert sorted(own["a"]) == sorted(-own["b"]) == list(range(200)) and abs(own["a"].corr(own["b"])) < 0.25
+        assert (own["a" if changed else "b"] % 2 == own["churn"]).all()
+
+
+def test_shuffling_shows_which_features_a_model_needs(spark, small_dir):
+    result = experiments.permutation_importance(spark, small_dir).toPandas().sort_values("feature_rank")
+    assert len(result) == 24 and (result["test_rows"] == 400).all() and (result["base_auc"] > 0.67).all()
+    for _, own in result.set_index("feature").groupby("model"):
+        assert own["importance"]["survey_rating"] > 0.09 and own["importance"]["monthly_fee"] == 0
+        assert own["feature_rank"].tolist() == list(range(1, 13)) and own["importance"].is_monotonic_decreasing
+
+
+def test_the_banks_models_carry_over_to_the_partners_customers(spark, small_dir, out):
+    by_model = experiments.external_validation(spark, small_dir, out).toPandas().groupby("model")
+    assert len(by_model) == 4 and by_model.size().nunique() == 1 and by_model["validation_auc"].max().max() > 0.67
+    for _, own in by_model:
+        assert own["validation_auc"].to_numpy() == pytest.approx(auc(own["churn"], own["score"]))
+        assert own["validation_auc"].between(0.6, 0.88).all() and own["score"].between(0, 1).all()
+    assert csv_rows(f"{out}/comparison")[0][:4] == ["model", "test_accuracy", "test_auc", "validation_auc"]

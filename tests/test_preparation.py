@@ -1,12 +1,16 @@
 from datetime import datetime
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.learning.preparation import Preparation, column_modes
 from holdfast.learning.scaling import Standardizer
+from holdfast.operators.calibration import fit_sigmoids
+from holdfast.operators.insight import signal_per_feature
 from holdfast.plans.features import run_feature_stage
-from holdfast.plans.preparation import run_preparation_stage
+from holdfast.plans.preparation import prepare_new_customers, run_preparation_stage, store_prepared
 from holdfast.runtime.limits import small_table
 from tests.helpers import assert_rows, csv_rows
 from tests.worked_example import by_customer, customer_tables
@@ -42,17 +46,15 @@ def test_an_unseen_category_sets_no_indicator_and_case_matters(spark):
     encoded = preparation.transform(
         small_table(spark, [(7, "new", None, True), (8, None, 5, None), (9, "f", 0, None)], schema)
     )
-    assert encoded.columns == ["customer_id", "x", "a.b_F", "a.b_f~2"]
-    assert_rows(encoded, [(7, 1.5, 0.0, 0.0), (8, 5.0, 1.0, 0.0), (9, 0.0, 0.0, 1.0)])
+    assert preparation.feature_columns() == ["x", "a.b_F", "a.b_f~2"]
+    assert_rows(encoded, [(7, [1.5, 0.0, 0.0]), (8, [5.0, 1.0, 0.0]), (9, [0.0, 0.0, 1.0])])
 
 
 def test_a_table_without_text_is_accepted(spark):
     table = spark.range(3)
     preparation = Preparation.fit(table)
-    assert_rows(
-        preparation.transform(table).withColumn("set", preparation.active_indicators()),
-        [(float(no), []) for no in range(3)],
-    )
+    assert_rows(preparation.transform(table), [([float(no)],) for no in range(3)])
+    assert_rows(preparation.encode(table).select("id", "indicators"), [(float(no), []) for no in range(3)])
 
 
 def test_a_column_without_any_value_is_named(spark):
@@ -63,9 +65,45 @@ def test_a_column_without_any_value_is_named(spark):
         column_modes(spark.range(3).withColumn("hollow", F.lit("")), ["hollow"])
 
 
-def test_too_many_categories_are_an_error_and_not_a_shortened_encoding(spark):
-    with pytest.raises(ValueError, match="more than 5 categories to encode in note"):
-        Preparation.fit(spark.range(6).selectExpr("string(id) AS note"), max_indicators=5)
+def test_twenty_thousand_categories_are_encoded_saved_and_written(spark, tmp_path, out):
+    demographics = spark.range(20_003).selectExpr(
+        "id AS customer_id", "40 AS age", "1.5d AS account_balance", "'F' AS gender", "'Single' AS marital_status",
+        "'Low' AS income_level", "format_string('job %05d', if(id = 20000, 19999, id)) AS occupation",
+    )
+    demographics.write.parquet(str(tmp_path / "customer_demographics.parquet"))
+    labels = spark.range(20_000).selectExpr("id AS customer_id", "0 AS churn_status")
+    labels.write.parquet(str(tmp_path / "churn_status.parquet"))
+    usual = ["gender_F", "marital_status_Single", "income_level_Low"]
+    assert_rows(
+        prepare_new_customers(spark, str(tmp_path), out).drop("age", "account_balance"),
+        [(20_000, [*usual, "occupation_job 19999"], 0), (20_001, usual, 1), (20_002, usual, 1)],
+    )
+
+    some = demographics.where("customer_id IN (0, 777, 19999)").withColumn("churn", F.lit(1))
+    store_prepared(some, Preparation.load(f"{out}/preparation"), f"{out}/wide")
+    header, *records = csv_rows(f"{out}/wide/prepared")
+    assert {len(record) for record in records} == {len(header)} == {2 + 3 + 20_000 + 1}
+    assert sorted([name for name, field in zip(header, record) if field == "1.0"] for record in records) == [
+        [*usual, f"occupation_job {no:05d}"] for no in (0, 777, 19_999)
+    ]
+
+
+def test_a_vocabulary_too_large_to_broadcast_encodes_alike(spark, monkeypatch):
+    table = spark.range(40).selectExpr("id AS customer_id", "string(id % 7) AS a", "string(id) AS b")
+    preparation = Preparation.fit(table.where("customer_id < 30"))
+    expected = preparation.transform(table).collect()
+    for module in ("learning.preparation", "operators.joins"):
+        monkeypatch.setattr(f"holdfast.{module}.copy_if_small", lambda *_: None)
+    assert_rows(preparation.transform(table), expected)
+
+
+def test_a_constant_stays_constant_across_uneven_partitions(spark):
+    parts = [spark.range(size, numPartitions=1) for size in (1100, 900, 170, 110)]
+    columns = "1 AS g", "4.99d AS fee", "0.7d AS margin", "int(id % 2) AS churn"
+    table = reduce(DataFrame.union, parts).selectExpr(*columns)
+    assert table.select(*Standardizer.fit(table, ["fee", "margin"]).standardized()).distinct().collect() == [(0, 0)]
+    assert fit_sigmoids(table.withColumnRenamed("churn", "actual"), ["g"]).isEmpty()
+    assert signal_per_feature(table, ["fee", "margin"]).where("correlation IS NULL").count() == 2
 
 
 def test_standardizing_uses_the_population_deviation_and_ignores_constants(spark):

@@ -121,7 +121,8 @@ def test_approximate_neighbours_cope_with_awkward_points_in_any_layout(spark, mo
 
 def test_the_report_reaches_its_recall_on_a_class_that_spans_many_leaves(spark, tmp_path):
     points = np.random.default_rng(5).normal(size=(40_000, len(COHORT_FEATURES)))
-    cohort = pd.DataFrame(points, columns=COHORT_FEATURES).assign(row_id=range(40_000), churn=[1] * 16_000 + [0] * 24_000)
+    labels = [1] * 16_000 + [0] * 24_000
+    cohort = pd.DataFrame(points, columns=COHORT_FEATURES).assign(row_id=range(40_000), churn=labels)
     cohort.to_parquet(tmp_path / "labelled_cohort.parquet")
     found = sampling.minority_neighbours_approx(spark, str(tmp_path)).toPandas()
     minority = standardized(points, points)[:16_000]

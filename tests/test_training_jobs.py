@@ -98,3 +98,24 @@ def test_the_command_line_runs_any_report(spark, tiny_dir, out):
     assert {"customer_features", "stream_scoring", "grid_search"} <= set(cli.reports())
     cli.main(["report", "confusion_matrix", "--tables", tiny_dir, "--output", out], spark)
     assert spark.read.parquet(f"{out}/confusion_matrix.parquet").count() == 28
+
+
+def test_training_on_the_command_line_with_a_validation_table(spark, tmp_path, out):
+    def export(name: str, rows: int, header: str) -> str:
+        churn = [int(no % 4 == 0) for no in range(rows)]
+        lines = [f"{no},{no % 3 + 5 * left},0{1 + no % 9}/31/2024,{left},g{no % 5}" for no, left in enumerate(churn)]
+        (tmp_path / name).write_text("\n".join([f"CustomerID,Calls,LastLoginDate,Churn,{header}", *lines]))
+        return str(tmp_path / name)
+
+    own, foreign = export("own.csv", 120, "Group"), export("foreign.csv", 30, "Other")
+    cli.main(["prepare", "--input", own, "--output", out, "--date-format", "MM/dd/yyyy", "--single-line"], spark)
+    command = ["train", "--input", f"{out}/prepared", "--preparation", f"{out}/preparation", "--output", out]
+    command += ["--grid", json.dumps([{"model": LOGISTIC, "c": 1.0}]), "--max-fit-rows", "60"]
+    cli.main([*command, "--validation", foreign], spark)
+    comparison = dict(zip(*csv_rows(f"{out}/comparison")))
+    assert (comparison["train_rows"], comparison["validation_auc"]) == ("96", "1.0")
+    assert "synthetic_auc" not in comparison
+
+    (tmp_path / "unlabelled.csv").write_text("Calls\n1\n")
+    with pytest.raises(ValueError, match="churn is missing from the validation table"):
+        cli.main([*command, "--validation", str(tmp_path / "unlabelled.csv")], spark)
