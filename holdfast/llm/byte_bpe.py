@@ -72,10 +72,10 @@ def read_ranks(path: str) -> list[bytes]:
 
 
 def sentencepiece_model(tokens: Sequence[bytes]) -> bytes:
-    """A serialised BPE model whose ids are the tokens' ranks. The unknown piece that it must have comes last, unused."""
+    """A serialised BPE model whose ids are the tokens' ranks. The unknown piece that it must have comes last."""
     if not {bytes([byte]) for byte in range(256)} <= set(tokens):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-    pieces = [_message(_PIECE, piece=_as_piece(token).encode(), score=-float(rank)) for rank, token in enumerate(tokens)]
+    pieces = [_message(_PIECE, piece=_as_piece(own).encode(), score=-float(rank)) for rank, own in enumerate(tokens)]
     pieces.append(_message(_PIECE, piece=b"<unk>", type=_UNKNOWN_PIECE))
     trainer = _message(_TRAINER, model_type=_BPE_MODEL, vocab_size=len(pieces), unk_id=len(tokens))
     identity = _message(

@@ -25,7 +25,8 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     if identified.groupBy("doc_id").count().where("count > 1").isEmpty():
         return identified
     row = F.struct(*map(named, docs.columns))
-    return identified.groupBy("doc_id").agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row")).select("row.*")
+    greatest = F.max_by(row, F.struct("text", F.to_json(row)))
+    return identified.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
 def texts_of(docs: DataFrame, **also: str) -> DataFrame:

@@ -43,7 +43,7 @@ class CanonicalCode:
         self._longest = int(self.lengths.max(initial=1))
 
     def _table_runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The coded ids in canonical order, and how many bit strings of the longest length begin with each one's code."""
+        """The coded ids in canonical order, and how many bit strings of the longest length begin with each code."""
         ids = np.argsort(self.lengths, kind="stable")[np.count_nonzero(self.lengths == 0) :]
         return ids, 1 << (self._longest - self.lengths[ids].astype(np.int64))
 

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import Ragged, offsets_of, ranges, slices
+from holdfast.llm.arrays import Ragged, offsets_of, slices
 from holdfast.llm.components import LINK_SCHEMA, connect, outsiders, with_component
 from holdfast.llm.corpus import texts_of, total_bytes
 from holdfast.llm.frames import Store, per_key, stored, workspace
@@ -76,7 +76,8 @@ def _in_groups(sets: DataFrame, group_documents: int) -> DataFrame:
     chosen = weighed.groupBy("doc_id").agg(F.max(F.struct("weight", "family")).alias("best"))
     lane = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("best.weight") / (group_documents * _ORDINARY_SET_SIZE)))
     assigned = sets.join(chosen.select("doc_id", F.xxhash64("best.family", lane).alias("group")), "doc_id")
-    return assigned.groupBy("group").agg(F.collect_list(F.struct(F.col("doc_id").alias("id"), "tokens")).alias("members"))
+    member = F.struct(F.col("doc_id").alias("id"), "tokens")
+    return assigned.groupBy("group").agg(F.collect_list(member).alias("members"))
 
 
 def _add_unions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +102,8 @@ def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.empty((3, 0), np.int64)]
-            for group, members, columns in zip(batch["group"].to_pylist(), blocks_of(batch["members"]), batch["columns"]):
+            rows = zip(batch["group"].to_pylist(), blocks_of(batch["members"]), batch["columns"])
+            for group, members, columns in rows:
                 tokens, spreads = (field.to_numpy() for field in columns.values.flatten())
                 held, places = find_in(tokens, members.sets.values)
                 bounds = held.searchsorted(members.sets.offsets)
@@ -157,7 +159,8 @@ def _connect_sets(sets: DataFrame, threshold: Fraction, group_documents: int, st
     holders = probes.select("token", F.col("group").alias("target")).distinct()
 
     # Every set first asks its own group and one holder of each of its probes. That connects nearly all there is.
-    within = groups.where(F.size("members") > 1).select("members").mapInArrow(partial(link_blocks, threshold), LINK_SCHEMA)
+    several = groups.where(F.size("members") > 1).select("members")
+    within = several.mapInArrow(partial(link_blocks, threshold), LINK_SCHEMA)
     first_holders = per_key(probes, ["token"], target=F.min("group"))
     visits = probes.join(first_holders, "token").where("group != target").select("group", "target").distinct()
     stars = connect(within.union(_search(groups, visits, groups, threshold)), store)

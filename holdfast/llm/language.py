@@ -92,7 +92,9 @@ class LanguageModel:
         return _softmax(logits * (grams / (grams + self.half_trust_grams) / self.temperature)[:, None])
 
 
-def _descend(bags: Sequence[_Bag], labels: np.ndarray, languages: tuple[str, ...], epochs: int, seed: int) -> LanguageModel:
+def _descend(
+    bags: Sequence[_Bag], labels: np.ndarray, languages: tuple[str, ...], epochs: int, seed: int
+) -> LanguageModel:
     """Stochastic gradient descent on the log loss, one text at a time, at a rate that falls to zero."""
     random = np.random.default_rng(seed)
     embeddings = np.zeros((2**_BUCKET_BITS, _DIMENSIONS), np.float32)

@@ -66,12 +66,13 @@ def _words(name: str) -> str:
 
 
 def _named_licenses() -> list[tuple[str, str, str]]:
-    """The licences that one sentence can grant by name: SPDX identifier, kind and pattern, the more exact ones first."""
+    """The licences that one sentence can grant by name: SPDX identifier, kind and pattern, the more exact first."""
     later = "( of the license)? or( at your option)?( any)? later"
     named = []
     for family, version in _GNU_VERSIONS:
         name = f"({_words(family)}( license)? {_words(version)}|{_words(version)} of the {_words(family)})"
-        named += [(f"{family}-{version}-or-later", "copyleft", name + later), (f"{family}-{version}-only", "copyleft", name)]
+        named.append((f"{family}-{version}-or-later", "copyleft", name + later))
+        named.append((f"{family}-{version}-only", "copyleft", name))
     named += [(family, "copyleft", _words(family)) for family in ("GPL", "LGPL", "AGPL")]
     for terms, kind in _CREATIVE_COMMONS.items():
         named += [(f"CC-{terms}-{version}", kind, _words(f"CC-{terms}-{version}")) for version in ("3.0", "4.0")]

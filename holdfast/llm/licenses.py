@@ -1,4 +1,4 @@
-"""Licence scans by sentence matching (German, Manabe and Inoue), in Spark's built-in functions and without a shuffle."""
+"""Licence scans by sentence matching (German, Manabe and Inoue), in Spark's built-in functions."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce

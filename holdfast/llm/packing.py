@@ -144,10 +144,11 @@ def pack(tokens: Tokens, capacity: int = SEQUENCE_TOKENS, documents_per_pool: in
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
-    """Per sequence: its ``ids``, padded to ``capacity`` unless their number is a power of two, and where pieces begin."""
+    """Per sequence: where its pieces begin, and its ``ids``, padded to ``capacity`` except at a power of two."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     gathered = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("n_tokens"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda earlier, piece: F.concat(earlier, piece))
     padded_tokens = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity).cast("int")
     padded = F.rpad(ids, 4 * padded_tokens, F.lit(pad_id.to_bytes(4, "little")))
-    return gathered.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("piece_offsets"), padded.alias("ids"))
+    offsets = F.col("pieces.offset").alias("piece_offsets")
+    return gathered.select("sequence_id", "n_tokens", offsets, padded.alias("ids"))

@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import Ragged, begins_run, offsets_of, ranges, slices
@@ -21,7 +21,8 @@ from holdfast.llm.spans import cut_spans, merge_spans
 
 _BYTES_PER_RECORD = 20
 _LAYOUT = np.dtype([
-    ("key", "i8"), ("content", "i8"), ("doc_id", "i8"), ("start", "i4"), ("end", "i4"), ("is_paragraph", "?"), ("copy", "u1")
+    ("key", "i8"), ("content", "i8"), ("doc_id", "i8"), ("start", "i4"), ("end", "i4"),
+    ("is_paragraph", "?"), ("copy", "u1"),
 ])
 _COLLISION_SCHEMA = "key bigint, content bigint, doc_id bigint, start int, end int, is_paragraph boolean"
 
@@ -109,14 +110,14 @@ def _collisions(texts: DataFrame, rules: ParagraphRules) -> DataFrame:
 
 
 def _shingles_at(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
-    """``id`` and ``tokens`` of the paragraphs at the given places, which have a ``content``, ``doc_id`` and byte range."""
+    """``id`` and ``tokens`` of the paragraphs at the ``places``, each a ``content``, ``doc_id`` and byte range."""
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             yield pa.record_batch({"id": batch["id"], "tokens": shingle_sets(batch["text"], width).to_lists()})
 
-    def paragraphs_of(content):
-        def cut(place):
+    def paragraphs_of(content: Column) -> Column:
+        def cut(place: Column) -> Column:
             paragraph = F.substring(content, place["start"] + 1, place["end"] - place["start"]).cast("string")
             return F.struct(place["content"].alias("id"), paragraph.alias("text"))
 

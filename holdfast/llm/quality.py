@@ -40,7 +40,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
         places = F.transform(repeated, lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    return F.when(F.size(words) > _WINDOW_WORDS, let(F.sort_array(F.transform(starts, window_at)), covered)).otherwise(0)
+    in_order = F.sort_array(F.transform(starts, window_at))
+    return F.when(F.size(words) > _WINDOW_WORDS, let(in_order, covered)).otherwise(0)
 
 
 def text_measures(text: Column) -> Column:
@@ -103,8 +104,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: s
 
     Identical texts count as one document, so that copies do not erase each other before one of them can be chosen.
     Null hosts form one host, blank lines are never removed, a count at a limit passes, null and empty texts fail the
-    base rules, and long ones are measured whole. Rows without an id, repeated ids, other columns and empty tables follow
-    the corpus rules of ``holdfast.llm``.
+    base rules, and long ones are measured whole. Rows without an id, repeated ids, other columns and empty tables
+    follow the corpus rules of ``holdfast.llm``.
     """
     with workspace(docs.sparkSession, "line-profiles") as store:
         profiles = store(_profiles(texts_of(docs, host=host)))

@@ -2,8 +2,8 @@
 
 One suffix array of a whole corpus would have to be built in one place. So each window of ``min_bytes`` bytes chooses an
 *anchor*, a part of itself, by its content alone, and neighbouring windows with the same anchor form a short *segment*.
-Equal windows have equal anchors, hence the segments can be dealt out by anchor without losing a match. A task merges equal
-segments, sorts the suffixes of the others column by column, and reads the matches off the common-prefix lengths.
+Equal windows have equal anchors, hence the segments can be dealt out by anchor without losing a match. A task merges
+equal segments, sorts the suffixes of the others column by column, and reads the matches off the common-prefix lengths.
 """
 
 from collections.abc import Iterator
@@ -36,7 +36,8 @@ _MAX_REMEMBERED = 200_000
 _WINDOWS_AT_ONCE = 2**17
 # The transform of so many segments stays in a core's cache while a column is inserted.
 _COLLECTION_SIZE = 1024
-_BY_ANCHOR, _BY_WINDOW, _KNOWN_REPEAT = range(3)
+# The routes of the records that do not go to their anchor's bucket.
+_BY_WINDOW, _KNOWN_REPEAT = 1, 2
 _LAST_ID = np.iinfo(np.int64).max
 
 

@@ -73,7 +73,7 @@ def _to_frames(
 def write_token_files(
     tokens: Tokens, folder: str, max_bits: int = 20, block_ids: int = 128, frame_ids: int = 2**18
 ) -> None:
-    """Write the ids to a new ``folder`` in the best code, of at most ``max_bits`` an id, for their counts over all rows.
+    """Write the ids to a new ``folder`` in the best code of at most ``max_bits`` for their counts over all rows.
 
     Rows with a null ``doc_id`` are left out and null ids count as none. A document of any length stays in one frame.
     Equally frequent ids are ranked by value, a lone id takes one bit, and no rows give a folder that reads as empty.

@@ -49,7 +49,7 @@ def read_vocabulary(path: str) -> bytes:
 
 
 def once_per_worker(spark: SparkSession, build: Callable[[bytes], Built], vocabulary: bytes) -> Callable[[], Built]:
-    """A function that gives tasks ``build(vocabulary)``. A Python worker keeps it, with the broadcast, between tasks."""
+    """A function that gives tasks ``build(vocabulary)``. A Python worker keeps it between tasks."""
     shared = spark.sparkContext.broadcast({"vocabulary": vocabulary})
 
     def built() -> Built:
@@ -141,7 +141,8 @@ def _encoder(dtype: np.dtype, vocabulary: bytes) -> Callable[[pa.Array], Ragged]
     tokenizer.no_padding()
 
     def whole(texts: Iterable[str]) -> Ragged:
-        return flattened([tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts], dtype)
+        encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        return flattened([encoding.ids for encoding in encodings], dtype)
 
     if not _respects_chunks(json.loads(vocabulary)):
         return lambda column: whole(column.to_pylist())

@@ -42,7 +42,8 @@ def test_lines_go_where_their_host_repeats_them(spark):
         *((None, f"{prose(no, 60)}\nVisitor 1") for no in range(40, 44)),
         *(("rare there", prose(no, 60) + "\nVisitor 1" * (no < 54)) for no in range(50, 70)),
     ]
-    docs = awkward_table(spark, {no: text for no, (_, text) in enumerate(hosted)}, dict(enumerate(h for h, _ in hosted)))
+    hosts, texts = (dict(enumerate(column)) for column in zip(*hosted))
+    docs = awkward_table(spark, texts, hosts)
     verdicts = judge_quality(docs, QualityRules(max_line_documents=3, max_line_percent=20))
     expected = [(True, [0, 3])] * 4 + [(False, [0])] * 4 + [(True, [])] * 9 + [(True, [1])] * 4 + [(True, [])] * 20
     assert by_id(verdicts, "kept", "removed_lines") == dict(enumerate(expected))

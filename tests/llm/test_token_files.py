@@ -23,7 +23,8 @@ def stream_places(ids: dict[int, list[int]]) -> dict[int, tuple[int, int]]:
 
 
 def assert_reads_back(spark, folder: str, ids: dict[int, list[int]]) -> None:
-    expected = {doc_id: (*place, np.array(ids[doc_id], "<u4").tobytes()) for doc_id, place in stream_places(ids).items()}
+    places = stream_places(ids)
+    expected = {doc_id: (*places[doc_id], np.array(own, "<u4").tobytes()) for doc_id, own in ids.items()}
     assert by_id(read_token_files(spark, folder)) == expected
 
 
@@ -56,7 +57,8 @@ def test_any_block_decodes_by_itself_at_the_longest_code_length():
 
 
 def test_odd_documents_come_back_in_order_from_many_shards(spark, tokenizer_dir, out):
-    texts, path = with_odd_texts([prose(0, 30_000), *map(prose, range(60), range(60))]), f"{tokenizer_dir}/word_bpe_49k.json"
+    texts = with_odd_texts([prose(0, 30_000), *map(prose, range(60), range(60))])
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_token_files(tokenize(awkward_table(spark, texts), path, end_id=2), out, block_ids=16, frame_ids=300)
     assert_reads_back(spark, out, library_ids(path, non_null(texts), end_id=2))
