@@ -29,7 +29,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group linked by a similarity of 0.8 on five-word shingles. Texts without words all stay."""
+    """Keep the first of each group linked by a similarity of 0.8 on five-word shingles, and all wordless texts."""
     groups = find_similar_documents(docs, shingle_words=5, threshold=0.8)
     return keep_documents(docs, groups.where("doc_id = component_id"))
 
