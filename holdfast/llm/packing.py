@@ -15,6 +15,7 @@ from holdfast.llm.arrays import Ragged, offsets_of, ranges, slices
 from holdfast.llm.frames import stored
 from holdfast.llm.tokens import Tokens
 from holdfast.operators.ordering import RANGE, running_totals
+from holdfast.runtime.session import shuffle_partitions
 
 SEQUENCE_TOKENS = 2048
 DOCUMENTS_PER_POOL = 8192
@@ -99,7 +100,7 @@ def _places(lengths: DataFrame, capacity: int, documents_per_pool: int) -> DataF
     pools = max(1, math.ceil(lengths.count() / documents_per_pool))
     pooled = lengths.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(pools)))
     # Without a stated count, these few bytes of dear work would be merged into one task.
-    by_pool = pooled.repartition(pools, "pool").groupBy("pool")
+    by_pool = pooled.repartition(min(pools, 4 * shuffle_partitions(lengths.sparkSession)), "pool").groupBy("pool")
     placed = stored(by_pool.applyInArrow(lambda pool: _place_pool(capacity, pool), _PLACE_SCHEMA))
     sizes = placed.select("pool", "sequences", F.floor(F.col("pool") / _POOLS_PER_RANGE).alias(RANGE)).distinct()
     totals = running_totals(sizes, [], [F.col("pool")], {"so_far": F.col("sequences")}).select("pool", "so_far")
