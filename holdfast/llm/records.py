@@ -6,17 +6,19 @@ row per block, and are grouped into buckets whose number follows the data, so th
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm.arrays import begins_run
 from holdfast.llm.hashing import mix
 from holdfast.runtime.session import shuffle_partitions
 
 BUCKET_BYTES = 32 * 2**20
+BLOCK_SCHEMA = "bucket int, count bigint, block binary"
 Producer = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
 Consumer = Callable[[np.ndarray], pa.Table]
 
@@ -46,41 +48,63 @@ def _in_loads(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield _joined(held)
 
 
-def _to_blocks(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    codec = pa.Codec("zstd", 1)
-    order = np.argsort(buckets, kind="stable")
-    starts = np.flatnonzero(begins_run(buckets[order]))
-    blocks = [
-        codec.compress(b"".join(np.ascontiguousarray(block[name]) for name in block.dtype.names), asbytes=True)
-        for block in map(records.take, np.split(order, starts[1:]))
-    ]
-    counts = np.diff(starts, append=len(order))
-    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), "count": counts, "block": blocks})
-
-
-def _from_blocks(blocks: pa.Table, layout: np.dtype) -> np.ndarray:
-    codec, counts = pa.Codec("zstd"), blocks["count"].to_pylist()
-    records, filled = np.empty(sum(counts), layout), 0
-    for count, block in zip(counts, blocks["block"]):
-        content = codec.decompress(block.as_buffer(), count * layout.itemsize)
-        for name, (kind, place) in layout.fields.items():
-            records[name][filled : filled + count] = np.frombuffer(content, kind, count, count * place)
-        filled += count
-    return records
+@dataclass(frozen=True)
+class Buckets:
+    """A division of records of one ``layout`` into ``count`` buckets, equally many for each of the ``tasks``."""
+
+    layout: np.dtype
+    tasks: int
+    count: int
+
+    @classmethod
+    def sized_for(cls, spark: SparkSession, layout: np.dtype, expected: int) -> "Buckets":
+        """Enough buckets for about so many records."""
+        tasks = shuffle_partitions(spark)
+        return cls(layout, tasks, tasks * max(1, math.ceil(expected * layout.itemsize / BUCKET_BYTES / tasks)))
+
+    def pack(self, records: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        """Rows of ``BLOCK_SCHEMA``, one for each bucket that the records' hashes lead to."""
+        codec, buckets = pa.Codec("zstd", 1), (hashes % self.count).astype(np.min_scalar_type(self.count))
+        order = np.argsort(buckets, kind="stable")
+        starts = np.flatnonzero(begins_run(buckets[order]))
+        blocks = [
+            codec.compress(b"".join(np.ascontiguousarray(block[name]) for name in self.layout.names), asbytes=True)
+            for block in map(records.take, np.split(order, starts)[1:])
+        ]
+        return pa.record_batch({
+            "bucket": buckets[order[starts]].astype(np.int32),
+            "count": np.diff(starts, append=len(order)),
+            "block": pa.array(blocks, pa.binary()),
+        })
+
+    def _unpack(self, blocks: pa.Table) -> np.ndarray:
+        codec, counts = pa.Codec("zstd"), blocks["count"].to_pylist()
+        records, filled = np.empty(sum(counts), self.layout), 0
+        for count, block in zip(counts, blocks["block"]):
+            content = codec.decompress(block.as_buffer(), count * self.layout.itemsize)
+            for name, (kind, place) in self.layout.fields.items():
+                records[name][filled : filled + count] = np.frombuffer(content, kind, count, count * place)
+            filled += count
+        return records
+
+    def gather(self, blocks: DataFrame, consume: Consumer, schema: str) -> DataFrame:
+        """Bring each bucket's blocks together and ``consume`` their records."""
+        by_bucket = blocks.repartitionById(self.tasks, "bucket").groupBy("bucket")
+        return by_bucket.applyInArrow(lambda own: consume(self._unpack(own)), schema)
 
 
 def _exchange(
     rows: DataFrame, loads: Producer, route: Callable, consume: Consumer, layout: np.dtype, expected: int, schema: str
 ) -> DataFrame:
-    tasks = shuffle_partitions(rows.sparkSession)
-    buckets = tasks * max(1, math.ceil(expected * layout.itemsize / BUCKET_BYTES / tasks))
+    buckets = Buckets.sized_for(rows.sparkSession, layout, expected)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in loads(batches):
-            yield _to_blocks(records, (route(records) % buckets).astype(np.min_scalar_type(buckets)))
+        for records in filter(len, loads(batches)):
+            yield buckets.pack(records, route(records))
 
-    blocks = rows.mapInArrow(deal, "bucket int, count bigint, block binary").repartitionById(tasks, "bucket")
-    return blocks.groupBy("bucket").applyInArrow(lambda table: consume(_from_blocks(table, layout)), schema)
+    # Where a record goes may depend on those before it. In a fixed order, a retried task deals them out as before.
+    blocks = rows.sortWithinPartitions("doc_id").mapInArrow(deal, BLOCK_SCHEMA)
+    return buckets.gather(blocks, consume, schema)
 
 
 def group_records(
