@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.runtime.scratch import materialize, short_lived_folder
-from holdfast.runtime.session import session_settings
+from holdfast.runtime.session import session_settings, shuffle_partitions
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -16,6 +16,8 @@ _WHILE_STORING = {
     # Otherwise the shuffle files of every finished step stay on the executors' disks until a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A Python worker keeps the memory of the largest batch that it has seen.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     # A row group is the least that a later task can read, and these rows are dear to process.
@@ -36,6 +38,17 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield partial(stored, folder=folder)
 
 
+def in_few_files(df: DataFrame) -> DataFrame:
+    """For a result of a few numbers per document, which a file per shuffle partition would break into crumbs."""
+    spark = df.sparkSession
+    return df.coalesce(max(2 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 16))
+
+
+def join_facts(wide: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts or token sets to a narrow row per ``doc_id``, which is hashed so that they need no sorting."""
+    return wide.join(facts.hint("shuffle_hash"), "doc_id", how)
+
+
 def per_key(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Named aggregates per key, to be joined back to rows among which one key may be hot.
 
