@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.names import named
+from holdfast.llm.frames import join_facts
 from holdfast.runtime.filesystem import stored_bytes
 from holdfast.sources.tables import require_columns, table_path
 
@@ -43,7 +44,7 @@ def total_bytes(texts: DataFrame) -> int:
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``kept``, with their own columns."""
-    return unique_documents(docs).join(kept.select("doc_id"), "doc_id", "left_semi").select(*map(named, docs.columns))
+    return join_facts(unique_documents(docs), kept.select("doc_id"), "left_semi").select(*map(named, docs.columns))
 
 
 def replace_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:

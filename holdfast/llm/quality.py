@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import texts_of
-from holdfast.llm.frames import let, per_key, stored, workspace
+from holdfast.llm.frames import join_facts, let, per_key, stored, workspace
 
 _NOT_SPACE = r"[^\x20\x09-\x0D]"
 _SYMBOL = "[#*$%&|<>]"
@@ -135,5 +135,5 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 
 def cleaned_texts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, without its removed lines, of each document that ``judge_quality`` kept."""
-    kept = texts_of(docs).join(verdicts.where("kept").select("doc_id", "removed_lines"), "doc_id")
+    kept = join_facts(texts_of(docs), verdicts.where("kept").select("doc_id", "removed_lines"))
     return kept.select("doc_id", _without_lines(F.col("text"), F.col("removed_lines")).alias("text"))
