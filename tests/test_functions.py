@@ -9,6 +9,7 @@ from holdfast.functions.draws import standard_normal, uniform
 from holdfast.functions.names import case_distinct, named
 from holdfast.functions.numbers import right_closed_bins
 from holdfast.functions.parsing import parse_as
+from holdfast.sources.tables import with_dates_parsed
 from tests.awkward_tables import DATE_TEXTS
 
 
@@ -77,3 +78,11 @@ def test_draws_have_their_distributions_and_are_independent(spark):
 def test_awkward_names(spark):
     assert case_distinct(["a_F", "a_f", "A_f", "Key"], taken=["key"]) == ["a_F", "a_f~2", "A_f~3", "Key~2"]
     assert spark.range(1).toDF("a.b `c`").select(named("a.b `c`")).first()[0] == 0
+
+
+def test_further_date_formats_come_after_the_strict_ones(spark):
+    texts = ["2024-01-31", "01/02/2024", "2024-03-10T02:30:00", "1/2/2024", "31/02/2024", "01/02/0000", "01/02/2024 "]
+    logins = spark.createDataFrame([(text,) for text in texts], "last_login_date string")
+    parsed = with_dates_parsed(logins, ["dd/MM/yyyy", "yyyy-MM-dd'T'HH:mm:ss"])
+    readable = [datetime(2024, 1, 31), datetime(2024, 2, 1), datetime(2024, 3, 10, 2, 30)]
+    assert [time for time, in parsed.collect()] == [*readable, None, None, None, None]
