@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import Store, per_key
+from holdfast.llm.frames import Store, in_few_files, per_key
 
 LINK_SCHEMA = "node bigint, parent bigint"
 
@@ -31,9 +31,9 @@ def _are_stars(links: DataFrame) -> bool:
 def connect(links: DataFrame, store: Store) -> DataFrame:
     """Links with the same components, from every ``node`` but the least of a component to that ``parent``."""
     ordered = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
-    links = store(ordered.where("node != parent").distinct())
+    links = store(in_few_files(ordered.where("node != parent").distinct()))
     while not _are_stars(links):
-        links = store(_small_star(_large_star(links)))
+        links = store(in_few_files(_small_star(_large_star(links))))
     return links
 
 
@@ -52,4 +52,4 @@ def outsiders(postings: DataFrame, key: str, node: str, stars: DataFrame) -> Dat
     labelled = with_component(postings, node, stars)
     sizes = labelled.groupBy(key, "component").count()
     largest = per_key(sizes, [key], largest=F.max(F.struct("count", "component"))["component"])
-    return labelled.join(largest, key).where("component != largest").select(*postings.columns)
+    return in_few_files(labelled.join(largest, key).where("component != largest").select(*postings.columns))

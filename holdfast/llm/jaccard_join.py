@@ -9,6 +9,7 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import Ragged, offsets_of, slices
 from holdfast.llm.components import LINK_SCHEMA, connect, outsiders, with_component
 from holdfast.llm.corpus import texts_of, total_bytes
-from holdfast.llm.frames import Store, per_key, stored, workspace
-from holdfast.llm.hashing import minhash_bands, shingle_sets
+from holdfast.llm.frames import Store, in_few_files, join_facts, per_key, stored, workspace
+from holdfast.llm.hashing import minhash_bands, mix, shingle_sets
 from holdfast.llm.overlap import SETS_TYPE, as_fraction, blocks_of, find_in, link_blocks
-from holdfast.llm.records import make_records, sift_by_key
+from holdfast.llm.records import BLOCK_SCHEMA, Buckets, make_records, sift_by_key
 
 GROUP_DOCUMENTS = 256
 # A group holds about GROUP_DOCUMENTS sets of up to this size, or fewer that are larger.
@@ -28,6 +29,7 @@ _ORDINARY_SET_SIZE = 1000
 _BYTES_PER_WORD = 6
 _FAMILY_BANDS, _FAMILY_ROWS = 5, 2
 _TOKEN_LAYOUT = np.dtype([("key", "i8"), ("doc_id", "i8"), ("size", "i4"), ("copy", "u1")])
+_COUNT_LAYOUT = np.dtype([("doc_id", "i8"), ("size", "i4"), ("unique", "i4")])
 _SET_SCHEMA = "doc_id bigint, size bigint, digest binary, families array<bigint>, tokens array<bigint>"
 
 
@@ -40,15 +42,24 @@ def _loners(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
             doc_ids, sizes = batch["doc_id"].to_numpy(), sets.sizes
             yield make_records(_TOKEN_LAYOUT, key=sets.values, doc_id=doc_ids.repeat(sizes), size=sizes.repeat(sizes))
 
-    def count(records: np.ndarray) -> pa.Table:
-        table = pa.table({"doc_id": records["doc_id"], "size": records["size"].astype(np.int64)})
-        return table.group_by(["doc_id", "size"], use_threads=False).aggregate([([], "count_all")])
+    def count_unique(records: np.ndarray) -> pa.Table:
+        which, doc_ids = pd.factorize(records["doc_id"])
+        counts = make_records(_COUNT_LAYOUT, doc_id=doc_ids, unique=np.bincount(which))
+        counts["size"][which] = records["size"]
+        return pa.table(by_document.pack(counts, mix(doc_ids.view(np.uint64))))
 
-    expected, schema = total_bytes(texts) // _BYTES_PER_WORD, "doc_id bigint, size bigint, count_all bigint"
-    counts = sift_by_key(texts, tokens, False, count, _TOKEN_LAYOUT, expected, schema)
-    totals = counts.groupBy("doc_id", "size").agg(F.sum("count_all").alias("unique"))
-    shared = F.col("size") - F.col("unique")
-    return totals.where(shared * threshold.denominator < F.col("size") * threshold.numerator).drop("unique")
+    def below_bound(counts: np.ndarray) -> pa.Table:
+        which, doc_ids = pd.factorize(counts["doc_id"])
+        sizes = np.zeros(len(doc_ids), np.int64)
+        sizes[which] = counts["size"]
+        shared = sizes - np.bincount(which, counts["unique"]).astype(np.int64)
+        is_below = shared * threshold.denominator < sizes * threshold.numerator
+        return pa.table({"doc_id": doc_ids[is_below], "size": sizes[is_below]})
+
+    expected = total_bytes(texts) // _BYTES_PER_WORD
+    by_document = Buckets.sized_for(texts.sparkSession, _COUNT_LAYOUT, expected)
+    partial_counts = sift_by_key(texts, tokens, False, count_unique, _TOKEN_LAYOUT, expected, BLOCK_SCHEMA)
+    return by_document.gather(partial_counts, below_bound, "doc_id bigint, size bigint")
 
 
 def _describe_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +86,7 @@ def _in_groups(sets: DataFrame, group_documents: int) -> DataFrame:
     weighed = options.join(per_key(options, ["family"], weight=weight), "family")
     chosen = weighed.groupBy("doc_id").agg(F.max(F.struct("weight", "family")).alias("best"))
     lane = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("best.weight") / (group_documents * _ORDINARY_SET_SIZE)))
-    assigned = sets.join(chosen.select("doc_id", F.xxhash64("best.family", lane).alias("group")), "doc_id")
+    assigned = join_facts(sets, chosen.select("doc_id", F.xxhash64("best.family", lane).alias("group")))
     member = F.struct(F.col("doc_id").alias("id"), "tokens")
     return assigned.groupBy("group").agg(F.collect_list(member).alias("members"))
 
@@ -190,13 +201,13 @@ def find_similar_documents(
     """
     texts, ratio = texts_of(docs), as_fraction(threshold)
     with workspace(docs.sparkSession, "token-groups") as store:
-        loners = store(_loners(texts, shingle_words, ratio))
-        others = texts.join(loners, "doc_id", "left_anti")
+        loners = store(in_few_files(_loners(texts, shingle_words, ratio)))
+        others = join_facts(texts, loners, "left_anti")
         sets = store(others.mapInArrow(partial(_describe_sets, shingle_words), _SET_SCHEMA))
         first_copies = per_key(sets.where("size > 0"), ["digest"], first_copy=F.min("doc_id"))
         first_copy = F.coalesce("first_copy", "doc_id").alias("first_copy")
-        members = store(sets.join(first_copies, "digest", "left").select("doc_id", "size", first_copy))
-        distinct = sets.join(members.where("doc_id = first_copy and size > 0"), "doc_id", "left_semi")
+        members = store(in_few_files(sets.join(first_copies, "digest", "left").select("doc_id", "size", first_copy)))
+        distinct = join_facts(sets, members.where("doc_id = first_copy and size > 0"), "left_semi")
         stars = _connect_sets(distinct, ratio, group_documents, store)
         labelled = with_component(members, "first_copy", stars).select("doc_id", "size", "component")
         everyone = labelled.union(loners.select("doc_id", "size", "doc_id"))
