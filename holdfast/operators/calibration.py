@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import deviation_or_zero, sigmoid
 from holdfast.operators.joins import look_up
 from holdfast.operators.ranking import class_totals, with_outcome
-from holdfast.runtime.scratch import checkpoint
+from holdfast.runtime.scratch import computed
 
 RELIABILITY_BANDS = 10
 
@@ -82,7 +82,7 @@ def fit_sigmoids(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     for _ in range(_MAX_PASSES):
         tried = look_up(margins, searches, groups).where(F.col("scale").isNotNull())
         known = [F.first(name).alias(name) for name in searches.columns if name not in groups]
-        progress = checkpoint(tried.groupBy(*groups).agg(*known, *sums).withColumns(advanced).select(searches.columns))
+        progress = computed(tried.groupBy(*groups).agg(*known, *sums).withColumns(advanced).select(searches.columns))
         finished.append(progress.where(is_done))
         searches = progress.where(~is_done)
         if searches.isEmpty():

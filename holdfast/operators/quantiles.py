@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import floor_divide
 from holdfast.operators.joins import ROWS_PER_TASK, look_up
 from holdfast.operators.ordering import ranges_by_sort, running_totals
-from holdfast.runtime.limits import copy_if_small
-from holdfast.runtime.scratch import checkpoint
+from holdfast.runtime.scratch import computed
 from holdfast.runtime.session import shuffle_partitions
 
 # A sketch's answer is off by one rank in this many at most.
@@ -36,8 +35,7 @@ def _summary(values: DataFrame, levels: Sequence[float], groups: Sequence[str])
         # In a small group the margin would be only a row or two; it gets no brackets, and all its values are sorted.
         F.when(F.count("*") > 2 * ACCURACY, F.percentile_approx("value", around, ACCURACY)).alias("brackets"),
     )
-    small = copy_if_small(summary)
-    return checkpoint(summary) if small is None else small
+    return computed(summary)
 
 
 def exact_quantiles(

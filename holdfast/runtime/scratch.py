@@ -9,6 +9,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.runtime.filesystem import folder_for_block, new_temporary_folder
+from holdfast.runtime.limits import copy_if_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
@@ -53,6 +54,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def computed(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for a summary that is usually small enough to be kept without any file."""
+    small = copy_if_small(df)
+    return checkpoint(df) if small is None else small
+
+
 def materialize(df: DataFrame, partition_by: str | None = None, folder: str | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table. Suits wide results of which later steps read parts.
 
