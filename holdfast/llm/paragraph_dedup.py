@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import Ragged, begins_run, offsets_of, ranges, slices
 from holdfast.llm.components import LINK_SCHEMA, connect, outsiders, with_component
 from holdfast.llm.corpus import texts_of, total_bytes
-from holdfast.llm.frames import Store, let, per_key, stored, workspace
+from holdfast.llm.frames import Store, in_few_files, join_facts, let, per_key, stored, workspace
 from holdfast.llm.hashing import Words, minhash_bands, mix, shingle_sets, window_hashes, window_minima, words_of
 from holdfast.llm.overlap import as_fraction, link_blocks
 from holdfast.llm.records import make_records, sift_by_key
@@ -124,7 +124,7 @@ def _shingles_at(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
         return F.transform("places", cut)
 
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("content", "start", "end")).alias("places"))
-    paragraphs = texts.join(wanted, "doc_id").select(F.inline(let(F.col("text").cast("binary"), paragraphs_of)))
+    paragraphs = join_facts(texts, wanted).select(F.inline(let(F.col("text").cast("binary"), paragraphs_of)))
     return paragraphs.mapInArrow(to_sets, "id bigint, tokens array<bigint>")
 
 
@@ -142,10 +142,10 @@ def _connect_paragraphs(texts: DataFrame, bands: DataFrame, rules: ParagraphRule
     """The components of the distinct paragraphs that share a band and prove similar."""
     verify = partial(link_blocks, as_fraction(rules.threshold))
     distinct = bands.select("key", F.col("content").alias("id")).distinct()
-    postings = store(_in_lanes(distinct, rules.block_size).where("size > 1"))
-    compared = bands.join(postings.select(F.col("id").alias("content")).distinct(), "content", "left_semi")
-    first_places = compared.groupBy("content").agg(F.min(F.struct("doc_id", "start", "end")).alias("place"))
-    sets = store(_shingles_at(texts, first_places.select("content", "place.*"), rules.shingle_words))
+    postings = store(in_few_files(_in_lanes(distinct, rules.block_size).where("size > 1")))
+    first_places = bands.groupBy("content").agg(F.min(F.struct("doc_id", "start", "end")).alias("place"))
+    compared = first_places.join(postings.select(F.col("id").alias("content")), "content", "left_semi")
+    sets = store(_shingles_at(texts, compared.select("content", "place.*"), rules.shingle_words))
 
     # The same few paragraphs tend to share many bands; such a block is verified once.
     memberships = postings.groupBy("key", "lane").agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import let
+from holdfast.llm.frames import join_facts, let
 
 
 def _span(start: Column, end: Column) -> Column:
@@ -31,7 +31,7 @@ def cut_spans(texts: DataFrame, merged: DataFrame) -> DataFrame:
         return F.array_join(parts, "").cast("binary")
 
     removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
-    return texts.join(merged, "doc_id", "left").select(
+    return join_facts(texts, merged, "left").select(
         "doc_id",
         size.cast("bigint").alias("n_bytes"),
         removed.alias("n_removed"),
