@@ -54,7 +54,7 @@ class _Bag(NamedTuple):
 
 def _gram_buckets(codes: np.ndarray) -> np.ndarray:
     """The buckets of the grams that start at all but the last ``_LONGEST_GRAM`` of the code points."""
-    in_word = (codes >= 0xC0) | (codes - np.uint32(ord("a")) < 26)
+    in_word = (codes > ord("\N{NO-BREAK SPACE}")) | (codes - np.uint32(ord("a")) < 26)
     codes, starts = codes * in_word, len(codes) - _LONGEST_GRAM
     hashes, is_gram, found = (codes[:starts] + 1) * _MULTIPLIER, in_word[:starts] | in_word[1 : starts + 1], []
     for last in range(1, _LONGEST_GRAM):

@@ -32,7 +32,7 @@ def test_a_bounded_fit_learns_rare_languages_and_rejects_foreign_text(spark):
 
     spoken = {speech(lang, 20, 9999).upper(): lang for lang in SYLLABLES}
     spoken[f"{speech('aa', 30_000)} {speech('bb', 90_000)}"] = "bb"
-    texts = with_odd_texts([*spoken, "ζωή θάλασσα φως", "12 + 34 = ²"])
+    texts = with_odd_texts([*spoken, "ζωή θάλασσα φως", "12 + 34 = ²", "5 µ"])
     found = by_id(identify_languages(awkward_table(spark, texts), model))
     assert found.keys() == texts.keys()
     for doc_id, text in texts.items():
