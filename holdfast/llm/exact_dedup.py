@@ -52,46 +52,41 @@ def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _number_runs(content: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each run of equal content in a sorted partition its own name. Only the first and last row keep the content."""
-    name, last_row, held = TaskContext.get().partitionId() * _NAMES_PER_TASK, None, None
-
-    def blanked(rows: pa.RecordBatch) -> pa.RecordBatch:
-        columns = [pa.nulls(len(rows), field.type) if field.name in content else rows[field.name] for field in rows.schema]
-        return pa.record_batch(columns, names=rows.schema.names)
+    """Give each run of equal content in a sorted partition its own name, and blank the content.
 
+    The runs at the partition's first and last ``shelf`` may go on in other tasks. Each adds a row with its content.
+    """
+    name, previous, borders = TaskContext.get().partitionId() * _NAMES_PER_TASK, None, []
     for batch in filter(len, batches):
         begins = np.zeros(len(batch), bool)
         for column in content:
-            begins[0] |= last_row is None or last_row[column][0] != batch[column][0]
+            begins[0] |= previous is None or previous[column][-1] != batch[column][0]
             begins[1:] |= pc.not_equal(batch[column][1:], batch[column][:-1]).to_numpy(zero_copy_only=False)
-        names = name + np.cumsum(begins)
-        named = pa.record_batch([*batch.columns, pa.array(names)], names=[*batch.schema.names, "name"])
-        if last_row is None:
-            yield named[:1]
-            named = named[1:]
-        else:
-            yield blanked(held)
-        yield blanked(named[:-1])
-        name, last_row, held = names[-1], batch[-1:], named[-1:]
-    if held is not None:
-        yield held
+        columns = dict(zip(batch.schema.names, batch.columns), name=name + np.cumsum(begins))
+        yield pa.record_batch(columns | {column: pa.nulls(len(batch), batch[column].type) for column in content})
+
+        runs = pa.concat_batches([*borders, pa.record_batch(columns).filter(begins)])
+        shelves = runs["shelf"].to_numpy()
+        name, previous, borders = columns["name"][-1], batch, [runs.filter(np.isin(shelves, shelves[[0, -1]]))]
+    yield from borders
 
 
 def _name_by_sorting(rows: DataFrame, content: Sequence[str], store: Store) -> DataFrame:
     """Replace the ``content`` columns by an integer ``name`` that is equal exactly where they are.
 
-    The sort goes on by place, so that content held by a third of the rows still spreads over many tasks. A run that is
-    cut in this way is named anew in each of them, and those names are united through the rows at the tasks' borders.
+    Rows are sorted by content within shelves. The shelf, a hash, only keeps the keys that divide the sort short. They
+    go on by place, so that content held by a third of the rows still spreads over many tasks. A run that is cut in this
+    way is named anew in each of them, and those names are united through the rows at the tasks' borders.
     """
-    order = [*content, "doc_id", "position"]
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*content)
-    schema = ", ".join(f"{column} {kind}" for column, kind in [*rows.dtypes, ("name", "bigint")])
-    named = store(in_order.mapInArrow(partial(_number_runs, content), schema))
-    borders = named.where(F.col(content[0]).isNotNull())
-    united = borders.select("name", F.min("name").over(Window.partitionBy(*content)).alias("first_name"))
-    # At most two rows per task.
-    renamed = F.broadcast(united.where("name != first_name").distinct())
-    return named.join(renamed, "name", "left").select(*_PLACE, F.coalesce("first_name", "name").alias("name"))
+    shelved = rows.withColumn("shelf", F.xxhash64(*content))
+    in_order = shelved.repartitionByRange("shelf", "doc_id", "position").sortWithinPartitions("shelf", *content)
+    schema = ", ".join(f"{column} {kind}" for column, kind in [*shelved.dtypes, ("name", "bigint")])
+    named, is_border = store(in_order.mapInArrow(partial(_number_runs, content), schema)), F.isnotnull(content[0])
+    united = named.where(is_border).select("name", F.min("name").over(Window.partitionBy(*content)).alias("first_name"))
+    # Two rows per task, but for a clash of shelves.
+    renamed = F.broadcast(rows.sparkSession.createDataFrame(united.where("name != first_name").toArrow()))
+    joined = named.where(~is_border).join(renamed, "name", "left")
+    return joined.select(*_PLACE, F.coalesce("first_name", "name").alias("name"))
 
 
 def _adjacent_pairs(named: DataFrame) -> DataFrame:
@@ -110,7 +105,7 @@ def _identities(texts: DataFrame, block_bytes: int, most_bytes: int, store: Stor
     while block_bytes << (len(levels) - 1) < most_bytes:
         pairs = _adjacent_pairs(levels[-1].where("parts > 1"))
         levels.append(_name_by_sorting(pairs, ["left_name", "right_name"], store))
-    done = [named.where("parts = 1").select("doc_id", F.lit(no).alias("level"), "name") for no, named in enumerate(levels)]
+    done = [own.where("parts = 1").select("doc_id", F.lit(no).alias("level"), "name") for no, own in enumerate(levels)]
     return store(reduce(DataFrame.unionByName, done))
 
 
@@ -118,8 +113,8 @@ def find_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     """Group the documents whose texts are equal but for ASCII white space, and choose the one that stays.
 
     Texts are cut into blocks, which are sorted into integer names. Adjacent names are then paired and named in the same
-    way until one is left per document. Returns per document ``keep_id``, ``group_size``, ``kept`` and, for reference
-    only, the ``text_sha256`` of the text without white space.
+    way until one is left per document. Returns per document ``keep_id``, ``group_size``, ``kept`` and, only as a
+    label, the ``text_sha256`` of the text without white space.
 
     The text with the most code points stays, and among those the smallest ``doc_id``. Null, empty and blank texts form
     one group, and a very long text only adds levels. Rows without an id, repeated ids, other columns and empty tables
@@ -127,7 +122,8 @@ def find_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     """
     texts = texts_of(docs)
     with workspace(docs.sparkSession, "block-names") as store:
-        facts = store(texts.mapInArrow(_describe, "doc_id bigint, code_points bigint, n_bytes bigint, text_sha256 string"))
+        schema = "doc_id bigint, code_points bigint, n_bytes bigint, text_sha256 string"
+        facts = store(texts.mapInArrow(_describe, schema))
         most_bytes = facts.agg(F.max("n_bytes")).first()[0] or 0
         members = facts.join(_identities(texts, block_bytes, most_bytes, store), "doc_id")
         preferred = F.min(F.struct((-F.col("code_points")).alias("brevity"), "doc_id"))["doc_id"]

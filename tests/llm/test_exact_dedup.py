@@ -2,6 +2,9 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from holdfast.llm.exact_dedup import find_exact_copies
 from holdfast.runtime.session import session_settings
 from tests.llm.corpora import WORD, awkward_table, by_id, non_null, prose, with_odd_texts
@@ -12,15 +15,20 @@ def by_grouping_texts(texts: dict[int, str]) -> dict[int, tuple]:
     for doc_id, text in texts.items():
         groups["".join(WORD.findall(text))].append(doc_id)
     for bare, members in groups.items():
-        keep_id, digest = min(members, key=lambda own: (-len(texts[own]), own)), hashlib.sha256(bare.encode()).hexdigest()
+        keep_id = min(members, key=lambda own: (-len(texts[own]), own))
+        digest = hashlib.sha256(bare.encode()).hexdigest()
         results |= {doc_id: (keep_id, len(members), doc_id == keep_id, digest) for doc_id in members}
     return results
 
 
-def test_equal_blocks_keep_one_name_across_tasks_and_batches(spark):
+@pytest.mark.parametrize("hashes_clash", [False, True])
+def test_equal_blocks_keep_one_name_across_tasks_and_batches(spark, monkeypatch, hashes_clash):
+    if hashes_clash:
+        monkeypatch.setattr(F, "xxhash64", lambda *content: F.hash(*content) % 2)
     draw = random.Random(0)
     few_blocks = ["".join(draw.choices(["abcd", "abce", " ", " "], k=draw.randrange(6))) for _ in range(300)]
-    texts = dict(enumerate([*few_blocks, *["one very hot text"] * 200, "one  very hot text", "abcd" * 8, "abcd" * 7, None]))
+    hot = ["one very hot text"] * 200 + ["one  very hot text"]
+    texts = dict(enumerate([*few_blocks, *hot, "abcd" * 8, "abcd" * 7, None]))
     small_parts = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
