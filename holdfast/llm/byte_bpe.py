@@ -6,13 +6,12 @@ no normalisation, it makes exactly the merges of byte-level BPE. Nothing is trai
 
 import base64
 import struct
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from holdfast.llm.arrays import Ragged, offsets_of, slices
@@ -33,8 +32,13 @@ _TRAINER = {"model_type": 3, "vocab_size": 4, "unk_id": 40}
 _NORMALIZER = {"name": 1, "add_dummy_prefix": 3, "remove_extra_whitespaces": 4, "escape_whitespaces": 5}
 _BPE_MODEL = 2
 _UNKNOWN_PIECE = 2
+
 _ID_TYPE = np.dtype(np.int32)
 _ROWS_AT_ONCE = 500
+_ENCODED_SCHEMA = "doc_id bigint, ids array<int>"
+_DECODED_SCHEMA = f"{_ENCODED_SCHEMA}, decoded binary"
+
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def _varint(number: int) -> bytes:
@@ -100,32 +104,46 @@ def _encoder(model: bytes) -> ChunkEncoder:
     return ChunkEncoder(tokenize, _ID_TYPE)
 
 
-def encode(docs: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id`` and the ``ids`` of each whole text under a ``sentencepiece_model``, one pre-token at a time.
-
-    There are no special tokens. A null or empty text has no ids, and of equal merges the leftmost comes first. Rows
-    without an id, repeated ids, other columns and empty tables follow the corpus rules of ``holdfast.llm``.
-    """
-    encoder = once_per_worker(docs.sparkSession, _encoder, model)
+def _encoding(spark: SparkSession, model: bytes) -> Step:
+    encoder = once_per_worker(spark, _encoder, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", TEXT_BYTES_AT_ONCE):
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder()(batch["text"]).to_lists()})
 
-    return texts_of(docs).mapInArrow(run, "doc_id bigint, ids array<int>")
+    return run
+
+
+def _decoding(model: bytes) -> Step:
+    processor = SentencePieceProcessor(model_proto=model)
+    tokens = pa.array([_as_token(processor.id_to_piece(rank)) for rank in range(processor.unk_id())], pa.large_binary())
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in pa.Table.from_batches([whole]).to_batches(_ROWS_AT_ONCE):
+                ids = Ragged.from_lists(batch["ids"])
+                parts = Ragged.from_binary(tokens.take(ids.values))
+                yield batch.append_column("decoded", Ragged(parts.values, parts.offsets[ids.offsets]).to_binary())
 
-def _decode(tokens: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in pa.Table.from_batches([whole]).to_batches(_ROWS_AT_ONCE):
-            ids = Ragged.from_lists(batch["ids"])
-            parts = Ragged.from_binary(tokens.take(ids.values))
-            yield batch.append_column("decoded", Ragged(parts.values, parts.offsets[ids.offsets]).to_binary())
+    return run
+
+
+def encode(docs: DataFrame, model: bytes) -> DataFrame:
+    """``doc_id`` and the ``ids`` of each whole text under a ``sentencepiece_model``, one pre-token at a time.
+
+    There are no special tokens. A null or empty text has no ids, and of equal merges the leftmost comes first. Rows
+    without an id, repeated ids, other columns and empty tables follow the corpus rules of ``holdfast.llm``.
+    """
+    return texts_of(docs).mapInArrow(_encoding(docs.sparkSession, model), _ENCODED_SCHEMA)
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, ``ids`` and the ``decoded`` bytes of each row. Null ids give no bytes; an unknown id is an error."""
-    processor = SentencePieceProcessor(model_proto=model)
-    tokens = pa.array([_as_token(processor.id_to_piece(rank)) for rank in range(processor.unk_id())], pa.large_binary())
     rows = encoded.selectExpr("cast(doc_id as bigint)", "cast(ids as array<int>)")
-    return rows.mapInArrow(partial(_decode, tokens), "doc_id bigint, ids array<int>, decoded binary")
+    return rows.mapInArrow(_decoding(model), _DECODED_SCHEMA)
+
+
+def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
+    """``decode`` after ``encode``, in one Python worker per task where the two calls would need two."""
+    encoding, decoding = _encoding(docs.sparkSession, model), _decoding(model)
+    return texts_of(docs).mapInArrow(lambda batches: decoding(encoding(batches)), _DECODED_SCHEMA)

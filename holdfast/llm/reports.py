@@ -74,7 +74,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the bytes that come back."""
     model = byte_bpe.sentencepiece_model(byte_bpe.read_ranks(vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_dir)))
-    return byte_bpe.decode(byte_bpe.encode(read_documents(spark, data_dir), model), model).select(
+    return byte_bpe.round_trip(read_documents(spark, data_dir), model).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
