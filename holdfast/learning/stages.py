@@ -15,6 +15,7 @@ from holdfast.functions.numbers import flag_above, sigmoid
 # Columns that stages hand to each other. The last stage of a model removes them.
 VECTOR, RAW, PROBABILITY = "_vector", "_raw", "_probability"
 _WORKING_COLUMNS = (VECTOR, RAW, PROBABILITY)
+_OUTPUT_COLUMNS = ("margin", "score", "prediction")
 
 CHURN_THRESHOLD = 0.5
 
@@ -56,8 +57,12 @@ class MarginVerdict(Stage):
 def score_with_each(models: Sequence[Transformer], rows: DataFrame) -> DataFrame:
     """Every row once per model, with ``model_no``, ``score`` and ``prediction``. The rows are read only once."""
     verdicts = [f"_verdict_{no}" for no in range(len(models))]
+    # A feature may be named like a model's output, and the next model must still find it.
+    copies = {name: f"_input_{name}" for name in rows.columns if name.lower() in _OUTPUT_COLUMNS}
+    rows = rows.withColumns({copy: F.col(name) for name, copy in copies.items()})
+    restored = {name: F.col(copy) for name, copy in copies.items()}
     for model, verdict in zip(models, verdicts):
-        rows = model.transform(rows).withColumn(verdict, F.struct("score", "prediction"))
+        rows = model.transform(rows).withColumns({verdict: F.struct("score", "prediction"), **restored})
     each = F.posexplode(F.array(*verdicts)).alias("model_no", "_own")
-    stacked = rows.drop("score", "prediction", "margin").select("*", each)
+    stacked = rows.drop(*_OUTPUT_COLUMNS, *copies.values()).select("*", each)
     return stacked.select("*", "_own.*").drop("_own", *verdicts)

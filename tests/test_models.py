@@ -17,7 +17,7 @@ from holdfast.learning.families import (
     most_important_features,
 )
 from holdfast.learning.importance import shuffled_variants
-from holdfast.learning.stages import VECTOR
+from holdfast.learning.stages import VECTOR, score_with_each
 from holdfast.plans import experiments, scoring
 from holdfast.sources.tables import COHORT_FEATURES
 from holdfast.streaming.scoring import stream_scoring
@@ -99,6 +99,13 @@ def test_a_short_ensemble_read_off_a_long_one_equals_its_own_fit(spark, ring_set
     assert_rows(shared.transform(rings(spark, 1)), fit_candidate(ring_set, short).transform(rings(spark, 1)).collect())
 
 
+def test_models_that_share_a_scan_all_see_a_feature_named_like_their_output(spark):
+    rows = spark.range(40).selectExpr("id AS row_id", "double(id) AS score", "int(id % 7 < id / 10) AS churn")
+    model = fit_candidate(TrainingSet.of(rows, ["score"], Balance.NONE), Candidate(LOGISTIC, c=1.0))
+    alone = model.transform(rows).select("row_id", "score").collect()
+    assert_rows(score_with_each([model, model], rows).select("row_id", "score"), alone * 2)
+
+
 def test_a_forest_does_not_depend_on_the_cores_or_the_layout(spark, monkeypatch):
     def scores(cores: int) -> list:
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
