@@ -44,7 +44,7 @@ _MAX_VALUES_PER_TASK = 8_000_000
 _USUAL_TASKS = 64
 
 # A fully grown forest has nodes in proportion to its rows, and must fit in every task that scores with it.
-MAX_FIT_ROWS = 20_000
+MAX_FIT_ROWS = 5_000
 
 
 class Balance(StrEnum):
