@@ -46,7 +46,10 @@ def _loners(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         which, doc_ids = pd.factorize(records["doc_id"])
         counts = make_records(_COUNT_LAYOUT, doc_id=doc_ids, unique=np.bincount(which))
         counts["size"][which] = records["size"]
-        return pa.table(by_document.pack(counts, mix(doc_ids.view(np.uint64))))
+        return pa.table(by_document.pack(counts))
+
+    def to_document(counts: np.ndarray) -> np.ndarray:
+        return mix(counts["doc_id"].view(np.uint64))
 
     def below_bound(counts: np.ndarray) -> pa.Table:
         which, doc_ids = pd.factorize(counts["doc_id"])
@@ -57,7 +60,7 @@ def _loners(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         return pa.table({"doc_id": doc_ids[is_below], "size": sizes[is_below]})
 
     expected = total_bytes(texts) // _BYTES_PER_WORD
-    by_document = Buckets.sized_for(texts.sparkSession, _COUNT_LAYOUT, expected)
+    by_document = Buckets.sized_for(texts.sparkSession, _COUNT_LAYOUT, to_document, expected)
     partial_counts = sift_by_key(texts, tokens, False, count_unique, _TOKEN_LAYOUT, expected, BLOCK_SCHEMA)
     return by_document.gather(partial_counts, below_bound, "doc_id bigint, size bigint")
 

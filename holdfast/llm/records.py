@@ -2,11 +2,15 @@
 
 As Spark rows these would take several times the corpus in shuffle space. They travel instead in compressed blocks, one
 row per block, and are grouped into buckets whose number follows the data, so that every bucket fits in a task.
+
+A task's load dealt over millions of buckets would leave one record to a block. So one pass deals a load over at most
+``MAX_FAN_OUT`` of them, and further passes narrow down each record's bucket, like the digits of a radix sort.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,8 +22,11 @@ from holdfast.llm.hashing import mix
 from holdfast.runtime.session import shuffle_partitions
 
 BUCKET_BYTES = 32 * 2**20
+# Blocks hold about 8 KB or more. One pass serves 128 GB of records, and two serve 512 TB.
+MAX_FAN_OUT = 4096
 BLOCK_SCHEMA = "bucket int, count bigint, block binary"
 Producer = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
+Route = Callable[[np.ndarray], np.ndarray]
 Consumer = Callable[[np.ndarray], pa.Table]
 
 
@@ -50,21 +57,42 @@ def _in_loads(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class Buckets:
-    """A division of records of one ``layout`` into ``count`` buckets, equally many for each of the ``tasks``."""
+    """A division of records into ``count`` buckets by their ``route`` hashes, equally many for each of the ``tasks``.
+
+    The ``layout`` has a ``doc_id``. ``strides`` says for each pass how many adjacent buckets it does not tell apart.
+    """
 
     layout: np.dtype
+    route: Route
     tasks: int
     count: int
+    strides: tuple[int, ...]
 
     @classmethod
-    def sized_for(cls, spark: SparkSession, layout: np.dtype, expected: int) -> "Buckets":
-        """Enough buckets for about so many records."""
+    def sized_for(cls, spark: SparkSession, layout: np.dtype, route: Route, expected: int) -> "Buckets":
+        """Enough buckets for about so many records, reached in the fewest passes."""
         tasks = shuffle_partitions(spark)
-        return cls(layout, tasks, tasks * max(1, math.ceil(expected * layout.itemsize / BUCKET_BYTES / tasks)))
-
-    def pack(self, records: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-        """Rows of ``BLOCK_SCHEMA``, one for each bucket that the records' hashes lead to."""
-        codec, buckets = pa.Codec("zstd", 1), (hashes % self.count).astype(np.min_scalar_type(self.count))
+        count, passes = tasks * max(1, math.ceil(expected * layout.itemsize / BUCKET_BYTES / tasks)), 1
+        while MAX_FAN_OUT**passes < count:
+            passes += 1
+        fan_out = math.ceil(count ** (1 / passes))
+        return cls(layout, route, tasks, count, tuple(fan_out**left for left in reversed(range(passes))))
+
+    def pack(self, records: np.ndarray) -> pa.RecordBatch:
+        """Rows of ``BLOCK_SCHEMA`` for ``gather``, one for each bucket that the first pass sends records to."""
+        return self._pack(records, self.strides[0])
+
+    def _targets(self, records: np.ndarray, stride: int) -> np.ndarray:
+        """Within a stride, a load takes one lane. It follows from the load's content, so a retry takes the same."""
+        hashes = self.route(records)
+        buckets = (hashes % self.count).astype(np.min_scalar_type(self.count + stride))
+        if stride == 1:
+            return buckets
+        lane = int(mix(hashes + records["doc_id"].view(np.uint64)).sum()) % stride
+        return buckets - buckets % stride + lane
+
+    def _pack(self, records: np.ndarray, stride: int) -> pa.RecordBatch:
+        codec, buckets = pa.Codec("zstd", 1), self._targets(records, stride)
         order = np.argsort(buckets, kind="stable")
         starts = np.flatnonzero(begins_run(buckets[order]))
         blocks = [
@@ -87,20 +115,27 @@ class Buckets:
             filled += count
         return records
 
-    def gather(self, blocks: DataFrame, consume: Consumer, schema: str) -> DataFrame:
-        """Bring each bucket's blocks together and ``consume`` their records."""
+    def _relay(self, stride: int, records: np.ndarray) -> pa.Table:
+        return pa.table(self._pack(records, stride))
+
+    def _shuffle(self, blocks: DataFrame, consume: Consumer, schema: str) -> DataFrame:
         by_bucket = blocks.repartitionById(self.tasks, "bucket").groupBy("bucket")
         return by_bucket.applyInArrow(lambda own: consume(self._unpack(own)), schema)
 
+    def gather(self, blocks: DataFrame, consume: Consumer, schema: str) -> DataFrame:
+        """Bring each bucket's records together and ``consume`` them."""
+        for stride in self.strides[1:]:
+            blocks = self._shuffle(blocks, partial(self._relay, stride), BLOCK_SCHEMA)
+        return self._shuffle(blocks, consume, schema)
+
 
 def _exchange(
-    rows: DataFrame, loads: Producer, route: Callable, consume: Consumer, layout: np.dtype, expected: int, schema: str
+    rows: DataFrame, loads: Producer, route: Route, consume: Consumer, layout: np.dtype, expected: int, schema: str
 ) -> DataFrame:
-    buckets = Buckets.sized_for(rows.sparkSession, layout, expected)
+    buckets = Buckets.sized_for(rows.sparkSession, layout, route, expected)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in filter(len, loads(batches)):
-            yield buckets.pack(records, route(records))
+        yield from map(buckets.pack, filter(len, loads(batches)))
 
     # Where a record goes may depend on those before it. In a fixed order, a retried task deals them out as before.
     blocks = rows.sortWithinPartitions("doc_id").mapInArrow(deal, BLOCK_SCHEMA)
@@ -110,7 +145,7 @@ def _exchange(
 def group_records(
     rows: DataFrame,
     produce: Producer,
-    route: Callable[[np.ndarray], np.ndarray],
+    route: Route,
     consume: Consumer,
     layout: np.dtype,
     expected: int,
