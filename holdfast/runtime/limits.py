@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 MAX_SMALL_ROWS = 100_000
 MAX_SMALL_BYTES = 32 * 2**20
+_NESTED = (ArrayType, MapType, StructType)
+_OF_ANY_LENGTH = (StringType, BinaryType, *_NESTED)
 
 
 def collect_at_most(df: DataFrame, max_rows: int, what: str) -> list[Row]:
@@ -26,9 +29,28 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     return spark.createDataFrame(table, schema)
 
 
+def _value_bytes(field: StructField) -> Column:
+    value = F.to_json(field.name) if isinstance(field.dataType, _NESTED) else F.col(field.name)
+    return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint")
+
+
+def _blank_if_heavy(rows: DataFrame) -> DataFrame:
+    """Add ``fits`` to a bounded number of rows. If their texts and arrays are too large, these are made null."""
+    weighed = [field for field in rows.schema if isinstance(field.dataType, _OF_ANY_LENGTH)]
+    if not weighed:
+        return rows.withColumn("fits", F.lit(True))
+    total = F.sum(sum(map(_value_bytes, weighed))).over(Window.partitionBy(F.spark_partition_id()))
+    marked = rows.coalesce(1).withColumn("fits", total <= MAX_SMALL_BYTES)
+    return marked.withColumns({field.name: F.when(F.col("fits"), F.col(field.name)) for field in weighed})
+
+
 def copy_if_small(df: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame | None:
-    """A computed copy of ``df``, safe to broadcast, if it proves small in rows and in bytes, else ``None``."""
-    table = df.limit(max_rows + 1).toArrow()
-    if table.num_rows > max_rows or table.nbytes > MAX_SMALL_BYTES:
+    """A computed copy of ``df``, safe to broadcast, if it proves small in rows and in bytes, else ``None``.
+
+    Texts and arrays are weighed on an executor, so a few huge values are never collected.
+    """
+    numbered = df.toDF(*(f"column_{no}" for no in range(len(df.columns))))
+    table = _blank_if_heavy(numbered.limit(max_rows + 1)).toArrow()
+    if table.num_rows > max_rows or table.nbytes > MAX_SMALL_BYTES or not table["fits"].to_numpy().all():
         return None
-    return df.sparkSession.createDataFrame(table, df.schema)
+    return df.sparkSession.createDataFrame(table.drop_columns("fits").rename_columns(df.columns), df.schema)

@@ -35,6 +35,18 @@ def test_nothing_over_its_bound_is_collected_or_broadcast(spark):
     assert copy_if_small(spark.range(3), max_rows=2) is None
 
 
+@pytest.mark.parametrize("value", ["repeat('x', 400)", "array(repeat('x', 400))"])
+def test_a_few_huge_values_are_refused_before_they_are_collected(spark, monkeypatch, value):
+    rows, collected = spark.range(0, 3, 1, 3).selectExpr("id", f"{value} AS `a.b`", "string(null) AS fits"), []
+    to_arrow = type(rows).toArrow
+    monkeypatch.setattr("holdfast.runtime.limits.MAX_SMALL_BYTES", 1000)
+    monkeypatch.setattr(type(rows), "toArrow", lambda df: collected.append(to_arrow(df)) or collected[-1])
+    assert copy_if_small(rows) is None and collected[0].nbytes < 100
+    for few in (rows.where("id < 2"), rows.where("id < 0")):
+        copy = copy_if_small(few)
+        assert (copy.schema, sorted(copy.collect())) == (few.schema, few.collect())
+
+
 def test_the_last_journal_entry_counts_and_entries_are_never_replaced(spark, out):
     journal = Journal(spark, f"{out}/odd [name]*")
     assert journal.latest() is None
