@@ -14,8 +14,12 @@ from tests.llm.corpora import awkward_table, by_id, edited, prose, with_odd_text
 LAYOUT = np.dtype([("key", "i8"), ("doc_id", "i8")])
 
 
+def by_key(own: np.ndarray) -> np.ndarray:
+    return mix(own["key"].view(np.uint64))
+
+
 def buckets_for(spark, record_bytes: int) -> Buckets:
-    return Buckets.sized_for(spark, LAYOUT, lambda own: mix(own["key"].view(np.uint64)), record_bytes // LAYOUT.itemsize)
+    return Buckets.sized_for(spark, LAYOUT, by_key, record_bytes // LAYOUT.itemsize)
 
 
 def test_blocks_stay_large_however_many_buckets_there_are(spark):
@@ -44,15 +48,12 @@ def test_every_key_ends_whole_in_one_bucket(spark, monkeypatch, fan_out):
             doc_ids = batch["doc_id"].to_numpy()
             yield make_records(LAYOUT, key=doc_ids % 100, doc_id=doc_ids)
 
-    def route(own):
-        return mix(own["key"].view(np.uint64))
-
     def count(own):
         return pa.table(list(np.unique_counts(own["key"])), names=["key", "count"])
 
     monkeypatch.setattr(records, "MAX_FAN_OUT", fan_out)
     rows = spark.range(-1000, 2000, 1, 5).toDF("doc_id")
-    counted = group_records(rows, produce, route, count, LAYOUT, 3000, "key bigint, count bigint")
+    counted = group_records(rows, produce, by_key, count, LAYOUT, 3000, "key bigint, count bigint")
     assert sorted(counted.collect()) == [(key, 30) for key in range(100)]
 
 
