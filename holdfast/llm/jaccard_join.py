@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import Ragged, offsets_of, slices
@@ -31,6 +31,7 @@ _FAMILY_BANDS, _FAMILY_ROWS = 5, 2
 _TOKEN_LAYOUT = np.dtype([("key", "i8"), ("doc_id", "i8"), ("size", "i4"), ("copy", "u1")])
 _COUNT_LAYOUT = np.dtype([("doc_id", "i8"), ("size", "i4"), ("unique", "i4")])
 _SET_SCHEMA = "doc_id bigint, size bigint, digest binary, families array<bigint>, tokens array<bigint>"
+_PROBE_COLUMNS = ["group", "doc_id", "size", "token", "largest_partner"]
 
 
 def _loners(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -78,6 +79,20 @@ def _describe_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         })
 
 
+def _weight() -> Column:
+    """Aggregate: the room that sets take in a block."""
+    return F.sum(F.greatest("size", F.lit(_ORDINARY_SET_SIZE)))
+
+
+def _lane(weight: str, group_documents: int) -> Column:
+    """Which block a set is dealt to, of as many as sets of this total weight need."""
+    return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(weight) / (group_documents * _ORDINARY_SET_SIZE)))
+
+
+def _block() -> Column:
+    return F.collect_list(F.struct(F.col("doc_id").alias("id"), "tokens"))
+
+
 def _in_groups(sets: DataFrame, group_documents: int) -> DataFrame:
     """``group`` and its ``members``. How well it gathers similar sets affects the work, never the result.
 
@@ -85,13 +100,10 @@ def _in_groups(sets: DataFrame, group_documents: int) -> DataFrame:
     A family too large for one group is dealt out over several.
     """
     options = sets.select("doc_id", "size", F.explode("families").alias("family"))
-    weight = F.sum(F.greatest("size", F.lit(_ORDINARY_SET_SIZE)))
-    weighed = options.join(per_key(options, ["family"], weight=weight), "family")
+    weighed = options.join(per_key(options, ["family"], weight=_weight()), "family")
     chosen = weighed.groupBy("doc_id").agg(F.max(F.struct("weight", "family")).alias("best"))
-    lane = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("best.weight") / (group_documents * _ORDINARY_SET_SIZE)))
-    assigned = join_facts(sets, chosen.select("doc_id", F.xxhash64("best.family", lane).alias("group")))
-    member = F.struct(F.col("doc_id").alias("id"), "tokens")
-    return assigned.groupBy("group").agg(F.collect_list(member).alias("members"))
+    group = F.xxhash64("best.family", _lane("best.weight", group_documents)).alias("group")
+    return join_facts(sets, chosen.select("doc_id", group)).groupBy("group").agg(_block().alias("members"))
 
 
 def _add_unions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,11 +123,14 @@ def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
 
     Tokens are ranked by how many groups of the matrix hold them. Two similar sets share one among their rarest, and one
     that no other group holds leads nowhere. Tokens that are everywhere are thus all but never looked up.
+
+    Two sets have no more in common than the tokens from their rarest shared one onwards. So each probe also has its
+    set's ``size`` and that of the ``largest_partner`` which it can find (the positional filter of Xiao et al.).
     """
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.empty((3, 0), np.int64)]
+            found = [np.empty((len(_PROBE_COLUMNS), 0), np.int64)]
             rows = zip(batch["group"].to_pylist(), blocks_of(batch["members"]), batch["columns"])
             for group, members, columns in rows:
                 tokens, spreads = (field.to_numpy() for field in columns.values.flatten())
@@ -125,8 +140,11 @@ def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
                 for member in np.flatnonzero(np.diff(bounds) >= needed):
                     own = places[bounds[member] : bounds[member + 1]]
                     chosen = own[np.argsort(spreads[own], kind="stable")[: len(own) - needed[member] + 1]]
-                    found.append(np.array(np.broadcast_arrays(group, members.ids[member], tokens[chosen])))
-            yield pa.record_batch(list(np.hstack(found)), names=["group", "doc_id", "token"])
+                    size, remaining = members.sets.sizes[member], len(own) - np.arange(len(chosen))
+                    largest_partner = remaining + remaining * threshold.denominator // threshold.numerator - size
+                    fields = group, members.ids[member], size, tokens[chosen], largest_partner
+                    found.append(np.array(np.broadcast_arrays(*fields)))
+            yield pa.record_batch(list(np.hstack(found)), names=_PROBE_COLUMNS)
 
     matrix = groups.select("group", F.explode("union").alias("token"))
     spreads = per_key(matrix, ["token"], spread=F.count("*")).where("spread > 1")
@@ -134,7 +152,7 @@ def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
     shared = matrix.join(spreads, "token").groupBy("group").agg(columns)
     may_reach = F.size("columns").cast("bigint") * threshold.denominator >= F.col("smallest") * threshold.numerator
     searching = groups.join(shared, "group").where(may_reach).select("group", "members", "columns")
-    return searching.mapInArrow(rarest, "group bigint, doc_id bigint, token bigint")
+    return searching.mapInArrow(rarest, ", ".join(f"{name} bigint" for name in _PROBE_COLUMNS))
 
 
 def _qualifying(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,10 +173,27 @@ def _qualifying(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Itera
             yield pa.record_batch({"target": batch["target"], "queries": queries}).filter(counts > 0)
 
 
-def _search(askers: DataFrame, visits: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """The links that the members of each asking ``group`` have into the ``target`` groups that it visits."""
+def _holders(probes: DataFrame) -> DataFrame:
+    return probes.groupBy("token", F.col("group").alias("target")).agg(F.min("size").alias("smallest"))
+
+
+def _visits(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    """The other groups that each set must ask: every ``target`` in which a set that is small enough has its probe."""
+    leads = probes.join(holders, "token").where("group != target and smallest <= largest_partner")
+    return leads.select("group", "doc_id", "size", "target").distinct()
+
+
+def _search(
+    sets: DataFrame, visits: DataFrame, groups: DataFrame, threshold: Fraction, group_documents: int
+) -> DataFrame:
+    """The links that each set has into the ``target`` groups that it visits.
+
+    A target's visitors are shuffled into blocks of bounded size, so that tasks of equal bytes have about equal work.
+    """
     targets = groups.withColumnRenamed("group", "target")
-    asking = askers.select("group", F.col("members").alias("queries")).join(visits, "group")
+    weighed = visits.join(per_key(visits, ["target"], weight=_weight()), "target")
+    dealt = weighed.select("doc_id", "target", _lane("weight", group_documents).alias("lane"))
+    asking = join_facts(sets, dealt).groupBy("target", "lane").agg(_block().alias("queries")).drop("lane")
     bounded = asking.join(targets.drop("members"), "target")
     qualified = bounded.mapInArrow(partial(_qualifying, threshold), f"target bigint, queries {SETS_TYPE}")
     opened = qualified.join(targets, "target").select("queries", "members")
@@ -169,24 +204,28 @@ def _connect_sets(sets: DataFrame, threshold: Fraction, group_documents: int, st
     """The components of distinct, non-empty sets."""
     schema = f"group bigint, members {SETS_TYPE}, union array<bigint>, smallest bigint, largest bigint"
     groups = store(_in_groups(sets, group_documents).mapInArrow(_add_unions, schema))
-    probes = store(_probes(groups, threshold))
-    holders = probes.select("token", F.col("group").alias("target")).distinct()
+    rarest = store(_probes(groups, threshold))
+    judged = rarest.join(per_key(rarest, ["token"], smallest=F.min("size")), "token")
+    probes = store(judged.where("smallest <= largest_partner").select(_PROBE_COLUMNS))
+    search = partial(_search, sets, groups=groups, threshold=threshold, group_documents=group_documents)
 
     # Every set first asks its own group and one holder of each of its probes. That connects nearly all there is.
     several = groups.where(F.size("members") > 1).select("members")
     within = several.mapInArrow(partial(link_blocks, threshold), LINK_SCHEMA)
-    first_holders = per_key(probes, ["token"], target=F.min("group"))
-    visits = probes.join(first_holders, "token").where("group != target").select("group", "target").distinct()
-    stars = connect(within.union(_search(groups, visits, groups, threshold)), store)
+    first_holders = per_key(probes, ["token"], target=F.min("group"), smallest=F.min("size"))
+    first_visits = store(_visits(probes, first_holders))
+    stars = connect(within.union(search(first_visits)), store)
 
     # Those that this has not joined with the bulk of a probe's holders go on to ask all of them.
-    open_probes = store(outsiders(probes.drop("group"), "token", "doc_id", stars))
+    # The first holder has met them all already.
+    outside = outsiders(probes, "token", "doc_id", stars).join(first_holders, "token")
+    open_probes = store(outside.where("group != target").select(_PROBE_COLUMNS))
     if open_probes.isEmpty():
         return stars
-    askers = store(_in_groups(sets.join(open_probes, "doc_id", "left_semi"), group_documents))
-    asked = askers.select("group", F.explode("members.id").alias("doc_id")).join(open_probes, "doc_id")
-    visits = asked.select("group", "token").distinct().join(holders, "token").select("group", "target").distinct()
-    return connect(stars.union(_search(askers, visits, groups, threshold)), store)
+    to_bulk = _visits(open_probes, _holders(probes.join(open_probes, ["doc_id", "token"], "left_anti")))
+    # Of two that are both outside the bulk only one has to ask, and none asks a group twice.
+    to_others = _visits(open_probes, _holders(open_probes)).where("target < group")
+    return connect(stars.union(search(store(to_bulk.union(to_others).subtract(first_visits)))), store)
 
 
 def find_similar_documents(

@@ -11,6 +11,7 @@ from holdfast.llm.frames import join_facts, let, per_key, stored, workspace
 _NOT_SPACE = r"[^\x20\x09-\x0D]"
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_START_BITS = 32
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -25,9 +26,27 @@ class QualityRules:
     min_remaining_percent: int = 50
 
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    """The windows are sorted so that equal ones meet, which takes n log n steps even in a text that only repeats."""
-    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
+def _window_marks(words: Column) -> Column:
+    """Per window, in order, half of its hash above its start. Plain numbers sort many times faster than structs."""
+
+    def mark(word: Column, start: Column) -> Column:
+        following = (F.get(words, start + step) for step in range(1, _WINDOW_WORDS))
+        return F.shiftleft(F.xxhash64(word, *following), _START_BITS).bitwiseOR(start)
+
+    return F.sort_array(F.transform(words, mark))
+
+
+def _words_in_repeated_windows(words: Column, marks: Column) -> Column:
+    """The windows are sorted so that equal ones meet, which takes n log n steps even in a text that only repeats.
+
+    Only those whose ``marks`` agree in their half of the hash can be equal, and go on to be sorted by all of it.
+    """
+
+    def may_have_twin(mark: Column, rank: Column) -> Column:
+        before, after = (F.shiftright(mark.bitwiseXOR(F.get(marks, rank + step)), _START_BITS) for step in (-1, 1))
+        return (before == 0) | (after == 0)
+
+    starts = F.transform(F.filter(marks, may_have_twin), lambda mark: mark.bitwiseAND(2**_START_BITS - 1).cast("int"))
 
     def window_at(start: Column) -> Column:
         return F.struct(F.xxhash64(F.slice(words, start + 1, _WINDOW_WORDS)).alias("key"), start.alias("start"))
@@ -44,21 +63,23 @@ def _words_in_repeated_windows(words: Column) -> Column:
     return F.when(F.size(words) > _WINDOW_WORDS, let(in_order, covered)).otherwise(0)
 
 
-def text_measures(text: Column) -> Column:
-    """A struct of the ``MEASURES`` of a non-null text, whose words are the runs of anything but ASCII white space."""
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_NOT_SPACE))
-
-    def of_words(words: Column) -> Column:
-        values = (
-            F.size(words),
-            F.length(F.array_join(words, "")),
-            F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"{_SYMBOL}+", "")),
-            let(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-            _words_in_repeated_windows(words),
-        )
-        return F.struct(*(value.cast("bigint").alias(name) for name, value in zip(MEASURES, values)))
+def with_measures(texts: DataFrame) -> DataFrame:
+    """Add a struct of the ``MEASURES`` of a non-null ``text``, whose words are runs of anything but ASCII white space.
 
-    return let(F.regexp_extract_all(text, F.lit(f"{_NOT_SPACE}+"), 0), of_words)
+    Words and marks are columns of their own, because Spark compiles no expression that stands inside a lambda.
+    """
+    text, words = F.col("text"), F.col("words")
+    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_NOT_SPACE))
+    values = (
+        F.size(words),
+        F.length(F.array_join(words, "")),
+        F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"{_SYMBOL}+", "")),
+        let(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+        _words_in_repeated_windows(words, F.col("marks")),
+    )
+    measures = F.struct(*(value.cast("bigint").alias(name) for name, value in zip(MEASURES, values)))
+    worded = texts.withColumn("words", F.regexp_extract_all(text, F.lit(f"{_NOT_SPACE}+"), 0))
+    return worded.withColumn("marks", _window_marks(words)).withColumn("measures", measures).drop("words", "marks")
 
 
 def _normalised_lines(text: Column) -> Column:
@@ -73,11 +94,11 @@ def _profiles(texts: DataFrame) -> DataFrame:
     def describe(line: Column) -> Column:
         return F.struct(F.xxhash64("host", line).alias("line_key"), F.length(line).alias("chars"))
 
-    return texts.select(
+    return with_measures(texts).select(
         "doc_id",
         F.xxhash64("host").alias("host_key"),
         F.xxhash64("text").alias("text_key"),
-        text_measures(F.col("text")).alias("measures"),
+        "measures",
         F.transform(_normalised_lines(F.col("text")), describe).alias("lines"),
     )
 

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from holdfast.llm import jaccard_join
 from holdfast.llm.components import LINK_SCHEMA, connect
 from holdfast.llm.frames import workspace
 from holdfast.llm.jaccard_join import find_similar_documents
@@ -40,6 +41,31 @@ def test_components_equal_those_of_all_pairs(spark, width, percent, group_docume
     assert by_id(found) == by_comparing_all_pairs(non_null(texts), width, percent)
 
 
+def test_a_family_of_loose_copies_is_searched_in_proportion_to_its_size(spark, monkeypatch):
+    asked, qualifying = spark.sparkContext.accumulator(0), jaccard_join._qualifying
+
+    def counted(threshold, batches):
+        for batch in batches:
+            asked.add(len(batch["queries"].flatten()))
+            yield from qualifying(threshold, [batch])
+
+    monkeypatch.setattr(jaccard_join, "_qualifying", counted)
+    base = prose(1, 200)
+    texts = {seed: edited(base, seed, 1 + seed % 7) for seed in range(600)}
+    found = find_similar_documents(awkward_table(spark, texts), group_documents=8)
+    assert by_id(found) == by_comparing_all_pairs(texts, 5, 80)
+    assert 0 < asked.value < 10 * len(texts)
+
+
+def test_a_part_that_just_reaches_the_threshold_is_found_in_another_group(spark):
+    texts = {}
+    for no, (whole, part) in enumerate([(5, 4), (100, 80), (100, 79), (101, 81), (101, 80)]):
+        words = [f"w{no}_{place}" for place in range(whole)]
+        texts |= {2 * no: " ".join(words), 2 * no + 1: " ".join(words[:part])}
+    found = find_similar_documents(awkward_table(spark, texts), shingle_words=1, group_documents=1)
+    assert by_id(found) == by_comparing_all_pairs(texts, 1, 80)
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: "", 3: prose(1, 9)}])
 def test_a_corpus_without_a_candidate(spark, texts):
     assert by_id(find_similar_documents(awkward_table(spark, texts))) == by_comparing_all_pairs(non_null(texts), 5, 80)

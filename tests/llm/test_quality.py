@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from holdfast.llm.quality import MEASURES, QualityRules, cleaned_texts, judge_quality
 from tests.llm.corpora import WORD, awkward_table, by_id, non_null, prose, with_odd_texts
 
@@ -32,6 +34,14 @@ def test_measures_equal_a_plain_count(spark):
     assert found == {doc_id: measured_plainly(text) for doc_id, text in non_null(texts).items()}
 
 
+def test_windows_that_agree_in_half_of_their_hash_are_no_repeats(spark, monkeypatch):
+    whole_hash = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *values: F.shiftleft(whole_hash(*values), 32))
+    texts = dict(enumerate([prose(1, 200), f"{prose(3, 15)} {prose(4, 30)} {prose(3, 15)}", "a a a", "a a a a"]))
+    found = by_id(judge_quality(awkward_table(spark, texts)), *MEASURES, "base_failed")
+    assert found == {doc_id: measured_plainly(text) for doc_id, text in texts.items()}
+
+
 def test_lines_go_where_their_host_repeats_them(spark):
     notice, copied = prose(0, 70), prose(1, 60)
     hosted = [
