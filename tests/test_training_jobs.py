@@ -119,3 +119,25 @@ def test_training_on_the_command_line_with_a_validation_table(spark, tmp_path, o
     (tmp_path / "unlabelled.csv").write_text("Calls\n1\n")
     with pytest.raises(ValueError, match="churn is missing from the validation table"):
         cli.main([*command, "--validation", str(tmp_path / "unlabelled.csv")], spark)
+
+
+def tasks_that_score(module, monkeypatch) -> list[int]:
+    """A list that gets the number of tasks of each scoring in ``module``, on two cores and with small partitions."""
+    tasks, score_with_each = [], module.score_with_each
+
+    def recorded(models, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return score_with_each(models, rows)
+
+    monkeypatch.setattr(module, "score_with_each", recorded)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 2)
+    monkeypatch.setattr("holdfast.learning.examples._MIN_ROWS_PER_TASK", 50)
+    return tasks
+
+
+def test_models_are_unpacked_once_per_core_for_the_test_rows(spark, out, monkeypatch):
+    tasks = tasks_that_score(training, monkeypatch)
+    features = [f"double(id % {no + 2}) AS x{no}" for no in range(12)]
+    table = spark.range(300).selectExpr("id AS row_id", *features, "int(id % 3 = 0) AS churn")
+    result = training.run_training_stage(table, out, grid=[Candidate(LOGISTIC, c=1.0)], max_fit_rows=36)
+    assert result.first()["test_rows"] == 60 and max(tasks) == 2
