@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from holdfast import cli
+from holdfast.learning import tuning
 from holdfast.learning.families import BOOSTING, FOREST, LOGISTIC, SVM, Candidate
 from holdfast.learning.tuning import DEFAULT_GRID, search_grid
 from holdfast.plans import end_to_end, sampling, training
@@ -141,3 +142,10 @@ def test_models_are_unpacked_once_per_core_for_the_test_rows(spark, out, monkeyp
     table = spark.range(300).selectExpr("id AS row_id", *features, "int(id % 3 = 0) AS churn")
     result = training.run_training_stage(table, out, grid=[Candidate(LOGISTIC, c=1.0)], max_fit_rows=36)
     assert result.first()["test_rows"] == 60 and max(tasks) == 2
+
+
+def test_models_are_unpacked_once_per_core_for_a_fold(spark, monkeypatch):
+    tasks = tasks_that_score(tuning, monkeypatch)
+    table = spark.range(300).selectExpr("id AS row_id", "double(id % 6) AS x", "int(id % 3 = 0) AS churn")
+    (trial,) = search_grid(table, ["x"], [Candidate(LOGISTIC, c=1.0)], folds=2, max_fit_rows=36).trials
+    assert trial.rows_validated == 300 and tasks == [2, 2]
