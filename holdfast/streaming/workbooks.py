@@ -13,7 +13,15 @@ from holdfast.operators.joins import look_up
 from holdfast.runtime.concurrency import run_concurrently
 from holdfast.runtime.filesystem import make_folder
 from holdfast.runtime.scratch import materialize, output_folder, short_lived_folder
-from holdfast.sources.folders import empty_arrivals, named_as_delivered, reread_files, unpack_files, watch_files
+from holdfast.runtime.session import session_settings
+from holdfast.sources.folders import (
+    PACKED_BY_SIZE,
+    empty_arrivals,
+    named_as_delivered,
+    reread_files,
+    unpack_files,
+    watch_files,
+)
 from holdfast.sources.merge_table import Batch, MergeTable
 from holdfast.sources.open_layout import (
     CELL_COUNTS,
@@ -186,7 +194,9 @@ def start_workbook_ingest(
                 store.load(batch_no, deliveries, files.where("delivery IS NULL"), scratch)
 
     news = first_arrivals(_sightings(watch_files(spark, input_dir, files_per_batch)), [DIGEST, "delivery"])
-    return StreamJob([start_stateful(news, load, output_dir, interval)], store.summary)
+    # A stream keeps the settings that it was started with.
+    with session_settings(spark, PACKED_BY_SIZE):
+        return StreamJob([start_stateful(news, load, output_dir, interval)], store.summary)
 
 
 def _replay(archive: DataFrame, output_dir: str | None, make_store: Callable[..., WorkbookStore]) -> WorkbookStore:
