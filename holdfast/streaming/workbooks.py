@@ -12,11 +12,13 @@ from holdfast.operators.deduplication import greatest_per_key
 from holdfast.operators.joins import look_up
 from holdfast.runtime.concurrency import run_concurrently
 from holdfast.runtime.filesystem import make_folder
+from holdfast.runtime.limits import MAX_SMALL_ROWS
 from holdfast.runtime.scratch import materialize, output_folder, short_lived_folder
 from holdfast.runtime.session import session_settings
 from holdfast.sources.folders import (
     PACKED_BY_SIZE,
     empty_arrivals,
+    listed_by_core,
     named_as_delivered,
     reread_files,
     unpack_files,
@@ -195,7 +197,7 @@ def start_workbook_ingest(
 
     news = first_arrivals(_sightings(watch_files(spark, input_dir, files_per_batch)), [DIGEST, "delivery"])
     # A stream keeps the settings that it was started with.
-    with session_settings(spark, PACKED_BY_SIZE):
+    with session_settings(spark, PACKED_BY_SIZE | listed_by_core(spark)):
         return StreamJob([start_stateful(news, load, output_dir, interval)], store.summary)
 
 
@@ -204,7 +206,10 @@ def _replay(archive: DataFrame, output_dir: str | None, make_store: Callable[...
     output_dir = output_folder(spark, output_dir)
     inbox, store = make_folder(spark, f"{output_dir}/replay/workbooks"), make_store(spark, output_dir)
     unpack_files(archive, inbox)
-    start_workbook_ingest(spark, inbox, output_dir, max(1, math.ceil(archive.count() / BATCHES)), store=store).finish()
+    files_per_batch = min(max(1, math.ceil(archive.count() / BATCHES)), MAX_SMALL_ROWS)
+    # The stream's source looks up and reads its files in the caller's session, batch after batch.
+    with session_settings(spark, PACKED_BY_SIZE | listed_by_core(spark)):
+        start_workbook_ingest(spark, inbox, output_dir, files_per_batch, store=store).finish()
     return store
 
 
