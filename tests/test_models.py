@@ -14,6 +14,7 @@ from holdfast.learning.families import (
     Candidate,
     fit_candidate,
     fit_candidates,
+    for_bulk_scoring,
     most_important_features,
 )
 from holdfast.learning.importance import shuffled_variants
@@ -116,6 +117,19 @@ def test_a_forest_does_not_depend_on_the_cores_or_the_layout(spark, monkeypatch)
     assert scores(2) == scores(8)
 
 
+@pytest.mark.parametrize("levels", [1, 4], ids=["trees without a split", "mixed leaves"])
+def test_a_forest_gives_exactly_the_same_scores_in_bulk(spark, levels):
+    random, names = np.random.default_rng(7), list("abc")
+    points = 2.0 * random.integers(levels, size=(300, 3))
+    labels = (points.sum(axis=1) + 4 * random.normal(size=300) > 3 * levels).astype(int)
+    rows = spark.createDataFrame(pd.DataFrame(points, columns=names).assign(row_id=range(300), churn=labels))
+    model = fit_candidate(TrainingSet.of(rows, names, Balance.WEIGHTS), Candidate(FOREST, trees=25))
+
+    # The odd values lie on the thresholds.
+    unseen = spark.createDataFrame(pd.DataFrame(random.choice([*range(-1, 8), np.nan], size=(500, 3)), columns=names))
+    assert for_bulk_scoring(spark, model).transform(unseen).toPandas().equals(model.transform(unseen).toPandas())
+
+
 def test_a_bounded_fit_keeps_class_shares_and_still_scores_every_row(spark, small_dir):
     assert examples.fit_quotas({0: 8000, 1: 2000}, 500) == {0: 400, 1: 100}
     assert examples.fit_quotas({0: 30, 1: 10**9}, 500) == {0: 30, 1: 470}

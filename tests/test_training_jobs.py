@@ -1,9 +1,11 @@
 """The training jobs, each on a grid of its own that is small enough for a test."""
 
 import json
+import threading
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 
 from holdfast import cli
 from holdfast.learning import tuning
@@ -149,3 +151,25 @@ def test_models_are_unpacked_once_per_core_for_a_fold(spark, monkeypatch):
     table = spark.range(300).selectExpr("id AS row_id", "double(id % 6) AS x", "int(id % 3 = 0) AS churn")
     (trial,) = search_grid(table, ["x"], [Candidate(LOGISTIC, c=1.0)], folds=2, max_fit_rows=36).trials
     assert trial.rows_validated == 300 and tasks == [2, 2]
+
+
+def test_folds_and_test_rows_are_scored_without_unpacking_a_forest_in_each_task(spark, out, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("A whole forest was sent with the scoring tasks")
+
+    monkeypatch.setattr(RandomForestClassificationModel, "_transform", refuse)
+    features = [f"double(id % 6) AS x{no}" for no in range(12)]
+    table = spark.range(100).selectExpr("id AS row_id", *features, "int(id % 6 < 2) AS churn")
+    result = training.run_training_stage(table, out, grid=[Candidate(FOREST, trees=5)]).first()
+    assert (result["train_rows"], result["test_rows"], result["cv_auc"], result["test_auc"]) == (80, 20, 1, 1)
+
+
+def test_no_family_waits_for_the_refit_of_another(spark, monkeypatch):
+    all_refitting = threading.Barrier(4, timeout=30)
+    monkeypatch.setattr(tuning, "fit_candidates", lambda data, candidates: [])
+    monkeypatch.setattr(tuning, "_validate", lambda _, grid, __: [tuning.Trial(each, (0.5,), 60) for each in grid])
+    monkeypatch.setattr(tuning, "fit_candidate", lambda *_: all_refitting.wait())
+    table = spark.range(60).selectExpr("id AS row_id", "double(id) AS x", "int(id % 3 = 0) AS churn")
+    search = search_grid(table, ["x"], folds=2)
+    assert list(search.models) == [LOGISTIC, FOREST, BOOSTING, SVM]
+    assert tuple(trial.candidate for trial in search.trials) == DEFAULT_GRID
